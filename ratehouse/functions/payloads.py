@@ -24,6 +24,7 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _SCALAR = rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*+:)'
 _TAGGED_SCALAR = rf'"({_NUMBER})\|"|(")\|({_STRING_BODY}")'
+_NAME_OR_VALUE = rf'("\|{_STRING_BODY}":)|("\|){_STRING_BODY}(")|("[-\d])[^|]*+(\|")'
 _UNQUOTED_FIELD = r':\s*+[^"]'
 _BLANK = r"\A[ \t\r\n]*+\z"
 
@@ -42,6 +43,11 @@ def elements(payload: Column) -> Column:
     return _parse_whole(F.regexp_replace(payload, _SCALAR, '"$2|$1"'), "array<string>")
 
 
+def outline(element: Column) -> Column:
+    """One of :func:`elements` with its scalars emptied, so that records of one layout are equal."""
+    return F.regexp_replace(element, _NAME_OR_VALUE, "$1$2$3$4$5")
+
+
 def field_types(element: Column) -> Column:
     """``(field_name, json_type)`` for the fields of one of :func:`elements`; the last name wins."""
 

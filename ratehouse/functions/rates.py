@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from ratehouse.functions.parsing import RATE_TYPE
 
 
+# A rate of -100 percent or less is a placeholder: it has no growth factor.
+IS_USABLE = "value_pct > -100"
+
+
 def growth(rate: str) -> Column:
     """The factor by which a rate grows an amount, as a double."""
     return F.expr(f"double(100 + {rate}) / 100")
@@ -13,12 +17,15 @@ def growth(rate: str) -> Column:
 
 def log_growth(rate: str) -> Column:
     """The logarithm of :func:`growth`; null for rates of -100 or less."""
-    return F.log(growth(rate))
+    return F.expr(f"log1p(double({rate}) / 100)")
 
 
-def real_growth(interest: Column, inflation: Column) -> Column:
-    """The real rate in percent for two growth factors, unrounded."""
-    return (interest / inflation - 1) * 100
+def real_rate(interest: str, inflation: str) -> Column:
+    """The Fisher real rate, ``((1 + interest/100) / (1 + inflation/100) - 1) * 100``, unrounded.
+
+    It is rearranged so that no digits cancel when the result is near zero.
+    """
+    return F.expr(f"100 * double({interest} - {inflation}) / double(100 + {inflation})")
 
 
 def exact_mean(total: str, count: str, data_type: str = RATE_TYPE) -> Column:
@@ -27,10 +34,10 @@ def exact_mean(total: str, count: str, data_type: str = RATE_TYPE) -> Column:
 
 
 def published_real_rate(interest: str, inflation: str) -> Column:
-    """The Fisher real rate as gold publishes it; null if it is undefined or too large.
+    """:func:`real_rate` in decimals, as gold publishes it; null if undefined or too large.
 
-    ``((1 + interest/100) / (1 + inflation/100) - 1) * 100`` is rounded to 13, 12, 10 and 8 places
-    in turn. The numerator's type makes the division itself stop at 13.
+    It is rounded to 13, 12, 10 and 8 places in turn. The numerator's type makes the division itself
+    stop at 13.
     """
     excess = f"cast(({interest} - {inflation}) * 100 AS decimal(25,8))"
     rate = f"round(round(round(try_divide({excess}, 100 + {inflation}), 13), 12), 10)"

@@ -4,13 +4,16 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from ratehouse.scratch import new_folder
 from ratehouse.sources.warehouse import Warehouse, check_identifier
 
-# The months a pair must have to be published: January 2020 to December 2024.
+# The reporting period, and the number of months that a pair must have to be published.
+FIRST_MONTH = date(2020, 1, 1)
+LAST_MONTH = date(2024, 12, 1)
 EXPECTED_MONTHS = 60
 
 

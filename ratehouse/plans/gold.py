@@ -4,17 +4,18 @@ The month's interest is the plain mean of its daily rates, not their compound. T
 over rows, not calendar months: early windows are partial, and a gap pulls in an older month.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import month_start
 from ratehouse.functions.parsing import RATE_TYPE
 from ratehouse.functions.rates import accumulated_rate, exact_mean, published_real_rate
 from ratehouse.operators import quality
+from ratehouse.operators.ordered import between_dates_of
 from ratehouse.operators.skew import prefilter, salted_join
 from ratehouse.plans.config import Config
 from ratehouse.plans.loads import Load, now, record_refusals
-from ratehouse.plans.monthly import pair_months, series_months
+from ratehouse.plans.monthly import by_month, pair_months, series_months
 from ratehouse.plans.tables import GOLD, SILVER
 from ratehouse.scratch import checkpoint
 from ratehouse.sources.warehouse import StoredTable
@@ -52,7 +53,7 @@ def candidate_months(silver: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def with_real_rates(months: DataFrame) -> DataFrame:
     """Add the real rate and its accumulation. One that overflows is null and sets ``overflow``."""
-    trailing = _in_order().rowsBetween(1 - WINDOW_ROWS, Window.currentRow)
+    trailing = by_month().rowsBetween(1 - WINDOW_ROWS, Window.currentRow)
     return (
         months.withColumn("real_interest_month_pct", published_real_rate(*INPUTS))
         .withColumn("_accumulated", accumulated_rate("real_interest_month_pct", trailing))
@@ -144,22 +145,21 @@ def gold_changes(
         .select(*pairs.columns)
         .distinct()
     )
-    first, last = touched.agg(F.min("month"), F.last_day(F.max("month"))).first()
+    span = between_dates_of(touched, "month", "last_day(month)")
 
-    in_span = silver.where(F.col("reference_date").between(first, last))
+    in_span = silver.where(f"reference_date {span}")
     fresh = _defined_months(prefilter(in_span, affected.selectExpr(_EITHER_SERIES)), affected)
     inputs = f"struct({', '.join(INPUTS)})"
     months = (
         stored.join(affected, "pair_id", "left_semi")
         .selectExpr(*GOLD.key, f"{inputs} AS old")
         .join(fresh.selectExpr(*GOLD.key, f"{inputs} AS fresh"), list(GOLD.key), "full")
-        .withColumn("recomputed", F.col("reference_month").between(first, last))
-        .withColumn("new", F.expr("if(recomputed, fresh, old)"))
+        .withColumn("new", F.expr(f"if(reference_month {span}, fresh, old)"))
     )
 
     # A window differs exactly if the latest change so far is no older than its first row.
-    last_change = F.max(F.expr("if(old <=> new, NULL, reference_month)")).over(_in_order())
-    window_start = F.lag("reference_month", WINDOW_ROWS - 1).over(_in_order())
+    last_change = F.max(F.expr("if(old <=> new, NULL, reference_month)")).over(by_month())
+    window_start = F.lag("reference_month", WINDOW_ROWS - 1).over(by_month())
     live = (
         months.withColumn("last_change", last_change)
         .where("new IS NOT NULL")
@@ -177,7 +177,3 @@ def gold_changes(
 def _defined_months(silver: DataFrame, pairs: DataFrame) -> DataFrame:
     months = candidate_months(silver, pairs)
     return months.where("inflation_month_pct != -100").select(*GOLD.key, *INPUTS)
-
-
-def _in_order() -> WindowSpec:
-    return Window.partitionBy("pair_id").orderBy("reference_month")

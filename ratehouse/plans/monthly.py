@@ -5,13 +5,23 @@ rows and a series no more than the calendar has days. Windows over one series or
 bounded. What is not bounded is the number of pairs that name one series; those joins are salted.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import month_start
 from ratehouse.operators.skew import salted_join
 
 
+def by_date() -> WindowSpec:
+    """A series' rows in order."""
+    return Window.partitionBy("series_name").orderBy("reference_date")
+
+
+def by_month() -> WindowSpec:
+    """A pair's months in order."""
+    return Window.partitionBy("pair_id").orderBy("reference_month")
+
+
 def series_months(silver: DataFrame, *measures: Column) -> DataFrame:
     """Per series and month: ``rows``, the exact ``total`` of the values, and further measures."""
     return silver.groupBy("series_name", month_start("reference_date").alias("reference_month")).agg(

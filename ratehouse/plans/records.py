@@ -7,6 +7,7 @@ from ratehouse.operators.columns import with_columns_once
 from ratehouse.operators.merge import first_per_key, last_per_key
 from ratehouse.plans.tables import OBSERVATION_KEY, RECORD_KEY
 
+DELIVERY_KEY = ("series_name", "source_file", "ingested_at")
 ARRIVAL_ORDER = ("ingested_at", "source_file", "value_pct")
 # Compares as the arrival order does, so that min and max give a key's first and last record.
 ARRIVAL = f"struct({', '.join(ARRIVAL_ORDER)})"

@@ -13,8 +13,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,11 @@ from ratehouse.sources.filesystem import Location
 # What a catalog, schema or table may be called. These names reach SQL text.
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
+# Inserts add a folder to a partition each time, up to this many.
+MOST_PIECES = 32
+
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def check_identifier(name: str, role: str) -> str:
@@ -72,18 +78,24 @@ class MergeCounts:
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """A published state: its data folders and the last batch taken from each stream."""
+
     number: int = 0
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    def followed_by(self, folders: list[str]) -> Version:
+        return replace(self, number=self.number + 1, folders=folders)
+
 
 @dataclass(frozen=True)
 class StagedChange:
     """A change that is written and checked, but not yet visible."""
 
     table: StoredTable
-    version: _Version
+    version: Version
+    written: list[str]
     counts: MergeCounts
 
     def publish(self) -> MergeCounts:
@@ -125,39 +137,53 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The published rows. The result stays the same when the table changes later."""
-        return self._read(self._current().folders)
+        return self.read_folders(self._current().folders)
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's folders, such as those ``written`` by a staged change."""
+        data = str(self._data)
+        if paths := [f"{data}/{folder}" for folder in folders]:
+            return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.sql(self._empty_query())
 
     def stage_insert(self, source: DataFrame) -> StagedChange:
-        """Add the rows whose key is not stored. No stored file is rewritten."""
+        """Add the rows whose key is not stored, or all rows if the table has no key."""
+        key = self.spec.key
+        if not key:
+            return self._stage(source, DataFrame.unionByName, added=lambda stored, new: new)
         return self._stage(
-            source, lambda stored, new: merge.unmatched(new, stored, self.spec.key), adds=True
+            source,
+            partial(merge.insert_only, key=key),
+            added=lambda stored, new: merge.unmatched(new, stored, key),
         )
 
     def stage_upsert(self, source: DataFrame, delete_if: str | None = None) -> StagedChange:
         """Insert or replace rows by key; those that meet ``delete_if`` remove their key."""
-        return self._stage(
-            source, lambda stored, new: merge.upsert(stored, new, self.spec.key, delete_if)
-        )
+        return self._stage(source, partial(merge.upsert, key=self.spec.key, delete_if=delete_if))
+
+    def stage_fold(self, source: DataFrame, combine: Combine) -> StagedChange:
+        """Replace the touched partitions by ``combine`` of their rows and the new ones."""
+        return self._stage(source, lambda stored, new: combine(stored.unionByName(new)))
 
     def stage_replace(self, source: DataFrame) -> StagedChange:
         """Make ``source`` the whole content."""
         current = self._current()
-        folders = self._write(source)
-        rows = self._audit(folders)
+        written = self._write(source)
+        rows = self._audit(written)
         counts = MergeCounts(rows, rows - self._count(current.folders))
-        return StagedChange(self, _Version(current.number + 1, folders, current.last_batches), counts)
+        return StagedChange(self, current.followed_by(written), written, counts)
 
-    def fold(self, source: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
-        """Publish ``combine`` of the stored and the new rows, exactly once for each batch."""
+    def take_once(self, batch: Batch, stage: Callable[[], StagedChange]) -> None:
+        """Stage and publish a batch's change, unless it was published before a restart."""
         taken = self._current().last_batches.get(batch.stream, -1)
         if batch.number < taken:
             raise ValueError(f"{self.name} is at batch {taken} of {batch.stream}; was it reset?")
         if batch.number == taken:
             self.refresh_view()
-            return
-        change = self._stage(source, lambda stored, new: combine(stored.unionByName(new)))
-        change.version.last_batches[batch.stream] = batch.number
-        change.publish()
+        else:
+            version = stage().version
+            batches = version.last_batches | {batch.stream: batch.number}
+            self.switch_to(replace(version, last_batches=batches))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or abandoned changes, for a retention policy to remove."""
@@ -165,7 +191,7 @@ class StoredTable:
         written = (folder for change in self._data.names() for folder in self._folders_of(change))
         return [f"{self._data}/{folder}" for folder in written if folder not in used]
 
-    def switch_to(self, version: _Version) -> None:
+    def switch_to(self, version: Version) -> None:
         """Record the table's new state and show it to readers."""
         (self._versions / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))
         self.refresh_view()
@@ -180,25 +206,32 @@ class StoredTable:
         verb = "ALTER" if self._spark.catalog.tableExists(self.name) else "CREATE"
         self._spark.sql(f"{verb} VIEW {self.name} AS {query}")
 
-    def _stage(self, source: DataFrame, merged: Merge, *, adds: bool = False) -> StagedChange:
-        """Write what ``merged`` makes of the touched partitions, beside them or in their place."""
+    def _stage(self, source: DataFrame, merged: Merge, added: Merge | None = None) -> StagedChange:
+        """Write the next state of the partitions that ``source`` touches.
+
+        ``merged`` gives all their rows. Where only some are ``added``, just those are written, beside
+        the stored files, until a partition is in so many pieces that it is better rewritten.
+        """
         current = self._current()
         offered = None
         touched = []
         if current.folders:
             source = checkpoint(source)
             offered = dict(source.select(self._partition).groupBy("part").count().collect())
-            touched = [name for name in current.folders if int(name.split("=")[1]) in offered]
+            touched = [folder for folder in current.folders if _partition_of(folder) in offered]
+
+        stored = self.read_folders(touched)
+        pieces = Counter(map(_partition_of, touched))
+        if added and max(pieces.values(), default=0) < MOST_PIECES:
+            written = self._write(added(stored, source))
+            renewed = touched + written
+        else:
+            renewed = written = self._write(merged(stored, source))
 
-        written = self._write(merged(self._read(touched), source))
-        renewed = touched + written if adds else written
         growth = self._audit(renewed) - self._count(touched)
-        folders = sorted({*current.folders} - {*touched} | {*renewed})
-        return StagedChange(
-            self,
-            _Version(current.number + 1, folders, dict(current.last_batches)),
-            MergeCounts(growth if offered is None else sum(offered.values()), growth),
-        )
+        counts = MergeCounts(growth if offered is None else sum(offered.values()), growth)
+        untouched = [folder for folder in current.folders if folder not in touched]
+        return StagedChange(self, current.followed_by(untouched + renewed), written, counts)
 
     def _write(self, rows: DataFrame) -> list[str]:
         change = uuid.uuid4().hex
@@ -214,23 +247,21 @@ class StoredTable:
 
     def _audit(self, folders: Sequence[str]) -> int:
         rules = quality.Rules(key=self.spec.key, allow_empty=True)
-        return quality.require(self._read(folders), rules, self.name)
+        return quality.require(self.read_folders(folders), rules, self.name)
 
     def _count(self, folders: Sequence[str]) -> int:
-        return self._read(folders).count() if folders else 0
+        return self.read_folders(folders).count() if folders else 0
 
-    def _current(self) -> _Version:
+    def _current(self) -> Version:
         names = self._versions.names()
         if not names:
-            return _Version()
-        return _Version(**json.loads((self._versions / names[-1]).read_text()))
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        data = str(self._data)
-        if paths := [f"{data}/{folder}" for folder in folders]:
-            return self._spark.read.schema(self._schema).parquet(*paths)
-        return self._spark.sql(self._empty_query())
+            return Version()
+        return Version(**json.loads((self._versions / names[-1]).read_text()))
 
     def _empty_query(self) -> str:
         nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema)
         return f"SELECT {', '.join(nulls)} WHERE false"
+
+
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -14,6 +14,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement called ``name``."""
+    return name in _files()
+
+
 def sql_text(name: str) -> str:
     """The statement called ``name``, with the files it refers to filled in."""
     text = _files()[name].read_text(encoding="utf-8")
