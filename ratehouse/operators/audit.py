@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.operators import quality
-from ratehouse.scratch import checkpoint
+from ratehouse.operators.skew import salted_join
+from ratehouse.scratch import checkpoint, materialize
 
 
 def audit_tables(
@@ -45,3 +46,32 @@ def combine_audits(audits: Sequence[DataFrame], *, strict: bool = False) -> Data
         )
         quality.enforce(failed, report)
     return report
+
+
+def require_unique_keys(
+    tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """A strict :func:`audit_tables` for tables that are expected to pass, at about half the cost.
+
+    Only two hashes of each key are shuffled. If those never repeat, no key does; otherwise the keys
+    themselves are compared.
+    """
+    hashes = {
+        name: tables[name].select(F.xxhash64(*key).alias("high"), F.hash(*key).alias("low"))
+        for name, key in keys.items()
+    }
+    report = audit_tables(hashes, dict.fromkeys(keys, ("high", "low")))
+    per_table = report.toArrow()
+    if all(per_table["passed"].to_pylist()):
+        return report.sparkSession.createDataFrame(per_table)
+    return audit_tables(tables, keys, strict=True)
+
+
+def without_single_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows left after a cheap pass, by hash, has ruled out keys that occur only once.
+
+    Every row of a repeated key stays. So may, rarely, one whose key only shares a hash.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    return salted_join(hashed, repeated, ["_hash"], "left_semi").drop("_hash")

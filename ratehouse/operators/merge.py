@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def matched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``."""
+    return _join_on_key(rows, other, key, "left_semi")
+
+
 def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
-    same_key = " AND ".join(f"mine.`{name}` <=> theirs.`{name}`" for name in key)
-    return rows.alias("mine").join(other.alias("theirs"), F.expr(same_key), "left_anti")
+    return _join_on_key(rows, other, key, "left_anti")
 
 
 def insert_only(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -21,14 +25,21 @@ def insert_only(target: DataFrame, source: DataFrame, key: Sequence[str]) -> Dat
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, key: Sequence[str], delete_if: str | None = None
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    delete_if: str | None = None,
+    *,
+    source_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The target with the source's rows put in, replacing those of the same key.
 
-    Source rows that meet the SQL condition ``delete_if`` remove their key instead.
+    Source rows that meet the SQL condition ``delete_if`` remove their key instead. A caller who
+    knows the source to be small can pass its keys, marked for broadcast, as ``source_keys``.
     """
+    untouched = unmatched(target, source if source_keys is None else source_keys, key)
     kept = source.where(f"({delete_if}) IS NOT TRUE") if delete_if else source
-    return unmatched(target, source, key).unionByName(kept.select(*target.columns))
+    return untouched.unionByName(kept.select(*target.columns))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,10 +52,17 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _pick(rows, key, order, F.max)
 
 
+def _join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    if not key:
+        raise ValueError("A merge needs at least one key column.")
+    same_key = " AND ".join(f"mine.`{name}` <=> theirs.`{name}`" for name in key)
+    return rows.alias("mine").join(other.alias("theirs"), F.expr(same_key), how)
+
+
 def _pick(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:
-    # An aggregate, unlike a ranking window, shrinks a hot key in every task before the shuffle.
+    # An aggregate shrinks a hot key to one row in every task, before the shuffle.
     rest = [name for name in rows.columns if name not in (*key, *order)]
     picked = rows.groupBy(*key).agg(extreme(F.struct(*order, *rest)).alias("_row"))
     return picked.select(*(name if name in key else f"_row.{name}" for name in rows.columns))

@@ -13,6 +13,8 @@ from ratehouse.scratch import checkpoint
 
 SALT = "_salt"
 ROWS_PER_SALT = 20_000
+# Hot keys are spotted in a sample that sees about this many of the rows of one salt.
+SAMPLED_PER_SALT = 50
 # Bounds the broadcast list of hot keys. A key outside it has under 1/10,000 of the rows, and is
 # joined like any other.
 MAX_HOT_KEYS = 10_000
@@ -25,17 +27,23 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task and the ``_salts`` each needs, or None."""
+    """The keys with too many rows for one task and the ``_salts`` each needs, or None.
+
+    Their sizes are estimates. They decide only how work is spread, never what it returns.
+    """
     if is_small(rows):
         return None
+    fraction = min(1.0, SAMPLED_PER_SALT / ROWS_PER_SALT)
     most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = checkpoint(
-        rows.groupBy(*key)
-        .agg(F.expr("count(*) AS _rows"))
-        .where(f"_rows > {ROWS_PER_SALT}")
-        .orderBy(F.desc("_rows"))
+        rows.select(*key)
+        .sample(fraction, seed=0)
+        .groupBy(*key)
+        .agg(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"))
         .limit(MAX_HOT_KEYS)
-        .select(*key, F.expr(f"least(ceil(_rows / {ROWS_PER_SALT}), {most_salts}) AS _salts"))
+        .withColumn("_salts", F.least("_salts", F.lit(most_salts)))
     )
     return None if hot.isEmpty() else F.broadcast(hot)
 
@@ -71,15 +79,14 @@ def salted_join(
     key: Sequence[str],
     how: str = "inner",
     *,
-    also_on: Sequence[str] = (),
     counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on ``key`` and ``also_on``, where ``many`` may be skewed on ``key`` and ``few`` is not."""
+    """Join on a key that may be skewed in ``many`` but is not in ``few``."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}.")
-    if not is_small(few):
+    if not (is_small(many if counted is None else counted) or is_small(few)):
         many, few, key = spread_hot_keys(many, few, key, counted)
-    return many.join(few, [*key, *also_on], how).drop(SALT)
+    return many.join(few, list(key), how).drop(SALT)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +28,7 @@ class Config:
         location: Folder for the tables' files; by default the schema's own.
         expected_months: The rows that a pair must have in gold; None accepts any number.
         latest_wins: Where files overlap, take the newest instead of refusing the series.
+        since: Write to silver only what bronze has gained from this time on, instead of all of it.
         strict: Fail before writing if anything is refused, instead of loading the rest.
     """
 
@@ -38,6 +39,7 @@ class Config:
     location: str | None = None
     expected_months: int | None = EXPECTED_MONTHS
     latest_wins: bool = False
+    since: datetime | None = None
     strict: bool = False
 
     def __post_init__(self) -> None:
@@ -53,7 +55,7 @@ class Config:
 
 @contextmanager
 def trial(spark: SparkSession, **settings: object) -> Iterator[Config]:
-    """A config for a dry run, with a new schema and an empty raw folder in the shared scratch space.
+    """A config for a dry run: a new schema and an empty raw folder in the shared scratch space.
 
     The schema is dropped on leaving. DataFrames read from its tables last as long as the session.
     """

@@ -15,7 +15,7 @@ from ratehouse.operators.ordered import between_dates_of
 from ratehouse.operators.skew import prefilter, salted_join
 from ratehouse.plans.config import Config
 from ratehouse.plans.loads import Load, now, record_refusals
-from ratehouse.plans.monthly import by_month, pair_months, series_months
+from ratehouse.plans.monthly import by_month, pair_months, pair_series, series_months
 from ratehouse.plans.tables import GOLD, SILVER
 from ratehouse.scratch import checkpoint
 from ratehouse.sources.warehouse import StoredTable
@@ -25,8 +25,6 @@ INPUTS = ("interest_avg_month_pct", "inflation_month_pct")
 RATES = ("real_interest_month_pct", "real_interest_accumulated_12m_pct")
 COLUMNS = (*GOLD.key, *INPUTS, *RATES)
 
-_EITHER_SERIES = "explode(array(interest_series, inflation_series)) AS series_name"
-
 
 def gold_rules(expected_months: int | None) -> quality.Rules:
     """What a pair's monthly table must satisfy to be published."""
@@ -133,22 +131,22 @@ def gold_changes(
     """What turns ``stored`` gold into :func:`monthly_real_interest` of ``silver``.
 
     ``changed`` lists the series and dates written to silver since. ``action`` is ``insert``,
-    ``update`` or ``delete``; a row is updated if anything in its window differs. Silver is read only
-    for the changed months of the affected pairs, as gold itself holds the inputs of all others.
+    ``update`` or ``delete``; a row is updated if anything in its window differs. Silver is read
+    only for the changed months of the affected pairs, as gold holds the inputs of all others.
     """
     touched = checkpoint(
-        changed.select("series_name", month_start("reference_date").alias("month")).distinct()
-    )
-    named = pairs.selectExpr("*", _EITHER_SERIES)
-    affected = checkpoint(
-        salted_join(named, touched.select("series_name").distinct(), ["series_name"], "left_semi")
-        .select(*pairs.columns)
-        .distinct()
+        changed.groupBy("series_name").agg(
+            month_start(F.min("reference_date")).alias("first_day"),
+            F.last_day(F.max("reference_date")).alias("last_day"),
+        )
     )
-    span = between_dates_of(touched, "month", "last_day(month)")
+    uses = salted_join(pair_series(pairs), touched, ["series_name"], "left_semi")
+    affected = checkpoint(pairs.join(uses, "pair_id", "left_semi"))
+    span = between_dates_of(touched, "first_day", "last_day")
 
     in_span = silver.where(f"reference_date {span}")
-    fresh = _defined_months(prefilter(in_span, affected.selectExpr(_EITHER_SERIES)), affected)
+    needed = prefilter(in_span, pair_series(affected).select("series_name"))
+    fresh = _defined_months(needed, affected)
     inputs = f"struct({', '.join(INPUTS)})"
     months = (
         stored.join(affected, "pair_id", "left_semi")

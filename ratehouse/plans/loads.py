@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.operators import quality
-from ratehouse.sources.warehouse import MergeCounts, StagedChange, StoredTable, Warehouse
+from ratehouse.sources.warehouse import StagedChange, StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,18 +30,13 @@ class Load:
     def table(self) -> StoredTable:
         return self.change.table
 
-    @property
-    def counts(self) -> MergeCounts:
-        return self.change.counts
-
     def publish(self) -> Self:
-        counts = self.change.publish()
-        log.info(
-            "%s: %d rows inserted, %d matched",
-            self.table.name,
-            counts.inserted_rows,
-            counts.matched_rows,
-        )
+        """Make the load visible to readers."""
+        change = self.change
+        change.publish()
+        if log.isEnabledFor(logging.INFO):
+            counts = change.inserted_rows, change.matched_rows
+            log.info("%s: %d rows inserted, %d matched", self.table.name, *counts)
         return self
 
 
@@ -54,14 +49,13 @@ def record_refusals(warehouse: Warehouse, layer: str, failed: DataFrame, strict:
     """Add failed checks to the schema's ``load_refusals`` table; raise if ``strict`` and any."""
     spark = warehouse.spark
     folder = warehouse.root / REFUSALS_TABLE
-    path = f"{folder}/{uuid.uuid4().hex}"
-    table = f"{warehouse.name}.{REFUSALS_TABLE}"
+    part = folder / uuid.uuid4().hex
+    table = warehouse.qualified(REFUSALS_TABLE)
 
-    written = Observation()
     entries = failed.select(
-        F.lit(layer).alias("layer"), "dataset", "rule", "columns", F.expr("now() AS refused_at")
+        F.lit(layer).alias("layer"), "dataset", "rule", "columns", F.lit(now()).alias("refused_at")
     )
-    entries.observe(written, F.expr("count(*) AS refused")).write.parquet(path)
+    entries.write.parquet(str(part))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({_REFUSAL_COLUMNS}) USING parquet "
         "OPTIONS (recursiveFileLookup true) LOCATION {folder}",
@@ -69,9 +63,9 @@ def record_refusals(warehouse: Warehouse, layer: str, failed: DataFrame, strict:
     )
     spark.catalog.refreshTable(table)
 
-    refusals = spark.read.schema(_REFUSAL_COLUMNS).parquet(path)
-    if refused := written.get["refused"]:
+    refusals = spark.read.schema(_REFUSAL_COLUMNS).parquet(part.as_pattern())
+    if strict:
+        quality.enforce(refusals)
+    elif refused := refusals.count():
         log.warning("%s refused %d datasets; see %s", layer, refused, table)
-        if strict:
-            quality.enforce(refusals)
     return refusals

@@ -2,7 +2,7 @@
 
 Silver has one row per series and date, so however large the table, a series-month has at most 31
 rows and a series no more than the calendar has days. Windows over one series or pair are therefore
-bounded. What is not bounded is the number of pairs that name one series; those joins are salted.
+bounded. What is not bounded is the number of pairs that name one series; that join is salted.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ratehouse.functions.dates import month_start
 from ratehouse.operators.skew import salted_join
 
+SIDES = ("interest", "inflation")
+
 
 def by_date() -> WindowSpec:
     """A series' rows in order."""
@@ -24,26 +26,40 @@ def by_month() -> WindowSpec:
 
 def series_months(silver: DataFrame, *measures: Column) -> DataFrame:
     """Per series and month: ``rows``, the exact ``total`` of the values, and further measures."""
-    return silver.groupBy("series_name", month_start("reference_date").alias("reference_month")).agg(
-        F.expr("count(*) AS rows"), F.expr("sum(value_pct) AS total"), *measures
+    month = month_start("reference_date").alias("reference_month")
+    return silver.groupBy("series_name", month).agg(
+        F.count("*").alias("rows"), F.sum("value_pct").alias("total"), *measures
     )
 
 
-def as_side(months: DataFrame, side: str) -> DataFrame:
-    """Name the series and measures for one side of a pair: ``interest`` or ``inflation``."""
-    names = {"series_name": f"{side}_series", "reference_month": "reference_month"}
-    return months.toDF(*(names.get(name, f"{side}_{name}") for name in months.columns))
+def pair_series(pairs: DataFrame) -> DataFrame:
+    """Two rows per pair, each with a ``side`` and that side's ``series_name``."""
+    sides = ", ".join(f"'{side}', {side}_series" for side in SIDES)
+    return pairs.selectExpr("pair_id", f"stack(2, {sides}) AS (side, series_name)")
+
+
+def pair_rows(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of each series once per pair that names it, with ``pair_id`` and ``side``."""
+    return salted_join(pair_series(pairs), rows, ["series_name"]).drop("series_name")
 
 
-def pair_months(
-    pairs: DataFrame, months: DataFrame, inflation_months: DataFrame | None = None
-) -> DataFrame:
-    """Per pair and month that both its series have: each measure as ``<side>_<measure>``.
+def pair_months(pairs: DataFrame, months: DataFrame, *, shared: bool = True) -> DataFrame:
+    """Per pair and month: each measure of :func:`series_months` as ``<side>_<measure>``.
 
-    Every series is reduced once, before the join, however many pairs use it.
+    Only the months that both series have, unless ``shared`` is off. Every series is read and
+    reduced once, however many pairs use it, and the result is partitioned by pair, so that windows
+    and aggregates over a pair need no further shuffle.
     """
-    inflation = as_side(months if inflation_months is None else inflation_months, "inflation")
-    with_interest = salted_join(pairs, as_side(months, "interest"), ["interest_series"])
-    return salted_join(
-        with_interest, inflation, ["inflation_series"], also_on=["reference_month"], counted=pairs
-    ).drop("interest_series", "inflation_series")
+    measures = [name for name in months.columns if name not in ("series_name", "reference_month")]
+    of_each_side = (
+        F.expr(f"any_value({name}) FILTER (WHERE side = '{side}') AS {side}_{name}")
+        for side in SIDES
+        for name in measures
+    )
+    paired = (
+        pair_rows(pairs, months)
+        .repartition("pair_id")
+        .groupBy("pair_id", "reference_month")
+        .agg(*of_each_side)
+    )
+    return paired.where("interest_rows > 0 AND inflation_rows > 0") if shared else paired

@@ -134,8 +134,8 @@ def workflow_rerun_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
             "table_name",
             "row_count",
             "duplicate_key_count",
-            f"{load.counts.inserted_rows}L AS inserted_rows",
-            f"{load.counts.matched_rows}L AS matched_rows",
+            f"{load.change.inserted_rows}L AS inserted_rows",
+            f"{load.change.matched_rows}L AS matched_rows",
         )
         for number, run in enumerate(runs, start=1)
         for name, load in run.loads.items()

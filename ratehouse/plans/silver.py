@@ -11,6 +11,7 @@ from ratehouse.plans.loads import Load, now, record_refusals
 from ratehouse.plans.records import faulty_records, latest_records, valid_records, with_types
 from ratehouse.plans.tables import BRONZE, OBSERVATION_KEY, QUARANTINE, SILVER, TYPED_RECORDS
 from ratehouse.plans.uploads import FILE_KEY, UPLOAD_ORDER
+from ratehouse.scratch import materialize
 from ratehouse.sources.warehouse import StoredTable, Warehouse
 
 SILVER_RULES = quality.Rules(required=("reference_date", "value_pct"), key=OBSERVATION_KEY)
@@ -44,33 +45,39 @@ def stage_silver(
     if config.series:
         bronze = bronze.where(F.col("series_name").isin(*config.series))
         expected = spark.range(1).select(F.explode(F.lit(list(config.series))).alias("series_name"))
+    unit = FILE_KEY if config.latest_wins else ("series_name",)
+    if expected is not None and (config.latest_wins or config.since):
+        present = bronze.select("series_name").distinct()
+        expected = expected.join(present, "series_name", "left_anti")
+
+    # A series with new records is still checked whole, since they may clash with its old ones.
+    is_new = F.col("ingested_at") >= config.since if config.since else F.lit(True)
+    if config.since:
+        changed = materialize(bronze.where(is_new).select("series_name").distinct())
+        bronze = salted_join(bronze, changed, ["series_name"], "left_semi")
 
     typed = with_types(bronze)
-    unit = FILE_KEY if config.latest_wins else ("series_name",)
-    if expected is not None and config.latest_wins:
-        expected = expected.join(bronze.select("series_name").distinct(), "series_name", "left_anti")
     key_counts = quality.count_keys(typed, SILVER_RULES, unit)
     report = quality.summarize(key_counts, SILVER_RULES, unit, expected=expected)
     dataset = F.concat_ws(" ", *unit)
     failed = quality.failures(report, SILVER_RULES, dataset)
     refusals = record_refusals(warehouse, SILVER.name, failed, config.strict)
 
-    accepted = salted_join(
-        typed.withColumn("dataset", dataset), refusals.select("dataset"), ["dataset"], "left_anti"
-    )
+    named = bronze.withColumn("dataset", dataset)
+    accepted = with_types(salted_join(named, refusals.select("dataset"), ["dataset"], "left_anti"))
     if config.latest_wins:
         newest = [*UPLOAD_ORDER, "source_file"]
-        accepted = accepted.select(*OBSERVATION_KEY, "value_pct", *newest)
+        accepted = accepted.select(*OBSERVATION_KEY, "value_pct", "ingested_at", *newest)
         accepted = last_per_key(accepted, OBSERVATION_KEY, newest)
     stamp = now()
-    rows = accepted.select(
+    rows = accepted.where(is_new).select(
         *OBSERVATION_KEY, "value_pct", "source_file", F.lit(stamp).alias("updated_at")
     )
     return Load(warehouse.table(SILVER).stage_upsert(rows), refusals, stamp)
 
 
 def quarantine_records(warehouse: Warehouse, records: DataFrame) -> StoredTable:
-    """Make the records that fail typing, with their faults, the content of the quarantine table."""
+    """Fill the quarantine table with the records that fail typing, and their faults."""
     quarantine = warehouse.table(QUARANTINE)
     quarantine.stage_replace(faulty_records(records)).publish()
     return quarantine

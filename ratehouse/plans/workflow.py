@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratehouse.operators.audit import audit_tables
+from ratehouse.operators.audit import require_unique_keys
 from ratehouse.plans.bronze import load_bronze
 from ratehouse.plans.config import Config
 from ratehouse.plans.gold import load_gold
@@ -41,13 +41,12 @@ def run_workflow(spark: SparkSession, config: Config, pairs: DataFrame | None =
 
 
 def audit_layers(spark: SparkSession, config: Config) -> DataFrame:
-    """Rows and duplicate keys of the three stored layers. Any duplicate raises, after the report."""
+    """Rows and duplicate keys of the three stored layers. Duplicates raise, after the report."""
     warehouse = config.warehouse(spark)
     layers = (BRONZE, SILVER, GOLD)
-    report = audit_tables(
+    report = require_unique_keys(
         {spec.name: warehouse.table(spec).read() for spec in layers},
         {spec.name: spec.key for spec in layers},
-        strict=True,
     )
     if log.isEnabledFor(logging.INFO):
         for name, rows, duplicates, _ in report.collect():

@@ -1,6 +1,5 @@
 """Working space on shared storage, so that intermediate results outlive any one executor."""
 
-import re
 import tempfile
 import uuid
 
@@ -17,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SETTING, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="ratehouse-")
     if not in_use:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
+    def as_pattern(self) -> str:
+        """The path for Spark's readers, which would take some of its characters for wildcards."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self))
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -1,8 +1,8 @@
 """Keyed Parquet tables that change by write, audit, publish.
 
 Plain Parquet has no ``MERGE``, and overwriting a table in place exposes half-written data. So a
-change writes the partitions it touches to a new folder, checks the key on those files, and only then
-records which folders make up the table and points the table's catalog view at them. Until that
+change writes the partitions it touches to a new folder, checks the key on those files, and only
+then notes which folders make up the table and points the table's catalog view at them. Until that
 moment readers see the previous state in full, and a job that dies earlier has changed nothing.
 
 A table takes one writer at a time.
@@ -14,26 +14,27 @@ import json
 import re
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratehouse.operators import merge, quality
+from ratehouse.operators import merge
+from ratehouse.operators.audit import require_unique_keys
+from ratehouse.operators.skew import is_small
 from ratehouse.scratch import checkpoint
 from ratehouse.sources.filesystem import Location
 
 # What a catalog, schema or table may be called. These names reach SQL text.
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
-# Inserts add a folder to a partition each time, up to this many.
+# Every insert adds a folder to a partition. One that has this many is rewritten as one.
 MOST_PIECES = 32
-
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-Combine = Callable[[DataFrame], DataFrame]
+# The keys of a change up to this size are broadcast, so that the stored rows need no shuffle.
+SMALL_CHANGE_ROWS = 200_000
 
 
 def check_identifier(name: str, role: str) -> str:
@@ -54,7 +55,7 @@ class TableSpec:
     name: str
     columns: str
     key: Sequence[str] = ()
-    partition: str | None = None
+    partition: str = "0"
 
 
 @dataclass(frozen=True)
@@ -65,18 +66,6 @@ class Batch:
     number: int
 
 
-@dataclass(frozen=True)
-class MergeCounts:
-    """Rows offered to a merge, and by how many rows it made the table grow."""
-
-    offered_rows: int
-    inserted_rows: int
-
-    @property
-    def matched_rows(self) -> int:
-        return self.offered_rows - self.inserted_rows
-
-
 @dataclass(frozen=True)
 class Version:
     """A published state: its data folders and the last batch taken from each stream."""
@@ -85,8 +74,9 @@ class Version:
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
-    def followed_by(self, folders: list[str]) -> Version:
-        return replace(self, number=self.number + 1, folders=folders)
+    def folders_in(self, partitions: Collection[int] | None) -> list[str]:
+        """The folders of some partitions, or of all."""
+        return [f for f in self.folders if partitions is None or _partition_of(f) in partitions]
 
 
 @dataclass(frozen=True)
@@ -95,13 +85,24 @@ class StagedChange:
 
     table: StoredTable
     version: Version
+    offered: DataFrame
     written: list[str]
-    counts: MergeCounts
+    replaced: list[str]
 
-    def publish(self) -> MergeCounts:
+    def publish(self) -> None:
         """Make the change visible. Raises ``FileExistsError`` if another one came first."""
         self.table.switch_to(self.version)
-        return self.counts
+
+    @cached_property
+    def inserted_rows(self) -> int:
+        """By how many rows the table grows, counted in its files."""
+        read = self.table.read_folders
+        return read(self.written).count() - read(self.replaced).count()
+
+    @cached_property
+    def matched_rows(self) -> int:
+        """The offered rows whose key was stored already."""
+        return self.offered.count() - self.inserted_rows
 
 
 class Warehouse:
@@ -110,11 +111,17 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, catalog: str, schema: str, location: str | None = None
     ) -> None:
+        check_identifier(catalog, "catalog")
+        check_identifier(schema, "schema")
         self.spark = spark
-        self.name = f"`{check_identifier(catalog, 'catalog')}`.`{check_identifier(schema, 'schema')}`"
+        self.name = f"`{catalog}`.`{schema}`"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}")
         self.root = Location(spark, location or spark.catalog.getDatabase(self.name).locationUri)
 
+    def qualified(self, table: str) -> str:
+        """A table's full name, quoted for SQL."""
+        return f"{self.name}.`{check_identifier(table, 'table')}`"
+
     def table(self, spec: TableSpec) -> StoredTable:
         """Open a table, creating it empty if it is absent."""
         table = StoredTable(self, spec)
@@ -128,50 +135,74 @@ class StoredTable:
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         self.spec = spec
-        self.name = f"{warehouse.name}.`{check_identifier(spec.name, 'table')}`"
+        self.name = warehouse.qualified(spec.name)
         self._spark = warehouse.spark
         self._schema = StructType.fromDDL(spec.columns)
         self._data = warehouse.root / f"{spec.name}/data"
         self._versions = warehouse.root / f"{spec.name}/versions"
-        self._partition = F.expr(f"coalesce(int({spec.partition or 0}), 0) AS part")
+        self._partition = F.expr(f"coalesce(int({spec.partition}), 0) AS part")
+        self._last_seen = Version()
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The published rows. The result stays the same when the table changes later."""
-        return self.read_folders(self._current().folders)
+        return self.read_folders(self._current().folders_in(partitions))
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the table's folders, such as those ``written`` by a staged change."""
-        data = str(self._data)
+        data = self._data.as_pattern()
         if paths := [f"{data}/{folder}" for folder in folders]:
             return self._spark.read.schema(self._schema).parquet(*paths)
         return self._spark.sql(self._empty_query())
 
+    def partitions_of(self, rows: DataFrame) -> dict[int, int]:
+        """The partitions that the rows belong in, each with its number of rows."""
+        return dict(rows.select(self._partition).groupBy("part").count().collect())
+
     def stage_insert(self, source: DataFrame) -> StagedChange:
         """Add the rows whose key is not stored, or all rows if the table has no key."""
-        key = self.spec.key
-        if not key:
-            return self._stage(source, DataFrame.unionByName, added=lambda stored, new: new)
-        return self._stage(
-            source,
-            partial(merge.insert_only, key=key),
-            added=lambda stored, new: merge.unmatched(new, stored, key),
-        )
+        key, base = self.spec.key, self._current()
+        added, touched = source, base.folders
+        if key and base.folders:
+            source, touched, keys = self._locate(source, base, key)
+            stored = self.read_folders(touched)
+            known = stored if keys is None else merge.matched(stored, keys, key)
+            added = merge.unmatched(source, known, key)
+
+        pieces = Counter(map(_partition_of, touched))
+        crowded = [folder for folder in touched if pieces[_partition_of(folder)] >= MOST_PIECES]
+        rows = self.read_folders(crowded).unionByName(added) if crowded else added
+        return self._stage(base, source, rows, crowded)
 
     def stage_upsert(self, source: DataFrame, delete_if: str | None = None) -> StagedChange:
         """Insert or replace rows by key; those that meet ``delete_if`` remove their key."""
-        return self._stage(source, partial(merge.upsert, key=self.spec.key, delete_if=delete_if))
-
-    def stage_fold(self, source: DataFrame, combine: Combine) -> StagedChange:
-        """Replace the touched partitions by ``combine`` of their rows and the new ones."""
-        return self._stage(source, lambda stored, new: combine(stored.unionByName(new)))
+        key, base = self.spec.key, self._current()
+        source, touched, keys = self._locate(source, base, key)
+        rows = merge.upsert(self.read_folders(touched), source, key, delete_if, source_keys=keys)
+        return self._stage(base, source, rows, touched)
+
+    def stage_fold(
+        self,
+        source: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        by: Sequence[str] | None = None,
+    ) -> StagedChange:
+        """Merge by ``combine``, which reduces the stored and new rows of each key, or ``by``."""
+        by, base = by or self.spec.key, self._current()
+        source, touched, keys = self._locate(source, base, by)
+        stored = self.read_folders(touched)
+        if keys is None:
+            rows = combine(stored.unionByName(source))
+        else:
+            folded = combine(merge.matched(stored, keys, by).unionByName(source))
+            rows = merge.unmatched(stored, keys, by).unionByName(folded)
+        return self._stage(base, source, rows, touched)
 
-    def stage_replace(self, source: DataFrame) -> StagedChange:
-        """Make ``source`` the whole content."""
-        current = self._current()
-        written = self._write(source)
-        rows = self._audit(written)
-        counts = MergeCounts(rows, rows - self._count(current.folders))
-        return StagedChange(self, current.followed_by(written), written, counts)
+    def stage_replace(
+        self, source: DataFrame, partitions: Collection[int] | None = None
+    ) -> StagedChange:
+        """Make ``source`` the whole content of the table, or of some partitions."""
+        base = self._current()
+        return self._stage(base, source, source, base.folders_in(partitions))
 
     def take_once(self, batch: Batch, stage: Callable[[], StagedChange]) -> None:
         """Stage and publish a batch's change, unless it was published before a restart."""
@@ -193,70 +224,63 @@ class StoredTable:
 
     def switch_to(self, version: Version) -> None:
         """Record the table's new state and show it to readers."""
-        (self._versions / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))
+        self._version_file(version.number).create_text(json.dumps(asdict(version)))
+        self._last_seen = version
         self.refresh_view()
 
     def refresh_view(self) -> None:
         """Point the catalog view at the published folders."""
         if folders := self._current().folders:
-            pattern = f"{self._data}/{{{','.join(folders)}}}".replace("`", "``")
+            pattern = f"{self._data.as_pattern()}/{{{','.join(folders)}}}".replace("`", "``")
             query = f"SELECT {', '.join(self._schema.names)} FROM parquet.`{pattern}`"
         else:
             query = self._empty_query()
+        # CREATE OR REPLACE would drop the view first, and readers could find it absent.
         verb = "ALTER" if self._spark.catalog.tableExists(self.name) else "CREATE"
         self._spark.sql(f"{verb} VIEW {self.name} AS {query}")
 
-    def _stage(self, source: DataFrame, merged: Merge, added: Merge | None = None) -> StagedChange:
-        """Write the next state of the partitions that ``source`` touches.
-
-        ``merged`` gives all their rows. Where only some are ``added``, just those are written, beside
-        the stored files, until a partition is in so many pieces that it is better rewritten.
-        """
-        current = self._current()
-        offered = None
-        touched = []
-        if current.folders:
-            source = checkpoint(source)
-            offered = dict(source.select(self._partition).groupBy("part").count().collect())
-            touched = [folder for folder in current.folders if _partition_of(folder) in offered]
-
-        stored = self.read_folders(touched)
-        pieces = Counter(map(_partition_of, touched))
-        if added and max(pieces.values(), default=0) < MOST_PIECES:
-            written = self._write(added(stored, source))
-            renewed = touched + written
-        else:
-            renewed = written = self._write(merged(stored, source))
-
-        growth = self._audit(renewed) - self._count(touched)
-        counts = MergeCounts(growth if offered is None else sum(offered.values()), growth)
-        untouched = [folder for folder in current.folders if folder not in touched]
-        return StagedChange(self, current.followed_by(untouched + renewed), written, counts)
-
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _locate(
+        self, source: DataFrame, base: Version, key: Sequence[str]
+    ) -> tuple[DataFrame, list[str], DataFrame | None]:
+        """The source, computed once; the folders it can match; and its keys, if they are few."""
+        if not base.folders:
+            return source, [], None
+        source = checkpoint(source)
+        sizes = self.partitions_of(source)
+        touched = base.folders_in(sizes)
+        if sum(sizes.values()) > SMALL_CHANGE_ROWS or is_small(self.read_folders(touched)):
+            return source, touched, None
+        return source, touched, F.broadcast(source.select(*key))
+
+    def _stage(
+        self, base: Version, source: DataFrame, rows: DataFrame, replaced: list[str]
+    ) -> StagedChange:
+        """Write ``rows`` to take the place of some folders, and check the partitions they join."""
         change = uuid.uuid4().hex
         rows = rows.select(*self._schema.names).to(self._schema).select("*", self._partition)
-        if self.spec.partition:
-            # Gives few, evenly sized files; a partition too large for one task is split.
-            rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(f"{self._data}/{change}")
-        return self._folders_of(change)
+        written = self._folders_of(change)
+
+        kept = [folder for folder in base.folders if folder not in replaced]
+        version = replace(base, number=base.number + 1, folders=kept + written)
+        if self.spec.key and written:
+            renewed = self.read_folders(version.folders_in(set(map(_partition_of, written))))
+            require_unique_keys({self.name: renewed}, {self.name: self.spec.key})
+        offered = source if base.folders else self.read_folders(written)
+        return StagedChange(self, version, offered, written, replaced)
 
     def _folders_of(self, change: str) -> list[str]:
         return [f"{change}/{partition}" for partition in (self._data / change).names()]
 
-    def _audit(self, folders: Sequence[str]) -> int:
-        rules = quality.Rules(key=self.spec.key, allow_empty=True)
-        return quality.require(self.read_folders(folders), rules, self.name)
-
-    def _count(self, folders: Sequence[str]) -> int:
-        return self.read_folders(folders).count() if folders else 0
-
     def _current(self) -> Version:
-        names = self._versions.names()
-        if not names:
-            return Version()
-        return Version(**json.loads((self._versions / names[-1]).read_text()))
+        seen = self._last_seen.number
+        if not seen or self._version_file(seen + 1).exists():
+            for name in self._versions.names()[-1:]:
+                self._last_seen = Version(**json.loads((self._versions / name).read_text()))
+        return self._last_seen
+
+    def _version_file(self, number: int) -> Location:
+        return self._versions / f"{number:010d}.json"
 
     def _empty_query(self) -> str:
         nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema)
