@@ -1,6 +1,6 @@
 """Real returns of pairs, unrounded and without placeholders.
 
-All start from :func:`real_months`, and need one more shuffle, by pair.
+All start from :func:`real_months`, whose rows are already partitioned by pair.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,8 @@ def real_months(silver: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     months = series_months(silver.where(IS_USABLE), F.sum(log_growth("value_pct")).alias("log"))
     return (
-        pair_months(pairs, months, months.where("rows = 1"))
+        pair_months(pairs, months)
+        .where("inflation_rows = 1")
         .withColumns(
             {
                 "month_number": month_number("reference_month"),

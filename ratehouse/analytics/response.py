@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratehouse.functions.dates import month_number, utc_day
 from ratehouse.functions.rates import IS_USABLE, exact_mean
 from ratehouse.operators.skew import is_small, prefilter, salted_join
-from ratehouse.plans.monthly import pair_months, series_months
+from ratehouse.plans.monthly import pair_rows, series_months, side_by_side
 from ratehouse.plans.records import valid_records
 
 LEAST_POINTS = 12
@@ -17,15 +17,11 @@ def lagged_correlations(silver: DataFrame, pairs: DataFrame, longest_lag: int =
 
     The lags are fanned out after the shuffle by pair, in the task that also aggregates them.
     """
-    months = _monthly_means(silver).withColumn("month", month_number("reference_month"))
-    timeline = _side_by_side(
-        pairs,
-        months.selectExpr("series_name", "month", "mean AS y"),
-        months.where("rows = 1").selectExpr("series_name", "month", "struct(month, mean AS x) past"),
-    )
     recent = Window.partitionBy("pair_id").orderBy("month").rangeBetween(-longest_lag, 0)
+    dated = F.expr("if(x IS NULL, NULL, struct(month, x))")
     points = (
-        timeline.withColumn("recent", F.collect_list("past").over(recent))
+        _timeline(silver, pairs)
+        .withColumn("recent", F.collect_list(dated).over(recent))
         .where("y IS NOT NULL")
         .selectExpr("pair_id", "month", "y", "explode(recent) AS past")
         .selectExpr("pair_id", "month - past.month AS lag_months", "past.x", "y")
@@ -40,23 +36,11 @@ def lagged_correlations(silver: DataFrame, pairs: DataFrame, longest_lag: int =
 
 def response_fit(silver: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per pair, the least-squares line of monthly interest on the previous 12 months' inflation."""
-    months = _monthly_means(silver)
-    year = (
-        Window.partitionBy("series_name").orderBy(month_number("reference_month")).rangeBetween(-11, 0)
-    )
-    past_years = (
-        months.where("rows = 1")
-        .select(
-            "series_name",
-            F.expr("add_months(reference_month, 1) AS following"),
-            F.sum("mean").over(year).alias("sum"),
-            F.count("*").over(year).alias("months"),
-        )
-        .where("months = 12")
-        .withColumnRenamed("following", "reference_month")
-    )
-    points = pair_months(pairs, months, past_years).selectExpr(
-        "pair_id", "inflation_sum AS x", "interest_mean AS y"
+    past_year = Window.partitionBy("pair_id").orderBy("month").rangeBetween(-12, -1)
+    points = (
+        _timeline(silver, pairs)
+        .withColumns({"months": F.count("x").over(past_year), "x": F.sum("x").over(past_year)})
+        .where("months = 12 AND y IS NOT NULL")
     )
     return (
         _moments(points, "pair_id")
@@ -109,8 +93,15 @@ def with_known_inflation(silver: DataFrame, records: DataFrame, pairs: DataFrame
     )
 
 
-def _monthly_means(silver: DataFrame) -> DataFrame:
-    return series_months(silver.where(IS_USABLE)).withColumn("mean", exact_mean("total", "rows"))
+def _timeline(silver: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair and ``month``, the inflation ``x`` and the mean interest ``y``, where they exist."""
+    months = pair_rows(pairs, series_months(silver.where(IS_USABLE)))
+    return side_by_side(months).select(
+        "pair_id",
+        month_number("reference_month").alias("month"),
+        F.expr("if(inflation_rows = 1, inflation_total, NULL) AS x"),
+        exact_mean("interest_total", "interest_rows").alias("y"),
+    )
 
 
 def _side_by_side(pairs: DataFrame, interest: DataFrame, inflation: DataFrame) -> DataFrame:

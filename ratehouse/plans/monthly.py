@@ -12,6 +12,7 @@ from ratehouse.functions.dates import month_start
 from ratehouse.operators.skew import salted_join
 
 SIDES = ("interest", "inflation")
+ON_BOTH_SIDES = "(interest_rows > 0 AND inflation_rows > 0)"
 
 
 def by_date() -> WindowSpec:
@@ -43,23 +44,23 @@ def pair_rows(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return salted_join(pair_series(pairs), rows, ["series_name"]).drop("series_name")
 
 
-def pair_months(pairs: DataFrame, months: DataFrame, *, shared: bool = True) -> DataFrame:
-    """Per pair and month: each measure of :func:`series_months` as ``<side>_<measure>``.
+def side_by_side(rows: DataFrame) -> DataFrame:
+    """Monthly :func:`pair_rows` as one row per pair and month, with ``<side>_<measure>`` columns.
 
-    Only the months that both series have, unless ``shared`` is off. Every series is read and
-    reduced once, however many pairs use it, and the result is partitioned by pair, so that windows
-    and aggregates over a pair need no further shuffle.
+    The result is partitioned by pair, so windows and aggregates over a pair need no more shuffles.
     """
-    measures = [name for name in months.columns if name not in ("series_name", "reference_month")]
+    measures = rows.drop("pair_id", "side", "reference_month").columns
     of_each_side = (
         F.expr(f"any_value({name}) FILTER (WHERE side = '{side}') AS {side}_{name}")
         for side in SIDES
         for name in measures
     )
-    paired = (
-        pair_rows(pairs, months)
-        .repartition("pair_id")
-        .groupBy("pair_id", "reference_month")
-        .agg(*of_each_side)
-    )
-    return paired.where("interest_rows > 0 AND inflation_rows > 0") if shared else paired
+    return rows.repartition("pair_id").groupBy("pair_id", "reference_month").agg(*of_each_side)
+
+
+def pair_months(pairs: DataFrame, months: DataFrame) -> DataFrame:
+    """The :func:`series_months` of both series of each pair, in the months that both have.
+
+    Every series is read and reduced once, however many pairs use it.
+    """
+    return side_by_side(pair_rows(pairs, months)).where(ON_BOTH_SIDES)

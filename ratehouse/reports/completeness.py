@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.calendar import BusinessCalendar
 from ratehouse.functions.dates import months_from_to, utc_day
-from ratehouse.operators.skew import salted_join
 from ratehouse.plans.catalog import series_of_kind
 from ratehouse.plans.config import FIRST_MONTH, LAST_MONTH
-from ratehouse.plans.monthly import as_side, by_date, pair_months, series_months
+from ratehouse.plans.monthly import ON_BOTH_SIDES, by_date, pair_rows, series_months, side_by_side
 from ratehouse.plans.records import valid_records
 from ratehouse.plans.tables import OBSERVATION_KEY
-from ratehouse.scratch import checkpoint
 
 
 def arrival_lags(records: DataFrame) -> DataFrame:
@@ -81,24 +79,16 @@ def month_faults(
 ) -> DataFrame:
     """Per pair, the months that gold would drop, double, add or average from incomplete days."""
     on_business_days = F.count_if(calendar.contains("reference_date")).alias("business_rows")
-    months = checkpoint(series_months(silver, on_business_days).drop("total"))
+    months = series_months(silver, on_business_days).drop("total")
     in_period = f"reference_month BETWEEN DATE '{first_month}' AND DATE '{last_month}'"
-
-    due = pairs.withColumn("reference_month", F.explode(months_from_to(first_month, last_month)))
-    for side in ("interest", "inflation"):
-        due = salted_join(
-            due,
-            as_side(months, side),
-            [f"{side}_series"],
-            "left",
-            also_on=["reference_month"],
-            counted=pairs,
-        )
-    stray = pair_months(pairs, months.where(f"NOT ({in_period})"))
-
+    due = pairs.select(
+        "pair_id", F.explode(months_from_to(first_month, last_month)).alias("reference_month")
+    )
     days_due = calendar.through("last_day(reference_month)") - calendar.before("reference_month")
     return (
-        stray.unionByName(due.select(*stray.columns).fillna(0))
+        side_by_side(pair_rows(pairs, months).unionByName(due, allowMissingColumns=True))
+        .where(f"{in_period} OR {ON_BOTH_SIDES}")
+        .fillna(0)
         .withColumn("missing", days_due - F.col("interest_business_rows"))
         .selectExpr(
             "pair_id",

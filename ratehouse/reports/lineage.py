@@ -69,6 +69,7 @@ def gold_sources(silver: DataFrame, pairs: DataFrame) -> DataFrame:
     months = series_months(silver, F.expr("collect_list(source_file) AS paths")).selectExpr(
         "series_name",
         "reference_month",
+        "rows",
         """transform(array_distinct(paths), path -> named_struct(
                'source_file', path, 'rows', size(paths) - size(array_remove(paths, path))
            )) AS files""",
