@@ -120,7 +120,7 @@ def real_yields(
 def _with_factors(
     holdings: DataFrame, pairs: DataFrame, silver: DataFrame, closing_day: date
 ) -> DataFrame:
-    """Each holding with ``days``, both factors and ``real_value``; null where they are undefined."""
+    """Each holding with ``days``, both factors and ``real_value``; null where undefined."""
     held = materialize(
         salted_join(holdings, pairs, ["pair_id"], "left")
         .withColumn("end_date", F.coalesce("end_date", F.lit(closing_day)))

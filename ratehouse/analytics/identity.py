@@ -8,8 +8,8 @@ from ratehouse.operators.merge import first_per_key
 from ratehouse.operators.skew import salted_join
 from ratehouse.scratch import materialize
 
-# Up to this many shared years, partners are counted over all subsets of those years.
-MOST_YEARS_BY_SUBSETS = 10
+# For this many of a series' shared years, partners are counted over all subsets of those years.
+COMMON_YEARS = 8
 
 
 def splice(catalog: DataFrame, silver: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def splice(catalog: DataFrame, silver: DataFrame) -> DataFrame:
 def mirror_groups(silver: DataFrame, least_rows: int = 12) -> DataFrame:
     """The series that share an identical year with another, grouped through any number of links.
 
-    Years are compared by a SHA-256 of their rows; short and constant ones prove nothing and are left
-    out. The holders of a year are linked to the least of them, never to each other.
+    Years are compared by a SHA-256 of their rows; short and constant ones prove nothing and are
+    left out. The holders of a year are linked to the least of them, never to each other.
     """
     years = materialize(
         silver.groupBy("series_name", F.year("reference_date"))
@@ -56,33 +56,37 @@ def mirror_groups(silver: DataFrame, least_rows: int = 12) -> DataFrame:
 
 
 def _partner_counts(shared: DataFrame) -> DataFrame:
-    """Per series, the others that hold at least one of its years.
+    """Per series, the exact number of others that hold at least one of its years.
 
-    Series with the same set of shared years have the same partners, and are counted as one kin.
+    Series with the same shared years have the same partners, and are counted as one kin. A kin's
+    most widely held years are its ``common`` ones, and partners through those are counted without
+    being listed. Only long histories have ``rare`` years besides.
     """
     series = (
         shared.groupBy("series_name")
-        .agg(F.expr("sort_array(collect_list(year)) AS years"))
+        .agg(F.expr("sort_array(collect_list(struct(holders, year)), false).year AS years"))
         .withColumn("kin", F.expr("sha2(array_join(years, ''), 256)"))
     )
-    kins = materialize(series.groupBy("kin", "years").agg(F.expr("count(*) AS members")))
-    is_short = F.size("years") <= MOST_YEARS_BY_SUBSETS
-    reach = _reach_by_subsets(kins.where(is_short))
-    if not kins.where(~is_short).isEmpty():
-        reach = reach.union(_reach_by_matching(kins.where(~is_short), kins)).union(
-            _reach_by_matching(kins.where(is_short), kins.where(~is_short))
-        )
+    kins = materialize(
+        series.groupBy("kin", "years")
+        .agg(F.expr("count(*) AS members"))
+        .withColumn("common", F.slice("years", 1, COMMON_YEARS))
+        .withColumn("rare", F.array_except("years", "common"))
+    )
+    reach = _reach_through_common_years(kins)
+    if not kins.where("size(rare) > 0").isEmpty():
+        reach = reach.unionByName(_reach_through_rare_years(kins))
     counts = reach.groupBy("kin").agg(F.expr("sum(reach) - 1 AS linked_series"))
     return salted_join(series.drop("years"), counts, ["kin"])
 
 
-def _reach_by_subsets(kins: DataFrame) -> DataFrame:
-    """Terms that add up to the size of the union of a kin's years, by inclusion and exclusion."""
+def _reach_through_common_years(kins: DataFrame) -> DataFrame:
+    """Terms that add up, by inclusion and exclusion, to the series that share a common year."""
     subsets = kins.selectExpr(
         "kin",
         "members",
-        """explode(transform(sequence(1, shiftleft(1, size(years)) - 1),
-               mask -> filter(years, (year, at) -> getbit(mask, at) = 1))) AS chosen""",
+        """explode(transform(sequence(1, shiftleft(1, size(common)) - 1),
+               mask -> filter(common, (year, at) -> getbit(mask, at) = 1))) AS chosen""",
     ).selectExpr(
         "kin",
         "members",
@@ -93,9 +97,16 @@ def _reach_by_subsets(kins: DataFrame) -> DataFrame:
     return salted_join(subsets, holders, ["subset"]).selectExpr("kin", "sign * holders AS reach")
 
 
-def _reach_by_matching(kins: DataFrame, others: DataFrame) -> DataFrame:
-    """The members of each of ``others`` that has a year in common with a kin."""
-    mine = kins.selectExpr("kin", "explode(years) AS year")
-    theirs = others.selectExpr("kin AS other", "members AS reach", "explode(years) AS year")
-    matches = salted_join(mine, theirs, ["year"]).select("kin", "other", "reach")
-    return matches.distinct().drop("other")
+def _reach_through_rare_years(kins: DataFrame) -> DataFrame:
+    """The members of the remaining linked kins: those met only in a year that is rare for one."""
+    described = "struct(kin, members, common)"
+    mine = kins.selectExpr(f"{described} AS mine", "explode(rare) AS year")
+    theirs = kins.selectExpr(f"{described} AS theirs", "explode(years) AS year")
+    both_ways = "mine.kin, theirs.kin, theirs.members, theirs.kin, mine.kin, mine.members"
+    return (
+        salted_join(theirs, mine, ["year"])
+        .where("NOT arrays_overlap(mine.common, theirs.common)")
+        .selectExpr(f"stack(2, {both_ways}) AS (kin, other, reach)")
+        .distinct()
+        .drop("other")
+    )

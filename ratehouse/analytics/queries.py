@@ -1,4 +1,8 @@
-"""The analytics over a folder of datasets. Each query takes ``(spark, data_dir)``."""
+"""The analytics over a folder of datasets. Each query takes ``(spark, data_dir)``.
+
+A rate of -100 percent or less is a placeholder and takes no part in any growth. A pair's *real
+months* are those with interest values and a single inflation value, placeholders aside.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,107 +16,179 @@ _HOLDINGS = ("holdings", "series_pairs", "silver_rates")
 
 
 def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series reduced to one row per month: mean, range and closing value."""
+    """Put daily and monthly series on one monthly footing.
+
+    One row per series and month with data: the exact mean, the range and the closing value.
+    Placeholders count like any value.
+    """
     return series.monthly_summary(read_dataset(spark, data_dir, "silver_rates"))
 
 
 def rolling_compound_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series compounded over its trailing year of rows."""
+    """Show what each listed series came to over its trailing year.
+
+    One row per observation. A year is 252 rows of interest or 12 of inflation, fewer at the start.
+    """
     return series.trailing_growth(*read_datasets(spark, data_dir, *_LISTED_RATES))
 
 
 def cumulative_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series as a chained index level and a year-to-date factor."""
+    """Chain each series into an index, so that growth between two dates is a ratio.
+
+    One row per observation that is no placeholder: its level from 100 and its year's growth so far.
+    """
     return series.chained_index(read_dataset(spark, data_dir, "silver_rates"))
 
 
 def daily_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily series with a value on every business day, and how stale that value is."""
+    """Close the gaps in daily series for users who need a rate on every business day.
+
+    One row per series and business day within its span, with the date of the value that was carried
+    there and its age in business days.
+    """
     silver, catalog, days = read_datasets(spark, data_dir, *_LISTED_RATES, "business_days")
     return series.forward_fill(silver, catalog, BusinessCalendar(days))
 
 
 def rate_plateaus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a series kept one value, such as policy steps or stuck feeds."""
+    """Find where a series stood still, which marks a policy step or a stuck feed.
+
+    One row per run of five or more equal values, with the step that led to it.
+    """
     return series.plateaus(read_dataset(spark, data_dir, "silver_rates"))
 
 
-def benchmark_spread(spark: SparkSession, data_dir: str, benchmark: str = "policy_rate") -> DataFrame:
-    """Each daily series' spread over the benchmark rate, summarised by month."""
+def benchmark_spread(
+    spark: SparkSession, data_dir: str, benchmark: str = "policy_rate"
+) -> DataFrame:
+    """Measure the premium of each daily series over the benchmark.
+
+    One row per series and month, over the days that it shares with the benchmark.
+    """
     return series.spread_over(*read_datasets(spark, data_dir, *_LISTED_RATES), benchmark)
 
 
 def inflation_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inflation series without their recurring month-of-year pattern."""
+    """Take the season out of inflation, so that neighbouring months can be compared.
+
+    One row per value of each series that has three or more complete years to learn the season from.
+    """
     return series.seasonally_adjusted(*read_datasets(spark, data_dir, *_LISTED_RATES))
 
 
 def real_rate_compounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real rate from compounded daily interest, beside the published one from the mean."""
+    """Show what a saver really earned, beside gold's figure from the mean daily rate.
+
+    One row per pair and real month, with the real rate worked out both ways.
+    """
     return real_rates.compounded(*read_datasets(spark, data_dir, *_PAIRED_RATES))
 
 
 def real_rate_calendar_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Real growth over gapless windows of 3, 6, 12 and 36 calendar months."""
+    """Accumulate real growth over calendar months, where gold counts rows.
+
+    One row per pair, real month and window of 3, 6, 12 or 36 months, also annualised. A window that
+    lacks a month has no growth figure.
+    """
     return real_rates.calendar_windows(*read_datasets(spark, data_dir, *_PAIRED_RATES))
 
 
 def real_return_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's growth by quarter, by year and over its whole history."""
+    """Roll real months up to reporting periods.
+
+    One row per pair and quarter (``2023-Q2``), year (``2023``) and whole history (``all``).
+    """
     return real_rates.by_period(*read_datasets(spark, data_dir, *_PAIRED_RATES))
 
 
 def negative_real_rate_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken stretches of negative real rates, and what they cost."""
+    """Date the times in which savers lost purchasing power, and what was left of it.
+
+    One row per run of consecutive real months with interest below inflation.
+    """
     return real_rates.negative_spells(*read_datasets(spark, data_dir, *_PAIRED_RATES))
 
 
 def real_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far purchasing power stands below its earlier peak."""
+    """Follow the purchasing power of money that earns a pair's interest daily.
+
+    One row per pair and real month: the level, its peak, and the deepest fall from a peak so far.
+    """
     return real_rates.drawdown(*read_datasets(spark, data_dir, *_PAIRED_RATES))
 
 
 def real_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five pairs with the highest 12-month real return in each market and month."""
+    """Name the five pairs that paid best in real terms, per market and month.
+
+    Pairs compete on twelve gapless months, in the market of their inflation series.
+    """
     return real_rates.top_pairs(*read_datasets(spark, data_dir, *_PAIRED_RATES, "series_catalog"))
 
 
 def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each pair's interest follows its inflation of 0 to 12 months earlier."""
+    """Find how long interest takes to follow inflation.
+
+    One row per pair and lag of 0 to 12 months for which at least twelve months can be matched.
+    """
     return response.lagged_correlations(*read_datasets(spark, data_dir, *_PAIRED_RATES))
 
 
 def interest_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each pair's interest responds to the past year's inflation."""
+    """Estimate how strongly interest answers the inflation of the past year.
+
+    One least-squares line per pair with twelve or more points, unless either side is constant.
+    """
     return response.response_fit(*read_datasets(spark, data_dir, *_PAIRED_RATES))
 
 
 def daily_rate_with_known_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily interest with the inflation figure that was known on the day, without look-ahead."""
+    """Set daily interest beside the inflation known that morning, for tests without hindsight.
+
+    One row per pair and day of interest. The figure comes from the raw records, which tell when it
+    arrived; a late revision of an old month does not displace a newer month.
+    """
     tables = read_datasets(spark, data_dir, "silver_rates", "raw_observations", "series_pairs")
     return response.with_known_inflation(*tables)
 
 
 def holding_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each holding grown by its interest and deflated by the inflation of the same period."""
+    """Value each holding at its payout, in money and in purchasing power.
+
+    One row per holding. Open ones run to the end of the reporting period.
+    """
     return holdings.accrue(*read_datasets(spark, data_dir, *_HOLDINGS))
 
 
 def monthly_book_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value of each pair's outstanding holdings at the start of every month."""
+    """Value the book as each month begins.
+
+    One row per pair and month with outstanding holdings: their number, principal and accrued value.
+    """
     return holdings.book_values(*read_datasets(spark, data_dir, *_HOLDINGS))
 
 
 def account_real_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The constant yearly real return that explains all of an account's holdings."""
+    """Make accounts comparable by one yearly real return each.
+
+    One row per account with a positive holding of a known pair. ``annual_factor`` is the constant
+    growth that gives the holdings' real value; null if it is below 0.01 or above 100.
+    """
     return holdings.real_yields(*read_datasets(spark, data_dir, *_HOLDINGS))
 
 
 def series_splice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chains of discontinued series joined into one long history each."""
+    """Give a series the history of the discontinued ones that it replaced.
+
+    One row per current series and date, with the series that supplied it. Chains that loop have no
+    current series and are left out.
+    """
     return identity.splice(*read_datasets(spark, data_dir, "series_catalog", "silver_rates"))
 
 
 def mirror_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of series that were loaded under different names but share whole years of data."""
+    """Find series that were loaded more than once under different names.
+
+    One row per series that has a whole year in common with another: its group, the group's size and
+    the number of its direct partners.
+    """
     return identity.mirror_groups(read_dataset(spark, data_dir, "silver_rates"))

@@ -18,8 +18,8 @@ from ratehouse.plans.monthly import by_month, pair_months, series_months
 def real_months(silver: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each pair's months that have interest values and exactly one inflation value.
 
-    ``real_factor`` sets the mean daily interest against inflation, as gold does. ``interest_log`` is
-    the logarithm of what the month's interest comes to when compounded daily.
+    ``real_factor`` sets the mean daily interest against inflation, as gold does. ``interest_log``
+    is the logarithm of what the month's interest comes to when compounded daily.
     """
     months = series_months(silver.where(IS_USABLE), F.sum(log_growth("value_pct")).alias("log"))
     return (
@@ -134,12 +134,15 @@ def drawdown(silver: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def top_pairs(silver: DataFrame, pairs: DataFrame, catalog: DataFrame, places: int = 5) -> DataFrame:
+def top_pairs(
+    silver: DataFrame, pairs: DataFrame, catalog: DataFrame, places: int = 5
+) -> DataFrame:
     """The pairs with the highest real growth over 12 calendar months, per market and month.
 
     Spark keeps only each task's leaders before it shuffles by market, so a large one is no burden.
     """
-    markets = with_label(pairs.selectExpr("pair_id", "inflation_series series_name"), catalog, "market")
+    deflators = pairs.selectExpr("pair_id", "inflation_series AS series_name")
+    markets = with_label(deflators, catalog, "market")
     ranking = Window.partitionBy("market", "reference_month").orderBy(
         F.round("growth_factor", 9).desc(), "pair_id"
     )

@@ -1,11 +1,11 @@
 """How a pair's interest relates to the inflation that came before it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import month_number, utc_day
+from ratehouse.functions.dates import month_number, month_start, utc_day
 from ratehouse.functions.rates import IS_USABLE, exact_mean
-from ratehouse.operators.skew import is_small, prefilter, salted_join
+from ratehouse.operators.skew import prefilter, salted_join
 from ratehouse.plans.monthly import pair_rows, series_months, side_by_side
 from ratehouse.plans.records import valid_records
 
@@ -13,7 +13,7 @@ LEAST_POINTS = 12
 
 
 def lagged_correlations(silver: DataFrame, pairs: DataFrame, longest_lag: int = 12) -> DataFrame:
-    """Per pair and lag, the correlation of monthly interest with the inflation of that much earlier.
+    """Per pair and lag, the correlation of monthly interest with the inflation that much earlier.
 
     The lags are fanned out after the shuffle by pair, in the task that also aggregates them.
     """
@@ -56,43 +56,69 @@ def response_fit(silver: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def with_known_inflation(silver: DataFrame, records: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each pair's daily interest with the newest inflation figure delivered before that day."""
-    inflation = valid_records(prefilter(records, pairs.selectExpr("inflation_series AS series_name")))
-    known_from = F.greatest(F.date_add(utc_day("ingested_at"), 1), "reference_date")
-    figures = inflation.groupBy("series_name", known_from.alias("day")).agg(
-        F.expr("max(struct(reference_date, ingested_at, source_file, value_pct)) AS figure")
-    )
-    newest = F.max("figure").over(Window.partitionBy("series_name").orderBy("day"))
-    news = (
-        figures.withColumn("newest", newest)
-        .where("figure = newest")
-        .select("series_name", "day", F.col("figure").dropFields("source_file").alias("figure"))
-    )
+    """Each pair's daily interest with the newest inflation figure delivered before that day.
+
+    Both sides are packed by series and month before they are copied to the pairs. The rows of the
+    result, one per pair and day, come about only after the last shuffle.
+    """
 
-    rates = silver.selectExpr("series_name", "reference_date AS day", "value_pct AS interest_pct")
-    if is_small(pairs):
-        # The pairs will be broadcast, so a series in many of them would fan out in a single task.
-        rates = rates.repartition(rates.sparkSession.sparkContext.defaultParallelism, "series_name", "day")
+    def of_pairs(side: str, rows: DataFrame) -> DataFrame:
+        named = pairs.selectExpr("pair_id", f"{side}_series AS series_name")
+        return salted_join(named, rows, ["series_name"]).drop("series_name")
+
+    days = silver.groupBy("series_name", month_start("reference_date").alias("month")).agg(
+        F.expr("collect_list(struct(reference_date, value_pct AS interest_pct)) AS days")
+    )
+    spans = _spans_by_month(prefilter(records, pairs.selectExpr("inflation_series AS series_name")))
     so_far = (
         Window.partitionBy("pair_id")
-        .orderBy("day", F.asc_nulls_first("interest_pct"))
+        .orderBy("month", F.isnull("spans"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        _side_by_side(pairs, rates, news)
-        .withColumn("known", F.last("figure", ignorenulls=True).over(so_far))
-        .where("interest_pct IS NOT NULL")
+        of_pairs("interest", days)
+        .unionByName(of_pairs("inflation", spans), allowMissingColumns=True)
+        .withColumn("spans", F.last("spans", ignorenulls=True).over(so_far))
+        .where("days IS NOT NULL")
+        .selectExpr("pair_id", "days", "inline_outer(spans)")
+        .selectExpr("* EXCEPT (days)", "inline(days)")
+        .where("(reference_date < since OR reference_date >= until) IS NOT TRUE")
         .selectExpr(
             "pair_id",
-            "day AS reference_date",
+            "reference_date",
             "interest_pct",
-            "known.reference_date AS inflation_date",
-            "known.value_pct AS inflation_pct",
-            "known.ingested_at AS known_since",
+            "figure.reference_date AS inflation_date",
+            "figure.value_pct AS inflation_pct",
+            "figure.ingested_at AS known_since",
         )
     )
 
 
+def _spans_by_month(records: DataFrame) -> DataFrame:
+    """Per series and month with news, the figures that were the newest in it, and when."""
+    known_from = F.greatest(F.date_add(utc_day("ingested_at"), 1), "reference_date")
+    in_order = Window.partitionBy("series_name").orderBy("day")
+    news = (
+        valid_records(records)
+        .groupBy("series_name", known_from.alias("day"))
+        .agg(F.expr("max(struct(reference_date, ingested_at, source_file, value_pct)) AS figure"))
+        .withColumn("newest", F.max("figure").over(in_order))
+        .where("figure = newest")
+        .withColumn("figure", F.col("figure").dropFields("source_file"))
+    )
+
+    def span(since: Column, until: Column, figure: Column) -> Column:
+        return F.struct(since.alias("since"), until.alias("until"), figure.alias("figure"))
+
+    ending = span(F.lag("day").over(in_order), F.col("day"), F.lag("figure").over(in_order))
+    starting = span(F.col("day"), F.lead("day").over(in_order), F.col("figure"))
+    return (
+        news.withColumn("spans", F.array(ending, starting))
+        .groupBy("series_name", month_start("day").alias("month"))
+        .agg(F.expr("array_distinct(flatten(collect_list(spans))) AS spans"))
+    )
+
+
 def _timeline(silver: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per pair and ``month``, the inflation ``x`` and the mean interest ``y``, where they exist."""
     months = pair_rows(pairs, series_months(silver.where(IS_USABLE)))
@@ -104,18 +130,6 @@ def _timeline(silver: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _side_by_side(pairs: DataFrame, interest: DataFrame, inflation: DataFrame) -> DataFrame:
-    """The rows of both series of every pair in one table, each side with its own columns."""
-
-    def of_pairs(side: str, rows: DataFrame) -> DataFrame:
-        named = pairs.selectExpr("pair_id", f"{side}_series AS series_name")
-        return salted_join(named, rows, ["series_name"]).drop("series_name")
-
-    return of_pairs("interest", interest).unionByName(
-        of_pairs("inflation", inflation), allowMissingColumns=True
-    )
-
-
 def _moments(points: DataFrame, *group: str) -> DataFrame:
     """Means and second moments of the decimals ``x`` and ``y``, for groups with enough points."""
     return (

@@ -168,7 +168,8 @@ def seasonally_adjusted(silver: DataFrame, catalog: DataFrame, least_years: int
         .repartition("series_name")
         .withColumn("sample", F.when(is_complete, F.col("value_pct")))
         .withColumn("month_total", F.sum("sample").over(month_of_year))
-        .withColumns({"total": F.sum("sample").over(series), "size": F.count("sample").over(series)})
+        .withColumn("total", F.sum("sample").over(series))
+        .withColumn("size", F.count("sample").over(series))
         .where(F.col("size") >= 12 * least_years)
         .select(
             *OBSERVATION_KEY,

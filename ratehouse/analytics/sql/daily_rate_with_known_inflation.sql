@@ -3,7 +3,8 @@ WITH daily AS (
     FROM series_pairs JOIN silver_rates ON series_name = interest_series
 ), known AS (
     SELECT inflation_series, d.reference_date,
-           max({'day': r.reference_date, 'since': ingested_at, 'file': source_file, 'pct': value_pct})
+           max({'day': r.reference_date, 'since': ingested_at,
+                'file': source_file, 'pct': value_pct})
                AS figure
     FROM (SELECT DISTINCT inflation_series, reference_date FROM daily) d
     JOIN ${typed_observations} r ON series_name = inflation_series

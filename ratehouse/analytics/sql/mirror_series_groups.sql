@@ -9,7 +9,8 @@ WITH RECURSIVE years AS (
 ), reached AS (
     SELECT * FROM links
     UNION
-    SELECT reached.series_name, links.other FROM reached JOIN links ON links.series_name = reached.other
+    SELECT reached.series_name, links.other
+    FROM reached JOIN links ON links.series_name = reached.other
 )
 SELECT series_name, min(other) AS group_name, count(*) AS group_size,
        (SELECT count(*) FROM links WHERE links.series_name = reached.series_name) AS linked_series

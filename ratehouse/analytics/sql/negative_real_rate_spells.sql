@@ -5,7 +5,8 @@ WITH marked AS (
     FROM ${real_months}
 )
 SELECT pair_id, min(reference_month) AS start_month, max(reference_month) AS end_month,
-       count(*)::INT AS month_count, product(real_factor) AS real_factor, bool_or(is_latest) AS ongoing
+       count(*)::INT AS month_count, product(real_factor) AS real_factor,
+       bool_or(is_latest) AS ongoing
 FROM marked
 WHERE is_negative
 GROUP BY pair_id, spell

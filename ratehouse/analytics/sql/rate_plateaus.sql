@@ -7,7 +7,8 @@ WITH marked AS (
 )
 SELECT series_name, min(reference_date) AS start_date, max(reference_date) AS end_date,
        count(*)::INT AS row_count, value_pct,
-       (value_pct::DECIMAL(20, 8) - first(before ORDER BY reference_date))::DECIMAL(19, 8) AS step_pct,
+       (value_pct::DECIMAL(20, 8) - first(before ORDER BY reference_date))::DECIMAL(19, 8)
+           AS step_pct,
        bool_or(is_last) AS is_current
 FROM marked
 GROUP BY series_name, value_pct, run

@@ -5,5 +5,6 @@ SELECT pair_id, inflation_series, a.reference_month, a.days, a.growth,
        interest_factor / inflation_factor AS real_factor
 FROM series_pairs
 JOIN ${usable_months} a ON a.series_name = interest_series
-JOIN ${usable_months} b ON b.series_name = inflation_series AND b.reference_month = a.reference_month
+JOIN ${usable_months} b
+  ON b.series_name = inflation_series AND b.reference_month = a.reference_month
 WHERE b.days = 1

@@ -1,24 +1,30 @@
 """The command line. Each workflow step is a command of its own, for a scheduler to call."""
 
-import argparse
+import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ratehouse.operators.quality import DataQualityError
 from ratehouse.plans.bronze import load_bronze
 from ratehouse.plans.config import EXPECTED_MONTHS, Config
 from ratehouse.plans.gold import load_gold
 from ratehouse.plans.silver import load_silver
-from ratehouse.plans.tables import SILVER
+from ratehouse.plans.tables import LAYERS, SILVER
 from ratehouse.plans.upkeep import export_silver
+from ratehouse.plans.views import create_pair_view, create_series_views
 from ratehouse.plans.workflow import audit_layers, run_workflow
-from ratehouse.registry import all_queries
+from ratehouse.registry import STREAM_JOBS, all_queries
 from ratehouse.reports.files import validate_files
 from ratehouse.session import build_session
-from ratehouse.sources.datasets import SCHEMAS
+from ratehouse.sources.datasets import SCHEMAS, read_datasets
 from ratehouse.sources.raw_folders import read_raw_folders
+from ratehouse.sources.warehouse import Warehouse
+from ratehouse.streaming.runner import read_inbox, start
 
 log = logging.getLogger("ratehouse")
 
@@ -29,107 +35,196 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.action(build_session(), args)
+        args.action(args)
     except DataQualityError as error:
         log.error("%s", error)
         return 1
     return 0
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run(args: Namespace) -> None:
     """Run bronze, silver, gold and the audit in order."""
-    run_workflow(spark, _config(args), _pairs(spark, args))
+    run_workflow(build_session(), _config(args), _pairs(args))
 
 
-def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
+def _bronze(args: Namespace) -> None:
     """Insert the records of the raw files into bronze."""
-    load_bronze(spark, _config(args))
+    load_bronze(build_session(), _config(args))
 
 
-def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
+def _silver(args: Namespace) -> None:
     """Type bronze and upsert it into silver."""
-    load_silver(spark, _config(args))
+    load_silver(build_session(), _config(args))
 
 
-def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
+def _gold(args: Namespace) -> None:
     """Build the monthly real rates and upsert them into gold."""
-    load_gold(spark, _config(args), _pairs(spark, args))
+    load_gold(build_session(), _config(args), _pairs(args))
 
 
-def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+def _audit(args: Namespace) -> None:
     """Report the rows and duplicate keys of the stored layers."""
-    audit_layers(spark, _config(args))
+    audit_layers(build_session(), _config(args))
 
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+def _validate(args: Namespace) -> None:
+    """Check the shape of the raw files without loading them."""
+    uploads = read_raw_folders(build_session(), args.raw_folders, args.series)
+    log.info("All %d files are well formed", validate_files(uploads, strict=True).count())
+
+
+def _export(args: Namespace) -> None:
     """Write silver back as source files in yearly backfill folders."""
-    export_silver(_config(args).warehouse(spark).table(SILVER).read(), args.output)
+    export_silver(_warehouse(args).table(SILVER).read(), args.output)
 
 
-def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check the shape of the raw files without loading them."""
-    report = validate_files(read_raw_folders(spark, args.raw_folders, args.series), strict=True)
-    log.info("All %d files are well formed", report.count())
+def _views(args: Namespace) -> None:
+    """Give one pair and its two series views of their own."""
+    warehouse = _warehouse(args)
+    create_series_views(warehouse, args.interest)
+    create_series_views(warehouse, args.inflation)
+    create_pair_view(warehouse, args.pair_id, args.interest, args.inflation)
+
+
+def _unused(args: Namespace) -> None:
+    """List the data folders that the stored layers no longer use."""
+    warehouse = _warehouse(args)
+    for spec in LAYERS:
+        for folder in warehouse.table(spec).unused_folders():
+            print(folder)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(args: Namespace) -> None:
+    """Run a streaming job over the Parquet files that arrive in a folder."""
+    spark, job_type = build_session(), STREAM_JOBS[args.job]
+    job = job_type(_warehouse(args), *read_datasets(spark, args.data_dir, *job_type.lookups))
+    stream = read_inbox(spark, args.inbox, job.source, args.files_per_batch)
+    start(job, stream, args.progress, args.every).awaitTermination()
+
+
+def _list(args: Namespace) -> None:
+    """List the queries and what they are for."""
+    for name, query in all_queries().items():
+        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _query(args: Namespace) -> None:
     """Run a report, model or dry run over a folder of datasets."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    result = all_queries()[args.name](build_session(), args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show()
+        result.show(truncate=60)
+
 
+def _config(args: Namespace) -> Config:
+    return Config(**{f.name: getattr(args, f.name) for f in fields(Config) if f.name in args})
 
-def _config(args: argparse.Namespace) -> Config:
-    settings = {name: value for name, value in vars(args).items() if name in Config.__annotations__}
-    return Config(**settings)
 
+def _warehouse(args: Namespace) -> Warehouse:
+    return _config(args).warehouse(build_session())
 
-def _pairs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    schema = SCHEMAS["series_pairs"]
+
+def _pairs(args: Namespace) -> DataFrame:
+    spark, schema = build_session(), SCHEMAS["series_pairs"]
     if args.pairs:
         return spark.read.schema(schema).parquet(args.pairs)
     return spark.createDataFrame([(int(number), *names) for number, *names in args.pair], schema)
 
 
-def _parser() -> argparse.ArgumentParser:
-    tables, files, series, checks, overlap, pairs = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
-    )
-    tables.add_argument("--catalog", default="spark_catalog")
-    tables.add_argument("--schema", required=True)
-    tables.add_argument("--location", help="folder for the tables' files; default: the schema's")
-    files.add_argument("raw_folders", nargs="+", help="folders of JSON files, or glob patterns")
-    series.add_argument(
-        "--series", action="append", default=[], help="load only this series, and require it"
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _month_count(text: str) -> int | None:
+    return None if text == "any" else int(text)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("ratehouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, action: Callable, *option_sets: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for add_options in option_sets:
+            add_options(added)
+        return added
+
+    load = (_table_options, _strict_option)
+    command("run", _run, *load, _folder_options, _series_option, _silver_options, _gold_options)
+    command("bronze", _bronze, *load, _folder_options, _series_option)
+    command("silver", _silver, *load, _series_option, _silver_options)
+    command("gold", _gold, *load, _gold_options)
+    command("audit", _audit, _table_options)
+    command("validate", _validate, _folder_options, _series_option)
+    command("export", _export, _table_options).add_argument("output", help="folder to write to")
+    command("views", _views, _table_options, _view_options)
+    command("unused", _unused, _table_options)
+    command("stream", _stream, _table_options, _stream_options)
+    command("list", _list)
+    command("query", _query, _query_options)
+    return parser
+
+
+def _table_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--catalog", default="spark_catalog")
+    parser.add_argument("--schema", required=True)
+    parser.add_argument("--location", help="folder for the tables' files; default: the schema's")
+
+
+def _strict_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="fail instead of refusing bad data")
+
+
+def _folder_options(parser: ArgumentParser) -> None:
+    parser.add_argument("raw_folders", nargs="+", help="folders of JSON files, or glob patterns")
+
+
+def _series_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--series", action="append", default=[], help="take only the series named, and require them"
     )
-    checks.add_argument("--strict", action="store_true", help="fail instead of refusing bad data")
-    overlap.add_argument(
+
+
+def _silver_options(parser: ArgumentParser) -> None:
+    parser.add_argument(
         "--latest-wins", action="store_true", help="let the newest file decide overlapping dates"
     )
-    pairs.add_argument("--expected-months", type=int, default=EXPECTED_MONTHS)
-    source = pairs.add_mutually_exclusive_group(required=True)
+    parser.add_argument(
+        "--since", type=_instant, help="write only what bronze gained from this ISO time (UTC) on"
+    )
+
+
+def _gold_options(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--expected-months",
+        type=_month_count,
+        default=EXPECTED_MONTHS,
+        help="the months that a pair must have, or 'any'; default: %(default)s",
+    )
+    source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--pairs", help="Parquet file or folder that lists the pairs")
     source.add_argument("--pair", nargs=3, action="append", metavar=("ID", "INTEREST", "INFLATION"))
 
-    parser = argparse.ArgumentParser("ratehouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable, *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, parents=parents, help=action.__doc__)
-        added.set_defaults(action=action)
-        return added
+def _view_options(parser: ArgumentParser) -> None:
+    parser.add_argument("pair_id", type=int)
+    parser.add_argument("interest", help="the pair's daily series")
+    parser.add_argument("inflation", help="the pair's monthly series")
 
-    command("run", _run, tables, files, series, checks, overlap, pairs)
-    command("bronze", _bronze, tables, files, series, checks)
-    command("silver", _silver, tables, series, checks, overlap)
-    command("gold", _gold, tables, checks, pairs)
-    command("audit", _audit, tables)
-    command("validate", _validate, files, series)
-    command("export", _export, tables).add_argument("output")
-    query = command("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="new folder for the whole result; default: show 20 rows")
-    return parser
+
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=STREAM_JOBS)
+    parser.add_argument("inbox", help="folder in which the files arrive")
+    parser.add_argument("progress", help="folder in which the stream notes how far it has come")
+    parser.add_argument("--data-dir", default=".", help="folder with the pairs and the catalog")
+    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
+
+def _query_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
+    parser.add_argument("data_dir")
+    parser.add_argument("--output", help="new folder for the whole result; default: show 20 rows")

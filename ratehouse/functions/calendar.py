@@ -43,5 +43,5 @@ class BusinessCalendar:
 
 
 def _array_literal(numbers: list[int]) -> Column:
-    # One string that Spark folds into a constant; a literal per element would take seconds to build.
+    # One string that Spark folds into a constant; a literal per element takes seconds to build.
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<int>")

@@ -9,8 +9,6 @@ RATE_TYPE = "decimal(18,8)"
 
 _DATE_SHAPE = r"\A\d\d/\d\d/\d{4}\z"
 _RATE_SHAPE = r"\A\s*+[+-]?+(?:\d++[.,]?+\d*+|[.,]\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
-_ZERO_MANTISSA = r"\A[^1-9]*[eE]"
-_EXPONENT = r"[eE]([+-]?\d+)"
 
 
 def parse_date(text: str) -> Column:
@@ -28,17 +26,17 @@ def parse_date(text: str) -> Column:
 def parse_rate(text: str) -> Column:
     """The number with a decimal point or comma, rounded to 8 places, else null.
 
-    Exponent forms that come to zero are settled before the cast, which takes ``0e99`` for an
-    overflow and would work out every digit of ``1e-999999999``.
+    A number with an exponent is first sized up as a double. The decimal cast takes ``0e99`` for an
+    overflow, and would try to work out every digit of ``1e-999999999``.
     """
+    number = f"replace({text}, ',', '.')"
+    has_exponent = f"(contains({text}, 'e') OR contains({text}, 'E'))"
+    size = f"abs(try_cast({number} AS double))"
     return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{_RATE_SHAPE}' THEN CASE
-            WHEN (contains({text}, 'e') OR contains({text}, 'E')) AND (
-                {text} RLIKE r'{_ZERO_MANTISSA}'
-                OR try_cast(regexp_extract({text}, r'{_EXPONENT}') AS double) < -9 - length({text})
-            ) THEN cast(0 AS {RATE_TYPE})
-            ELSE try_cast(replace({text}, ',', '.') AS {RATE_TYPE})
-        END END""")
+        CASE WHEN {text} NOT RLIKE r'{_RATE_SHAPE}' THEN NULL
+             WHEN {has_exponent} AND {size} NOT BETWEEN 1e-9 AND 1e11
+                 THEN if({size} < 1, cast(0 AS {RATE_TYPE}), NULL)
+             ELSE try_cast({number} AS {RATE_TYPE}) END""")
 
 
 def date_fault(text: str, parsed: str) -> Column:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.parsing import RATE_TYPE
 
-
 # A rate of -100 percent or less is a placeholder: it has no growth factor.
 IS_USABLE = "value_pct > -100"
 
@@ -50,5 +49,5 @@ def accumulated_rate(rate: str, window: WindowSpec) -> Column:
     Each factor is rounded to 9 places. Factors that are not positive are skipped, and the result is
     null if none is left.
     """
-    factor = F.expr(f"double(round(1 + {rate} / 100, 9))")
+    factor = F.expr(f"double(round(1 + {rate} * 0.01, 9))")
     return (F.product(F.when(factor > 0, factor)).over(window) - 1) * 100

@@ -33,8 +33,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 8) -> DataFrame:
     means, sizes, _ = _step(profiles, centres, centres)
     for _ in range(MOST_ITERATIONS):
         if not sizes.all():
-            farthest = _assign(profiles, centres, centres).orderBy(F.desc("distance"), "series_name")
-            centres[sizes.argmin()] = farthest.first().profile
+            assigned = _assign(profiles, centres, centres)
+            farthest = assigned.orderBy(F.desc("distance"), "series_name").first()
+            centres[sizes.argmin()] = farthest.profile
             means, sizes, _ = _step(profiles, centres, centres)
             continue
         next_means, next_sizes, moved = _step(profiles, means, centres)
@@ -76,7 +77,7 @@ def _seed(sample: np.ndarray, clusters: int) -> np.ndarray:
 def _step(
     profiles: DataFrame, centres: np.ndarray, previous: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """The means and sizes of the clusters around ``centres``, and the series that changed cluster."""
+    """The means and sizes of the clusters around ``centres``, and how many series moved."""
 
     def statistics(batch: pa.RecordBatch) -> np.ndarray:
         points = as_matrix(batch["profile"])

@@ -1,7 +1,5 @@
 """The movements that inflation series have in common."""
 
-from datetime import date
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +9,7 @@ from ratehouse.models.vectors import as_matrix, sum_over_batches
 from ratehouse.plans.config import FIRST_MONTH
 
 
-def common_factors(profiles: DataFrame, components: int = 3, first: date = FIRST_MONTH) -> DataFrame:
+def common_factors(profiles: DataFrame, components: int = 3) -> DataFrame:
     """The leading eigenvectors of the profiles' mean outer product, one row per month of each.
 
     One pass adds up a matrix of months by months, whatever the number of series. Each vector is
@@ -41,7 +39,7 @@ def common_factors(profiles: DataFrame, components: int = 3, first: date = FIRST
     )
     return profiles.sparkSession.createDataFrame(table).selectExpr(
         "component",
-        f"add_months(DATE '{first}', month) AS reference_month",
+        f"add_months(DATE '{FIRST_MONTH}', month) AS reference_month",
         "loading",
         "explained_share",
     )

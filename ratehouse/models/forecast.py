@@ -53,6 +53,7 @@ def backtest(silver: DataFrame, catalog: DataFrame, first: date = date(2024, 1,
 def _examples(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     usable = silver.where(f"{IS_USABLE} AND reference_date <= last_day(DATE '{LAST_MONTH}')")
     in_order = Window.partitionBy("series_name").orderBy(month_number("reference_month"))
+    lagged = in_order.rangeBetween(-LAGS, -1)
     months = (
         series_months(of_kind(usable, catalog, "inflation"))
         .where("rows = 1")
@@ -62,7 +63,7 @@ def _examples(silver: DataFrame, catalog: DataFrame) -> DataFrame:
             "reference_month",
             "actual_pct",
             F.lag("actual_pct").over(in_order).alias("naive_pct"),
-            F.expr("collect_list(double(total))").over(in_order.rangeBetween(-LAGS, -1)).alias("past"),
+            F.expr("collect_list(double(total))").over(lagged).alias("past"),
         )
         .where(f"size(past) = {LAGS}")
         .withColumn("ranked", F.sort_array("past"))

@@ -1,8 +1,8 @@
 """The series that move most like each series, without comparing all with all.
 
 Profiles are filed in about the square root of their number of cells, and each one searches only its
-nearest cells. How many is measured, not guessed: the true neighbours of a sample are found first, and
-the search is made wide enough to reach the wanted share of them.
+nearest cells. How many is measured, not guessed: the true neighbours of a sample are found first,
+and the search is made wide enough to reach the wanted share of them.
 """
 
 import math
@@ -119,7 +119,8 @@ def _with_nearest_cells(members: DataFrame, centres: np.ndarray, width: int) ->
     def nearest_cells(profile: pa.Array) -> pa.Array:
         blocks = np.array_split(as_matrix(profile), math.ceil(len(profile) / TILE_ROWS))
         cells = np.vstack([np.argsort(-block @ centres.T, axis=1)[:, :width] for block in blocks])
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * width, cells.ravel().astype("i4"))
+        offsets = np.arange(len(cells) + 1) * width
+        return pa.ListArray.from_arrays(offsets, cells.ravel().astype("int32"))
 
     return checkpoint(members.withColumn("cells", nearest_cells("profile")))
 

@@ -11,7 +11,7 @@ MONTHS = EXPECTED_MONTHS
 
 
 def complete_series(silver: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The inflation series with exactly one usable value in each month of the period, not all equal.
+    """The inflation series with just one usable value in each month of the period, not all equal.
 
     ``rates`` holds those values in order, ``low`` and ``high`` their extremes.
     """
@@ -34,16 +34,18 @@ def complete_series(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 def inflation_profiles(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each complete series' ``profile``: its values with mean 0 and population deviation 1.
 
-    Values are first scaled to their range as a ratio of whole numbers, so series that differ only in
-    level or amplitude get the same profile to the last bit.
+    Values are first scaled to their range as a ratio of whole numbers, so series that differ only
+    in level or amplitude get the same profile to the last bit.
     """
-    scaled = "transform(rates, v -> double((v - low) * 100000000) / double((high - low) * 100000000))"
+    units = "double(({} - low) * 100000000)"
+    scaled = f"transform(rates, rate -> {units.format('rate')} / {units.format('high')})"
     mean = f"sums.x / {MONTHS}"
+    deviation = f"sqrt(sums.xx / {MONTHS} - power({mean}, 2))"
     profile = f"""aggregate(
         scaled,
         named_struct('x', 0D, 'xx', 0D),
         (sums, x) -> named_struct('x', sums.x + x, 'xx', sums.xx + x * x),
-        sums -> transform(scaled, x -> (x - {mean}) / sqrt(sums.xx / {MONTHS} - power({mean}, 2))))"""
+        sums -> transform(scaled, x -> (x - {mean}) / {deviation}))"""
     return (
         complete_series(silver, catalog)
         .selectExpr("series_name", f"{scaled} AS scaled")

@@ -1,4 +1,8 @@
-"""The models over a folder of datasets. Each query takes ``(spark, data_dir)``."""
+"""The models over a folder of datasets. Each query takes ``(spark, data_dir)``.
+
+A *complete* inflation series has one usable value in each month of the reporting period, and is not
+constant. All models give the same result for the same data, however it is partitioned.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,37 +18,62 @@ from ratehouse.sources.datasets import read_dataset, read_datasets
 
 
 def real_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's monthly real rate split into a smooth trend and the swings around it."""
+    """Separate the lasting level of each pair's real rate from the swings around it.
+
+    One row per month of every pair that has 24 or more, with its Hodrick-Prescott trend.
+    """
     return real_trend(*read_datasets(spark, data_dir, "silver_rates", "series_pairs"))
 
 
 def real_rate_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's months labelled as loose, neutral or tight money, with the switches dated."""
+    """Date the periods of loose, neutral and tight money.
+
+    One row per month of every pair that has 12 or more: the likeliest regime by the pair's own
+    standards, its probability, whether it has just switched, and since when it has held.
+    """
     return real_regimes(*read_datasets(spark, data_dir, "silver_rates", "series_pairs"))
 
 
 def approx_similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inflation series that move most like each one, as proxies when it is late or ends."""
+    """Find proxies for an inflation series that is late or discontinued.
+
+    Up to five rows per complete series, for others that correlate with it by 0.6 or more. The
+    correlations are exact; a few percent of the best neighbours may be missed.
+    """
     return similar_series(_profiles(spark, data_dir))
 
 
 def inflation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inflation series clustered by the shape of their five-year path."""
+    """Sort inflation series into eight groups by the shape of their path.
+
+    One row per complete series, with its cluster and its distance from the centre.
+    """
     return cluster_profiles(_profiles(spark, data_dir))
 
 
 def inflation_common_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three movements that explain most of the variation across inflation series."""
+    """Tell the movements that all inflation series share from local noise.
+
+    One row per month of the three leading principal components of the complete series.
+    """
     return common_factors(_profiles(spark, data_dir))
 
 
 def inflation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-month-ahead inflation forecasts for 2024, beside the outcome and the naive guess."""
+    """Forecast inflation a month ahead, and show how that would have fared in 2024.
+
+    One row per complete series and month of 2024, with the outcome, the previous month's value and
+    the forecast of a model fitted to earlier years.
+    """
     return backtest(*read_datasets(spark, data_dir, "silver_rates", "series_catalog"))
 
 
 def revision_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each observation first delivered in 2024 would be revised."""
+    """Mark the new figures that are likely to be provisional.
+
+    One row per observation first delivered in 2024: the chance of a revision within 90 days, from
+    what was known on arrival, and whether one came.
+    """
     return predict_revisions(read_dataset(spark, data_dir, "raw_observations"))
 
 

@@ -109,7 +109,8 @@ def real_regimes(silver: DataFrame, pairs: DataFrame, least_months: int = 12) ->
     return (
         histories.withColumn("state", likeliest("real_factor"))
         .selectExpr("pair_id", "inline(arrays_zip(reference_month, real_factor, state))")
-        .selectExpr("pair_id", "reference_month", "(real_factor - 1) * 100 real_rate_pct", "state.*")
+        .withColumn("real_rate_pct", (F.col("real_factor") - 1) * 100)
+        .select("pair_id", "reference_month", "real_rate_pct", "state.*")
         .withColumn("changed", changed)
         .withColumns({"switched": F.expr("changed IS TRUE"), "regime_since": since})
         .drop("changed")

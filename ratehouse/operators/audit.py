@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratehouse.operators import quality
@@ -50,21 +50,20 @@ def combine_audits(audits: Sequence[DataFrame], *, strict: bool = False) -> Data
 
 def require_unique_keys(
     tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """A strict :func:`audit_tables` for tables that are expected to pass, at about half the cost.
+) -> dict[str, Row]:
+    """A strict :func:`audit_tables` for tables that are expected to pass; its row for each table.
 
-    Only two hashes of each key are shuffled. If those never repeat, no key does; otherwise the keys
-    themselves are compared.
+    Only two hashes of each key are shuffled, at about half the cost. If those never repeat, no key
+    does; otherwise the keys themselves are compared.
     """
     hashes = {
         name: tables[name].select(F.xxhash64(*key).alias("high"), F.hash(*key).alias("low"))
         for name, key in keys.items()
     }
-    report = audit_tables(hashes, dict.fromkeys(keys, ("high", "low")))
-    per_table = report.toArrow()
-    if all(per_table["passed"].to_pylist()):
-        return report.sparkSession.createDataFrame(per_table)
-    return audit_tables(tables, keys, strict=True)
+    report = audit_tables(hashes, dict.fromkeys(keys, ("high", "low"))).collect()
+    if not all(table.passed for table in report):
+        report = audit_tables(tables, keys, strict=True).collect()
+    return {table.table_name: table for table in report}
 
 
 def without_single_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -11,7 +11,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """From unique ``node`` and nullable ``successor`` to ``node``, ``root`` and ``hops``.
 
     A root is a node whose successor is null or no node. Nodes in or leading into a loop are left
-    out. Every pass doubles the reach of each pointer, so one that settles no node leaves only loops.
+    out. Every pass doubles the reach of each pointer, so one that settles no node leaves only
+    loops.
     """
     nodes = links.selectExpr("node AS successor", "true AS listed")
     state = materialize(
@@ -55,8 +56,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    degrees = _both_ways(edges).groupBy("node").agg(F.expr("count(*) AS n"), F.min("other").alias("m"))
-    return degrees.where("m < node AND n > 1").isEmpty()
+    return (
+        _both_ways(edges)
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.min("other").alias("least"))
+        .where("least < node AND degree > 1")
+        .isEmpty()
+    )
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
 """Keyed merges, and the reduction of a batch to one row per key that must precede them.
 
 Keys are matched null-safely, so a merge can be repeated even where a key column is null.
+
+A caller who has counted the source can pass ``source_rows``. The keys of a small source are then
+broadcast, and the target is not shuffled. In every other case the join is a sort-merge: rate tables
+compress so well that their size on disk would tempt Spark to broadcast millions of rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -8,38 +12,51 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def matched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return _join_on_key(rows, other, key, "left_semi")
-
-
-def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``."""
-    return _join_on_key(rows, other, key, "left_anti")
+MOST_BROADCAST_ROWS = 100_000
 
 
 def insert_only(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """The target with the source's unseen keys added. Stored rows never change."""
-    return target.unionByName(unmatched(source, target, key))
+    return target.unionByName(unseen(target, source, key))
 
 
-def upsert(
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The target with the source's rows put in, replacing those of the same key."""
+    return untouched(target, source, key).unionByName(source.select(*target.columns))
+
+
+def fold(
     target: DataFrame,
     source: DataFrame,
     key: Sequence[str],
-    delete_if: str | None = None,
-    *,
-    source_keys: DataFrame | None = None,
+    combine: Callable[[DataFrame], DataFrame],
+    source_rows: int | None = None,
 ) -> DataFrame:
-    """The target with the source's rows put in, replacing those of the same key.
+    """A merge in which ``combine`` reduces the old and new rows of each key, as by adding them."""
+    if not _are_few(source_rows):
+        return combine(target.unionByName(source))
+    touched = _join_on_key(target, F.broadcast(source), key, "left_semi")
+    folded = combine(touched.unionByName(source))
+    return untouched(target, source, key, source_rows).unionByName(folded)
 
-    Source rows that meet the SQL condition ``delete_if`` remove their key instead. A caller who
-    knows the source to be small can pass its keys, marked for broadcast, as ``source_keys``.
-    """
-    untouched = unmatched(target, source if source_keys is None else source_keys, key)
-    kept = source.where(f"({delete_if}) IS NOT TRUE") if delete_if else source
-    return untouched.unionByName(kept.select(*target.columns))
+
+def unseen(
+    target: DataFrame, source: DataFrame, key: Sequence[str], source_rows: int | None = None
+) -> DataFrame:
+    """The source's rows whose key the target lacks."""
+    if not _are_few(source_rows):
+        return _join_on_key(source, target.hint("merge"), key, "left_anti")
+    # A target holds each key once, so there are no more matches than source rows.
+    matches = _join_on_key(target, F.broadcast(source), key, "left_semi")
+    return _join_on_key(source, F.broadcast(matches), key, "left_anti")
+
+
+def untouched(
+    target: DataFrame, source: DataFrame, key: Sequence[str], source_rows: int | None = None
+) -> DataFrame:
+    """The target's rows whose key the source lacks."""
+    strategy = "broadcast" if _are_few(source_rows) else "merge"
+    return _join_on_key(target, source.hint(strategy), key, "left_anti")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -52,6 +69,10 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _pick(rows, key, order, F.max)
 
 
+def _are_few(rows: int | None) -> bool:
+    return rows is not None and rows <= MOST_BROADCAST_ROWS
+
+
 def _join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     if not key:
         raise ValueError("A merge needs at least one key column.")

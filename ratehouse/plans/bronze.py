@@ -48,7 +48,7 @@ def bronze_rows(checked: DataFrame, stamp: datetime) -> DataFrame:
 
 
 def merge_record_batch(warehouse: Warehouse, records: DataFrame, batch: int) -> StoredTable:
-    """Insert the unseen keys of records that were read elsewhere, marked with their batch number."""
+    """Insert the unseen keys of records that were read elsewhere, marked with their batch."""
     table = warehouse.table(BATCHED_BRONZE)
     table.stage_insert(as_bronze(records).withColumn("batch", F.lit(batch))).publish()
     return table

@@ -118,11 +118,11 @@ def refresh_gold(
 
     Without ``withdraw``, a month that has lost its real rate keeps its stored row.
     """
-    changes = gold_changes(gold.read(), silver, changed, pairs)
-    changes = checkpoint(changes if withdraw else changes.where("action != 'delete'"))
-    stamped = changes.withColumn("updated_at", F.lit(now()))
-    gold.stage_upsert(stamped, delete_if="action = 'delete'").publish()
-    return changes
+    changes = checkpoint(gold_changes(gold.read(), silver, changed, pairs))
+    written = changes.where("action != 'delete'")
+    removed = changes.where("action = 'delete'") if withdraw else None
+    gold.stage_upsert(written.withColumn("updated_at", F.lit(now())), removed).publish()
+    return changes if withdraw else written
 
 
 def gold_changes(

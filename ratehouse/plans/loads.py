@@ -32,10 +32,9 @@ class Load:
 
     def publish(self) -> Self:
         """Make the load visible to readers."""
-        change = self.change
-        change.publish()
+        self.change.publish()
         if log.isEnabledFor(logging.INFO):
-            counts = change.inserted_rows, change.matched_rows
+            counts = self.change.counts().first()
             log.info("%s: %d rows inserted, %d matched", self.table.name, *counts)
         return self
 

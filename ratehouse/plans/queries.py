@@ -29,17 +29,28 @@ from ratehouse.sources.raw_folders import land_uploads, read_raw_folders
 
 
 def real_interest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair's monthly real rate and its 12-month accumulation, unchecked and unstored."""
-    return gold.monthly_real_interest(*read_datasets(spark, data_dir, "silver_rates", "series_pairs"))
+    """Work out every pair's monthly real rate and its 12-month accumulation.
+
+    One row per pair and month that has a real rate. This is gold without its checks, and unstored.
+    """
+    silver, pairs = read_datasets(spark, data_dir, "silver_rates", "series_pairs")
+    return gold.monthly_real_interest(silver, pairs)
 
 
 def typed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw records that pass typing, as dates and decimals."""
+    """Turn the delivered text into dates and decimals.
+
+    One row per valid raw record, repeats and revisions included.
+    """
     return valid_records(read_dataset(spark, data_dir, "raw_observations"))
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after every upload ever made has been loaded, in order."""
+    """Load every upload ever made into bronze, with its file as lineage.
+
+    One row per series, date text and path, from the first sound upload that holds it. Unsound
+    uploads are refused whole.
+    """
     uploads = read_dataset(spark, data_dir, "raw_files")
     with trial(spark) as config:
         land_uploads(uploads, config.raw_folders[0], keep_versions=True)
@@ -50,7 +61,11 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_insert_only_merge(
     spark: SparkSession, data_dir: str, split: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Bronze after the records ingested from ``split`` on are merged into the earlier ones."""
+    """Merge a batch of records into a bronze table that already holds data.
+
+    The records ingested before ``split`` are batch 1 and the rest batch 2, which adds only keys
+    that are new. One row per key, with the batch that brought it.
+    """
     records = read_dataset(spark, data_dir, "raw_observations")
     earlier = F.col("ingested_at") < utc_midnight(split)
     with trial(spark) as config:
@@ -61,7 +76,11 @@ def bronze_insert_only_merge(
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored silver after a checked load of the raw records; ``loaded`` marks the rows written."""
+    """Type the raw records and upsert the series that pass into stored silver.
+
+    Returns the whole table; ``loaded`` marks the rows written. A series with a bad record or a date
+    in two files is refused and keeps its rows.
+    """
     records, stored = read_datasets(spark, data_dir, "raw_observations", "silver_rates")
     with trial(spark) as config:
         _store_silver(spark, config, stored)
@@ -72,7 +91,11 @@ def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored silver after each date's latest valid record is upserted."""
+    """Bring stored silver up to date from extractions that overlap and revise each other.
+
+    Each date takes its last valid record, and invalid ones go to quarantine. Returns the whole
+    table.
+    """
     records, stored = read_datasets(spark, data_dir, "raw_observations", "silver_rates")
     with trial(spark) as config:
         _store_silver(spark, config, stored)
@@ -80,7 +103,11 @@ def silver_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table after the raw records are split into typed and faulty ones."""
+    """Set aside the records that fail typing, so that the rest of their series can go on.
+
+    Returns the quarantine: each faulty record as delivered, with what is wrong with its date and
+    its value.
+    """
     records = read_dataset(spark, data_dir, "raw_observations")
     with trial(spark) as config:
         _, quarantine = split_by_validity(config.warehouse(spark), records)
@@ -88,7 +115,10 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after a checked load from stored silver."""
+    """Build, check and store the monthly real rates from silver.
+
+    One row per pair and month, for the pairs that have exactly 60 months and a real rate in each.
+    """
     silver, pairs = read_datasets(spark, data_dir, "silver_rates", "series_pairs")
     with trial(spark) as config:
         return gold.load_gold(spark, config, pairs, silver).table.read().select(*gold.COLUMNS)
@@ -97,7 +127,11 @@ def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, since: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """The gold rows that the records ingested from ``since`` on insert or update."""
+    """Correct gold after late or revised observations without building it anew.
+
+    Returns the rows that the records ingested from ``since`` on insert or update: their own months,
+    and the later ones whose accumulation covers those.
+    """
     records, silver, pairs = read_datasets(
         spark, data_dir, "raw_observations", "silver_rates", "series_pairs"
     )
@@ -110,13 +144,19 @@ def gold_incremental_refresh(
 
 
 def workflow_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after one run of the workflow over the main files."""
+    """Take the current main files through bronze, silver, gold and the audit.
+
+    Returns gold: one row per published pair and month.
+    """
     with trial(spark) as config:
         return _run_main_files(spark, data_dir, config).read("gold").select(*gold.COLUMNS)
 
 
 def workflow_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files, series and pairs that a run over the main files leaves out, and why."""
+    """Explain what is missing after a run over the main files.
+
+    One row per refused file, series or pair, with the layer and the rule that stopped it.
+    """
     with trial(spark) as config:
         loads = _run_main_files(spark, data_dir, config).loads.values()
     refusals = reduce(DataFrame.unionByName, (load.refusals for load in loads))
@@ -124,18 +164,22 @@ def workflow_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workflow_rerun_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored tables' counts after each of two runs over the same files."""
+    """Show that running the workflow again adds nothing.
+
+    One row per run and layer, with the stored rows and duplicate keys, and how many of the offered
+    rows were inserted or found there.
+    """
     pairs = read_dataset(spark, data_dir, "series_pairs")
     with trial(spark) as config:
         runs = [_run_main_files(spark, data_dir, config), run_workflow(spark, config, pairs)]
     evidence = (
-        run.audit.where(F.col("table_name") == name).selectExpr(
-            f"{number} AS run_number",
-            "table_name",
-            "row_count",
-            "duplicate_key_count",
-            f"{load.change.inserted_rows}L AS inserted_rows",
-            f"{load.change.matched_rows}L AS matched_rows",
+        load.change.counts().select(
+            F.lit(number).alias("run_number"),
+            F.lit(name).alias("table_name"),
+            F.lit(run.audit[name].row_count).cast("long").alias("row_count"),
+            F.lit(run.audit[name].duplicate_key_count).cast("long").alias("duplicate_key_count"),
+            "inserted_rows",
+            "matched_rows",
         )
         for number, run in enumerate(runs, start=1)
         for name, load in run.loads.items()
@@ -146,7 +190,12 @@ def workflow_rerun_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def workflow_restart(
     spark: SparkSession, data_dir: str, first_run: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """Per series, what readers see when a second run dies in its silver step, and after a restart."""
+    """Show that a run which dies halfway leaves readers whole tables and can be started again.
+
+    Run 1 loads the main files as of ``first_run``. Run 2 loads the current ones, stops with silver
+    written but not published, and is restarted. One row per series, with its silver rows at the
+    stop and at the end.
+    """
     uploads = read_dataset(spark, data_dir, "raw_files").where(IS_MAIN_FILE)
     with trial(spark) as config:
         early = uploads.where(F.col("uploaded_at") < utc_midnight(first_run))
@@ -176,7 +225,11 @@ def workflow_restart(
 
 
 def backfill_from_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after the main files and then all backfill folders; overlapping series are refused."""
+    """Extend history by running the workflow over backfill folders after the main files.
+
+    Returns silver. A series whose backfill repeats a date or has a bad record keeps the rows that
+    it had, marked ``backfill_refused``.
+    """
     uploads = read_dataset(spark, data_dir, "raw_files")
     with trial(spark) as config:
         land_uploads(last_uploads(uploads.where(IS_MAIN_FILE)), config.raw_folders[0])
@@ -197,7 +250,11 @@ def backfill_from_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after the main files are replaced and reloaded, with the revisions bronze ignored."""
+    """Show what replacing a file at its path achieves: new dates load, revisions do not.
+
+    Returns silver after loading each main file's first and then its last upload, with the run that
+    added each row and any revised value that was ignored.
+    """
     uploads = read_dataset(spark, data_dir, "raw_files").where(IS_MAIN_FILE)
     with trial(spark) as config:
         land_uploads(first_uploads(uploads), config.raw_folders[0])
@@ -214,11 +271,14 @@ def backfill_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
         "ignored_valor",
     )
     silver = second.read("silver").select(*OBSERVATION_KEY, "value_pct")
-    return silver.join(origins, list(OBSERVATION_KEY))
+    return silver.join(origins.hint("merge"), list(OBSERVATION_KEY))
 
 
 def backfill_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after all folders are loaded together, with the newest file deciding each date."""
+    """Reprocess overlapping folders together, with the newest good file deciding each date.
+
+    Returns gold: one row per published pair and month.
+    """
     uploads, pairs = read_datasets(spark, data_dir, "raw_files", "series_pairs")
     with trial(spark, latest_wins=True) as config:
         land_uploads(last_uploads(uploads), config.raw_folders[0])
@@ -226,14 +286,22 @@ def backfill_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file of the record log, whether compaction kept or archived it."""
+    """Shrink the record log by archiving the files that have been wholly superseded.
+
+    One row per file, with the current values that it supplies and whether it was kept, kept for
+    review or archived.
+    """
     records = read_dataset(spark, data_dir, "raw_observations")
     with trial(spark) as config:
         return upkeep.compact_records(config.warehouse(spark), records)
 
 
 def export_series_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The yearly source files that silver is written back as, under ``folder`` or in scratch."""
+    """Write silver back as source files, to seed another installation.
+
+    One file and one row per series and year, under ``folder`` or in the scratch space. Loading them
+    gives the same silver again.
+    """
     silver = read_dataset(spark, data_dir, "silver_rates")
     return upkeep.export_silver(silver, folder or new_folder(spark, "export"))
 

@@ -2,7 +2,8 @@ SELECT series_name, year(reference_date)::INT AS reference_year,
        format('backfill_{0}_{0}/{1}.json', reference_year, series_name) AS export_file,
        count(*)::INT AS record_count,
        '[' || string_agg(
-           '{"data":"' || strftime(reference_date, '%d/%m/%Y') || '","valor":"' || value_pct || '"}',
+           '{"data":"' || strftime(reference_date, '%d/%m/%Y')
+               || '","valor":"' || value_pct || '"}',
            ',' ORDER BY reference_date) || ']' AS payload
 FROM silver_rates
 GROUP BY series_name, reference_year

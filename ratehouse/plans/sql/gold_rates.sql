@@ -1,4 +1,5 @@
--- From a table named inputs: the real rate, rounded to 13, 12, 10 and 8 places, and its accumulation.
+-- From a table named inputs: the real rate, rounded to 13, 12, 10 and 8 places, and its
+-- accumulation.
 WITH divided AS (
     SELECT *, (mean - inflation) * 1000000000000000 AS above,
            nullif(10000000000 + inflation, 0) AS below,

@@ -1,4 +1,4 @@
--- The elements of strict array payloads. Fields are read with numbers quoted, to keep their literals.
+-- The elements of strict array payloads. Numbers are quoted first, to keep their literals.
 WITH items AS (
     SELECT * EXCLUDE (payload, json_kind),
            unnest(range(json_array_length(payload)::BIGINT))::INT AS item_index,

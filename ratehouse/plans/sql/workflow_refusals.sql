@@ -1,13 +1,16 @@
 WITH current_files AS (
     SELECT * FROM ${parsed_uploads}
     WHERE source_file = '/raw/' || series_name || '.json'
-    QUALIFY row_number() OVER (PARTITION BY series_name ORDER BY uploaded_at DESC, upload_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY series_name
+                               ORDER BY uploaded_at DESC, upload_id DESC) = 1
 ), counts AS (
-    SELECT upload_id, count(*) AS items, count(data || valor) AS filled, count(DISTINCT data) AS dates
+    SELECT upload_id, count(*) AS items, count(data || valor) AS filled,
+           count(DISTINCT data) AS dates
     FROM ${upload_items}
     GROUP BY ALL
 ), silver AS ${main_file_silver}, inputs AS ${gold_inputs}, verdicts AS (
-    SELECT 'bronze' AS layer, series_name || ' ' || source_file || ' upload ' || upload_id AS dataset,
+    SELECT 'bronze' AS layer,
+           series_name || ' ' || source_file || ' upload ' || upload_id AS dataset,
            CASE WHEN payload IS NULL THEN 'missing_file'
                 WHEN json_kind IS DISTINCT FROM 'ARRAY' THEN 'not_a_json_list'
                 WHEN items IS NULL THEN 'empty'

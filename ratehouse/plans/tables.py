@@ -32,6 +32,7 @@ GOLD = TableSpec(
     ("pair_id", "reference_month"),
     year_partition("year(reference_month)"),
 )
+LAYERS = (BRONZE, SILVER, GOLD)
 
 BATCHED_BRONZE = TableSpec(
     "bronze_batches", f"{SCHEMAS['raw_observations']}, batch int", RECORD_KEY, BY_RAW_YEAR

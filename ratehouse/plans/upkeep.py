@@ -10,8 +10,14 @@ from ratehouse.plans.tables import ARCHIVED_RECORDS, COMPACTED_RECORDS, OBSERVAT
 from ratehouse.plans.uploads import FILE_KEY, check_uploads, sound_records
 from ratehouse.scratch import checkpoint, materialize
 from ratehouse.sources.named_files import write_files
+from ratehouse.sources.raw_folders import land_uploads
 from ratehouse.sources.warehouse import Warehouse
 
+# Spark hides files whose names start with a dot or an underscore, and cannot open one with a colon.
+_MAKES_A_FILE_NAME = (
+    r"(series_name RLIKE r'\A(?![._])[^/:\p{Cntrl}]+\z' AND octet_length(series_name) <= 240)"
+)
+
 
 def with_ignored_revisions(bronze: DataFrame, uploads: DataFrame) -> DataFrame:
     """Add ``ignored_valor``: what a row's file says now, where that is not what bronze kept.
@@ -19,7 +25,7 @@ def with_ignored_revisions(bronze: DataFrame, uploads: DataFrame) -> DataFrame:
     ``uploads`` holds the current version of each file.
     """
     offered = sound_records(check_uploads(uploads)).selectExpr(*RECORD_KEY, "valor AS offered")
-    return bronze.join(offered, list(RECORD_KEY), "left").selectExpr(
+    return bronze.join(offered.hint("merge"), list(RECORD_KEY), "left").selectExpr(
         "* EXCEPT (offered)", "nullif(offered, valor) AS ignored_valor"
     )
 
@@ -27,7 +33,8 @@ def with_ignored_revisions(bronze: DataFrame, uploads: DataFrame) -> DataFrame:
 def compaction_plan(records: DataFrame) -> DataFrame:
     """Per file, the ``action`` to take.
 
-    ``keep`` if it supplies a current value, else ``review`` if it has invalid rows, else ``archive``.
+    ``keep`` if it supplies a current value, else ``review`` if it has invalid rows, else
+    ``archive``.
     """
     typed = with_types(records)
     files = typed.groupBy(*FILE_KEY).agg(
@@ -52,7 +59,7 @@ def compaction_plan(records: DataFrame) -> DataFrame:
 
 
 def compact_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Store each file's rows in the compacted table or the archive, and return the plan followed."""
+    """Store each file's rows in the compacted table or the archive, and return the plan."""
     plan = materialize(compaction_plan(records))
     obsolete = plan.where("action = 'archive'").select(*FILE_KEY)
     # The archive is published first, so that no row is ever absent from both tables.
@@ -82,7 +89,19 @@ def yearly_payloads(silver: DataFrame) -> DataFrame:
 
 
 def export_silver(silver: DataFrame, folder: str) -> DataFrame:
-    """Write :func:`yearly_payloads` under ``folder``, ready to be loaded elsewhere."""
+    """Write :func:`yearly_payloads` under ``folder``, to be loaded from ``<folder>/backfill_*``.
+
+    A series whose name will not do as a file name goes to ``backfill_renamed``, with a manifest.
+    """
     files = checkpoint(yearly_payloads(silver))
-    write_files(files, folder, "export_file", "payload")
+    write_files(files.where(_MAKES_A_FILE_NAME), folder, "export_file", "payload")
+    others = files.where(f"NOT {_MAKES_A_FILE_NAME}").selectExpr(
+        "bigint(NULL) AS upload_id",
+        "series_name",
+        "export_file AS source_file",
+        "current_timestamp() AS uploaded_at",
+        "payload",
+    )
+    if not others.isEmpty():
+        land_uploads(others, f"{folder}/backfill_renamed")
     return files

@@ -30,8 +30,8 @@ def with_records(uploads: DataFrame) -> DataFrame:
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """Replace ``payload`` by ``records`` and the ``rule`` it breaks, which is null if it is sound.
 
-    A sound upload is a strict, non-empty JSON array of objects that all have ``data`` and ``valor``,
-    with no ``data`` twice. A file is one row, so none of these checks needs a shuffle.
+    A sound upload is a strict, non-empty JSON array of objects that all have ``data`` and
+    ``valor``, with no ``data`` twice. A file is one row, so none of these checks needs a shuffle.
     """
     rule = F.expr("""
         CASE WHEN payload IS NULL THEN 'missing_file'

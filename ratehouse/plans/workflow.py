@@ -7,7 +7,7 @@ restarted by running it again, and a backfill is a run over other raw folders.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ratehouse.operators.audit import require_unique_keys
 from ratehouse.plans.bronze import load_bronze
@@ -15,17 +15,17 @@ from ratehouse.plans.config import Config
 from ratehouse.plans.gold import load_gold
 from ratehouse.plans.loads import Load
 from ratehouse.plans.silver import load_silver
-from ratehouse.plans.tables import BRONZE, GOLD, SILVER
+from ratehouse.plans.tables import BRONZE, GOLD, LAYERS, SILVER
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Run:
-    """The loads of one run, by table name, and the audit taken after them."""
+    """The loads of one run and the audit taken after them, both by table name."""
 
     loads: dict[str, Load]
-    audit: DataFrame
+    audit: dict[str, Row]
 
     def read(self, table: str) -> DataFrame:
         """The table's published rows."""
@@ -40,15 +40,17 @@ def run_workflow(spark: SparkSession, config: Config, pairs: DataFrame | None =
     return Run(loads, audit_layers(spark, config))
 
 
-def audit_layers(spark: SparkSession, config: Config) -> DataFrame:
-    """Rows and duplicate keys of the three stored layers. Duplicates raise, after the report."""
+def audit_layers(spark: SparkSession, config: Config) -> dict[str, Row]:
+    """Log and return ``row_count`` and ``duplicate_key_count`` of the three stored layers.
+
+    Duplicates raise a ``DataQualityError``, which carries the report on all three.
+    """
     warehouse = config.warehouse(spark)
-    layers = (BRONZE, SILVER, GOLD)
     report = require_unique_keys(
-        {spec.name: warehouse.table(spec).read() for spec in layers},
-        {spec.name: spec.key for spec in layers},
+        {spec.name: warehouse.table(spec).read() for spec in LAYERS},
+        {spec.name: spec.key for spec in LAYERS},
     )
-    if log.isEnabledFor(logging.INFO):
-        for name, rows, duplicates, _ in report.collect():
-            log.info("%s holds %d rows and %d duplicate keys", name, rows, duplicates)
+    for name, found in report.items():
+        counts = found.row_count, found.duplicate_key_count
+        log.info("%s holds %d rows and %d duplicate keys", name, *counts)
     return report

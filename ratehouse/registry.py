@@ -1,4 +1,4 @@
-"""The queries of all packages by name."""
+"""The queries and streaming jobs of all packages by name."""
 
 import inspect
 from collections.abc import Callable
@@ -10,6 +10,17 @@ from ratehouse.models import queries as models
 from ratehouse.plans import queries as loads
 from ratehouse.reports import queries as reports
 from ratehouse.streaming import queries as streams
+from ratehouse.streaming.layers import BronzeFiles, GoldRefresh, SilverUpsert
+from ratehouse.streaming.monitors import QualityWindows, RevisionAlerts, SilentSeries
+
+STREAM_JOBS = {
+    "bronze": BronzeFiles,
+    "silver": SilverUpsert,
+    "gold": GoldRefresh,
+    "quality": QualityWindows,
+    "revisions": RevisionAlerts,
+    "silences": SilentSeries,
+}
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.calendar import BusinessCalendar
 from ratehouse.functions.dates import months_from_to, utc_day
+from ratehouse.operators.ordered import ranked_percentile, with_rank
 from ratehouse.plans.catalog import series_of_kind
 from ratehouse.plans.config import FIRST_MONTH, LAST_MONTH
 from ratehouse.plans.monthly import ON_BOTH_SIDES, by_date, pair_rows, series_months, side_by_side
@@ -17,32 +18,30 @@ from ratehouse.plans.tables import OBSERVATION_KEY
 def arrival_lags(records: DataFrame) -> DataFrame:
     """Per series, how many days its observations take to arrive, and how many are overtaken."""
     later_dates = Window.partitionBy("series_name").orderBy(F.desc("reference_date"))
-    lag = F.datediff(utc_day("arrival"), "reference_date")
-    return (
+    arrivals = (
         valid_records(records)
         .groupBy(*OBSERVATION_KEY)
         .agg(F.expr("min(ingested_at) AS arrival"))
+        .withColumn("lag", F.datediff(utc_day("arrival"), "reference_date"))
         .withColumn("overtaken", F.col("arrival") > F.min("arrival").over(later_dates))
+    )
+    return (
+        with_rank(arrivals, ["series_name"], "lag")
         .groupBy("series_name")
         .agg(
             F.expr("count(*) AS date_count"),
-            F.sort_array(F.collect_list(lag)).alias("lags"),
+            ranked_percentile("lag", 50).alias("median_lag_days"),
+            ranked_percentile("lag", 95).alias("p95_lag_days"),
+            F.expr("max(lag) AS max_lag_days"),
             F.expr("count_if(overtaken) AS out_of_order_dates"),
             F.expr("max(reference_date) AS latest_date"),
         )
-        .selectExpr(
-            "series_name",
-            "date_count",
-            "lags[(50 * date_count - 1) DIV 100] AS median_lag_days",
-            "lags[(95 * date_count - 1) DIV 100] AS p95_lag_days",
-            "lags[date_count - 1] AS max_lag_days",
-            "out_of_order_dates",
-            "latest_date",
-        )
     )
 
 
-def missing_stretches(silver: DataFrame, catalog: DataFrame, calendar: BusinessCalendar) -> DataFrame:
+def missing_stretches(
+    silver: DataFrame, catalog: DataFrame, calendar: BusinessCalendar
+) -> DataFrame:
     """Each run of business days that a daily series lacks after its first date.
 
     Gaps are read off neighbouring rows, so the days that are due are never listed per series.
@@ -51,7 +50,7 @@ def missing_stretches(silver: DataFrame, catalog: DataFrame, calendar: BusinessC
     until = F.lead(calendar.before("reference_date"), 1, calendar.size).over(by_date())
     return (
         series_of_kind(catalog, "interest")
-        .join(silver.select(*OBSERVATION_KEY), "series_name", "left")
+        .join(silver.select(*OBSERVATION_KEY).hint("merge"), "series_name", "left")
         .withColumn("counts", starts_series | calendar.contains("reference_date"))
         .where("counts")
         .select(

@@ -46,7 +46,7 @@ def scan_files(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def expected_files(uploads: DataFrame, catalog: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per series, whether its main file can be loaded, what to fall back on, and the pairs at stake.
+    """Per series, whether its main file can be loaded, a fallback, and the pairs at stake.
 
     ``status`` is ``unlisted``, ``missing``, ``unsound`` or ``ok``.
     """
@@ -57,7 +57,8 @@ def expected_files(uploads: DataFrame, catalog: DataFrame, pairs: DataFrame) ->
     )
     listed = catalog.selectExpr("series_name", "true AS listed")
     paired = pairs.selectExpr(
-        "explode(array_distinct(array(interest_series, inflation_series))) AS series_name", "pair_id"
+        "explode(array_distinct(array(interest_series, inflation_series))) AS series_name",
+        "pair_id",
     )
     return (
         files.unionByName(listed, allowMissingColumns=True)
@@ -75,7 +76,7 @@ def expected_files(uploads: DataFrame, catalog: DataFrame, pairs: DataFrame) ->
             """CASE WHEN NOT listed THEN 'unlisted' WHEN main IS NULL THEN 'missing'
                     WHEN NOT main.sound THEN 'unsound' ELSE 'ok' END AS status""",
             "main.upload_id AS upload_id",
-            "if(status IN ('missing', 'unsound'), last_sound.upload_id, NULL) AS fallback_upload_id",
+            "if(listed AND status != 'ok', last_sound.upload_id, NULL) AS fallback_upload_id",
             "pair_count",
         )
     )

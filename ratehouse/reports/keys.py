@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import month_start, utc_day
-from ratehouse.operators.audit import audit_table, combine_audits
+from ratehouse.operators.audit import audit_table, combine_audits, without_single_keys
 from ratehouse.plans.tables import OBSERVATION_KEY, RECORD_KEY
 
 # 2^14 registers give a standard error of 0.8%.
@@ -24,11 +24,12 @@ def audit_by_series(records: DataFrame, silver: DataFrame, *, strict: bool = Fal
 def repeated_keys(records: DataFrame) -> DataFrame:
     """Each bronze key that occurs more than once, with the ``cause``.
 
-    That is ``conflict`` for two values in one delivery, ``replaced`` for a value that changed between
-    deliveries, ``redelivered`` for the same value delivered again, else ``repeated``.
+    That is ``conflict`` for two values in one delivery, ``replaced`` for a value that changed
+    between deliveries, ``redelivered`` for the same value delivered again, else ``repeated``.
     """
     return (
-        records.groupBy(*RECORD_KEY, "ingested_at", "valor")
+        without_single_keys(records, RECORD_KEY)
+        .groupBy(*RECORD_KEY, "ingested_at", "valor")
         .agg(F.expr("count(*) AS copies"))
         .groupBy(*RECORD_KEY)
         .agg(

@@ -86,7 +86,8 @@ def gold_sources(silver: DataFrame, pairs: DataFrame) -> DataFrame:
             }
         )
         .selectExpr(
-            "*", "stack(2, 'interest', interest_files, 'inflation', inflation_files) AS (side, files)"
+            "*",
+            "stack(2, 'interest', interest_files, 'inflation', inflation_files) AS (side, files)",
         )
         .selectExpr("* EXCEPT (interest_files, inflation_files, files)", "inline(files)")
     )

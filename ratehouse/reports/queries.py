@@ -1,4 +1,8 @@
-"""The reports over a folder of datasets. Each query takes ``(spark, data_dir)``."""
+"""The reports over a folder of datasets. Each query takes ``(spark, data_dir)``.
+
+None changes a table. Those with a ``strict`` option finish the report and then raise a
+``DataQualityError`` that carries it, if anything failed.
+"""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -35,12 +39,20 @@ YEAR_ENDS = tuple(date(year, 1, 1) for year in range(2021, 2026))
 
 
 def validate_raw_files(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """The fault in the shape of each uploaded file, if it has one."""
+    """Catch broken files before a load, and say what is wrong with each.
+
+    One row per upload: ``ok`` or its first fault of shape, with the position of a faulty element.
+    Dates and numbers are not looked at.
+    """
     return files.validate_files(read_dataset(spark, data_dir, "raw_files"), strict=strict)
 
 
 def raw_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record that a load would see in the files. The unreadable files are listed aside."""
+    """Look into the files without any check, to see what a load would be offered.
+
+    One row per object in each upload, with its position and field texts. The uploads that are no
+    JSON list are written to a listing, whose place is logged.
+    """
     folder = new_folder(spark, "scan")
     land_uploads(read_dataset(spark, data_dir, "raw_files"), f"{folder}/raw", keep_versions=True)
     records, unreadable = files.scan_files(read_raw_folders(spark, [f"{folder}/raw"]))
@@ -50,28 +62,45 @@ def raw_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_files_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series whose main file is missing or unusable, and the upload to fall back on."""
+    """Tell before a run which series have no usable main file.
+
+    One row per listed or uploaded series: its status, the last sound upload to fall back on, and
+    the number of pairs that depend on it.
+    """
     tables = read_datasets(spark, data_dir, "raw_files", "series_catalog", "series_pairs")
     return files.expected_files(*tables)
 
 
 def redundant_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads that need not be loaded, because an earlier one has the same records."""
+    """Spare a load the uploads that bring nothing new.
+
+    One row per sound upload with the same records as an earlier one of its series, in any order or
+    layout.
+    """
     return files.repeated_uploads(read_dataset(spark, data_dir, "raw_files"))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that the files really hold, which a fixed schema would hide."""
+    """Notice when a source changes its format, which reading with a fixed schema would hide.
+
+    One row per series, top-level field and JSON type, with how often and when it was seen.
+    """
     return files.field_profile(read_dataset(spark, data_dir, "raw_files"))
 
 
 def bronze_gate_report(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Nulls and repeated dates in each delivery."""
+    """Count the nulls and repeated dates that would get a delivery refused.
+
+    One row per delivery, that is per series, file and time of ingestion, with its verdict.
+    """
     return gates.bronze_gate(read_dataset(spark, data_dir, "raw_observations"), strict=strict)
 
 
 def silver_gate_report(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Whether the silver load would accept each series, and which rule stops it."""
+    """Tell which series the silver load would refuse, and why.
+
+    One row per delivered or listed series, with its bad dates, bad values and repeated dates.
+    """
     tables = read_datasets(spark, data_dir, "raw_observations", "series_catalog")
     return gates.silver_gate(*tables, strict=strict)
 
@@ -83,13 +112,20 @@ def gold_gate_report(
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Whether the gold load would publish each pair, and which rule stops it."""
+    """Tell which pairs the gold load would refuse, and why.
+
+    One row per pair, with the number and range of its months and those that are doubled or
+    undefined.
+    """
     tables = read_datasets(spark, data_dir, "silver_rates", "series_pairs")
     return gates.gold_gate(*tables, expected_months, strict=strict)
 
 
 def dataset_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-empty, not-null and unique-key rules for each input dataset as a whole."""
+    """Apply the non-empty, not-null and unique-key rules to whole tables.
+
+    One row per input dataset, with its counts and verdict.
+    """
     rules = {
         name: Rules(required=(*key, *REQUIRED_VALUES[name]), key=key)
         for name, key in BUSINESS_KEYS.items()
@@ -98,7 +134,10 @@ def dataset_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idempotency_report(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Rows and duplicate business keys of each series in bronze and silver."""
+    """Show series by series that repeated loads have not repeated data.
+
+    One row per series in bronze and one in silver, with its rows and duplicate business keys.
+    """
     tables = read_datasets(spark, data_dir, "raw_observations", "silver_rates")
     return keys.audit_by_series(*tables, strict=strict)
 
@@ -106,77 +145,127 @@ def idempotency_report(spark: SparkSession, data_dir: str, *, strict: bool = Fal
 def duplicate_key_audit(
     spark: SparkSession, data_dir: str, table_keys: Mapping[str, Sequence[str]] = BUSINESS_KEYS
 ) -> DataFrame:
-    """The number of repeated business keys in each dataset."""
+    """Check any set of datasets against their business keys in one job.
+
+    One row per dataset in ``table_keys``, with the number of keys that occur more than once.
+    """
     tables = {name: read_dataset(spark, data_dir, name) for name in table_keys}
     return audit_tables(tables, table_keys).select("table_name", "duplicate_key_count")
 
 
 def duplicate_key_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repeated bronze key, telling harmless redelivery from conflicting values."""
+    """Tell harmless redelivery from conflicting values.
+
+    One row per bronze key that occurs more than once, with its deliveries, values and the cause.
+    """
     return keys.repeated_keys(read_dataset(spark, data_dir, "raw_observations"))
 
 
 def approx_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct keys per month of ingestion, as a cheap check on duplication."""
+    """Watch duplication and growth without the shuffle that an exact audit needs.
+
+    One row per month of ingestion: its rows, and its distinct keys to within a few percent.
+    """
     return keys.estimate_keys(read_dataset(spark, data_dir, "raw_observations"))
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the upsert of the latest records, with old and new values."""
-    return revisions.change_feed(*read_datasets(spark, data_dir, "raw_observations", "silver_rates"))
+    """Preview what an upsert of the latest records would do to silver.
+
+    One row per series and date that would be inserted or get another value, with old and new.
+    """
+    tables = read_datasets(spark, data_dir, "raw_observations", "silver_rates")
+    return revisions.change_feed(*tables)
 
 
 def load_rollback(
     spark: SparkSession, data_dir: str, withdrawn_prefix: str = "/raw/backfill_"
 ) -> DataFrame:
-    """What silver falls back to if the backfill folders are withdrawn."""
+    """Plan the withdrawal of a bad backfill.
+
+    One row per series and date whose current value comes from a path under ``withdrawn_prefix``,
+    with what takes its place.
+    """
     tables = read_datasets(spark, data_dir, "raw_observations", "silver_rates")
     return revisions.rollback_plan(*tables, withdrawn_prefix)
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that each observation has had, and when."""
+    """Keep every value that an observation has had.
+
+    One row per series, date and version, with the span in which it was current. A redelivery of the
+    same value opens no version.
+    """
     return revisions.value_history(read_dataset(spark, data_dir, "raw_observations"))
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = YEAR_ENDS) -> DataFrame:
-    """The series as they were known at each year's end, to reproduce past reports."""
+    """Reproduce past reports by rebuilding the series as they were known then.
+
+    One row per day in ``days``, series and date, from the last record ingested before that day.
+    """
     return revisions.snapshots(read_dataset(spark, data_dir, "raw_observations"), days)
 
 
 def real_rate_first_vs_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far revisions moved each monthly real rate."""
+    """Measure how far a first estimate of the real rate can be trusted.
+
+    One row per pair and month, with the rate from the values first delivered and from the latest.
+    """
     tables = read_datasets(spark, data_dir, "raw_observations", "series_pairs")
     return revisions.first_and_final_real_rates(*tables)
 
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each delivery brought: new dates, revised values and mere repeats."""
+    """Show what each delivery brought.
+
+    One row per delivery, with its new, revised and unchanged dates and its largest revision.
+    """
     return revisions.delivery_changes(read_dataset(spark, data_dir, "raw_observations"))
 
 
 def backfill_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each file overlaps others of its series, the cause of refused backfills."""
+    """Find the overlaps between files that get a backfill refused.
+
+    One row per file: its date range, the other files of its series that the range meets, and the
+    dates on which they coincide or disagree.
+    """
     return lineage.file_overlaps(read_dataset(spark, data_dir, "raw_observations"))
 
 
 def gold_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months of each pair that depend on each source file."""
+    """Tell which published months are at stake if a file proves wrong.
+
+    One row per pair, side and file, with the months that it feeds directly or through the
+    accumulation.
+    """
     return lineage.gold_sources(*read_datasets(spark, data_dir, "silver_rates", "series_pairs"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An account of every raw row of each series, set against stored silver."""
+    """Account for every raw row, and set the outcome against stored silver.
+
+    One row per series. Its raw rows are invalid, superseded or current, and a current one matches
+    silver, differs or is missing there.
+    """
     return lineage.reconcile(*read_datasets(spark, data_dir, "raw_observations", "silver_rates"))
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late, and how far out of order, each series' observations first arrive."""
+    """Measure how punctual each source is.
+
+    One row per series, with the days from an observation's date to its first arrival, and the dates
+    that a later one overtook.
+    """
     return completeness.arrival_lags(read_dataset(spark, data_dir, "raw_observations"))
 
 
 def business_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of business days that daily series lack, as ranges to extract again."""
+    """List the ranges that must be extracted again.
+
+    One row per run of business days that a daily series lacks after its first date. A listed series
+    without data lacks them all.
+    """
     silver, catalog, days = read_datasets(
         spark, data_dir, "silver_rates", "series_catalog", "business_days"
     )
@@ -184,7 +273,11 @@ def business_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_month_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months that each pair's join drops, doubles or averages from incomplete days."""
+    """Explain month by month why a pair is incomplete.
+
+    One row per pair and month that is missing, doubled, short of business days or outside the
+    reporting period.
+    """
     silver, pairs, days = read_datasets(
         spark, data_dir, "silver_rates", "series_pairs", "business_days"
     )
@@ -192,16 +285,26 @@ def pair_month_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit slips and placeholders that pass typing but would distort the monthly figures."""
+    """Find the unit slips and placeholders that pass typing but would spoil a month.
+
+    One row per value more than ten median absolute deviations from the median of its series. Series
+    that are short or mostly constant give none.
+    """
     return values.outliers(read_dataset(spark, data_dir, "silver_rates"))
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the delivered rates by kind and month, as plausibility limits."""
+    """Suggest plausibility limits for new data from all that has been delivered.
+
+    One row per kind of series, month and percentile (1, 25, 50, 75, 99), from a sketch.
+    """
     tables = read_datasets(spark, data_dir, "raw_observations", "series_catalog")
     return values.rate_percentiles(*tables)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of every series and year, for checking against the source."""
+    """Draw observations to check against the source, the same ones every time.
+
+    Three rows per series and year, with weights that add up to the size of silver.
+    """
     return values.draw_sample(read_dataset(spark, data_dir, "silver_rates"))

@@ -9,7 +9,8 @@ WITH days AS (
     SELECT series_name, business_date,
            place - row_number() OVER (PARTITION BY series_name ORDER BY place) AS gap
     FROM starts JOIN days ON business_date >= first_date
-    ANTI JOIN silver_rates s ON s.series_name = starts.series_name AND reference_date = business_date
+    ANTI JOIN silver_rates s
+      ON s.series_name = starts.series_name AND reference_date = business_date
 )
 SELECT series_name, min(business_date) AS gap_start, max(business_date) AS gap_end,
        count(*)::INT AS missing_days,

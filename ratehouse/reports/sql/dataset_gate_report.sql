@@ -4,7 +4,8 @@ WITH cells AS (
     UNION ALL
     SELECT 'raw_observations', [series_name, data, source_file], valor IS NULL FROM raw_observations
     UNION ALL
-    SELECT 'silver_rates', [series_name, reference_date::VARCHAR], value_pct IS NULL FROM silver_rates
+    SELECT 'silver_rates', [series_name, reference_date::VARCHAR], value_pct IS NULL
+    FROM silver_rates
     UNION ALL
     SELECT 'series_catalog', [series_name], kind IS NULL FROM series_catalog
     UNION ALL
@@ -12,7 +13,8 @@ WITH cells AS (
 ), numbered AS (
     SELECT *, row_number() OVER (PARTITION BY table_name, key) AS nth FROM cells
 ), names AS (
-    SELECT unnest(['raw_files', 'raw_observations', 'silver_rates', 'series_catalog', 'series_pairs'])
+    SELECT unnest(['raw_files', 'raw_observations', 'silver_rates',
+                   'series_catalog', 'series_pairs'])
            AS table_name
 )
 SELECT table_name, count(nth) AS row_count,

@@ -7,6 +7,7 @@ WITH dated AS (
 SELECT ingest_month, count(*) AS row_count,
        count(DISTINCT [series_name, data, source_file]) AS bronze_keys,
        count(DISTINCT [series_name, data]) AS observation_keys,
-       sum(count(*) FILTER (is_new)) OVER (ORDER BY ingest_month)::BIGINT AS observation_keys_to_date
+       sum(count(*) FILTER (is_new)) OVER (ORDER BY ingest_month)::BIGINT
+           AS observation_keys_to_date
 FROM dated
 GROUP BY ingest_month

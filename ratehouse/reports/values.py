@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import month_start
 from ratehouse.functions.parsing import RATE_TYPE
+from ratehouse.operators.ordered import ranked_percentile, with_rank
 from ratehouse.plans.catalog import with_label
 from ratehouse.plans.records import valid_records
+from ratehouse.plans.tables import OBSERVATION_KEY
 from ratehouse.scratch import checkpoint
 
 # An estimate's rank is off by at most one part in this many.
@@ -20,21 +22,17 @@ _EXACT_AS_DOUBLE = 1e7
 def outliers(silver: DataFrame, deviations: int = 10, least_rows: int = 12) -> DataFrame:
     """The values more than ``deviations`` median absolute deviations from their series' median."""
 
-    def lower_median(values: str) -> str:
-        return f"sort_array({values})[(size(rows) - 1) DIV 2]"
+    def with_median(rows: DataFrame, column: str, name: str) -> DataFrame:
+        median = ranked_percentile(column, 50).over(Window.partitionBy("series_name"))
+        return with_rank(rows, ["series_name"], column).withColumn(name, median)
 
-    series = (
-        silver.groupBy("series_name")
-        .agg(F.expr("collect_list(struct(reference_date, value_pct)) AS rows"))
-        .where(F.size("rows") >= least_rows)
-        .withColumn("median_pct", F.expr(lower_median("rows.value_pct")))
-        .withColumn(
-            "mad_pct", F.expr(lower_median("transform(rows, r -> abs(r.value_pct - median_pct))"))
-        )
-    )
-    far = f"mad_pct > 0 AND abs(r.value_pct - median_pct) > {int(deviations)} * mad_pct"
-    return series.selectExpr(
-        "series_name", f"inline(filter(rows, r -> {far}))", "median_pct", "mad_pct"
+    centred = with_median(silver, "value_pct", "median_pct")
+    distances = centred.withColumn("distance", F.expr("abs(value_pct - median_pct)"))
+    return (
+        with_median(distances, "distance", "mad_pct")
+        .where(F.col("peers") >= least_rows)
+        .where((F.col("mad_pct") > 0) & (F.col("distance") > F.col("mad_pct") * deviations))
+        .select(*OBSERVATION_KEY, "value_pct", "median_pct", "mad_pct")
     )
 
 
@@ -75,18 +73,15 @@ def rate_percentiles(
 def draw_sample(silver: DataFrame, per_year: int = 3) -> DataFrame:
     """A weighted sample of each series and year. The draw depends on names and dates alone."""
     ticket = F.expr("sha2(concat(series_name, '|', string(reference_date)), 256)")
-    stratum = Window.partitionBy("series_name", "year").orderBy("ticket")
-    whole = stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dated = silver.withColumn("year", F.year("reference_date"))
     return (
-        silver.withColumns({"year": F.year("reference_date"), "ticket": ticket})
-        .withColumns({"draw": F.row_number().over(stratum), "stratum_rows": F.count("*").over(whole)})
-        .where(F.col("draw") <= per_year)
+        with_rank(dated, ["series_name", "year"], ticket)
+        .where(F.col("rank") <= per_year)
         .selectExpr(
-            "series_name",
-            "reference_date",
+            *OBSERVATION_KEY,
             "value_pct",
             "source_file",
-            "stratum_rows",
-            f"stratum_rows / least(stratum_rows, {int(per_year)}) AS weight",
+            "peers AS stratum_rows",
+            f"peers / least(peers, {int(per_year)}) AS weight",
         )
     )

@@ -13,15 +13,12 @@ SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SETTING, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
+    named = spark.conf.get(SETTING, None)
+    if not context.getCheckpointDir():
+        if not named and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="ratehouse-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="ratehouse-"))
+    return named or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -5,7 +5,6 @@ A plain folder holds one ``<series_name>.json`` per series. A folder filled by
 upload; series and paths may then be any text, whether or not it is a legal file name.
 """
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -49,34 +48,28 @@ def read_raw_folders(
 ) -> DataFrame:
     """One row per JSON file, shaped like the ``raw_files`` dataset.
 
-    ``folders`` may be glob patterns; sub-folders are not entered. Each file is read whole, on any
-    number of lines. Naming ``series`` limits the read to them and makes their files compulsory in
-    every plain folder: one that is absent gives a row with a null payload.
-    """
-    has_manifest = {}
-    for pattern in folders:
-        matches = Location(spark, pattern).matching_folders()
-        if not matches:
-            raise FileNotFoundError(f"No raw folder at {pattern}")
-        has_manifest |= {str(match): (match / _MANIFEST).exists() for match in matches}
+    ``folders`` may be glob patterns; sub-folders are not entered. Naming ``series`` limits the read
+    to them and makes their files compulsory in every plain folder: one that is absent gives a row
+    with a null payload.
 
-    landed = [folder for folder, listed in has_manifest.items() if listed]
-    plain = [folder for folder, listed in has_manifest.items() if not listed]
+    Each file is read whole, on any number of lines, and parsed later. Spark's multi-line JSON
+    source is not used because it takes a lone object for a list and overlooks trailing text.
+    """
+    landed, plain = [], []
+    for folder in _matching_folders(spark, folders):
+        (landed if (folder / _MANIFEST).exists() else plain).append(folder)
     listings = [_manifest_entries(spark, landed)] if landed else []
     listings += [_folder_entries(spark, plain, series)] if plain else []
     listing = reduce(DataFrame.unionByName, listings)
     if series:
         listing = listing.where(F.col("series_name").isin(*series))
 
-    scan = _scan(spark, list(has_manifest))
     # Bytes that are not UTF-8 become a replacement character, which no check accepts as JSON.
-    contents = scan.selectExpr(
-        "path", "modificationTime", r"coalesce(try_validate_utf8(string(content)), '\uFFFD') AS text"
-    )
-    # Spark's scan passes over zero-byte files; the listing brings them back.
-    unread = listing.join(scan.select("path"), "path", "left_anti")
-    files = contents.join(listing, "path").unionByName(unread, allowMissingColumns=True)
-    return files.selectExpr(
+    text = r"coalesce(try_validate_utf8(string(content)), '\uFFFD') AS text"
+    contents = _scan(spark, landed + plain).selectExpr("path", "modificationTime", text)
+    # The listing brings back the zero-byte files that a scan passes over, and the join's shuffle
+    # packs a multitude of small files into tasks of a proper size.
+    return listing.join(contents.hint("merge"), "path", "left").selectExpr(
         "upload_id",
         "series_name",
         "source_file",
@@ -85,20 +78,35 @@ def read_raw_folders(
     )
 
 
-def _scan(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def _matching_folders(spark: SparkSession, patterns: Sequence[str]) -> list[Location]:
+    if not patterns:
+        raise ValueError("Name at least one raw folder.")
+    folders = {}
+    for pattern in patterns:
+        matches = Location(spark, pattern).matching_folders()
+        if not matches:
+            raise FileNotFoundError(f"No raw folder at {pattern}")
+        folders |= {str(match): match for match in matches}
+    return list(folders.values())
+
+
+def _scan(spark: SparkSession, folders: Sequence[Location]) -> DataFrame:
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
-    return reader.load([_literal_pattern(folder) for folder in folders])
+    return reader.load([folder.as_pattern() for folder in folders])
 
 
-def _manifest_entries(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    manifests = [f"{_literal_pattern(folder)}/{_MANIFEST}" for folder in folders]
+def _manifest_entries(spark: SparkSession, folders: Sequence[Location]) -> DataFrame:
+    manifests = [(folder / _MANIFEST).as_pattern() for folder in folders]
     folder = F.regexp_replace(_path_of("_metadata.file_path"), f"{_MANIFEST}/[^/]+$", "")
     entries = spark.read.schema(_MANIFEST_SCHEMA).parquet(*manifests)
     entries = entries.withColumn("path", F.concat(folder, "file_name")).drop("file_name")
     return last_per_key(entries, ["path"], ["landed_at"]).drop("landed_at")
 
 
-def _folder_entries(spark: SparkSession, folders: Sequence[str], series: Sequence[str]) -> DataFrame:
+def _folder_entries(
+    spark: SparkSession, folders: Sequence[Location], series: Sequence[str]
+) -> DataFrame:
+    # These are only names, which Spark has listed already in order to plan the scan.
     uris = [(uri,) for uri in _scan(spark, folders).inputFiles()]
     due = [(f"{folder}/{name}.json", False) for folder in folders for name in series]
     found = spark.createDataFrame(uris, "uri string").select(_path_of("uri"), F.lit(True))
@@ -120,7 +128,3 @@ def _folder_entries(spark: SparkSession, folders: Sequence[str], series: Sequenc
 def _path_of(uri: str) -> Column:
     """A file's URI, spelt as the scan spells its ``path``."""
     return F.expr(f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([^/]+:)///', '$1/')")
-
-
-def _literal_pattern(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

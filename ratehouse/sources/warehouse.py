@@ -1,9 +1,9 @@
 """Keyed Parquet tables that change by write, audit, publish.
 
 Plain Parquet has no ``MERGE``, and overwriting a table in place exposes half-written data. So a
-change writes the partitions it touches to a new folder, checks the key on those files, and only
-then notes which folders make up the table and points the table's catalog view at them. Until that
-moment readers see the previous state in full, and a job that dies earlier has changed nothing.
+change writes the partitions it touches to new folders, checks the key on those files, and only then
+notes which folders make up the table and points the table's catalog view at them. Until that moment
+readers see the previous state in full, and a job that dies earlier has changed nothing.
 
 A table takes one writer at a time.
 """
@@ -14,9 +14,9 @@ import json
 import re
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +24,13 @@ from pyspark.sql.types import StructType
 
 from ratehouse.operators import merge
 from ratehouse.operators.audit import require_unique_keys
-from ratehouse.operators.skew import is_small
-from ratehouse.scratch import checkpoint
 from ratehouse.sources.filesystem import Location
 
 # What a catalog, schema or table may be called. These names reach SQL text.
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 # Every insert adds a folder to a partition. One that has this many is rewritten as one.
-MOST_PIECES = 32
-# The keys of a change up to this size are broadcast, so that the stored rows need no shuffle.
-SMALL_CHANGE_ROWS = 200_000
+MOST_FOLDERS = 32
 
 
 def check_identifier(name: str, role: str) -> str:
@@ -59,20 +55,12 @@ class TableSpec:
 
 
 @dataclass(frozen=True)
-class Batch:
-    """A numbered batch of a stream. A table that has taken it will not take it again."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """A published state: its data folders and the last batch taken from each stream."""
+class Snapshot:
+    """A published state: its data folders, and the last batch it holds of each stream."""
 
     number: int = 0
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
+    folders: Sequence[str] = ()
+    last_batches: Mapping[str, int] = field(default_factory=dict)
 
     def folders_in(self, partitions: Collection[int] | None) -> list[str]:
         """The folders of some partitions, or of all."""
@@ -81,28 +69,51 @@ class Version:
 
 @dataclass(frozen=True)
 class StagedChange:
-    """A change that is written and checked, but not yet visible."""
+    """A change that is written and checked, but not yet visible.
 
-    table: StoredTable
-    version: Version
-    offered: DataFrame
-    written: list[str]
-    replaced: list[str]
+    Attributes:
+        offered: The folders with the source's rows.
+        accepted: The folders with those of them that go into the table.
+        replaced: The folders of ``base`` that leave the table.
+        carried: The folders with the rows that are kept from the replaced ones.
+    """
 
-    def publish(self) -> None:
+    table: StoredTable
+    base: Snapshot
+    offered: Sequence[str]
+    accepted: Sequence[str]
+    replaced: Sequence[str]
+    carried: Sequence[str] = ()
+
+    def result(self, last_batches: Mapping[str, int] | None = None) -> Snapshot:
+        """The table as this change leaves it."""
+        staying = [folder for folder in self.base.folders if folder not in self.replaced]
+        return Snapshot(
+            self.base.number + 1,
+            [*staying, *self.carried, *self.accepted],
+            {**self.base.last_batches, **(last_batches or {})},
+        )
+
+    def publish(self, last_batches: Mapping[str, int] | None = None) -> None:
         """Make the change visible. Raises ``FileExistsError`` if another one came first."""
-        self.table.switch_to(self.version)
+        self.table.switch_to(self.result(last_batches))
 
-    @cached_property
-    def inserted_rows(self) -> int:
-        """By how many rows the table grows, counted in its files."""
-        read = self.table.read_folders
-        return read(self.written).count() - read(self.replaced).count()
+    def counts(self) -> DataFrame:
+        """``inserted_rows`` and ``matched_rows`` of an insert or upsert, counted in its files."""
 
-    @cached_property
-    def matched_rows(self) -> int:
-        """The offered rows whose key was stored already."""
-        return self.offered.count() - self.inserted_rows
+        def tally(folders: Sequence[str], growth: int, offered: int) -> DataFrame:
+            rows = self.table.read_folders(folders)
+            return rows.selectExpr(f"{growth} AS growth", f"{offered} AS offered")
+
+        tallies = [
+            tally([*self.accepted, *self.carried], growth=1, offered=0),
+            tally(self.replaced, growth=-1, offered=0),
+            tally(self.offered, growth=0, offered=1),
+        ]
+        return reduce(DataFrame.union, tallies).selectExpr(
+            "coalesce(sum(growth), 0) AS inserted_rows",
+            "coalesce(sum(offered - growth), 0) AS matched_rows",
+        )
 
 
 class Warehouse:
@@ -139,16 +150,16 @@ class StoredTable:
         self._spark = warehouse.spark
         self._schema = StructType.fromDDL(spec.columns)
         self._data = warehouse.root / f"{spec.name}/data"
-        self._versions = warehouse.root / f"{spec.name}/versions"
+        self._snapshots = warehouse.root / f"{spec.name}/snapshots"
         self._partition = F.expr(f"coalesce(int({spec.partition}), 0) AS part")
-        self._last_seen = Version()
+        self._last_seen = Snapshot()
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The published rows. The result stays the same when the table changes later."""
-        return self.read_folders(self._current().folders_in(partitions))
+        return self.read_folders(self.snapshot().folders_in(partitions))
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows in some of the table's folders, such as those ``written`` by a staged change."""
+        """The rows in some of the table's folders, published or not."""
         data = self._data.as_pattern()
         if paths := [f"{data}/{folder}" for folder in folders]:
             return self._spark.read.schema(self._schema).parquet(*paths)
@@ -160,132 +171,102 @@ class StoredTable:
 
     def stage_insert(self, source: DataFrame) -> StagedChange:
         """Add the rows whose key is not stored, or all rows if the table has no key."""
-        key, base = self.spec.key, self._current()
-        added, touched = source, base.folders
-        if key and base.folders:
-            source, touched, keys = self._locate(source, base, key)
+        base = self.snapshot()
+        accepted = offered = self._write(source)
+        touched = base.folders_in(_partitions(offered))
+        if touched and self.spec.key:
+            stored, source = self.read_folders(touched), self.read_folders(offered)
+            accepted = self._write(merge.unseen(stored, source, self.spec.key, source.count()))
+
+        counts = Counter(map(_partition_of, touched))
+        crowded = [folder for folder in touched if counts[_partition_of(folder)] >= MOST_FOLDERS]
+        carried = self._write(self.read_folders(crowded)) if crowded else []
+        return self._audited(StagedChange(self, base, offered, accepted, crowded, carried))
+
+    def stage_upsert(self, source: DataFrame, removed: DataFrame | None = None) -> StagedChange:
+        """Insert or replace rows by key, and take out the stored rows with the ``removed`` keys."""
+        base, key = self.snapshot(), self.spec.key
+        offered = self._write(source)
+        touched = carried = []
+        if base.folders:
+            keys = self.read_folders(offered).select(*key)
+            if removed is not None:
+                keys = keys.union(removed.select(*key))
+            sizes = self.partitions_of(keys)
+            touched = base.folders_in(sizes)
             stored = self.read_folders(touched)
-            known = stored if keys is None else merge.matched(stored, keys, key)
-            added = merge.unmatched(source, known, key)
-
-        pieces = Counter(map(_partition_of, touched))
-        crowded = [folder for folder in touched if pieces[_partition_of(folder)] >= MOST_PIECES]
-        rows = self.read_folders(crowded).unionByName(added) if crowded else added
-        return self._stage(base, source, rows, crowded)
-
-    def stage_upsert(self, source: DataFrame, delete_if: str | None = None) -> StagedChange:
-        """Insert or replace rows by key; those that meet ``delete_if`` remove their key."""
-        key, base = self.spec.key, self._current()
-        source, touched, keys = self._locate(source, base, key)
-        rows = merge.upsert(self.read_folders(touched), source, key, delete_if, source_keys=keys)
-        return self._stage(base, source, rows, touched)
-
-    def stage_fold(
-        self,
-        source: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        by: Sequence[str] | None = None,
-    ) -> StagedChange:
-        """Merge by ``combine``, which reduces the stored and new rows of each key, or ``by``."""
-        by, base = by or self.spec.key, self._current()
-        source, touched, keys = self._locate(source, base, by)
-        stored = self.read_folders(touched)
-        if keys is None:
-            rows = combine(stored.unionByName(source))
-        else:
-            folded = combine(merge.matched(stored, keys, by).unionByName(source))
-            rows = merge.unmatched(stored, keys, by).unionByName(folded)
-        return self._stage(base, source, rows, touched)
+            carried = self._write(merge.untouched(stored, keys, key, sum(sizes.values())))
+        return self._audited(StagedChange(self, base, offered, offered, touched, carried))
 
     def stage_replace(
         self, source: DataFrame, partitions: Collection[int] | None = None
     ) -> StagedChange:
         """Make ``source`` the whole content of the table, or of some partitions."""
-        base = self._current()
-        return self._stage(base, source, source, base.folders_in(partitions))
-
-    def take_once(self, batch: Batch, stage: Callable[[], StagedChange]) -> None:
-        """Stage and publish a batch's change, unless it was published before a restart."""
-        taken = self._current().last_batches.get(batch.stream, -1)
-        if batch.number < taken:
-            raise ValueError(f"{self.name} is at batch {taken} of {batch.stream}; was it reset?")
-        if batch.number == taken:
-            self.refresh_view()
-        else:
-            version = stage().version
-            batches = version.last_batches | {batch.stream: batch.number}
-            self.switch_to(replace(version, last_batches=batches))
+        base = self.snapshot()
+        written = self._write(source)
+        replaced = base.folders_in(partitions)
+        return self._audited(StagedChange(self, base, written, written, replaced))
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier or abandoned changes, for a retention policy to remove."""
-        used = set(self._current().folders)
-        written = (folder for change in self._data.names() for folder in self._folders_of(change))
-        return [f"{self._data}/{folder}" for folder in written if folder not in used]
+    def snapshot(self) -> Snapshot:
+        """The state that was published last."""
+        seen = self._last_seen.number
+        if not seen or self._snapshot_file(seen + 1).exists():
+            for name in self._snapshots.names()[-1:]:
+                self._last_seen = Snapshot(**json.loads((self._snapshots / name).read_text()))
+        return self._last_seen
 
-    def switch_to(self, version: Version) -> None:
+    def switch_to(self, snapshot: Snapshot) -> None:
         """Record the table's new state and show it to readers."""
-        self._version_file(version.number).create_text(json.dumps(asdict(version)))
-        self._last_seen = version
+        self._snapshot_file(snapshot.number).create_text(json.dumps(asdict(snapshot)))
+        self._last_seen = snapshot
         self.refresh_view()
 
     def refresh_view(self) -> None:
         """Point the catalog view at the published folders."""
-        if folders := self._current().folders:
+        if folders := self.snapshot().folders:
             pattern = f"{self._data.as_pattern()}/{{{','.join(folders)}}}".replace("`", "``")
-            query = f"SELECT {', '.join(self._schema.names)} FROM parquet.`{pattern}`"
+            columns = ", ".join(f"`{name}`" for name in self._schema.names)
+            query = f"SELECT {columns} FROM parquet.`{pattern}`"
         else:
             query = self._empty_query()
         # CREATE OR REPLACE would drop the view first, and readers could find it absent.
         verb = "ALTER" if self._spark.catalog.tableExists(self.name) else "CREATE"
         self._spark.sql(f"{verb} VIEW {self.name} AS {query}")
 
-    def _locate(
-        self, source: DataFrame, base: Version, key: Sequence[str]
-    ) -> tuple[DataFrame, list[str], DataFrame | None]:
-        """The source, computed once; the folders it can match; and its keys, if they are few."""
-        if not base.folders:
-            return source, [], None
-        source = checkpoint(source)
-        sizes = self.partitions_of(source)
-        touched = base.folders_in(sizes)
-        if sum(sizes.values()) > SMALL_CHANGE_ROWS or is_small(self.read_folders(touched)):
-            return source, touched, None
-        return source, touched, F.broadcast(source.select(*key))
-
-    def _stage(
-        self, base: Version, source: DataFrame, rows: DataFrame, replaced: list[str]
-    ) -> StagedChange:
-        """Write ``rows`` to take the place of some folders, and check the partitions they join."""
-        change = uuid.uuid4().hex
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier or abandoned changes, for a retention policy to remove."""
+        used = set(self.snapshot().folders)
+        written = (folder for write in self._data.names() for folder in self._folders_of(write))
+        return [f"{self._data}/{folder}" for folder in written if folder not in used]
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write rows where no reader looks yet, and return their folders, one per partition."""
+        write = uuid.uuid4().hex
         rows = rows.select(*self._schema.names).to(self._schema).select("*", self._partition)
-        rows.write.partitionBy("part").parquet(f"{self._data}/{change}")
-        written = self._folders_of(change)
+        rows.write.partitionBy("part").parquet(f"{self._data}/{write}")
+        return self._folders_of(write)
 
-        kept = [folder for folder in base.folders if folder not in replaced]
-        version = replace(base, number=base.number + 1, folders=kept + written)
-        if self.spec.key and written:
-            renewed = self.read_folders(version.folders_in(set(map(_partition_of, written))))
+    def _audited(self, change: StagedChange) -> StagedChange:
+        """Check the key on the files of every partition that gains rows."""
+        if self.spec.key and change.accepted:
+            renewed = self.read_folders(change.result().folders_in(_partitions(change.accepted)))
             require_unique_keys({self.name: renewed}, {self.name: self.spec.key})
-        offered = source if base.folders else self.read_folders(written)
-        return StagedChange(self, version, offered, written, replaced)
-
-    def _folders_of(self, change: str) -> list[str]:
-        return [f"{change}/{partition}" for partition in (self._data / change).names()]
+        return change
 
-    def _current(self) -> Version:
-        seen = self._last_seen.number
-        if not seen or self._version_file(seen + 1).exists():
-            for name in self._versions.names()[-1:]:
-                self._last_seen = Version(**json.loads((self._versions / name).read_text()))
-        return self._last_seen
+    def _folders_of(self, write: str) -> list[str]:
+        return [f"{write}/{partition}" for partition in (self._data / write).names()]
 
-    def _version_file(self, number: int) -> Location:
-        return self._versions / f"{number:010d}.json"
+    def _snapshot_file(self, number: int) -> Location:
+        return self._snapshots / f"{number:010d}.json"
 
     def _empty_query(self) -> str:
-        nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema)
+        nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._schema)
         return f"SELECT {', '.join(nulls)} WHERE false"
 
 
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
+
+
+def _partitions(folders: Iterable[str]) -> set[int]:
+    return set(map(_partition_of, folders))

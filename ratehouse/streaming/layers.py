@@ -13,7 +13,9 @@ from ratehouse.plans.records import faulty_records, valid_records
 from ratehouse.plans.tables import BRONZE, GOLD, OBSERVATION_KEY, QUARANTINE, SILVER
 from ratehouse.plans.uploads import FILE_KEY, check_uploads
 from ratehouse.scratch import checkpoint
-from ratehouse.sources.warehouse import Batch, TableSpec, Warehouse
+from ratehouse.sources.warehouse import TableSpec, Warehouse
+from ratehouse.streaming.runner import StreamJob
+from ratehouse.streaming.state import Batch, append_batch, fold_batch
 
 FILE_MANIFEST = TableSpec(
     "file_manifest",
@@ -33,9 +35,11 @@ LIVE_GOLD = replace(GOLD, name="gold_live")
 _NEWEST = ("updated_at", "source_file", "value_pct")
 
 
-class BronzeFiles:
+class BronzeFiles(StreamJob):
     """Inserts the records of uploads into bronze, and keeps a manifest with one row per path."""
 
+    source = "raw_files"
+
     def __init__(self, warehouse: Warehouse) -> None:
         self.bronze = warehouse.table(BRONZE)
         self.manifest = warehouse.table(FILE_MANIFEST)
@@ -43,12 +47,12 @@ class BronzeFiles:
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         checked = checkpoint(check_uploads(rows))
-        unsound = checked.where("rule IS NOT NULL").drop("records")
-        self.refused.take_once(batch, lambda: self.refused.stage_insert(unsound))
+        append_batch(self.refused, batch, checked.where("rule IS NOT NULL"))
 
         # Bronze is published last: until then a repeated batch finds the same records to be new.
         insert = self.bronze.stage_insert(bronze_rows(checked, now()))
-        stored = self.bronze.read_folders(insert.written).selectExpr(*FILE_KEY, "1L stored_records")
+        inserted = self.bronze.read_folders(insert.accepted)
+        stored = inserted.selectExpr(*FILE_KEY, "1L AS stored_records")
         uploads = checked.selectExpr(
             *FILE_KEY,
             "bigint(rule IS NULL) AS sound_uploads",
@@ -58,7 +62,7 @@ class BronzeFiles:
             "uploaded_at AS last_uploaded_at",
         )
         entries = self._combine(uploads.unionByName(stored, allowMissingColumns=True))
-        self.manifest.take_once(batch, lambda: self.manifest.stage_fold(entries, self._combine))
+        fold_batch(self.manifest, batch, entries, self._combine)
         insert.publish()
 
     @staticmethod
@@ -70,19 +74,21 @@ class BronzeFiles:
         )
 
 
-class SilverUpsert:
+class SilverUpsert(StreamJob):
     """Keeps the newest valid record of each series and date, in whatever order they come."""
 
+    source = "raw_observations"
+
     def __init__(self, warehouse: Warehouse) -> None:
         self.silver = warehouse.table(LIVE_SILVER)
         self.quarantine = warehouse.table(LIVE_QUARANTINE)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.quarantine.take_once(batch, lambda: self.quarantine.stage_insert(faulty_records(rows)))
+        append_batch(self.quarantine, batch, faulty_records(rows))
         valid = valid_records(rows).selectExpr(
             "* EXCEPT (ingested_at)", "ingested_at AS updated_at", "1L AS record_count"
         )
-        self.silver.take_once(batch, lambda: self.silver.stage_fold(valid, self._combine))
+        fold_batch(self.silver, batch, valid, self._combine)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -93,20 +99,23 @@ class SilverUpsert:
         )
 
 
-class GoldRefresh:
+class GoldRefresh(StreamJob):
     """Keeps the monthly real rates current as typed observations arrive or are revised.
 
     Only changed months and the windows after them are written. A month is withdrawn if it loses its
     real rate, as when it gets a second inflation value.
     """
 
+    source = "silver_rates"
+    lookups = ("series_pairs",)
+
     def __init__(self, warehouse: Warehouse, pairs: DataFrame) -> None:
         self.pairs = pairs
         self.silver = warehouse.table(GOLD_INPUT)
         self.gold = warehouse.table(LIVE_GOLD)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.silver.take_once(batch, lambda: self.silver.stage_fold(rows, self._combine))
+        fold_batch(self.silver, batch, rows, self._combine)
         refresh_gold(self.gold, self.silver.read(), rows, self.pairs)
 
     @staticmethod

@@ -1,15 +1,15 @@
 """Streaming jobs that watch the raw records for trouble."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import MICROS_PER_DAY, utc_day
-from ratehouse.operators.ordered import between_dates_of
 from ratehouse.plans.catalog import with_label
 from ratehouse.plans.records import ARRIVAL, IS_VALID, valid_records, with_types
 from ratehouse.plans.tables import BY_YEAR, OBSERVATION_KEY
-from ratehouse.scratch import checkpoint
-from ratehouse.sources.warehouse import Batch, TableSpec, Warehouse
+from ratehouse.sources.warehouse import TableSpec, Warehouse
+from ratehouse.streaming.runner import StreamJob
+from ratehouse.streaming.state import Batch, fold_batch
 
 _RECORD = "struct<ingested_at:timestamp, source_file:string, value_pct:decimal(18,8)>"
 
@@ -44,10 +44,11 @@ SILENCES = TableSpec(
 )
 
 
-class QualityWindows:
+class QualityWindows(StreamJob):
     """Counts faulty records per UTC day and market, and alerts above ``alert_percent`` of them."""
 
-    COUNTS = ("row_count", "null_rows", "malformed_rows", "backdated_rows")
+    source = "raw_observations"
+    lookups = ("series_catalog",)
 
     def __init__(
         self,
@@ -62,29 +63,38 @@ class QualityWindows:
         self.days = warehouse.table(DAILY_QUALITY)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        typed = with_types(rows).withColumn("ingest_date", utc_day("ingested_at"))
+        is_null = "(data IS NULL OR valor IS NULL)"
         is_old = f"datediff(ingest_date, reference_date) > {int(self.backdated_days)}"
-        flags = with_label(typed, self.catalog, "market", counted=rows).selectExpr(
-            *DAILY_QUALITY.key,
-            "1 AS row_count",
-            "int(data IS NULL OR valor IS NULL) AS null_rows",
-            f"int(NOT {IS_VALID}) - null_rows AS malformed_rows",
-            f"int({IS_VALID} AND {is_old}) AS backdated_rows",
+        # Counting per series first keeps a busy one from skewing the join with the catalog.
+        per_series = (
+            with_types(rows)
+            .withColumn("ingest_date", utc_day("ingested_at"))
+            .groupBy("series_name", "ingest_date")
+            .agg(
+                F.expr("count(*) AS row_count"),
+                F.expr(f"count_if({is_null}) AS null_rows"),
+                F.expr(f"count_if(NOT {IS_VALID} AND NOT {is_null}) AS malformed_rows"),
+                F.expr(f"count_if({IS_VALID} AND {is_old}) AS backdated_rows"),
+            )
         )
-        self.days.take_once(batch, lambda: self.days.stage_fold(self._combine(flags), self._combine))
+        per_market = self._combine(with_label(per_series, self.catalog, "market"))
+        fold_batch(self.days, batch, per_market, self._combine)
 
     def _combine(self, counts: DataFrame) -> DataFrame:
+        names = ("row_count", "null_rows", "malformed_rows", "backdated_rows")
         faulty = F.expr("100 * (null_rows + malformed_rows)")
         return (
             counts.groupBy(*DAILY_QUALITY.key)
-            .agg(*(F.sum(name).alias(name) for name in self.COUNTS))
+            .agg(*(F.sum(name).alias(name) for name in names))
             .withColumn("alert", faulty > F.col("row_count") * self.alert_percent)
         )
 
 
-class RevisionAlerts:
+class RevisionAlerts(StreamJob):
     """Lists the observations whose latest value is more than ``percent`` away from their first."""
 
+    source = "raw_observations"
+
     def __init__(self, warehouse: Warehouse, percent: int = 10) -> None:
         self.percent = percent
         self.ends = warehouse.table(FIRST_AND_LATEST)
@@ -94,25 +104,17 @@ class RevisionAlerts:
         records = valid_records(rows).selectExpr(
             *OBSERVATION_KEY, f"{ARRIVAL} AS earliest", f"{ARRIVAL} AS latest"
         )
-        touched = checkpoint(self._combine(records))
-        self.ends.take_once(batch, lambda: self.ends.stage_fold(touched, self._combine))
-
-        span = between_dates_of(touched, "reference_date", "reference_date")
-        reviewed = (
-            self.ends.read()
-            .where(f"reference_date {span}")
-            .join(touched, list(OBSERVATION_KEY), "left_semi")
-            .selectExpr(
-                *OBSERVATION_KEY,
-                "earliest.value_pct AS first_value_pct",
-                "latest.value_pct AS latest_value_pct",
-                "earliest.ingested_at AS first_ingested_at",
-                "latest.ingested_at AS latest_ingested_at",
-            )
+        years = fold_batch(self.ends, batch, records, self._combine)
+        observations = self.ends.read(years).selectExpr(
+            *OBSERVATION_KEY,
+            "earliest.value_pct AS first_value_pct",
+            "latest.value_pct AS latest_value_pct",
+            "earliest.ingested_at AS first_ingested_at",
+            "latest.ingested_at AS latest_ingested_at",
         )
-        move = "100 * abs(latest_value_pct - first_value_pct)"
-        is_calm = f"{move} <= {int(self.percent)} * abs(first_value_pct)"
-        self.alerts.stage_upsert(reviewed, delete_if=is_calm).publish()
+        move = F.expr("100 * abs(latest_value_pct - first_value_pct)")
+        moved = observations.where(move > F.abs("first_value_pct") * self.percent)
+        self.alerts.stage_replace(moved, years).publish()
 
     @staticmethod
     def _combine(ends: DataFrame) -> DataFrame:
@@ -121,13 +123,15 @@ class RevisionAlerts:
         )
 
 
-class SilentSeries:
+class SilentSeries(StreamJob):
     """Lists the pauses of more than ``days`` in each series' deliveries, by the records' own times.
 
     All that is remembered of a series is its spells of activity, one more than its silences. A late
     record lengthens a spell, starts one or joins two.
     """
 
+    source = "raw_observations"
+
     def __init__(self, warehouse: Warehouse, days: int = 70) -> None:
         self.longest_pause = days * MICROS_PER_DAY
         self.spells = warehouse.table(ACTIVE_SPELLS)
@@ -135,25 +139,27 @@ class SilentSeries:
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # No silence fits inside a period of this length, so its first and last time say it all.
-        period = F.expr(f"unix_micros(ingested_at) - pmod(unix_micros(ingested_at), {self.longest_pause})")
+        micros = F.unix_micros("ingested_at")
+        period = micros - F.pmod(micros, self.longest_pause)
         seen = (
             rows.groupBy("series_name", period.alias("period"))
             .agg(F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"))
             .drop("period")
         )
-        self.spells.take_once(batch, lambda: self.spells.stage_fold(seen, self._combine))
+        fold_batch(self.spells, batch, seen, self._combine, by=["series_name"])
 
         spells = self.spells.read()
         newest = F.lit(spells.agg(F.max(F.unix_micros("last_seen"))).first()[0])
-        following = F.lead("first_seen").over(Window.partitionBy("series_name").orderBy("first_seen"))
         pauses = spells.select(
-            "series_name", F.col("last_seen").alias("silent_from"), following.alias("resumed_at")
+            "series_name",
+            F.col("last_seen").alias("silent_from"),
+            F.lead("first_seen").over(self._in_order()).alias("resumed_at"),
         )
         is_long = newest - F.unix_micros("silent_from") > self.longest_pause
         self.silences.stage_replace(pauses.where(is_long)).publish()
 
     def _combine(self, spells: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("series_name").orderBy("first_seen")
+        in_order = self._in_order()
         reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("first_seen") - F.unix_micros(reached)
         return (
@@ -163,3 +169,7 @@ class SilentSeries:
             .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
             .drop("spell")
         )
+
+    @staticmethod
+    def _in_order() -> WindowSpec:
+        return Window.partitionBy("series_name").orderBy("first_seen")

@@ -1,62 +1,74 @@
 """The streaming jobs as dry runs over a folder of datasets.
 
 Each query takes ``(spark, data_dir)``, replays a dataset through the real job into empty tables in
-the shared scratch space, and returns the table as it stands at the end.
+the shared scratch space, and returns the table as it stands at the end. That does not depend on the
+order of the rows, on where batches are cut, or on restarts.
 """
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.plans.config import trial
-from ratehouse.sources.datasets import read_dataset
+from ratehouse.sources.datasets import read_dataset, read_datasets
 from ratehouse.streaming.layers import BronzeFiles, GoldRefresh, SilverUpsert
 from ratehouse.streaming.monitors import QualityWindows, RevisionAlerts, SilentSeries
-from ratehouse.streaming.runner import replay
+from ratehouse.streaming.runner import StreamJob, replay
+
+Job = TypeVar("Job", bound=StreamJob)
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of every path, after each upload has been loaded into bronze exactly once."""
-    with trial(spark) as config:
-        job = BronzeFiles(config.warehouse(spark))
-        replay(job, spark, data_dir, "raw_files")
-        return job.manifest.read()
+    """Load files into bronze as they are uploaded, and account for each upload once.
+
+    Returns the manifest: one row per series and path, with its uploads and records.
+    """
+    return _replayed(BronzeFiles, spark, data_dir).manifest.read()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver kept from the record stream, where late or replayed records displace nothing newer."""
-    with trial(spark) as config:
-        job = SilverUpsert(config.warehouse(spark))
-        replay(job, spark, data_dir, "raw_observations")
-        return job.silver.read()
+    """Keep silver current from the record stream; a late record displaces nothing newer.
+
+    One row per series and date: its newest valid record and the number received.
+    """
+    return _replayed(SilverUpsert, spark, data_dir).silver.read()
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly real rates kept from a stream of typed observations."""
-    with trial(spark) as config:
-        job = GoldRefresh(config.warehouse(spark), read_dataset(spark, data_dir, "series_pairs"))
-        replay(job, spark, data_dir, "silver_rates")
-        return job.gold.read().drop("updated_at")
+    """Keep the monthly real rates current from a stream of typed observations.
+
+    One row per pair and month that has a real rate, whether or not the pair is complete.
+    """
+    return _replayed(GoldRefresh, spark, data_dir).gold.read().drop("updated_at")
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Faulty records per day and market, flagged where there are too many."""
-    with trial(spark) as config:
-        catalog = read_dataset(spark, data_dir, "series_catalog")
-        job = QualityWindows(config.warehouse(spark), catalog)
-        replay(job, spark, data_dir, "raw_observations")
-        return job.days.read()
+    """Notice on the day when a market's feed goes bad.
+
+    One row per UTC day of ingestion and market, with an alert if over 1% of it fails typing.
+    """
+    return _replayed(QualityWindows, spark, data_dir).days.read()
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations that have moved more than a tenth from the value first delivered."""
-    with trial(spark) as config:
-        job = RevisionAlerts(config.warehouse(spark))
-        replay(job, spark, data_dir, "raw_observations")
-        return job.alerts.read()
+    """Warn those who used a first figure that it has since moved by more than a tenth.
+
+    One row per series and date under alert, with its first and latest value.
+    """
+    return _replayed(RevisionAlerts, spark, data_dir).alerts.read()
 
 
 def stream_silent_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each series' deliveries paused for more than 70 days, and when they resumed."""
+    """Notice feeds that have stopped.
+
+    One row per pause of over 70 days in a series' deliveries; ``resumed_at`` is null while it
+    lasts.
+    """
+    return _replayed(SilentSeries, spark, data_dir).silences.read()
+
+
+def _replayed(job_type: type[Job], spark: SparkSession, data_dir: str) -> Job:
     with trial(spark) as config:
-        job = SilentSeries(config.warehouse(spark))
-        replay(job, spark, data_dir, "raw_observations")
-        return job.silences.read()
+        job = job_type(config.warehouse(spark), *read_datasets(spark, data_dir, *job_type.lookups))
+        replay(job, read_dataset(spark, data_dir, job.source))
+    return job

@@ -1,20 +1,31 @@
 """Connecting a job to a stream."""
 
-from typing import Protocol
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.scratch import new_folder
-from ratehouse.sources.datasets import SCHEMAS, read_dataset
+from ratehouse.sources.datasets import SCHEMAS
 from ratehouse.sources.filesystem import Location
-from ratehouse.sources.warehouse import Batch
+from ratehouse.streaming.state import Batch
 
 
-class StreamJob(Protocol):
+class StreamJob(ABC):
+    """Keeps some tables of a warehouse current.
+
+    Attributes:
+        source: The dataset whose rows it takes.
+        lookups: The static datasets that its constructor takes after the warehouse.
+    """
+
+    source: str
+    lookups: tuple[str, ...] = ()
+
+    @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Bring the job's tables up to date with one batch. Repeating the last one is harmless."""
+        """Bring the tables up to date with one batch. Repeating the last one is harmless."""
 
 
 def read_inbox(
@@ -22,6 +33,8 @@ def read_inbox(
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the dataset's schema."""
     reader = spark.readStream.schema(SCHEMAS[dataset]).option("recursiveFileLookup", True)
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -42,21 +55,19 @@ def start(
     return writer.trigger(**trigger).start()
 
 
-def replay(
-    job: StreamJob, spark: SparkSession, data_dir: str, dataset: str, instalments: int = 3
-) -> None:
-    """Stream a whole dataset through a job in instalments, stopping and resuming between them.
+def replay(job: StreamJob, rows: DataFrame, instalments: int = 3) -> None:
+    """Stream a whole table through a job in instalments, stopping and resuming between them.
 
     Rows are dealt out regardless of their times, so every instalment brings late data.
     """
+    spark = rows.sparkSession
     folder = Location(spark, new_folder(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
-    rows = read_dataset(spark, data_dir, dataset)
     dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(*rows.columns), instalments))
     dealt.write.partitionBy("instalment").parquet(str(waiting))
 
     inbox.make_folder()
-    stream = read_inbox(spark, str(inbox), dataset)
+    stream = read_inbox(spark, str(inbox), job.source)
     for number, name in enumerate(waiting.names()):
         (waiting / name).move_to(inbox / str(number))
         start(job, stream, f"{folder}/progress").awaitTermination()
