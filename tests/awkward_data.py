@@ -1,13 +1,13 @@
-"""Small datasets crowded with edge cases. All of it, corrupt text included, is made up for tests."""
+"""Small datasets crowded with edge cases. All, corrupt text included, is made up for the tests."""
 
 import random
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import cache
 
-from tests.support import instant, payload
+from tests.support import MONTHS, instant, months_of, payload, spelt
 
 ODD_NAME = "repo ü: [*] 100% +😀"
-MONTHS = [date(year, month, 1) for year in range(2020, 2025) for month in range(1, 13)]
 ALL_DAYS = [date(2020, 1, 1) + timedelta(days) for days in range(1827)]
 BUSINESS_DAYS = [day for day in ALL_DAYS if day.weekday() < 5 and (day.month, day.day) != (1, 1)]
 
@@ -46,6 +46,7 @@ BAD_PAYLOADS = [
 ]
 
 
+@cache
 def awkward_tables():
     rng = random.Random(7)
     interest, inflation = _interest(rng), _inflation(rng)
@@ -92,7 +93,7 @@ def _inflation(rng):
         return {day: value for day, value in values.items() if day.year in years}
 
     prices, bridge = monthly(), monthly()
-    history = monthly([date(year, month, 1) for year in range(2000, 2013) for month in range(1, 13)])
+    history = monthly(months_of(2000, 2012))
     doubled = monthly(MONTHS[1:]) | {date(2022, 3, 31): "0.4"}
     return {
         "consumer_prices": prices,
@@ -121,7 +122,8 @@ def _catalog(rng, interest, inflation):
     successors = {"long_a": "copy", "copy": "bridge", "stray": "bridge", "bridge": "gappy"}
     successors |= {"undefined": "runaway", "runaway": "halving", "halving": "runaway"}
     successors |= {"constant": "constant", "weekends": "no_rows", "no_rows": "nowhere"}
-    kinds = dict.fromkeys([*interest, "no_rows"], "interest") | dict.fromkeys(inflation, "inflation")
+    kinds = dict.fromkeys([*interest, "no_rows"], "interest")
+    kinds |= dict.fromkeys(inflation, "inflation")
     kinds["short_tail"] = "Inflation"
     del kinds["far_end"]
     return [
@@ -138,15 +140,11 @@ def _pairs(rng, interest, inflation):
     return [(number, *names) for number, names in enumerate(named, start=1)]
 
 
-def _spelt(day):
-    return f"{day.day:02}/{day.month:02}/{day.year:04}"
-
-
 def _uploads(rng, series):
     times = [instant(t) for t in ("2023-05-01", "2024-12-31 23:59:59", "2025-01-01", "2025-02-01")]
     uploads = []
     for name, values in series.items():
-        records = [(_spelt(day), value) for day, value in values.items()]
+        records = [(spelt(day), value) for day, value in values.items()]
         revised = [(data, "0,25") for data, _ in records[:9]]
         main, backfill = f"/raw/{name}.json", f"/raw/backfill_1/{name}.json"
         uploads.append((name, main, times[-1], payload(*records, indent=rng.choice([None, 2]))))
@@ -180,13 +178,13 @@ def _records(rng, series):
     records = []
     for _ in range(3000):
         name = rng.choice(names)
-        data = rng.choice(BAD_DATES) if rng.random() < 0.04 else _spelt(rng.choice(days))
+        data = rng.choice(BAD_DATES) if rng.random() < 0.04 else spelt(rng.choice(days))
         valor = rng.choice(BAD_VALUES if rng.random() < 0.06 else GOOD_VALUES)
         folder = rng.choice(["", "extract_1/", "backfill_1/", "backfillX/"])
         records.append((name, data, valor, f"/raw/{folder}{name}.json", rng.choice(times)))
     records = [record for record in records if record[0] not in ("copy", "constant")]
     records += rng.sample(records, 200)
-    records += [("copy", _spelt(day), "0,7", "/raw/copy.json", times[0]) for day in days]
+    records += [("copy", spelt(day), "0,7", "/raw/copy.json", times[0]) for day in days]
     records += [("only_nulls", None, None, "/raw/only_nulls.json", times[0])]
     records += [("gappy", "01/10/2021", "0.2", "/raw/gappy.json", times[-1])]
     records += [("huge", "09/09/2029", "9999999999.99999999", "/raw/huge.json", times[-1])]
@@ -194,7 +192,8 @@ def _records(rng, series):
 
 
 def _holdings(rng, pair_count):
-    days = [None, date(2019, 6, 1), date(2025, 1, 1), date(2025, 4, 1), *MONTHS[::9], *ALL_DAYS[5::200]]
+    days = [None, date(2019, 6, 1), date(2025, 1, 1), date(2025, 4, 1)]
+    days += MONTHS[::9] + ALL_DAYS[5::200]
     principals = [None, Decimal(0), Decimal("-50.25"), *[Decimal("1000.10"), Decimal("7.77")] * 3]
     pair_ids = [None, 9999, *range(1, pair_count + 1), *[1] * 20]
     return [

@@ -1,14 +1,14 @@
 import os
 import uuid
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
-from ratehouse.operators import skew
 from ratehouse.plans.config import Config
 from ratehouse.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import session_settings, write_datasets
+from tests.support import large_table_paths, write_datasets
 
 
 @pytest.fixture(scope="session")
@@ -46,21 +46,10 @@ def empty_dir(tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths meant for large data: no table counts as small, and a few rows make a key hot."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
-        yield
-
-
-@pytest.fixture
-def far_from_utc(spark):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+@pytest.fixture(params=["small", "large"])
+def either_size(request, spark):
+    """Run a test once as it is and once on the paths for large data."""
+    with large_table_paths(spark) if request.param == "large" else nullcontext():
         yield
 
 

@@ -1,16 +1,20 @@
 """Helpers for building inputs and comparing results."""
 
+import io
 import json
 import math
 import re
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from ratehouse.operators import merge, skew
 from ratehouse.sources.datasets import SCHEMAS
 
 ARROW_TYPES = {
@@ -25,6 +29,19 @@ ARROW_TYPES = {
 APPROXIMATE_DECIMAL = "real_interest_accumulated_12m_pct"
 
 
+def months_of(first_year, last_year):
+    years = range(first_year, last_year + 1)
+    return [date(year, month, 1) for year in years for month in range(1, 13)]
+
+
+MONTHS = months_of(2020, 2024)
+
+
+def spelt(day):
+    """A date as the source writes it."""
+    return f"{day.day:02}/{day.month:02}/{day.year:04}"
+
+
 def instant(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -45,6 +62,15 @@ def dataset(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def silver_rows(series, months=MONTHS):
+    """Rows of ``silver_rates`` from each series' values, one per month."""
+    return [
+        (name, month, Decimal(f"{value:.8f}"), f"/raw/{name}.json", instant("2025-01-01"))
+        for name, values in series.items()
+        for month, value in zip(months, values)
+    ]
+
+
 def write_datasets(folder, tables):
     """Write all input datasets, empty unless given, and return the folder."""
     for name in SCHEMAS:
@@ -61,16 +87,47 @@ def run_sql(data_dir, statement):
 
 def rows_of(frame, *columns):
     """The rows as sorted tuples, with instants in UTC."""
-    return _sorted_tuples(_in_utc((frame.select(*columns) if columns else frame).toArrow()))
+    table = _sorted_in_utc((frame.select(*columns) if columns else frame).toArrow())
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def assert_same_table(actual, expected):
     """The same columns, types and rows in any order. Doubles may differ in their last digits."""
-    actual, expected = _in_utc(actual), _in_utc(expected)
+    actual, expected = _sorted_in_utc(actual), _sorted_in_utc(expected)
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_tuples(actual), _sorted_tuples(expected)):
-        assert got == wanted or all(map(_agree, actual.column_names, got, wanted)), (got, wanted)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for at, both in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _agree(name, *both), [t.slice(at, 1).to_pylist() for t in (actual, expected)]
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def run_side_by_side(request, job):
+    """Futures of ``job(name)`` for the selected tests of a class that is parametrized by name.
+
+    On small data one job leaves most cores idle, so several at once finish much sooner.
+    """
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(job, name) for name in names}
+
+
+@contextmanager
+def large_table_paths(spark):
+    """Make jobs behave as on large data: nothing counts as small, and a few rows make a key hot."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
+        patch.setattr(skew, "ROWS_PER_SALT", 4)
+        patch.setattr(merge, "MOST_BROADCAST_ROWS", 0)
+        yield
 
 
 @contextmanager
@@ -91,18 +148,14 @@ def session_settings(spark, settings):
         apply(before)
 
 
-def _in_utc(table):
+def _sorted_in_utc(table):
     def plain(field):
         is_instant = pa.types.is_timestamp(field.type) and field.type.tz
         return field.name, ARROW_TYPES["timestamp"] if is_instant else field.type
 
-    return table.cast(pa.schema(map(plain, table.schema)))
-
-
-def _sorted_tuples(table):
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return ordered.cast(pa.schema(map(plain, table.schema)))
 
 
 def _agree(column, got, wanted):
