@@ -24,7 +24,6 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _SCALAR = rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*+:)'
 _TAGGED_SCALAR = rf'"({_NUMBER})\|"|(")\|({_STRING_BODY}")'
-_NAME_OR_VALUE = rf'("\|{_STRING_BODY}":)|("\|){_STRING_BODY}(")|("[-\d])[^|]*+(\|")'
 _UNQUOTED_FIELD = r':\s*+[^"]'
 _BLANK = r"\A[ \t\r\n]*+\z"
 
@@ -34,44 +33,32 @@ def records(payload: Column) -> Column:
 
     The whole result is null unless the payload is exactly one strict JSON array.
     """
-    strings_only = F.when(~payload.rlike(_UNQUOTED_FIELD), _untagged_records(payload))
-    return F.coalesce(strings_only, F.transform(elements(payload), _record))
+    quick = F.when(_has_only_strings(payload), _untagged_records(payload))
+    return F.coalesce(quick, F.transform(_elements(payload), _record))
 
 
-def elements(payload: Column) -> Column:
-    """The tagged JSON text of each element; null unless the payload is one strict JSON array."""
-    return _parse_whole(F.regexp_replace(payload, _SCALAR, '"$2|$1"'), "array<string>")
-
-
-def outline(element: Column) -> Column:
-    """One of :func:`elements` with its scalars emptied, so that records of one layout are equal."""
-    return F.regexp_replace(element, _NAME_OR_VALUE, "$1$2$3$4$5")
+def layouts(payload: Column) -> Column:
+    """For each element, the ``names`` and JSON ``types`` of its top-level fields, repeats too.
 
+    Both are null for an element that is no object, and the whole result is null unless the payload
+    is exactly one strict JSON array.
+    """
 
-def field_types(element: Column) -> Column:
-    """``(field_name, json_type)`` for the fields of one of :func:`elements`; the last name wins."""
+    def of_strings(fields: Column) -> Column:
+        types = F.array_repeat(F.lit("string"), F.size(fields))
+        return F.struct(F.map_keys(fields).alias("names"), types.alias("types"))
 
-    def last_of_each_name(fields: Column) -> Column:
-        names = F.map_keys(fields)
-        return F.filter(
-            F.map_entries(fields),
-            lambda field, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), field.key),
-        )
+    def of_tagged(fields: Column) -> Column:
+        names = F.transform(F.map_keys(fields), lambda name: F.substr(name, F.lit(2)))
+        types = F.transform(F.map_values(fields), _json_type)
+        return F.struct(names.alias("names"), types.alias("types"))
 
-    def describe(field: Column) -> Column:
-        json_type = (
-            F.when(field.value.isNull(), "null")
-            .when(field.value.startswith("|"), "string")
-            .when(field.value.startswith("{"), "object")
-            .when(field.value.startswith("["), "array")
-            .when(field.value.endswith("|"), "number")
-            .otherwise("boolean")
-        )
-        name = F.substr(field.key, F.lit(2))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+    def as_map(element: Column) -> Column:
+        return F.when(element.startswith("{"), F.from_json(element, "map<string,string>"))
 
-    fields = F.when(element.startswith("{"), F.from_json(element, "map<string,string>"))
-    return F.transform(_let(fields, last_of_each_name), describe)
+    plain = F.when(_has_only_strings(payload), _parse_whole(payload, "array<map<string,string>>"))
+    tagged = F.transform(_elements(payload), as_map)
+    return F.coalesce(F.transform(plain, of_strings), F.transform(tagged, of_tagged))
 
 
 def shape(payload: Column) -> Column:
@@ -81,7 +68,7 @@ def shape(payload: Column) -> Column:
     """
 
     def if_complete(found: Column) -> Column:
-        return F.when(is_complete(found), _shape(F.lit("ok"), F.size(found)))
+        return F.when(_is_complete(found), _shape(F.lit("ok"), F.size(found)))
 
     def of_array(items: Column) -> Column:
         faults = F.array_compact(F.transform(items, lambda item, at: _fault(item, at, items)))
@@ -97,12 +84,33 @@ def shape(payload: Column) -> Column:
     )
     return F.coalesce(
         _let(_untagged_records(payload), if_complete),
-        _let(elements(payload), of_array),
+        _let(_elements(payload), of_array),
         _shape(unreadable),
     )
 
 
-def is_complete(found: Column) -> Column:
+def _has_only_strings(payload: Column) -> Column:
+    """Whether every field's value is certain to be a string, so that no tags are needed."""
+    return ~payload.rlike(_UNQUOTED_FIELD)
+
+
+def _elements(payload: Column) -> Column:
+    """The tagged JSON text of each element; null unless the payload is one strict JSON array."""
+    return _parse_whole(F.regexp_replace(payload, _SCALAR, '"$2|$1"'), "array<string>")
+
+
+def _json_type(tagged: Column) -> Column:
+    return (
+        F.when(tagged.isNull(), "null")
+        .when(tagged.startswith("|"), "string")
+        .when(tagged.startswith("{"), "object")
+        .when(tagged.startswith("["), "array")
+        .when(tagged.endswith("|"), "number")
+        .otherwise("boolean")
+    )
+
+
+def _is_complete(found: Column) -> Column:
     """Whether there are records and each has both fields."""
     filled = F.forall(found, lambda record: record.data.isNotNull() & record.valor.isNotNull())
     return (F.size(found) > 0) & filled

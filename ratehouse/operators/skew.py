@@ -6,13 +6,15 @@ goes by input size, not by fan-out. Salting does not depend on either.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.scratch import checkpoint
 
 SALT = "_salt"
 ROWS_PER_SALT = 20_000
+# The pieces of a hot key reach their tasks by hash, so an even spread takes several per task.
+PIECES_PER_TASK = 8
 # Hot keys are spotted in a sample that sees about this many of the rows of one salt.
 SAMPLED_PER_SALT = 50
 # Bounds the broadcast list of hot keys. A key outside it has under 1/10,000 of the rows, and is
@@ -20,6 +22,12 @@ SAMPLED_PER_SALT = 50
 MAX_HOT_KEYS = 10_000
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks among which the session means to share a large stage."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -34,7 +42,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     if is_small(rows):
         return None
     fraction = min(1.0, SAMPLED_PER_SALT / ROWS_PER_SALT)
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = PIECES_PER_TASK * task_count(rows.sparkSession)
     hot = checkpoint(
         rows.select(*key)
         .sample(fraction, seed=0)

@@ -1,10 +1,13 @@
 """Raw records: typing them, and choosing one where a key was delivered many times."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ratehouse.functions.parsing import date_fault, parse_date, parse_rate, rate_fault
 from ratehouse.operators.columns import with_columns_once
 from ratehouse.operators.merge import first_per_key, last_per_key
+from ratehouse.operators.ordered import AddNeighbours, over_histories
 from ratehouse.plans.tables import OBSERVATION_KEY, RECORD_KEY
 
 DELIVERY_KEY = ("series_name", "source_file", "ingested_at")
@@ -45,6 +48,14 @@ def latest_records(records: DataFrame) -> DataFrame:
     return last_per_key(valid_records(records), OBSERVATION_KEY, ARRIVAL_ORDER)
 
 
+def over_observations(
+    records: DataFrame, steps: Callable[[DataFrame, AddNeighbours], DataFrame]
+) -> DataFrame:
+    """Apply ``steps`` to the valid records of each series and date, however many those are."""
+    keys = records.withColumn("reference_date", parse_date("data"))
+    return over_histories(valid_records(records), OBSERVATION_KEY, steps, counted=keys)
+
+
 def as_bronze(records: DataFrame) -> DataFrame:
     """What an insert-only table keeps of the records: each key's first complete one."""
     complete = records.where("data IS NOT NULL AND valor IS NOT NULL")

@@ -119,12 +119,15 @@ def field_profile(uploads: DataFrame) -> DataFrame:
     upload = ("series_name", *UPLOAD_ORDER)
     # A file's records share a few layouts, and only those are taken apart field by field.
     layouts = (
-        uploads.select(*upload, F.explode(payloads.elements(F.col("payload"))).alias("element"))
-        .groupBy(*upload, payloads.outline(F.col("element")).alias("layout"))
+        uploads.select(*upload, F.inline(payloads.layouts(F.col("payload"))))
+        .groupBy(*upload, "names", "types")
         .agg(F.expr("count(*) AS records"))
     )
+    is_overridden = "array_contains(slice(names, at + 2, size(names)), field_name)"
     return (
-        layouts.select(*upload, "records", F.inline(payloads.field_types(F.col("layout"))))
+        layouts.selectExpr("*", "posexplode(names) AS (at, field_name)")
+        .where(f"NOT {is_overridden}")
+        .withColumn("json_type", F.expr("types[at]"))
         .groupBy("series_name", "field_name", "json_type")
         .agg(
             F.expr("sum(records) AS record_count"),

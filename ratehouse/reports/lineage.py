@@ -3,64 +3,83 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratehouse.functions.dates import month_start
+from ratehouse.operators.ordered import with_total_before
 from ratehouse.operators.skew import salted_join
 from ratehouse.plans.gold import WINDOW_ROWS
 from ratehouse.plans.monthly import pair_months, series_months
 from ratehouse.plans.records import ARRIVAL, IS_VALID, valid_records, with_types
 from ratehouse.plans.tables import OBSERVATION_KEY
 from ratehouse.plans.uploads import FILE_KEY
-from ratehouse.scratch import checkpoint
+from ratehouse.scratch import materialize
 
 
 def file_overlaps(records: DataFrame) -> DataFrame:
-    """Per file, its date range and how it overlaps and disagrees with the series' other files."""
-    file_dates = checkpoint(
-        valid_records(records)
-        .groupBy(*OBSERVATION_KEY, "source_file")
-        .agg(F.expr("min(value_pct) AS low"), F.expr("max(value_pct) AS high"))
+    """Per file, its date range and how it overlaps and disagrees with the series' other files.
+
+    Files are never paired up. A range meets those that start by its end, less those that end before
+    its start, and both numbers are running totals over the series' days.
+    """
+    files = materialize(_shared_dates(records))
+    edges = files.selectExpr(
+        "*",
+        """stack(2, 1, first_date, date_add(last_date, 1), -1, last_date, first_date)
+           AS (sign, edge, day)""",
     )
-    shared_dates = (
-        file_dates.groupBy(*OBSERVATION_KEY)
-        .agg(F.expr("count(*) AS files"), F.expr("min(low) < max(high) AS conflicting"))
-        .where("files > 1")
+    tallies = edges.groupBy("series_name", "sign", F.expr("edge AS day")).agg(
+        F.expr("sum(sign) AS files")
     )
-    files = checkpoint(
-        salted_join(file_dates, shared_dates, OBSERVATION_KEY, "left")
-        .groupBy(*FILE_KEY)
+    return (
+        with_total_before(edges, tallies, ["series_name", "sign"], "day", "files")
+        .groupBy(*FILE_KEY, "first_date", "last_date", "date_count")
         .agg(
-            F.expr("min(reference_date) AS first_date"),
-            F.expr("max(reference_date) AS last_date"),
-            F.expr("count(*) AS date_count"),
-            F.expr("count(files) AS shared_dates"),
-            F.expr("count_if(conflicting) AS conflicting_dates"),
+            F.expr("sum(files) - 1 AS overlapping_files"),
+            F.expr("any_value(shared_dates) AS shared_dates"),
+            F.expr("any_value(conflicting_dates) AS conflicting_dates"),
         )
     )
 
-    # Files are never paired up. A range meets those that start by its end, less those that end
-    # before its start, and both numbers are running totals over the series' days.
-    so_far = Window.partitionBy("series_name").orderBy("day")
-    tallies = (
-        files.selectExpr("series_name", "stack(2, first_date, 1, last_date, 0) AS (day, starts)")
-        .groupBy("series_name", "day")
-        .agg(F.expr("sum(starts) AS starts"), F.expr("sum(1 - starts) AS ends"))
+
+def _shared_dates(records: DataFrame) -> DataFrame:
+    """Per file, its dates and those that other files have too, or with another value.
+
+    The days of a month are the bits of one integer, so the join handles months and not records.
+    """
+    month = ["series_name", "month"]
+    dated = valid_records(records).withColumns(
+        {
+            "month": month_start("reference_date"),
+            "day": F.expr("shiftleft(1, day(reference_date) - 1)"),
+        }
+    )
+    file_months = materialize(
+        dated.groupBy(*month, "source_file").agg(
+            F.expr("bit_or(day) AS days"),
+            F.expr("min(reference_date) AS first_date"),
+            F.expr("max(reference_date) AS last_date"),
+        )
     )
-    started = tallies.select(
-        "series_name", F.expr("day AS last_date"), F.sum("starts").over(so_far).alias("started")
+    disputed_days = (
+        dated.groupBy(*month, "day")
+        .agg(F.expr("min(value_pct) < max(value_pct) AS is_disputed"))
+        .where("is_disputed")
     )
-    ended = tallies.select(
-        "series_name",
-        F.expr("day AS first_date"),
-        (F.sum("ends").over(so_far) - F.col("ends")).alias("ended"),
+    held_twice = " + ".join(f"if(sum(getbit(days, {bit})) > 1, {1 << bit}, 0)" for bit in range(31))
+    months = (
+        file_months.unionByName(disputed_days, allowMissingColumns=True)
+        .groupBy(*month)
+        .agg(F.expr(f"{held_twice} AS shared"), F.expr("coalesce(bit_or(day), 0) AS disputed"))
     )
-    counted = salted_join(files, started, ["series_name", "last_date"])
-    return salted_join(counted, ended, ["series_name", "first_date"], counted=files).selectExpr(
-        *FILE_KEY,
-        "first_date",
-        "last_date",
-        "date_count",
-        "started - ended - 1 AS overlapping_files",
-        "shared_dates",
-        "conflicting_dates",
+    return (
+        salted_join(file_months, months, month)
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.expr("min(first_date) AS first_date"),
+            F.expr("max(last_date) AS last_date"),
+            F.expr("sum(bit_count(days)) AS date_count"),
+            F.expr("sum(bit_count(days & shared)) AS shared_dates"),
+            F.expr("sum(bit_count(days & shared & disputed)) AS conflicting_dates"),
+        )
     )
 
 

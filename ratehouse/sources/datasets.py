@@ -1,4 +1,15 @@
-"""The input datasets: one Parquet file or folder each, under a common folder."""
+"""The input datasets: one Parquet file or folder each, under a common folder.
+
+raw_files         Every upload of a series file with its whole text, which is null if it is missing.
+raw_observations  The log of records as read from files, before any check. Rows may repeat.
+silver_rates      The typed table as earlier loads left it: one row per series and date.
+series_catalog    Each series' kind (interest or inflation), market and successor.
+series_pairs      The interest and inflation series that are set against each other.
+business_days     The days on which a daily rate is due.
+holdings          Amounts that earn a pair's interest; the end date is null while they are open.
+
+Rates are in percent, times in UTC, and names are compared exactly.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators.merge import last_per_key
+from ratehouse.operators.skew import task_count
 from ratehouse.sources.filesystem import Location
 from ratehouse.sources.named_files import writing_files
 
@@ -67,8 +68,9 @@ def read_raw_folders(
     # Bytes that are not UTF-8 become a replacement character, which no check accepts as JSON.
     text = r"coalesce(try_validate_utf8(string(content)), '\uFFFD') AS text"
     contents = _scan(spark, landed + plain).selectExpr("path", "modificationTime", text)
-    # The listing brings back the zero-byte files that a scan passes over, and the join's shuffle
-    # packs a multitude of small files into tasks of a proper size.
+    # Left to itself, Spark gives a task only a few dozen of these small files.
+    contents = contents.coalesce(task_count(spark))
+    # The listing brings back the zero-byte files, which a scan passes over.
     return listing.join(contents.hint("merge"), "path", "left").selectExpr(
         "upload_id",
         "series_name",

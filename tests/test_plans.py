@@ -23,6 +23,8 @@ SHUFFLES = {
     "inflation_seasonal_adjustment": 1,
     "outlier_observations": 1,
     "audit_sample": 1,
+    "silver_as_of": 1,
+    "revision_history": 1,
     "real_interest_monthly": 2,
     "real_rate_calendar_windows": 2,
     "real_return_by_period": 2,
@@ -35,7 +37,7 @@ SHUFFLES = {
     "bronze_gate_report": 2,
     "layer_reconciliation": 2,
     "silver_change_feed": 2,
-    "silver_as_of": 2,
+    "delivery_diff": 2,
 }
 
 

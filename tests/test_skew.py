@@ -1,11 +1,12 @@
 """Hot keys are spread over tasks, and spreading them changes no result."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratehouse.operators.ordered import with_neighbours, with_total_before
+from ratehouse.operators.ordered import over_histories, with_neighbours, with_total_before
 from ratehouse.operators.skew import find_hot_keys, prefilter, salted_join
 from ratehouse.registry import all_queries
 from ratehouse.sqltext import sql_text
@@ -33,15 +34,17 @@ def few(spark):
     return spark.range(0, ROWS, 2).selectExpr("id AS key", "-id AS label")
 
 
+def largest_task(rows):
+    tasks = rows.select("*", F.spark_partition_id().alias("task")).collect()
+    return max(Counter(row.task for row in tasks).values())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(many, few, how):
     assert rows_of(salted_join(many, few, ["key"], how)) == rows_of(many.join(few, "key", how))
 
 
 def test_a_salted_join_is_balanced(many, few):
-    def largest_task(rows):
-        return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
-
     assert largest_task(many.join(few, "key", "left")) > ROWS / 3
     assert largest_task(salted_join(many, few, ["key"], "left")) < ROWS / 5
 
@@ -61,9 +64,13 @@ def test_a_large_table_is_not_broadcast_as_a_filter(many, few):
 
 
 def test_neighbours_are_right_across_the_cuts_in_a_hot_key(many):
+    def steps(rows, add_neighbours):
+        return add_neighbours(rows, ["key"], ["id"], "value")
+
     rows = many.dropna().withColumn("value", F.expr("nullif(id % 7, 0)"))
-    split = with_neighbours(rows, ["key"], ["id"], "value", find_hot_keys(rows, ["key"]))
-    assert rows_of(split) == rows_of(with_neighbours(rows, ["key"], ["id"], "value", None))
+    split = over_histories(rows, ["key"], steps)
+    assert rows_of(split) == rows_of(steps(rows, with_neighbours))
+    assert largest_task(split) < ROWS / 10
 
 
 def test_totals_cover_the_events_strictly_before_each_probe(spark):
