@@ -137,7 +137,7 @@ def _moments(points: DataFrame, *group: str) -> DataFrame:
         .groupBy(*group)
         .agg(
             F.expr("int(count(*)) AS points"),
-            F.expr("min(x) < max(x) AND min(y) < max(y) AS both_vary"),
+            F.expr("min(u) < max(u) AND min(v) < max(v) AS both_vary"),
             F.expr("avg(u) AS mean_x"),
             F.expr("avg(v) AS mean_y"),
             F.expr("var_pop(u) AS xx"),

@@ -22,7 +22,8 @@ _OPTIONS = {
 }
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-_SCALAR = rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*+:)'
+# A string that is cut off matches to the end, or it would be scanned again from each quote in it.
+_SCALAR = rf'(?s)"({_STRING_BODY})(?:"|\\?\z)|({_NUMBER})(?!\s*+:)'
 _TAGGED_SCALAR = rf'"({_NUMBER})\|"|(")\|({_STRING_BODY}")'
 _UNQUOTED_FIELD = r':\s*+[^"]'
 _BLANK = r"\A[ \t\r\n]*+\z"

@@ -47,6 +47,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 8) -> DataFrame:
 
     assigned = checkpoint(_assign(profiles, centres, means).drop("profile"))
     names = assigned.groupBy("cluster").agg(F.min("series_name").alias("cluster_name"))
+    # The names are one row per cluster, however many series there are.
     named = assigned.join(F.broadcast(names), "cluster")
     return named.select("series_name", "cluster_name", "distance")
 

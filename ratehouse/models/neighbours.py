@@ -131,6 +131,7 @@ def _search(members: DataFrame, wanted: int, least: float) -> DataFrame:
     seeking = members.where("copy = 1").selectExpr(
         "explode(cells) AS cell", "shape AS name", "profile AS sought"
     )
+    # The grid has one row per cell, so no more than MOST_CELLS.
     grid = F.broadcast(
         filed.selectExpr("cell", "true AS filed")
         .union(seeking.selectExpr("cell", "false"))

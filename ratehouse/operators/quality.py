@@ -38,9 +38,11 @@ class Rules:
     allow_empty: bool = False
 
 
-def check(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """One row per dataset, as :func:`summarize` describes."""
-    return summarize(count_keys(rows, rules, by), rules, by)
+def check(
+    rows: DataFrame, rules: Rules, by: Sequence[str] = (), *, expected: DataFrame | None = None
+) -> DataFrame:
+    """One row per dataset, that is per group of ``by``, as :func:`summarize` describes."""
+    return summarize(count_keys(rows, rules, by), rules, by, expected=expected)
 
 
 def count_keys(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:

@@ -24,6 +24,7 @@ WINDOW_ROWS = 12
 INPUTS = ("interest_avg_month_pct", "inflation_month_pct")
 RATES = ("real_interest_month_pct", "real_interest_accumulated_12m_pct")
 COLUMNS = (*GOLD.key, *INPUTS, *RATES)
+PAIR_LABEL = "concat('pair ', pair_id)"
 
 
 def gold_rules(expected_months: int | None) -> quality.Rules:
@@ -81,6 +82,7 @@ def load_gold(
         silver = warehouse.table(SILVER).read()
     months = checkpoint(with_real_rates(candidate_months(silver, pairs)))
 
+    # The checks see a month with several inflation values as that many rows with one key.
     key_counts = months.selectExpr(
         "pair_id",
         "row_count",
@@ -90,11 +92,10 @@ def load_gold(
     )
     rules = gold_rules(config.expected_months)
     report = quality.summarize(key_counts, rules, ["pair_id"], expected=pairs.select("pair_id"))
-    dataset = F.expr("concat('pair ', pair_id)")
-    failed = quality.failures(report, rules, dataset)
+    failed = quality.failures(report, rules, F.expr(PAIR_LABEL))
     refusals = record_refusals(warehouse, GOLD.name, failed, config.strict)
 
-    accepted = months.withColumn("dataset", dataset).join(refusals, "dataset", "left_anti")
+    accepted = months.join(refusals, "pair_id", "left_anti")
     stamp = now()
     rows = accepted.select(*COLUMNS, F.lit(stamp).alias("updated_at"))
     return Load(warehouse.table(GOLD).stage_upsert(rows), refusals, stamp).publish()
@@ -116,7 +117,8 @@ def refresh_gold(
 ) -> DataFrame:
     """Apply :func:`gold_changes` to the stored table and return them.
 
-    Without ``withdraw``, a month that has lost its real rate keeps its stored row.
+    Without ``withdraw``, a month that has lost its real rate keeps its stored row. A pair that is
+    new gets its past months only from :func:`rebuild_gold`.
     """
     changes = checkpoint(gold_changes(gold.read(), silver, changed, pairs))
     written = changes.where("action != 'delete'")

@@ -15,7 +15,10 @@ from ratehouse.sources.warehouse import StagedChange, StoredTable, Warehouse
 log = logging.getLogger(__name__)
 
 REFUSALS_TABLE = "load_refusals"
-_REFUSAL_COLUMNS = "layer string, dataset string, rule string, columns string, refused_at timestamp"
+_REFUSAL_COLUMNS = (
+    "layer string, dataset string, rule string, columns string, findings string, "
+    "refused_at timestamp"
+)
 
 
 @dataclass(frozen=True)
@@ -45,14 +48,19 @@ def now() -> datetime:
 
 
 def record_refusals(warehouse: Warehouse, layer: str, failed: DataFrame, strict: bool) -> DataFrame:
-    """Add failed checks to the schema's ``load_refusals`` table; raise if ``strict`` and any."""
+    """Add failed checks to the schema's ``load_refusals`` table; raise if ``strict`` and any.
+
+    The table shows each ``dataset``, its ``rule`` and the rule's ``columns``, with the rest of
+    ``failed`` as JSON ``findings``. The rows are returned as written, so no check runs twice.
+    """
     spark = warehouse.spark
     folder = warehouse.root / REFUSALS_TABLE
     part = folder / uuid.uuid4().hex
     table = warehouse.qualified(REFUSALS_TABLE)
 
-    entries = failed.select(
-        F.lit(layer).alias("layer"), "dataset", "rule", "columns", F.lit(now()).alias("refused_at")
+    findings = F.to_json(F.struct(*failed.drop("dataset", "rule", "columns", "verdict").columns))
+    entries = failed.withColumns(
+        {"layer": F.lit(layer), "findings": findings, "refused_at": F.lit(now())}
     )
     entries.write.parquet(str(part))
     spark.sql(
@@ -62,7 +70,7 @@ def record_refusals(warehouse: Warehouse, layer: str, failed: DataFrame, strict:
     )
     spark.catalog.refreshTable(table)
 
-    refusals = spark.read.schema(_REFUSAL_COLUMNS).parquet(part.as_pattern())
+    refusals = spark.read.schema(entries.schema).parquet(part.as_pattern())
     if strict:
         quality.enforce(refusals)
     elif refused := refusals.count():

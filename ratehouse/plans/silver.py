@@ -44,35 +44,26 @@ def stage_silver(
         bronze = warehouse.table(BRONZE).read()
     if config.series:
         bronze = bronze.where(F.col("series_name").isin(*config.series))
-        expected = spark.range(1).select(F.explode(F.lit(list(config.series))).alias("series_name"))
-    unit = FILE_KEY if config.latest_wins else ("series_name",)
-    if expected is not None and (config.latest_wins or config.since):
-        present = bronze.select("series_name").distinct()
-        expected = expected.join(present, "series_name", "left_anti")
+        expected = spark.createDataFrame([(name,) for name in config.series], "series_name string")
+    absent = None if expected is None else expected.subtract(_series_in(bronze))
 
-    # A series with new records is still checked whole, since they may clash with its old ones.
-    is_new = F.col("ingested_at") >= config.since if config.since else F.lit(True)
+    is_new = F.lit(True)
     if config.since:
-        changed = materialize(bronze.where(is_new).select("series_name").distinct())
+        # A series with new records is still checked whole, since they may clash with its old ones.
+        is_new = F.col("ingested_at") >= config.since
+        changed = materialize(_series_in(bronze.where(is_new)))
         bronze = salted_join(bronze, changed, ["series_name"], "left_semi")
 
-    typed = with_types(bronze)
-    key_counts = quality.count_keys(typed, SILVER_RULES, unit)
-    report = quality.summarize(key_counts, SILVER_RULES, unit, expected=expected)
-    dataset = F.concat_ws(" ", *unit)
-    failed = quality.failures(report, SILVER_RULES, dataset)
+    unit = FILE_KEY if config.latest_wins else ("series_name",)
+    report = quality.check(with_types(bronze), SILVER_RULES, unit, expected=absent)
+    failed = quality.failures(report, SILVER_RULES, F.concat_ws(" ", *unit))
     refusals = record_refusals(warehouse, SILVER.name, failed, config.strict)
 
-    named = bronze.withColumn("dataset", dataset)
-    accepted = with_types(salted_join(named, refusals.select("dataset"), ["dataset"], "left_anti"))
+    accepted = with_types(salted_join(bronze, refusals.select(*unit), unit, "left_anti"))
     if config.latest_wins:
-        newest = [*UPLOAD_ORDER, "source_file"]
-        accepted = accepted.select(*OBSERVATION_KEY, "value_pct", "ingested_at", *newest)
-        accepted = last_per_key(accepted, OBSERVATION_KEY, newest)
+        accepted = _from_newest_files(accepted)
     stamp = now()
-    rows = accepted.where(is_new).select(
-        *OBSERVATION_KEY, "value_pct", "source_file", F.lit(stamp).alias("updated_at")
-    )
+    rows = accepted.where(is_new).withColumn("updated_at", F.lit(stamp))
     return Load(warehouse.table(SILVER).stage_upsert(rows), refusals, stamp)
 
 
@@ -97,3 +88,12 @@ def upsert_latest(warehouse: Warehouse, records: DataFrame) -> StoredTable:
     latest = latest_records(records).withColumnRenamed("ingested_at", "updated_at")
     silver.stage_upsert(latest).publish()
     return silver
+
+
+def _series_in(bronze: DataFrame) -> DataFrame:
+    return bronze.select("series_name").distinct()
+
+
+def _from_newest_files(typed: DataFrame) -> DataFrame:
+    file_order = [*UPLOAD_ORDER, "source_file"]
+    return last_per_key(typed.drop("data", "valor"), OBSERVATION_KEY, file_order)

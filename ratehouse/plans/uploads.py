@@ -46,6 +46,8 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
 def refused_uploads(checked: DataFrame) -> DataFrame:
     """The unsound ones among checked uploads, with ``dataset`` and the rule's ``columns``."""
     return checked.where("rule IS NOT NULL").selectExpr(
+        *FILE_KEY,
+        *UPLOAD_ORDER,
         "concat_ws(' ', series_name, source_file, concat('upload ', upload_id)) AS dataset",
         "rule",
         "CASE rule WHEN 'null_values' THEN 'data, valor' WHEN 'duplicate_keys' THEN 'data' END"

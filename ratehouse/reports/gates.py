@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.operators import quality
 from ratehouse.plans.config import EXPECTED_MONTHS
-from ratehouse.plans.gold import candidate_months, gold_rules
+from ratehouse.plans.gold import PAIR_LABEL, candidate_months, gold_rules
 from ratehouse.plans.records import DELIVERY_KEY, as_bronze, with_types
 from ratehouse.plans.silver import SILVER_RULES
 from ratehouse.scratch import checkpoint
@@ -87,7 +87,7 @@ def gold_gate(
         "last_month",
         "verdict",
     )
-    return _enforced(report, rules, F.expr("concat('pair ', pair_id)")) if strict else report
+    return _enforced(report, rules, F.expr(PAIR_LABEL)) if strict else report
 
 
 def table_gate(tables: Mapping[str, DataFrame], rules: Mapping[str, quality.Rules]) -> DataFrame:

@@ -43,7 +43,8 @@ def file_overlaps(records: DataFrame) -> DataFrame:
 def _shared_dates(records: DataFrame) -> DataFrame:
     """Per file, its dates and those that other files have too, or with another value.
 
-    The days of a month are the bits of one integer, so the join handles months and not records.
+    The days of a month are the bits of one integer, so the join handles months and not records. A
+    date's files are told apart by a 64-bit hash, which spares the aggregate a sort.
     """
     month = ["series_name", "month"]
     dated = valid_records(records).withColumns(
@@ -59,26 +60,27 @@ def _shared_dates(records: DataFrame) -> DataFrame:
             F.expr("max(reference_date) AS last_date"),
         )
     )
-    disputed_days = (
-        dated.groupBy(*month, "day")
-        .agg(F.expr("min(value_pct) < max(value_pct) AS is_disputed"))
-        .where("is_disputed")
-    )
-    held_twice = " + ".join(f"if(sum(getbit(days, {bit})) > 1, {1 << bit}, 0)" for bit in range(31))
-    months = (
-        file_months.unionByName(disputed_days, allowMissingColumns=True)
+    shared_days = (
+        dated.withColumn("file", F.xxhash64("source_file"))
+        .groupBy(*month, "day")
+        .agg(
+            F.expr("min(file) < max(file) AS is_shared"),
+            F.expr("min(value_pct) < max(value_pct) AS is_disputed"),
+        )
+        .where("is_shared")
         .groupBy(*month)
-        .agg(F.expr(f"{held_twice} AS shared"), F.expr("coalesce(bit_or(day), 0) AS disputed"))
+        .agg(F.expr("bit_or(day) AS shared"), F.expr("bit_or(if(is_disputed, day, 0)) AS disputed"))
     )
     return (
-        salted_join(file_months, months, month)
+        salted_join(file_months, shared_days, month, "left")
+        .fillna(0, ["shared", "disputed"])
         .groupBy(*FILE_KEY)
         .agg(
             F.expr("min(first_date) AS first_date"),
             F.expr("max(last_date) AS last_date"),
             F.expr("sum(bit_count(days)) AS date_count"),
             F.expr("sum(bit_count(days & shared)) AS shared_dates"),
-            F.expr("sum(bit_count(days & shared & disputed)) AS conflicting_dates"),
+            F.expr("sum(bit_count(days & disputed)) AS conflicting_dates"),
         )
     )
 

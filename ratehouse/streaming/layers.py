@@ -10,7 +10,7 @@ from ratehouse.plans.bronze import bronze_rows
 from ratehouse.plans.gold import refresh_gold
 from ratehouse.plans.loads import now
 from ratehouse.plans.records import faulty_records, valid_records
-from ratehouse.plans.tables import BRONZE, GOLD, OBSERVATION_KEY, QUARANTINE, SILVER
+from ratehouse.plans.tables import BRONZE, GOLD, OBSERVATION_KEY, QUARANTINE, SILVER, year_partition
 from ratehouse.plans.uploads import FILE_KEY, check_uploads
 from ratehouse.scratch import checkpoint
 from ratehouse.sources.warehouse import TableSpec, Warehouse
@@ -26,9 +26,12 @@ FILE_MANIFEST = TableSpec(
 REFUSED_UPLOADS = TableSpec(
     "refused_uploads",
     "upload_id bigint, series_name string, source_file string, uploaded_at timestamp, rule string",
+    partition=year_partition("year(uploaded_at)"),
 )
 LIVE_SILVER = replace(SILVER, name="silver_live", columns=f"{SILVER.columns}, record_count bigint")
-LIVE_QUARANTINE = replace(QUARANTINE, name="quarantine_live")
+LIVE_QUARANTINE = replace(
+    QUARANTINE, name="quarantine_live", partition=year_partition("year(ingested_at)")
+)
 GOLD_INPUT = replace(SILVER, name="gold_live_input")
 LIVE_GOLD = replace(GOLD, name="gold_live")
 

@@ -125,3 +125,9 @@ def test_long_texts_are_read_whole(spark):
     text = json.dumps([{"data": "01/01/2020", "valor": 1}] * 5_000 + [{"data": 1, "valor": note}])
     records, _ = scan_files(uploads_of(spark, [text]))
     assert rows_of(records.where("item_index = 5000"), "valor") == [(note,)]
+
+
+def test_a_long_cut_off_string_is_invalid(spark):
+    encoded_twice = json.dumps([json.dumps([{"data": "01/01/2020", "valor": "1"}] * 30_000)])
+    report = validate_files(uploads_of(spark, [encoded_twice[:-cut] for cut in range(1, 9)]))
+    assert set(rows_of(report, "verdict")) == {("invalid_json",)}

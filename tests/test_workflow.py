@@ -77,7 +77,9 @@ def test_a_refusal_is_logged_and_stops_nothing_else(spark, config, raw):
     run = run_workflow(spark, config, pairs)
 
     assert rows_of(run.read("gold"), "pair_id", "real_interest_month_pct") == [(1, 1)]
-    assert rows_of(spark.table(f"{config.schema}.load_refusals"), "layer", "dataset", "rule") == [
+    refusals = spark.table(f"{config.schema}.load_refusals")
+    assert '"null_value_pct":1' in refusals.where("dataset = 'typo'").first().findings
+    assert rows_of(refusals, "layer", "dataset", "rule") == [
         ("bronze", f"bare {raw}/bare.json", "empty"),
         ("bronze", f"lost {raw}/lost.json", "missing_file"),
         ("gold", "pair 2", "empty"),
