@@ -4,7 +4,7 @@ The month's interest is the plain mean of its daily rates, not their compound. T
 over rows, not calendar months: early windows are partial, and a gap pulls in an older month.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import month_start
@@ -50,9 +50,12 @@ def candidate_months(silver: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def with_real_rates(months: DataFrame) -> DataFrame:
-    """Add the real rate and its accumulation. One that overflows is null and sets ``overflow``."""
-    trailing = by_month().rowsBetween(1 - WINDOW_ROWS, Window.currentRow)
+def with_real_rates(months: DataFrame, in_order: WindowSpec | None = None) -> DataFrame:
+    """Add the real rate and its accumulation along each pair's months, or along ``in_order``.
+
+    A rate that overflows is null. If it is the accumulation, ``overflow`` is set.
+    """
+    trailing = (in_order or by_month()).rowsBetween(1 - WINDOW_ROWS, Window.currentRow)
     return (
         months.withColumn("real_interest_month_pct", published_real_rate(*INPUTS))
         .withColumn("_accumulated", accumulated_rate("real_interest_month_pct", trailing))
@@ -136,6 +139,27 @@ def gold_changes(
     ``update`` or ``delete``; a row is updated if anything in its window differs. Silver is read
     only for the changed months of the affected pairs, as gold holds the inputs of all others.
     """
+    # A window differs exactly if the latest change so far is no older than its first row.
+    last_change = F.max(F.expr("if(old <=> new, NULL, reference_month)")).over(by_month())
+    remaining = Window.partitionBy("pair_id", "withdrawn").orderBy("reference_month")
+    months = (
+        _old_and_new_inputs(stored, silver, changed, pairs)
+        .withColumns({"last_change": last_change, "withdrawn": F.isnull("new")})
+        .withColumn("window_start", F.lag("reference_month", WINDOW_ROWS - 1).over(remaining))
+        .select("*", "new.*")
+    )
+    action = "CASE WHEN withdrawn THEN 'delete' WHEN old IS NULL THEN 'insert' ELSE 'update' END"
+    return (
+        with_real_rates(months, remaining)
+        .where("withdrawn OR last_change >= coalesce(window_start, last_change)")
+        .selectExpr(*COLUMNS, f"{action} AS action")
+    )
+
+
+def _old_and_new_inputs(
+    stored: DataFrame, silver: DataFrame, changed: DataFrame, pairs: DataFrame
+) -> DataFrame:
+    """Per month of the pairs that name a changed series, the ``old`` and ``new`` inputs, if any."""
     touched = checkpoint(
         changed.groupBy("series_name").agg(
             month_start(F.min("reference_date")).alias("first_day"),
@@ -148,30 +172,16 @@ def gold_changes(
 
     in_span = silver.where(f"reference_date {span}")
     needed = prefilter(in_span, pair_series(affected).select("series_name"))
-    fresh = _defined_months(needed, affected)
     inputs = f"struct({', '.join(INPUTS)})"
-    months = (
-        stored.join(affected, "pair_id", "left_semi")
-        .selectExpr(*GOLD.key, f"{inputs} AS old")
-        .join(fresh.selectExpr(*GOLD.key, f"{inputs} AS fresh"), list(GOLD.key), "full")
-        .withColumn("new", F.expr(f"if(reference_month {span}, fresh, old)"))
-    )
-
-    # A window differs exactly if the latest change so far is no older than its first row.
-    last_change = F.max(F.expr("if(old <=> new, NULL, reference_month)")).over(by_month())
-    window_start = F.lag("reference_month", WINDOW_ROWS - 1).over(by_month())
-    live = (
-        months.withColumn("last_change", last_change)
-        .where("new IS NOT NULL")
-        .select(*GOLD.key, "new.*", "old", "last_change", window_start.alias("window_start"))
-    )
-    written = (
-        with_real_rates(live)
-        .where("last_change >= coalesce(window_start, last_change)")
-        .selectExpr(*COLUMNS, "if(old IS NULL, 'insert', 'update') AS action")
+    old = stored.join(affected, "pair_id", "left_semi").selectExpr(*GOLD.key, f"{inputs} AS old")
+    fresh = _defined_months(needed, affected).selectExpr(*GOLD.key, f"{inputs} AS fresh")
+    return (
+        old.unionByName(fresh, allowMissingColumns=True)
+        .repartition("pair_id")
+        .groupBy(*GOLD.key)
+        .agg(F.max("old").alias("old"), F.max("fresh").alias("fresh"))
+        .selectExpr(*GOLD.key, "old", f"if(reference_month {span}, fresh, old) AS new")
     )
-    withdrawn = months.where("new IS NULL").selectExpr(*GOLD.key, "'delete' AS action")
-    return written.unionByName(withdrawn, allowMissingColumns=True)
 
 
 def _defined_months(silver: DataFrame, pairs: DataFrame) -> DataFrame:

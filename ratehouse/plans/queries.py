@@ -2,11 +2,12 @@
 
 Each query takes ``(spark, data_dir)``, runs the real job against empty tables in the shared scratch
 space, and returns what it stored. They show what a load, rerun or backfill would do to the data
-without touching any table of yours.
+without touching any table of yours. With ``strict``, the first step that refuses anything raises a
+``DataQualityError``.
 """
 
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from ratehouse.functions.parsing import parse_date
 from ratehouse.operators import merge
 from ratehouse.plans import gold, upkeep
 from ratehouse.plans.bronze import load_bronze, merge_record_batch
-from ratehouse.plans.config import Config, trial
+from ratehouse.plans.config import EXPECTED_MONTHS, Config, trial
 from ratehouse.plans.records import as_bronze, latest_records, valid_records
 from ratehouse.plans.silver import load_silver, split_by_validity, stage_silver, upsert_latest
 from ratehouse.plans.tables import GOLD, OBSERVATION_KEY, RECORD_KEY, SILVER
@@ -45,14 +46,14 @@ def typed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_records(read_dataset(spark, data_dir, "raw_observations"))
 
 
-def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Load every upload ever made into bronze, with its file as lineage.
 
     One row per series, date text and path, from the first sound upload that holds it. Unsound
     uploads are refused whole.
     """
     uploads = read_dataset(spark, data_dir, "raw_files")
-    with trial(spark) as config:
+    with trial(spark, strict=strict) as config:
         land_uploads(uploads, config.raw_folders[0], keep_versions=True)
         bronze = load_bronze(spark, config).table.read()
     return bronze.select("series_name", "data", "valor", "source_file")
@@ -75,14 +76,14 @@ def bronze_insert_only_merge(
     return bronze.select(*RECORD_KEY, "valor", "ingested_at", "batch")
 
 
-def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_load(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Type the raw records and upsert the series that pass into stored silver.
 
     Returns the whole table; ``loaded`` marks the rows written. A series with a bad record or a date
     in two files is refused and keeps its rows.
     """
     records, stored = read_datasets(spark, data_dir, "raw_observations", "silver_rates")
-    with trial(spark) as config:
+    with trial(spark, strict=strict) as config:
         _store_silver(spark, config, stored)
         bronze = checkpoint(as_bronze(records))
         load = load_silver(spark, config, bronze, expected=records.select("series_name").distinct())
@@ -90,6 +91,19 @@ def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.table.read().withColumn("loaded", loaded).drop("updated_at")
 
 
+def silver_incremental_load(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Spare a routine silver load the rewriting of all history.
+
+    Returns the rows written: those that reached bronze from ``since`` on. Their series are checked
+    whole, because a new record may clash with an old one.
+    """
+    bronze = checkpoint(as_bronze(read_dataset(spark, data_dir, "raw_observations")))
+    with trial(spark, since=since) as config:
+        return load_silver(spark, config, bronze).table.read().drop("updated_at")
+
+
 def silver_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored silver up to date from extractions that overlap and revise each other.
 
@@ -114,13 +128,20 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         return quarantine.read()
 
 
-def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_load(
+    spark: SparkSession,
+    data_dir: str,
+    expected_months: int | None = EXPECTED_MONTHS,
+    *,
+    strict: bool = False,
+) -> DataFrame:
     """Build, check and store the monthly real rates from silver.
 
-    One row per pair and month, for the pairs that have exactly 60 months and a real rate in each.
+    One row per pair and month, for the pairs that have just the expected number of months and a
+    real rate in each.
     """
     silver, pairs = read_datasets(spark, data_dir, "silver_rates", "series_pairs")
-    with trial(spark) as config:
+    with trial(spark, expected_months=expected_months, strict=strict) as config:
         return gold.load_gold(spark, config, pairs, silver).table.read().select(*gold.COLUMNS)
 
 
@@ -143,12 +164,12 @@ def gold_incremental_refresh(
         return gold.refresh_gold(table, revised, late, pairs, withdraw=False)
 
 
-def workflow_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def workflow_full_run(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Take the current main files through bronze, silver, gold and the audit.
 
     Returns gold: one row per published pair and month.
     """
-    with trial(spark) as config:
+    with trial(spark, strict=strict) as config:
         return _run_main_files(spark, data_dir, config).read("gold").select(*gold.COLUMNS)
 
 
@@ -159,8 +180,8 @@ def workflow_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with trial(spark) as config:
         loads = _run_main_files(spark, data_dir, config).loads.values()
-    refusals = reduce(DataFrame.unionByName, (load.refusals for load in loads))
-    return refusals.select("layer", "dataset", "rule")
+    refusals = (load.refusals.select("layer", "dataset", "rule") for load in loads)
+    return reduce(DataFrame.unionByName, refusals)
 
 
 def workflow_rerun_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,14 +245,14 @@ def workflow_restart(
     )
 
 
-def backfill_from_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_from_folders(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Extend history by running the workflow over backfill folders after the main files.
 
     Returns silver. A series whose backfill repeats a date or has a bad record keeps the rows that
     it had, marked ``backfill_refused``.
     """
     uploads = read_dataset(spark, data_dir, "raw_files")
-    with trial(spark) as config:
+    with trial(spark, strict=strict) as config:
         land_uploads(last_uploads(uploads.where(IS_MAIN_FILE)), config.raw_folders[0])
         run_workflow(spark, config)
 
@@ -239,7 +260,7 @@ def backfill_from_folders(spark: SparkSession, data_dir: str) -> DataFrame:
         land_uploads(last_uploads(uploads.where(f"NOT ({IS_MAIN_FILE})")), backfill.raw_folders[0])
         run = run_workflow(spark, backfill)
 
-    refused = run.loads["silver"].refusals.selectExpr("dataset AS series_name", "rule")
+    refused = run.loads["silver"].refusals.select("series_name", "rule")
     return (
         run.read("silver")
         .join(refused, "series_name", "left")
@@ -249,14 +270,14 @@ def backfill_from_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_in_place(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Show what replacing a file at its path achieves: new dates load, revisions do not.
 
     Returns silver after loading each main file's first and then its last upload, with the run that
     added each row and any revised value that was ignored.
     """
     uploads = read_dataset(spark, data_dir, "raw_files").where(IS_MAIN_FILE)
-    with trial(spark) as config:
+    with trial(spark, strict=strict) as config:
         land_uploads(first_uploads(uploads), config.raw_folders[0])
         first = run_workflow(spark, config)
         land_uploads(last_uploads(uploads), config.raw_folders[0])
@@ -274,13 +295,13 @@ def backfill_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.join(origins.hint("merge"), list(OBSERVATION_KEY))
 
 
-def backfill_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_latest_wins(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Reprocess overlapping folders together, with the newest good file deciding each date.
 
     Returns gold: one row per published pair and month.
     """
     uploads, pairs = read_datasets(spark, data_dir, "raw_files", "series_pairs")
-    with trial(spark, latest_wins=True) as config:
+    with trial(spark, latest_wins=True, strict=strict) as config:
         land_uploads(last_uploads(uploads), config.raw_folders[0])
         return run_workflow(spark, config, pairs).read("gold").select(*gold.COLUMNS)
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Raw series files hold a few kilobytes each; the default cost of 4 MB gives a task only 32.
     "spark.sql.files.openCostInBytes": "256k",
+    # Rates compress so well that the default of 1 MB leaves a small load's last stage to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A load generates more classes than the default 100, and a stream would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column doubles the time taken to build a plan.

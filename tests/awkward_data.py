@@ -47,8 +47,8 @@ BAD_PAYLOADS = [
 
 
 @cache
-def awkward_tables():
-    rng = random.Random(7)
+def awkward_tables(seed=7):
+    rng = random.Random(seed)
     interest, inflation = _interest(rng), _inflation(rng)
     series = interest | inflation
     pairs = _pairs(rng, [*interest, "no_rows", "nowhere"], [*inflation, "nowhere"])
