@@ -30,13 +30,13 @@ log = logging.getLogger("ratehouse")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if the data broke a rule that the command enforces."""
+    """Run one command. Returns 1 if a raw folder is missing or the data broke an enforced rule."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         args.action(args)
-    except DataQualityError as error:
+    except (DataQualityError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

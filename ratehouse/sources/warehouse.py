@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -223,12 +223,15 @@ class StoredTable:
 
     def refresh_view(self) -> None:
         """Point the catalog view at the published folders."""
-        if folders := self.snapshot().folders:
-            pattern = f"{self._data.as_pattern()}/{{{','.join(folders)}}}".replace("`", "``")
-            columns = ", ".join(f"`{name}`" for name in self._schema.names)
-            query = f"SELECT {columns} FROM parquet.`{pattern}`"
-        else:
-            query = self._empty_query()
+        writes = defaultdict(list)
+        for folder in self.snapshot().folders:
+            writes[folder.partition("/")[0]].append(str(_partition_of(folder)))
+        data = self._data.as_pattern().replace("`", "``")
+        selects = (
+            f"SELECT * EXCEPT (part) FROM parquet.`{data}/{write}` WHERE part IN ({','.join(used)})"
+            for write, used in writes.items()
+        )
+        query = " UNION ALL ".join(selects) or self._empty_query()
         # CREATE OR REPLACE would drop the view first, and readers could find it absent.
         verb = "ALTER" if self._spark.catalog.tableExists(self.name) else "CREATE"
         self._spark.sql(f"{verb} VIEW {self.name} AS {query}")

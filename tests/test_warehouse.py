@@ -1,5 +1,6 @@
 """Stored tables: merges, partition reuse, and what readers see of a change."""
 
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -59,6 +60,13 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows):
     assert table.read([2023]).inputFiles() == files
 
 
+def test_the_view_needs_none_of_the_unused_folders(spark, table, rows):
+    table.stage_upsert(rows((2024, "b", 30))).publish()
+    for folder in table.unused_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert rows_of(spark.table(table.name)) == [*STORED[:2], (2024, "b", 30)]
+
+
 def test_an_upsert_can_empty_a_partition(spark, table, rows):
     table.stage_upsert(rows(), removed=rows((2023, "a", None))).publish()
     assert rows_of(spark.table(table.name)) == STORED[1:]
