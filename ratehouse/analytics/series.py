@@ -1,4 +1,8 @@
-"""Measures of one series at a time. Each takes a single shuffle of silver."""
+"""Measures of one series at a time. Each takes a single shuffle of silver.
+
+Silver has one row per series and date. However often a series was delivered, its window therefore
+holds no more rows than the calendar has days, and needs no splitting.
+"""
 
 from collections.abc import Mapping
 

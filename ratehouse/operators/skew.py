@@ -39,8 +39,6 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
 
     Their sizes are estimates. They decide only how work is spread, never what it returns.
     """
-    if is_small(rows):
-        return None
     fraction = min(1.0, SAMPLED_PER_SALT / ROWS_PER_SALT)
     most_salts = PIECES_PER_TASK * task_count(rows.sparkSession)
     hot = checkpoint(
@@ -89,7 +87,10 @@ def salted_join(
     *,
     counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on a key that may be skewed in ``many`` but is not in ``few``."""
+    """Join on a key that may be skewed in ``many`` but is not in ``few``.
+
+    If either side is small enough to be broadcast, this is a plain join.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}.")
     if not (is_small(many if counted is None else counted) or is_small(few)):

@@ -39,12 +39,11 @@ def candidate_months(silver: DataFrame, pairs: DataFrame) -> DataFrame:
     are -100. The inflation is null unless there is exactly one.
     """
     months = series_months(silver, F.expr("count_if(value_pct = -100) AS undefined"))
+    only_inflation = F.expr("if(inflation_rows = 1, inflation_total, NULL)")
     return pair_months(pairs, months).select(
         *GOLD.key,
         exact_mean("interest_total", "interest_rows").alias("interest_avg_month_pct"),
-        F.expr(f"cast(if(inflation_rows = 1, inflation_total, NULL) AS {RATE_TYPE})").alias(
-            "inflation_month_pct"
-        ),
+        only_inflation.cast(RATE_TYPE).alias("inflation_month_pct"),
         F.expr("inflation_rows AS row_count"),
         F.expr("inflation_undefined AS undefined_rows"),
     )

@@ -115,7 +115,7 @@ def gold_gate_report(
     """Tell which pairs the gold load would refuse, and why.
 
     One row per pair, with the number and range of its months and those that are doubled or
-    undefined.
+    undefined. No rate is worked out, so one that overflows shows only in the load itself.
     """
     tables = read_datasets(spark, data_dir, "silver_rates", "series_pairs")
     return gates.gold_gate(*tables, expected_months, strict=strict)

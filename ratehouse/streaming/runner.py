@@ -45,7 +45,8 @@ def start(
 ) -> StreamingQuery:
     """Run the job on what has arrived and stop, or keep going at intervals such as ``1 minute``.
 
-    Starting again with the same ``progress_folder`` resumes where the last run ended.
+    Starting again with the same ``progress_folder`` resumes where the last run ended. Another
+    folder makes another stream, which takes every file anew.
     """
     name = str(Location(stream.sparkSession, progress_folder))
     writer = stream.writeStream.option("checkpointLocation", name).foreachBatch(

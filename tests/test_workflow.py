@@ -103,6 +103,13 @@ def test_strict_silver_fails_before_writing(spark, config, warehouse, raw):
     assert warehouse.table(SILVER).read().isEmpty()
 
 
+@pytest.mark.parametrize("name", ["bronze_load", "silver_load", "gold_load", "workflow_full_run"])
+def test_a_strict_dry_run_fails_on_bad_data(spark, awkward_dir, name):
+    with pytest.raises(DataQualityError):
+        all_queries()[name](spark, awkward_dir, strict=True)
+    assert not spark.catalog.listDatabases("trial_*")
+
+
 def test_gold_takes_the_number_of_months_as_a_parameter(spark, config, warehouse):
     silver = dataset(spark, "silver_rates", silver_rows({"rate": [1] * 7, "prices": [0] * 7}))
 
