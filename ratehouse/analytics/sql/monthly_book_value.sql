@@ -1,13 +1,13 @@
-WITH dated AS (
+WITH held AS MATERIALIZED (
+    SELECT * FROM holdings JOIN series_pairs USING (pair_id) WHERE principal IS NOT NULL
+), dated AS (
     SELECT *, (DATE '2020-02-01' + to_months(unnest(range(60))::INT))::DATE AS valuation_date
-    FROM holdings JOIN series_pairs USING (pair_id)
-    WHERE principal IS NOT NULL
+    FROM held
 ), earned AS (
     SELECT holding_id, last_day(reference_date) + 1 AS valuation_date,
            product(product(1 + value_pct / 100)) OVER (
                PARTITION BY holding_id ORDER BY last_day(reference_date)) AS factor
-    FROM holdings
-    JOIN series_pairs USING (pair_id)
+    FROM held
     JOIN silver_rates ON series_name = interest_series AND reference_date >= start_date
     WHERE value_pct > -100
     GROUP BY holding_id, last_day(reference_date)

@@ -9,10 +9,12 @@ WITH units AS (
            sign(sum(unit)) * ((2 * abs(sum(unit)) + count(*)) // (2 * count(*))) AS mean
     FROM units
     GROUP BY ALL
+), interest AS MATERIALIZED (
+    -- Joined first, or DuckDB may match all series with each other by month alone.
+    SELECT pair_id, inflation_series AS series_name, reference_month, mean
+    FROM series_pairs JOIN means ON means.series_name = interest_series
 )
-SELECT pair_id, means.reference_month, mean, unit AS inflation,
-       count(*) OVER (PARTITION BY pair_id, means.reference_month) AS rows_in_month,
+SELECT pair_id, reference_month, mean, unit AS inflation,
+       count(*) OVER (PARTITION BY pair_id, reference_month) AS rows_in_month,
        unit = -10000000000 AS is_undefined
-FROM series_pairs
-JOIN means ON means.series_name = interest_series
-JOIN units ON units.series_name = inflation_series AND units.reference_month = means.reference_month
+FROM interest JOIN units USING (series_name, reference_month)
