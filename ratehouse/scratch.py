@@ -1,7 +1,7 @@
 """Working space on shared storage, so that intermediate results outlive any one executor."""
 
-import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,23 +11,30 @@ SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    A session without one gets a folder in its warehouse directory, which executors share as well.
+    That folder is removed when the application ends.
+    """
     context = spark.sparkContext
     named = spark.conf.get(SETTING, None)
     if not context.getCheckpointDir():
-        if not named and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="ratehouse-"))
+        context.setCheckpointDir(named or _folder_in_warehouse(spark))
     return named or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make a fresh folder in the shared space. It is removed when the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"ratehouse-{label}-{uuid.uuid4().hex}"
+    folder = _unused_path(spark, shared_folder(spark), label)
     folder.make_temporary_folder()
     return str(folder)
 
 
+def passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[Location]:
+    """A fresh folder in the shared space that lasts for a ``with`` block."""
+    return _unused_path(spark, shared_folder(spark), label).for_a_while()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -40,3 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{new_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _unused_path(spark: SparkSession, parent: str, label: str) -> Location:
+    return Location(spark, parent) / f"ratehouse-{label}-{uuid.uuid4().hex}"
+
+
+def _folder_in_warehouse(spark: SparkSession) -> str:
+    folder = _unused_path(spark, spark.conf.get("spark.sql.warehouse.dir"), "scratch")
+    folder.make_temporary_folder()
+    return str(folder)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +30,10 @@ class Location:
         """The path for Spark's readers, which would take some of its characters for wildcards."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self))
 
+    def as_arrow_uri(self) -> str:
+        """The path for PyArrow's file systems, through which tasks read and write whole files."""
+        return re.sub(r"^s3[an]:", "s3:", quote(str(self), safe="/:@"))
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -51,6 +58,16 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def for_a_while(self) -> Iterator[Location]:
+        """Make a folder that did not exist, and remove it when the block ends."""
+        self.make_temporary_folder()
+        try:
+            yield self
+        finally:
+            self._fs.delete(self._path, True)
+            self._fs.cancelDeleteOnExit(self._path)
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that is still free."""
         if target.exists():

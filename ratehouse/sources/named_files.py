@@ -1,10 +1,8 @@
 """A sink for text files whose names come from the data, which Spark's writers cannot produce."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,7 +17,7 @@ def writing_files(rows: DataFrame, folder: str, name: str, text: str) -> DataFra
     Executors write a file under a hidden name and then rename it, so readers never see part of one
     and a repeated task does no harm. A name that leads out of the folder fails the job.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", quote(str(Location(rows.sparkSession, folder)), safe="/:@"))
+    uri = Location(rows.sparkSession, folder).as_arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(uri)
