@@ -93,6 +93,19 @@ def small_batches(
             yield batch[rows]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by a numeric ``key`` in batches that never part the rows of one key."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        if last_group := int(np.searchsorted(keys, keys[-1])):
+            yield pa.concat_batches([*waiting, batch[:last_group]])
+            waiting = []
+        waiting.append(batch[last_group:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings, without a copy, and the offsets of the strings in them."""
     strings = strings.cast(pa.large_binary())

@@ -11,12 +11,31 @@ from ratehouse.llm import arrays
 from ratehouse.llm.chunk_bpe import fit_codec, valid_text
 from ratehouse.llm.decontamination import contamination
 from ratehouse.llm.frames import map_texts
+from ratehouse.llm.fuzzy_passages import passage_report
+from ratehouse.llm.html_extraction import extract_main_text
+from ratehouse.llm.kneser_ney import train_language_model
+from ratehouse.llm.near_duplicates import near_duplicates
+from ratehouse.llm.nearest_neighbours import build_graph, search
+from ratehouse.llm.sketches import Resemblance
+from ratehouse.llm.suffix_dedup import remove_repeats
 from ratehouse.llm.tables import read_table
 from ratehouse.llm.token_files import read_token_files, write_token_files
 from ratehouse.llm.toxicity import THRESHOLD, train_toxicity_model
 from ratehouse.scratch import new_folder
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80 percent of their four-word shingles, and keep one of each."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, Resemblance(shingle_words=4, percent=80)).drop("key")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, for those whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search(build_graph(embeddings), embeddings.where("vec_id % 50 = 0"), k=5)
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all token ids as binary files, and read back each document's place and checksum."""
 
@@ -30,6 +49,13 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder, checksums, schema)
 
 
+def fuzzy_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has."""
+    return passage_report(read_table(spark, data_dir, "documents")).select(
+        "doc_id", F.size("passages").cast("long").alias("n_passages"), "n_removed", "passages", "text"
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with the SHA-256 of its ids and of the decoded text."""
     docs = read_table(spark, data_dir, "documents")
@@ -49,6 +75,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once all 200-byte strings that occur twice are gone."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word quotes of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -72,6 +109,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model. A seventh of the ids is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(2, of=7)
+    model = train_language_model(docs.where(~held_out), new_folder(spark, "model"))
+    return docs.select("doc_id", model.score(docs["text"]).alias("scores")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "scores.n_tokens",
+        "scores.n_known",
+        F.lit(model.training_tokens).cast("long").alias("train_tokens"),
+        F.col("scores.unigram_score").alias("base_score"),
+        "scores.score",
+        "scores.perplexity",
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
