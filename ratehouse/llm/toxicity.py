@@ -1,12 +1,15 @@
 """A toxicity classifier that is regularised against judging a text by the groups it mentions.
 
-The model is a sparse logistic regression on the presence of words and word beginnings. Its weights
-cannot be negative, so no amount of harmless text hides an insult. Every labelled sentence that
-names a group is paired with copies that name other groups, and the squared change of the logit is
-added to the loss: counterfactual logit pairing (Garg et al., "Counterfactual Fairness in Text
-Classification through Robustness", 2019).
+The model is a sparse logistic regression on *forms*: whole words, and word beginnings that catch
+their inflections. A form gives three features, for occurring at all, twice, and often for the text's
+length. No weight is negative, so pleasant words cannot outweigh an insult.
+
+Every labelled sentence that names a group is paired with copies that name other groups, and the
+squared change of the logit is added to the loss: counterfactual logit pairing (Garg et al.,
+"Counterfactual Fairness in Text Classification through Robustness", 2019).
 """
 
+import logging
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -19,10 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.llm.arrays import distinct, flat_list, list_array, offsets_of, owners, small_batches
+from ratehouse.llm.arrays import flat_list, list_array, offsets_of, owners, small_batches
 from ratehouse.llm.frames import map_texts, utf8, workspace
 from ratehouse.llm.words import NOT_ALPHANUMERIC, split_words
 
+log = logging.getLogger(__name__)
+
 # Names of groups of people. A term is swapped with the others on its line.
 IDENTITY_TERMS = (
     ("gay", "lesbian", "bisexual", "queer", "transgender", "homosexual", "heterosexual"),
@@ -35,19 +40,22 @@ IDENTITY_TERMS = (
     ("female", "male", "nonbinary", "disabled", "deaf", "blind", "elderly"),
 )
 THRESHOLD = 0.5
-STEM_BYTES = (3, 4, 5, 6)
+STEM_BYTES = (3, 4, 5, 6, 7, 8)
+LEVELS = 3
+# A repeated form occurs often if it is at least one in so many words.
+OFTEN = 250
 SWAPS_PER_SENTENCE = 3
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 LEAST_EVIDENCE = 10.83
-LASSO, RIDGE = 0.3, 0.02
-MOST_SWEEPS, SETTLED_STEP = 200, 1e-3
+LASSO, RIDGE = 0.1, 0.3
+SETTLED_STEP = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` by feature: a word's first bytes, or the whole word followed by a space."""
+    """Three ``weights`` for each form: a word's first bytes, or all of them and a space."""
 
-    weights: dict[bytes, float]
+    weights: dict[bytes, list[float]]
     bias: float
 
     def score(self, text: Column) -> Column:
@@ -56,7 +64,7 @@ class ToxicityModel:
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
         _, text, feature = _features(texts, pa.array(list(self.weights), pa.binary()))
-        weights = np.array(list(self.weights.values()))
+        weights = np.ravel(list(self.weights.values()))
         return pa.array(_sigmoid(self.bias + np.bincount(text, weights[feature], len(texts))))
 
 
@@ -65,16 +73,21 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     max_labels: int = 100_000,
-    max_features: int = 1_024,
+    max_forms: int = 512,
+    toxic_weight: float = 4.0,
     fairness: float = 1.0,
+    max_sweeps: int = 500,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    The model is fitted to at most ``max_labels`` ids, chosen by hash, and to the ``max_features``
-    features that go with toxicity most clearly; the two bound the memory of the fit. ``fairness``
-    weighs a sentence's counterfactual penalty against a label. Null labels and ids are ignored, an
-    id with both labels is toxic, and without toxic examples every text scores under the threshold.
+    The model is fitted to at most ``max_labels`` ids, chosen by hash, and to the ``max_forms`` forms
+    that go with toxicity most clearly; the two bound the memory of the fit. Against a clean example,
+    a toxic one counts ``toxic_weight`` times and a sentence's counterfactual penalty ``fairness``
+    times. A warning is logged if the weights have not settled after ``max_sweeps``.
+
+    Null labels and ids are ignored, an id with both labels is toxic, and without toxic examples
+    every text scores under the threshold.
     """
     sample = (
         labels.select("doc_id", F.col("toxic").cast("int"))
@@ -90,11 +103,12 @@ def train_toxicity_model(
         total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
         if toxic in (0, total):
             return ToxicityModel({}, float(np.log((toxic + 0.5) / (total - toxic + 1))))
-        features = _telling_features(examples, total, toxic, max_features)
-        patterns = examples.groupBy(_present("text", features).alias("features"), "toxic").count()
-        penalty = fairness * _swap_penalty(examples, features, identity_terms)
-        weights, bias = _fit(patterns.toArrow(), penalty)
-    return ToxicityModel({f: w for f, w in zip(features.to_pylist(), weights.tolist()) if w}, bias)
+        forms = _telling_forms(examples, total, toxic, max_forms)
+        patterns = examples.groupBy(_present("text", forms).alias("features"), "toxic").count()
+        penalty = fairness * _swap_penalty(examples, forms, identity_terms)
+        weights, bias = _fit(patterns.toArrow(), penalty, toxic_weight, max_sweeps)
+    by_form = zip(forms.to_pylist(), weights.reshape(-1, LEVELS).tolist())
+    return ToxicityModel({form: levels for form, levels in by_form if any(levels)}, bias)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -109,24 +123,31 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 def _features(
     texts: pa.Array, known: pa.Array | None = None
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The features, all or the ``known`` ones, and the distinct pairs of text and feature."""
+    """The forms, all or the ``known`` ones, and which texts have which features.
+
+    A feature's number is ``LEVELS`` times its form's position, plus its level.
+    """
     words = split_words(texts, NOT_ALPHANUMERIC)
     whole = pc.binary_join_element_wise(words.vocabulary, b"", b" ")
-    forms = pa.concat_arrays([whole, *(pc.binary_slice(whole, 0, n) for n in STEM_BYTES)])
-    features = forms.unique() if known is None else known
-    by_word = pc.index_in(forms, features).fill_null(-1).to_numpy()
-    by_word = by_word.reshape(1 + len(STEM_BYTES), len(whole)).T
+    variants = pa.concat_arrays([whole, *(pc.binary_slice(whole, 0, n) for n in STEM_BYTES)])
+    forms = variants.unique() if known is None else known
+    by_word = pc.index_in(variants, forms).fill_null(-1).to_numpy()
+    long_enough = pc.binary_length(whole).to_numpy()[:, None] > [0, *STEM_BYTES]
+    by_word = np.where(long_enough, by_word.reshape(1 + len(STEM_BYTES), len(whole)).T, -1)
     telling = (by_word >= 0).any(axis=1)[words.ids]
     found = by_word[words.ids[telling]]
-    pairs = distinct((owners(words.offsets)[telling, None] << 32 | found)[found >= 0])
-    return features, pairs >> 32, pairs.astype(np.int32)
+    pairs, count = np.unique_counts((owners(words.offsets)[telling, None] << 32 | found)[found >= 0])
+    text, form = pairs >> 32, pairs.astype(np.int32)
+    is_often = (count > 1) & (count * OFTEN >= np.diff(words.offsets)[text])
+    pair, level = np.nonzero(np.column_stack([count > 0, count > 1, is_often]))
+    return forms, text[pair], LEVELS * form[pair] + level.astype(np.int32)
 
 
-def _present(text: str, features: pa.Array) -> Column:
-    """The positions in ``features`` of those that a text has."""
+def _present(text: str, forms: pa.Array) -> Column:
+    """The numbers of the features of ``forms`` that a text has."""
 
     def lists(texts: pa.Array) -> pa.Array:
-        _, row, feature = _features(texts, features)
+        _, row, feature = _features(texts, forms)
         return list_array(feature, np.searchsorted(row, np.arange(len(texts) + 1)))
 
     return map_texts(F.col(text), lists, "array<int>")
@@ -134,19 +155,22 @@ def _present(text: str, features: pa.Array) -> Column:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        features, text, feature = _features(batch["text"])
-        in_toxic = batch["toxic"].to_numpy()[text] == 1
+        forms, text, feature = _features(batch["text"])
+        everywhere = np.bincount(feature)
+        toxic = np.bincount(feature[batch["toxic"].to_numpy()[text] == 1], minlength=len(everywhere))
+        seen = np.flatnonzero(everywhere)
         yield pa.record_batch(
             {
-                "feature": features,
-                "toxic": np.bincount(feature[in_toxic], minlength=len(features)),
-                "clean": np.bincount(feature[~in_toxic], minlength=len(features)),
+                "form": forms.take(seen // LEVELS),
+                "level": seen % LEVELS,
+                "toxic": toxic[seen],
+                "clean": (everywhere - toxic)[seen],
             }
         )
 
 
-def _telling_features(examples: DataFrame, total: int, toxic: int, count: int) -> pa.Array:
-    """The features most over-represented in toxic texts, by the likelihood-ratio test."""
+def _telling_forms(examples: DataFrame, total: int, toxic: int, count: int) -> pa.Array:
+    """The forms with a feature most over-represented in toxic texts, by likelihood ratio."""
 
     def log_likelihood(ones: Column, zeros: Column) -> Column:
         terms = [F.when(n > 0, n * F.log(n / (ones + zeros))).otherwise(0) for n in (ones, zeros)]
@@ -159,14 +183,16 @@ def _telling_features(examples: DataFrame, total: int, toxic: int, count: int) -
         - log_likelihood(F.lit(toxic), F.lit(total - toxic))
     )
     best = (
-        examples.mapInArrow(_count_features, "feature binary, toxic long, clean long")
-        .groupBy("feature")
+        examples.mapInArrow(_count_features, "form binary, level long, toxic long, clean long")
+        .groupBy("form", "level")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((ones * total > (ones + zeros) * toxic) & (evidence >= LEAST_EVIDENCE))
-        .orderBy(evidence.desc(), "feature")
+        .groupBy("form")
+        .agg(F.max(evidence).alias("evidence"))
+        .orderBy(F.desc("evidence"), "form")
         .limit(count)
     )
-    return pa.array([bytes(row.feature) for row in best.collect()], pa.binary())
+    return pa.array([bytes(row.form) for row in best.collect()], pa.binary())
 
 
 def _swap_terms(
@@ -192,10 +218,10 @@ def _swap_terms(
 
 
 def _swap_penalty(
-    examples: DataFrame, features: pa.Array, groups: Sequence[Sequence[str]]
+    examples: DataFrame, forms: pa.Array, groups: Sequence[Sequence[str]]
 ) -> np.ndarray:
     """The matrix Q for which w'Qw sums each sentence's mean squared change of logit."""
-    penalty = np.zeros((len(features), len(features)))
+    penalty = np.zeros((LEVELS * len(forms),) * 2)
     if not groups:
         return penalty
     terms = "|".join(re.escape(term) for group in groups for term in group)
@@ -207,7 +233,7 @@ def _swap_penalty(
         .where(F.col("text").rlike(pattern))
         .select(utf8(F.col("text")).alias("text"))
         .mapInArrow(partial(_swap_terms, groups, pattern), "text binary, swapped binary")
-        .select(_present("text", features).alias("old"), _present("swapped", features).alias("new"))
+        .select(_present("text", forms).alias("old"), _present("swapped", forms).alias("new"))
         .selectExpr(
             "concat(transform(array_except(old, new), f -> struct(f AS feature, -1 AS sign)),"
             " transform(array_except(new, old), f -> struct(f AS feature, 1 AS sign))) AS change"
@@ -224,20 +250,23 @@ def _swap_penalty(
     return penalty / SWAPS_PER_SENTENCE
 
 
-def _fit(patterns: pa.Table, penalty: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit(
+    patterns: pa.Table, penalty: np.ndarray, toxic_weight: float, max_sweeps: int
+) -> tuple[np.ndarray, float]:
     """Minimise log loss, the elastic net and w'Qw by damped Newton steps on one weight at a time."""
     feature, offsets = flat_list(patterns["features"].combine_chunks())
     feature = feature.to_numpy()
     by_feature = owners(offsets)[np.argsort(feature, kind="stable")]
     holders = np.split(by_feature, offsets_of(np.bincount(feature, minlength=len(penalty)))[1:])
-    label, count = patterns["toxic"].to_numpy(), patterns["count"].to_numpy()
+    label = patterns["toxic"].to_numpy()
+    count = patterns["count"].to_numpy() * np.where(label, toxic_weight, 1)
     weights, bias, logits = np.zeros(len(penalty)), 0.0, np.zeros(len(label))
 
     def slope_and_curvature(rows) -> tuple[float, float]:
         chance = _sigmoid(logits[rows] + bias)
         return count[rows] @ (chance - label[rows]), count[rows] @ (chance * (1 - chance)) + RIDGE
 
-    for _ in range(MOST_SWEEPS):
+    for _ in range(max_sweeps):
         before = np.append(weights, bias)
         slope, curvature = slope_and_curvature(slice(None))
         bias -= min(max(slope / curvature, -1), 1)
@@ -250,4 +279,6 @@ def _fit(patterns: pa.Table, penalty: np.ndarray) -> tuple[np.ndarray, float]:
             logits[rows] += step
         if np.abs(np.append(weights, bias) - before).max() < SETTLED_STEP:
             break
+    else:
+        log.warning("The toxicity model has not settled after %d sweeps.", max_sweeps)
     return weights, float(bias)
