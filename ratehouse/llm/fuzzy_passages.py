@@ -137,7 +137,7 @@ def _aligned(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFram
         salted_join(chains, texts, ["key"])
         .select(F.col("target").alias("key"), chain.alias("chain"))
         .groupBy("key")
-        .agg(F.collect_list("chain").alias("chains"))
+        .agg(F.sort_array(F.collect_list("chain")).alias("chains"))
     )
     lists = f"passages array<struct<{_PASSAGE}>>, unexplained array<struct<{_SEED}>>"
     align = partial(_align_chains, rule)
@@ -270,7 +270,7 @@ def _align_chains(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Itera
 def _passages(
     words: Words, hashes: np.ndarray, chains: pa.Array, offsets: np.ndarray, rule: PassageRule
 ) -> tuple[np.ndarray, ...]:
-    """Chain, first word, word after the last, and identity of every passage that is long enough."""
+    """Chain, first word, word after the last, and identity of the passages not within another."""
     excerpts = split_words(chains.field("excerpt"))
     sources = np.split(excerpts.hashes(), excerpts.offsets[1:-1])
     here, there = (np.asarray(chains.field(name)) for name in ("positions", "excerpt_positions"))
@@ -278,12 +278,13 @@ def _passages(
     for text, (base, limit) in enumerate(pairwise(words.offsets.tolist())):
         target = hashes[base:limit].tolist()
         for chain in range(offsets[text], offsets[text + 1]):
-            if source := sources[chain].tolist():
-                runs = chaining.align(target, source, zip(here[chain].tolist(), there[chain].tolist()))
-                for start, end, identity in chaining.passages(runs, rule.identity, rule.longest_gap):
-                    if end - start >= rule.min_words:
-                        found.append((chain, base + start, base + end, identity))
-    *numbers, identity = np.array(found).reshape(-1, 4).T
+            source, anchors = sources[chain].tolist(), zip(here[chain].tolist(), there[chain].tolist())
+            runs = chaining.align(target, source, anchors) if source else []
+            for start, end, identity in chaining.passages(runs, rule.identity, rule.longest_gap):
+                if end - start >= rule.min_words:
+                    found.append((chain, base + start, base + end, identity))
+    found = np.array(sorted(found, key=lambda passage: (passage[1], -passage[2]))).reshape(-1, 4)
+    *numbers, identity = found[arrays.run_starts(np.maximum.accumulate(found[:, 2]))].T
     return *np.int64(numbers), identity
 
 

@@ -188,15 +188,17 @@ def align(term: Term, children: list[Term] | list[Element]) -> list[int | None]:
     return places[::-1]
 
 
-def _shape(parent: Term | Element) -> frozenset[str]:
-    """What tells namesakes apart: the labels inside, with texts that are mostly links set apart."""
+def _shape(parent: Term | Element) -> frozenset[tuple[str, ...]]:
+    """What tells namesakes apart: the labels two levels down, with lists of links set apart."""
 
-    def is_links(child: Term | Element) -> bool:
-        return 2 * child.link_chars > (child.chars if isinstance(child, Term) else len(child.text))
+    def label(child: Term | Element) -> str:
+        chars = child.chars if isinstance(child, Term) else len(child.text)
+        return "#links" if 2 * child.link_chars > chars else child.label
 
     if parent.label in ("p", "li"):
-        return frozenset(child.label for child in parent.children)
-    return frozenset("#links" if is_links(child) else child.label for child in parent.children)
+        return frozenset((child.label,) for child in parent.children)
+    below = ((child.label, label(inner)) for child in parent.children for inner in child.children)
+    return frozenset([*((label(child),) for child in parent.children), *below])
 
 
 def _loop_around(term: Term, first: int, last: int) -> list[int] | None:
