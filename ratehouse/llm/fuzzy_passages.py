@@ -146,7 +146,7 @@ def _aligned(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFram
 
 def _picked_seeds(words: Words, kmers: np.ndarray, rule: PassageRule) -> np.ndarray:
     """For each word, the seed picked among the k-mers from there on; -1 too near the text's end."""
-    picked = np.full(len(words.ids), -1)
+    picked = np.full(len(words), -1)
     choice = minimizers(kmers, rule.seed_spacing)
     picked[: len(choice)] = choice
     picked[_words_left(words) < rule.seed_words + rule.seed_spacing - 1] = -1
@@ -154,7 +154,7 @@ def _picked_seeds(words: Words, kmers: np.ndarray, rule: PassageRule) -> np.ndar
 
 
 def _words_left(words: Words) -> np.ndarray:
-    return np.repeat(words.offsets[1:], np.diff(words.offsets)) - np.arange(len(words.ids))
+    return np.repeat(words.offsets[1:], np.diff(words.offsets)) - np.arange(len(words))
 
 
 def _thinned(words: Words, places: np.ndarray, kmers: np.ndarray, rule: PassageRule) -> np.ndarray:

@@ -7,7 +7,7 @@ keys        ascending within a slot, and only their lower half unless whole keys
 codes       each key's row in the palette, in as few bytes as will do;
 palette     the distinct rows of counts.
 
-That makes five to seven bytes a key. With half keys, about one in 300 million lookups of an absent
+That makes five to seven bytes a key. With half keys, at most one in 300 million lookups of an absent
 key finds another key's counts.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from ratehouse.llm import arrays
 from ratehouse.llm.task_files import map_file, new_file
 
-KEYS_PER_SLOT = 16
+KEYS_PER_SLOT = 12
 
 
 def write_shard(uri: str, keys: np.ndarray, counts: np.ndarray, *, whole_keys: bool) -> None:
@@ -25,9 +25,8 @@ def write_shard(uri: str, keys: np.ndarray, counts: np.ndarray, *, whole_keys: b
     slots = 1 << (len(keys) // KEYS_PER_SLOT).bit_length()
     slot = _slot(keys, slots)
     stored = keys if whole_keys else keys.astype(np.uint32)
-    order = np.argsort(stored)
-    order = order[np.argsort(narrowed(slot[order]), kind="stable")]
-    kinds = pa.array(arrays.hash_columns(counts.T.astype(np.uint64))).dictionary_encode()
+    order = np.lexsort((stored, slot)) if whole_keys else np.argsort(slot << 32 | stored)
+    kinds = pa.array(arrays.hash_columns(narrowed(counts.T))).dictionary_encode()
     codes = kinds.indices.to_numpy()
     palette = np.zeros((len(kinds.dictionary), counts.shape[1]), np.int64)
     palette[codes] = counts
@@ -56,14 +55,16 @@ class Shard:
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the keys are present, and at which positions."""
         slot = _slot(keys, len(self._directory) - 1)
-        position, last = self._directory[slot], self._directory[slot + 1] - 1
-        asked = np.flatnonzero(position <= last)
-        position, last, wanted = position[asked], last[asked], keys[asked].astype(self._keys.dtype)
+        first, last = self._directory.take(slot), self._directory[1:].take(slot) - 1
+        asked = np.flatnonzero(first <= last)
+        position, last = (bound.take(asked).astype(np.intp) for bound in (first, last))
+        wanted = keys.take(asked).astype(self._keys.dtype)
         for step in reversed(range(self._search_steps)):
-            stride = np.minimum(last - position, 1 << step)
-            position += stride * (self._keys.take(position + stride) <= wanted)
-        found = self._keys.take(position) == wanted
-        return asked[found], position[found]
+            probe = np.minimum(position + (1 << step), last)
+            position += (self._keys.take(probe) <= wanted) * (1 << step)
+        position = np.minimum(position, last)
+        found = np.flatnonzero(self._keys.take(position) == wanted)
+        return asked.take(found), position.take(found)
 
     def counts(self, positions: np.ndarray) -> np.ndarray:
         return self._palette.take(self._codes.take(positions), axis=0)

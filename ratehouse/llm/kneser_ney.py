@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.llm import arrays
 from ratehouse.llm.frames import map_texts, utf8, workspace
+from ratehouse.llm.hash_arrays import narrowed
 from ratehouse.llm.ngram_counts import BLOCKS, CountTable, add_up
 from ratehouse.llm.words import Words, split_words
 from ratehouse.sources.filesystem import Location
@@ -141,29 +142,37 @@ def train_language_model(
     return LanguageModel(spark, folder)
 
 
+def _numbered(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words' hashes as n-grams of one, and each word's position among them."""
+    hashes = pa.array(words.hashes()).dictionary_encode()
+    return hashes.dictionary.to_numpy()[None], hashes.indices.to_numpy()
+
+
 def _count_words(table: CountTable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches, 2 * arrays.SLICE_BYTES):
-        words = split_words(batch["text"])
-        yield table.blocks(words.vocabulary_hashes()[None], np.bincount(words.ids)[None])
-
+        hashes, numbers = _numbered(split_words(batch["text"]))
+        yield table.blocks(hashes, np.bincount(numbers)[None])
 
-def _ngrams(words: Words, order: int) -> np.ndarray:
-    """For every token a column of it and those before it, as places in the batch's vocabulary.
 
-    The start and end marks come first in that numbering, and the words after them.
-    """
+def _token_stream(words: Words, numbers: np.ndarray, order: int) -> np.ndarray:
+    """The texts between their start and end marks. Words are numbered on from the marks."""
     lengths = np.diff(words.offsets)
     firsts = arrays.offsets_of(lengths + order) + order - 1
     stream = np.full(firsts[-1], START, np.int32)
-    stream[arrays.ranges(firsts[:-1], lengths)] = words.ids + END + 1
+    stream[arrays.ranges(firsts[:-1], lengths)] = numbers + END + 1
     stream[firsts[:-1] + lengths] = END
-    places = np.flatnonzero(stream != START)
-    return np.stack([stream[places - back] for back in reversed(range(order))])
+    return stream
+
+
+def _ngrams(stream: np.ndarray, ends_one: np.ndarray, order: int) -> np.ndarray:
+    """For each marked token, a column of it and those before it."""
+    places = np.flatnonzero(ends_one)
+    return np.stack([stream.take(places - back) for back in reversed(range(order))])
 
 
 def _token_ids(vocabulary: CountTable, hashes: np.ndarray) -> np.ndarray:
     """The model's numbers for the marks and the words of a batch."""
-    return np.append([START, END], vocabulary.serial_numbers(hashes) + 1 + UNKNOWN).view(np.uint64)
+    return narrowed(np.append([START, END], vocabulary.serial_numbers(hashes) + 1 + UNKNOWN))
 
 
 def _count_ngrams(
@@ -171,9 +180,10 @@ def _count_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches, 2 * arrays.SLICE_BYTES):
         words = split_words(batch["text"])
-        ids = _token_ids(vocabulary, words.vocabulary_hashes()[None])
-        grams = _ngrams(words, table.length)
-        grams = ids[grams.compress((ids % table.waves == wave)[grams[table.wave_row]], axis=1)]
+        hashes, numbers = _numbered(words)
+        ids, stream = _token_ids(vocabulary, hashes), _token_stream(words, numbers, table.length)
+        follows_wave = np.roll((ids % table.waves == wave).take(stream), 1)
+        grams = ids.take(_ngrams(stream, follows_wave & (stream != START), table.length))
         yield table.blocks(grams, np.ones((1, grams.shape[1]), np.uint8))
 
 
@@ -188,7 +198,7 @@ def _derive(
     record = json.dumps({"name": name, **dict(zip(_SUMMARY, map(int, summary)))}).encode()
     yield pa.record_batch({"table": ["summary"], "shard": [len(count)], "rows": [record]})
     if below:
-        followers = np.stack([count, count == 1, count == 2, count >= 3])
+        followers = np.stack([narrowed(count), count == 1, count == 2, count >= 3])
         yield tables[f"contexts{below}"].blocks(grams[:-1], followers)
         yield tables[f"grams{below}"].blocks(grams[1:], np.ones(counts.shape, np.uint8))
 
@@ -206,14 +216,15 @@ def _summaries(blocks: DataFrame) -> dict[str, dict[str, int]]:
 
 def _scores(facts: _Facts, tables: dict[str, CountTable], texts: pa.Array) -> pa.Array:
     words = split_words(texts)
-    hashes = words.vocabulary_hashes()[None]
-    ids, grams = _token_ids(tables["words"], hashes), _ngrams(words, facts.order)
+    hashes, numbers = _numbered(words)
+    stream = _token_stream(words, numbers, facts.order)
+    ids, grams = _token_ids(tables["words"], hashes), _ngrams(stream, stream != START, facts.order)
 
     def look_up(kind: str, part: np.ndarray) -> np.ndarray:
         table = tables[f"{kind}{len(part)}"]
         if len(part) == 1:
             return table.look_up(ids[None]).take(part[0], axis=1)
-        return table.look_up(ids[part])
+        return table.look_up(ids.take(part))
 
     total, size, ones, twos = (facts.summaries["grams1"][name] for name in _SUMMARY[:4])
     no_context = np.array([[total], [ones], [twos], [size - ones - twos]])

@@ -4,7 +4,6 @@ Counts travel in blocks, one for each shard that a task has rows for, already su
 task. A table is sharded by the hash of the whole n-gram, so no word or context makes a shard large.
 """
 
-import io
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -41,7 +40,10 @@ class CountTable:
     def blocks(self, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """Partial counts, summed by n-gram and packed by shard."""
         keys, grams, counts = _summed(grams, counts)
-        dealt = {s: _packed(grams[:, r], counts[:, r]) for s, r in self._by_shard(keys, grams)}
+        dealt = {
+            number: _packed(grams.take(rows, axis=1), counts.take(rows, axis=1))
+            for number, rows in self._by_shard(keys, grams)
+        }
         return pa.record_batch(
             {
                 "table": pa.repeat(self.name, len(dealt)),
@@ -52,10 +54,12 @@ class CountTable:
 
     def look_up(self, grams: np.ndarray) -> np.ndarray:
         """The counts of each n-gram, zero if it was never seen."""
-        counts = np.zeros((grams.shape[1], self.width), np.int64)
+        found, taken = [np.zeros((1, self.width), np.int64)], 1
+        places = np.zeros(grams.shape[1], np.int64)
         for number, rows, positions in self._find(grams):
-            counts[rows] = self._mapped[number].counts(positions)
-        return counts.T
+            found.append(self._mapped[number].counts(positions))
+            places[rows] = np.arange(taken, taken := taken + len(rows))
+        return np.concatenate(found).take(places, axis=0).T
 
     def serial_numbers(self, grams: np.ndarray) -> np.ndarray:
         """A small number that is each n-gram's own, or -1 if it was never seen."""
@@ -76,8 +80,9 @@ class CountTable:
             yield number, rows[found], positions
 
     def _by_shard(self, keys: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        within_wave = (arrays.mix(keys) >> 32) * self.shards_per_wave >> 32
-        shard = narrowed(grams[self.wave_row] % self.waves * self.shards_per_wave + within_wave)
+        within_wave = (keys * np.uint64(0x9E3779B97F4A7C15) >> 32) * self.shards_per_wave >> 32
+        wave = grams[self.wave_row] % self.waves
+        shard = narrowed(wave * np.uint64(self.shards_per_wave) + within_wave)
         order = np.argsort(shard, kind="stable")
         starts = arrays.run_starts(shard[order])
         return zip(shard[order[starts]].tolist(), np.split(order, starts[1:]))
@@ -99,10 +104,10 @@ def add_up(
             yield from batches
             return
         table = by_name[name]
-        grams, counts = np.empty((table.length, 0), np.uint64), np.empty((table.width, 0), np.int64)
+        grams, counts = np.empty((table.length, 0), np.uint8), np.empty((table.width, 0), np.uint8)
         for batch in batches:
-            parts = [(grams, counts), *map(_unpacked, batch["rows"].drop_null().to_pylist())]
-            keys, grams, counts = _summed(*map(np.hstack, zip(*parts)))
+            parts = [_unpacked(table, rows) for rows in batch["rows"].drop_null().to_pylist()]
+            keys, grams, counts = _summed(*map(np.hstack, zip((grams, counts), *parts)))
         write_shard(table.shard_uri(number), keys, counts.T, whole_keys=table.length == 1)
         yield from derive(name, grams, counts)
 
@@ -114,20 +119,22 @@ def add_up(
 
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams' hashes, the n-grams themselves and the sums of their counts."""
     keys = arrays.hash_columns(grams)
     order = np.argsort(keys)
-    starts = arrays.run_starts(keys[order])
-    sums = np.add.reduceat(counts.take(order, axis=1), starts, axis=1, dtype=np.int64)
-    return keys[order[starts]], grams.take(order[starts], axis=1), sums
+    starts = arrays.run_starts(keys.take(order))
+    bounds, firsts = np.append(starts, len(keys)), order.take(starts)
+    sums = [narrowed(np.diff(arrays.offsets_of(row.take(order)).take(bounds))) for row in counts]
+    return keys.take(firsts), grams.take(firsts, axis=1), np.stack(sums)
 
 
 def _packed(grams: np.ndarray, counts: np.ndarray) -> bytes:
-    stream = io.BytesIO()
-    np.save(stream, narrowed(grams))
-    np.save(stream, narrowed(counts))
-    return stream.getvalue()
+    """A block: the byte sizes of the two kinds of integer, and then both matrices."""
+    return bytes([grams.itemsize, counts.itemsize]) + grams.tobytes() + counts.tobytes()
 
 
-def _unpacked(rows: bytes) -> tuple[np.ndarray, np.ndarray]:
-    stream = io.BytesIO(rows)
-    return np.load(stream).astype(np.uint64), np.load(stream).astype(np.int64)
+def _unpacked(table: CountTable, rows: bytes) -> tuple[np.ndarray, np.ndarray]:
+    gram_bytes, count_bytes = rows[:2]
+    size = (len(rows) - 2) // (table.length * gram_bytes + table.width * count_bytes)
+    grams = np.ndarray((table.length, size), f"u{gram_bytes}", rows, 2)
+    return grams, np.ndarray((table.width, size), f"u{count_bytes}", rows, 2 + grams.nbytes)

@@ -76,13 +76,14 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in arrays.small_batches(batches, SEGMENT_BYTES):
         words = split_words(batch["text"], NOT_ALPHANUMERIC)
-        postings = np.sort(words.ids.astype(np.int64) << 32 | np.arange(len(words.ids)))
+        terms, ids = words.numbered()
+        postings = np.sort(ids.astype(np.int64) << 32 | np.arange(len(ids)))
         documents = arrays.struct_array(key=batch["key"], n_words=np.diff(words.offsets))
         yield pa.record_batch(
             {
                 "documents": one_list(documents),
-                "terms": one_list(words.vocabulary),
-                "frequencies": one_list(np.bincount(words.ids).astype(np.int32)),
+                "terms": one_list(terms),
+                "frequencies": one_list(np.bincount(ids).astype(np.int32)),
                 "positions": pa.array([postings.astype("<u4").tobytes()]),
             }
         )
@@ -152,6 +153,7 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     item_ids, texts = (column.combine_chunks() for column in shared.value.columns)
     words = split_words(texts, NOT_ALPHANUMERIC)
+    vocabulary, ids = words.numbered()
     lengths = np.diff(words.offsets)
     counts = np.where(lengths > 0, np.maximum(lengths - window + 1, 1), 0)
     firsts = arrays.ranges(words.offsets[:-1], counts)
@@ -159,8 +161,8 @@ def _search(
     widths = np.minimum(lengths, window)[item_of]
 
     for segment in (_Segment(b.slice(row, 1)) for b in batches for row in range(len(b))):
-        terms = pc.index_in(words.vocabulary, segment.terms).fill_null(-1)
-        terms = terms.to_numpy().astype(np.int64)[words.ids]
+        terms = pc.index_in(vocabulary, segment.terms).fill_null(-1)
+        terms = terms.to_numpy().astype(np.int64)[ids]
         absent = arrays.offsets_of(terms < 0)
         possible = absent[firsts + widths] == absent[firsts]
         # Runs are numbered by item, and texts set one apart, so that only the right ones merge.

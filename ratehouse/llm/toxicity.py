@@ -128,14 +128,15 @@ def _features(
     A feature's number is ``LEVELS`` times its form's position, plus its level.
     """
     words = split_words(texts, NOT_ALPHANUMERIC)
-    whole = pc.binary_join_element_wise(words.vocabulary, b"", b" ")
+    vocabulary, ids = words.numbered()
+    whole = pc.binary_join_element_wise(vocabulary, b"", b" ")
     variants = pa.concat_arrays([whole, *(pc.binary_slice(whole, 0, n) for n in STEM_BYTES)])
     forms = variants.unique() if known is None else known
     by_word = pc.index_in(variants, forms).fill_null(-1).to_numpy()
     long_enough = pc.binary_length(whole).to_numpy()[:, None] > [0, *STEM_BYTES]
     by_word = np.where(long_enough, by_word.reshape(1 + len(STEM_BYTES), len(whole)).T, -1)
-    telling = (by_word >= 0).any(axis=1)[words.ids]
-    found = by_word[words.ids[telling]]
+    telling = (by_word >= 0).any(axis=1)[ids]
+    found = by_word[ids[telling]]
     pairs, count = np.unique_counts((owners(words.offsets)[telling, None] << 32 | found)[found >= 0])
     text, form = pairs >> 32, pairs.astype(np.int32)
     is_often = (count > 1) & (count * OFTEN >= np.diff(words.offsets)[text])

@@ -6,48 +6,62 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from ratehouse.llm.arrays import binary_array, flat_bytes, hash_columns, offsets_of
+from ratehouse.llm.arrays import binary_array, flat_bytes, hash_columns, mix
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_LOWER_CASE = bytes(range(256)).lower()
 
 
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, laid end to end, with A to Z in lower case."""
 
-    vocabulary: pa.Array  # the distinct words
-    ids: np.ndarray  # each word's place in the vocabulary
-    offsets: np.ndarray  # each text's first word, then the number of words
-    starts: np.ndarray  # each word's first byte, counted through all texts
+    data: bytes  # all the texts
+    text_starts: np.ndarray  # each text's first byte in them
+    starts: np.ndarray  # each word's first byte
     ends: np.ndarray
-    text_starts: np.ndarray  # each text's first byte, counted likewise
+    offsets: np.ndarray  # each text's first word, then the number of words
+
+    def __len__(self) -> int:
+        return len(self.starts)
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, the same in every batch."""
-        words = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    def numbered(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and each word's position among them."""
+        bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words = binary_array(self.data, bounds).take(np.arange(0, 2 * len(self), 2))
+        words = words.dictionary_encode()
+        return words.dictionary, words.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """The hash of each word in turn."""
-        return self.vocabulary_hashes()[self.ids]
+        """A 64-bit hash of each word, the same in every batch."""
+        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)
+
+        def absorb(state: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            surplus_bits = np.maximum(64 - 8 * lengths, 0).view(np.uint64)
+            return mix(state + (eight_bytes_at[starts] << surplus_bits))
+
+        lengths = self.ends - self.starts
+        hashes = absorb(lengths.view(np.uint64) * np.uint64(0xD1B54A32D192ED03), self.starts, lengths)
+        longer = np.flatnonzero(lengths > 8)
+        for done in (8, 16, 24):
+            hashes[longer] = absorb(hashes[longer], self.starts[longer] + done, lengths[longer] - done)
+            longer = longer[lengths[longer] > done + 8]
+        for word in longer:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        return hashes
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """Split non-null texts at runs of the ASCII characters in ``separators``."""
     data, bounds = flat_bytes(texts)
-    raw = data.tobytes()
-    inside = np.frombuffer(raw.translate(bytes(b not in separators for b in range(256))), bool)
-    joined = np.zeros(len(raw) + 1, bool)
+    lowered = data.tobytes().lower()
+    inside = np.frombuffer(lowered.translate(bytes(b not in separators for b in range(256))), bool)
+    joined = np.zeros(len(data) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
     joined[bounds] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    letters = raw.translate(_LOWER_CASE, separators)
-    words = binary_array(letters, offsets_of(ends - starts)).dictionary_encode()
-    offsets = np.searchsorted(starts, bounds)
-    return Words(words.dictionary, words.indices.to_numpy(), offsets, starts, ends, bounds[:-1])
+    return Words(lowered, bounds[:-1], starts, ends, np.searchsorted(starts, bounds))
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
