@@ -45,8 +45,9 @@ LEVELS = 3
 # A repeated form occurs often if it is at least one in so many words.
 OFTEN = 250
 SWAPS_PER_SENTENCE = 3
-# The likelihood-ratio statistic that chance exceeds once in a thousand times.
-LEAST_EVIDENCE = 10.83
+# The likelihood-ratio statistics that chance exceeds once in a thousand and in a million times. A
+# form that clean texts use as well needs the second, since a mistake there costs clean documents.
+EVIDENCE, STRONG_EVIDENCE = 10.83, 23.93
 LASSO, RIDGE = 0.1, 0.3
 SETTLED_STEP = 0.01
 
@@ -183,11 +184,12 @@ def _telling_forms(examples: DataFrame, total: int, toxic: int, count: int) -> p
         + log_likelihood(toxic - ones, total - toxic - zeros)
         - log_likelihood(F.lit(toxic), F.lit(total - toxic))
     )
+    needed = F.when(ones >= 4 * zeros, EVIDENCE).otherwise(STRONG_EVIDENCE)
     best = (
         examples.mapInArrow(_count_features, "form binary, level long, toxic long, clean long")
         .groupBy("form", "level")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((ones * total > (ones + zeros) * toxic) & (evidence >= LEAST_EVIDENCE))
+        .where((ones * total > (ones + zeros) * toxic) & (evidence >= needed))
         .groupBy("form")
         .agg(F.max(evidence).alias("evidence"))
         .orderBy(F.desc("evidence"), "form")
