@@ -4,8 +4,9 @@
 2. Documents with equal sets become one node, so that copies cost nothing further.
 3. The retained values are inverted into lists of nodes. Linked nodes share most of their values, so
    a node enters only the lists of its rarest ones; that keeps common passages out of play.
-4. The members of a long list are first compared with its most typical member. This connects large
-   groups of near copies in linear time, and connected nodes need no further comparison.
+4. Long lists with the same most typical member are merged, and first compared with that member.
+   This connects large groups of near copies in linear time, and connected nodes need no further
+   comparison.
 5. What is left of each list is compared in tiles of bounded size: the sketch of a pair's union
    estimates its similarity, and the nodes that pass are checked on their full sets. A tile yields a
    spanning forest of its links, not the pairs.
@@ -117,28 +118,37 @@ def _rarest_lists(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     )
 
 
+def _members(nodes: DataFrame) -> DataFrame:
+    """A row for each ``list`` in a node's ``lists``, with the ones ``earlier`` there."""
+    listed = nodes.select("*", F.posexplode("lists").alias("place", "list"))
+    return listed.selectExpr("* EXCEPT (lists, place)", "slice(lists, 1, place) AS earlier")
+
+
 def _groups(suspects: DataFrame, resemblance: Resemblance, store: Store) -> DataFrame:
     """``node`` and ``root`` of every linked node."""
-    members = suspects.select("*", F.posexplode("lists").alias("place", "list")).selectExpr(
-        "list", "node", "n_shingles", "typicality", "slice(lists, 1, place) AS earlier"
-    )
+    members = _members(suspects).drop("sketch", "text")
     centres = store(
         members.groupBy("list")
         .agg(F.count("*").alias("size"), F.expr("max(struct(typicality, node)).node AS centre"))
         .where(F.col("size") > LONG_LIST)
     )
+    members = members.drop("typicality")
     connected = suspects.selectExpr("node", "node AS root").limit(0)
     if not centres.isEmpty():
-        around_centres = salted_join(members, centres, ["list"]).selectExpr(
-            "centre AS list",
-            "node",
-            "n_shingles",
+        merged = store(
+            salted_join(members, centres, ["list"])
+            .groupBy("node", "n_shingles")
+            .agg(F.sort_array(F.collect_set("centre")).alias("lists"))
+            .transform(_members)
+        )
+        members = salted_join(members, centres, ["list"], "left_anti").unionByName(merged)
+        stars = merged.selectExpr(
+            "* EXCEPT (earlier)",
             "slice(earlier, 1, 0) AS earlier",
             "node AS root",
-            "node = centre AS probe",
+            "node = list AS probe",
         )
-        tiles = _tiles(store(around_centres.distinct()))
-        connected = store(_connect(store(_links(tiles, suspects, resemblance))))
+        connected = store(_connect(store(_links(_tiles(stars), suspects, resemblance))))
 
     members = members.join(connected, "node", "left").withColumn("root", F.coalesce("root", "node"))
     members = store(members)
