@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from ratehouse.llm import arrays
 from ratehouse.llm.words import WHITE_SPACE
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 500_000, 32
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 800_000, 32
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -32,13 +33,15 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ``offsets`` of some texts and the places in them that no token or context crosses.
 
-    These lie where ASCII white space follows a character that is certainly not white space.
+    These lie where ASCII white space follows a character that is certainly not white space, and
+    where a full stop or comma follows a letter from a to z.
     """
     low = np.flatnonzero(data <= 0x20)
     before = data[low - 1]
     cuts = low[np.isin(data[low], list(WHITE_SPACE)) & (before > 0x20)]
     wide = (data[cuts - 1] >= 0x80) & np.isin(data[np.maximum(cuts - 2, 0)], _IN_WIDE_SPACE)
     marked = np.zeros(len(data) + 1, bool)
+    marked[1:-1] = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - ord("a") < 26)
     marked[cuts[~wide]] = marked[offsets] = True
     return np.flatnonzero(marked)
 
@@ -134,7 +137,7 @@ def _splits_at_white_space(definition: dict) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
-            or any(character.isspace() for character in token["content"])
+            or re.search(r"[\s.,]", token["content"])
             for token in definition["added_tokens"]
         )
     )
