@@ -13,6 +13,7 @@ from ratehouse.scratch import new_folder, passing_folder
 from ratehouse.sources.filesystem import Location
 
 KEY_TYPE = "struct<doc_id: long, version: int>"
+FILTER_BITS = 1 << 25
 Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -46,6 +47,19 @@ def packed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(docs).alias("key"), F.struct(docs["*"]).alias("row"))
 
 
+def probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is wanted and some others, found without shuffling any of them.
+
+    This spares a later join work. The filter is a bitmap of ``FILTER_BITS`` whatever the number of
+    keys, so it is safe to broadcast, and it lets more through as it fills.
+    """
+    slot = f"pmod(xxhash64(key), {FILTER_BITS})"
+    word, bit = F.expr(f"{slot} DIV 64"), F.expr(f"shiftleft(1L, int({slot} % 64))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``compute`` makes from a few megabytes of whole texts at a time."""
 

@@ -26,7 +26,7 @@ from ratehouse.llm import arrays, chaining
 from ratehouse.llm.frames import KEY_TYPE, keep, keyed_texts, packed_rows, workspace
 from ratehouse.llm.spans import cut_spans
 from ratehouse.llm.words import Words, minimizers, ngram_hashes, split_words
-from ratehouse.operators.skew import salted_join
+from ratehouse.operators.skew import find_hot_keys, salted_join
 
 # ``lo`` and ``hi`` are the bytes around a seed that a passage of the least length can reach.
 _SEED = "seed: long, position: int, lo: int, hi: int"
@@ -66,7 +66,6 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
         with workspace(spark) as briefly:
             seeds = texts.mapInArrow(partial(_seeds, rule), f"struct<key: {KEY_TYPE}, {_SEED}>")
             chains = store(_chains(briefly(seeds), rule))
-        texts = texts.dropDuplicates(["key"])
         aligned = store(_aligned(chains, texts, rule))
         chains = store(_chains(aligned.select("key", F.inline("unexplained")), rule))
         if not (chains := chains.where("target != key")).isEmpty():
@@ -133,8 +132,10 @@ def _aligned(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFram
     excerpt = F.expr("substring(text, lo + 1, hi - lo)").alias("excerpt")
     source_id = F.col("key.doc_id").alias("source_id")
     chain = F.struct(source_id, excerpt, "positions", "excerpt_positions")
+    involved = chains.select(F.explode(F.array("key", "target")).alias("key"))
+    texts = probably_in(texts, involved).dropDuplicates(["key"])
     by_target = (
-        salted_join(chains, texts, ["key"])
+        _with_source_text(chains, texts)
         .select(F.col("target").alias("key"), chain.alias("chain"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("chain")).alias("chains"))
@@ -144,6 +145,16 @@ def _aligned(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFram
     return texts.join(by_target, "key").mapInArrow(align, f"key {KEY_TYPE}, {lists}")
 
 
+def _with_source_text(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """Only much-quoted sources are salted, so that the others need no second shuffle."""
+    hot = find_hot_keys(chains, ["key"])
+    if hot is None:
+        return chains.join(texts, "key")
+    much_quoted = (side.join(hot, "key", "left_semi") for side in (chains, texts))
+    ordinary = chains.join(hot, "key", "left_anti").join(texts, "key")
+    return ordinary.unionByName(salted_join(*much_quoted, ["key"]))
+
+
 def _picked_seeds(words: Words, kmers: np.ndarray, rule: PassageRule) -> np.ndarray:
     """For each word, the seed picked among the k-mers from there on; -1 too near the text's end."""
     picked = np.full(len(words), -1)
