@@ -1,5 +1,7 @@
 """Series that are really one: successors of discontinued series, and copies under other names."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from ratehouse.operators.merge import first_per_key
 from ratehouse.operators.skew import salted_join
 from ratehouse.scratch import materialize
 
-# For this many of a series' shared years, partners are counted over all subsets of those years.
-COMMON_YEARS = 8
+# The holders of a set of years are compared directly once they differ in no more ways than this.
+FEW_VARIANTS = 64
 
 
 def splice(catalog: DataFrame, silver: DataFrame) -> DataFrame:
@@ -38,10 +40,11 @@ def mirror_groups(silver: DataFrame, least_rows: int = 12) -> DataFrame:
         .where("array_min(rows.value_pct) < array_max(rows.value_pct)")
         .selectExpr("series_name", "sha2(string(rows), 256) AS year")
     )
-    copied = (
+    copied = materialize(
         years.groupBy("year")
         .agg(F.expr("min(series_name) AS other"), F.expr("count(*) AS holders"))
         .where("holders > 1")
+        .withColumn("year_id", F.monotonically_increasing_id())
     )
     shared = materialize(salted_join(years, copied, ["year"]))
 
@@ -58,55 +61,55 @@ def mirror_groups(silver: DataFrame, least_rows: int = 12) -> DataFrame:
 def _partner_counts(shared: DataFrame) -> DataFrame:
     """Per series, the exact number of others that hold at least one of its years.
 
-    Series with the same shared years have the same partners, and are counted as one kin. A kin's
-    most widely held years are its ``common`` ones, and partners through those are counted without
-    being listed. Only long histories have ``rare`` years besides.
+    Series with the same shared years have the same partners, and are counted as one kin. By
+    inclusion and exclusion, a kin reaches the holders of each of its years, less those of each two,
+    and so on. The sets of years grow by one at a time, rarest first, and only while many different
+    kins hold them.
     """
     series = (
         shared.groupBy("series_name")
-        .agg(F.expr("sort_array(collect_list(struct(holders, year)), false).year AS years"))
-        .withColumn("kin", F.expr("sha2(array_join(years, ''), 256)"))
-    )
-    kins = materialize(
-        series.groupBy("kin", "years")
-        .agg(F.expr("count(*) AS members"))
-        .withColumn("common", F.slice("years", 1, COMMON_YEARS))
-        .withColumn("rare", F.array_except("years", "common"))
+        .agg(F.expr("sort_array(collect_list(struct(holders, year_id))).year_id AS rest"))
+        .withColumn("kin", F.expr("unhex(sha2(string(rest), 256))"))
     )
-    reach = _reach_through_common_years(kins)
-    if not kins.where("size(rare) > 0").isEmpty():
-        reach = reach.unionByName(_reach_through_rare_years(kins))
-    counts = reach.groupBy("kin").agg(F.expr("sum(reach) - 1 AS linked_series"))
-    return salted_join(series.drop("years"), counts, ["kin"])
-
-
-def _reach_through_common_years(kins: DataFrame) -> DataFrame:
-    """Terms that add up, by inclusion and exclusion, to the series that share a common year."""
-    subsets = kins.selectExpr(
-        "kin",
-        "members",
-        """explode(transform(sequence(1, shiftleft(1, size(common)) - 1),
-               mask -> filter(common, (year, at) -> getbit(mask, at) = 1))) AS chosen""",
-    ).selectExpr(
-        "kin",
-        "members",
-        "sha2(array_join(chosen, ''), 256) AS subset",
-        "if(getbit(size(chosen), 0) = 1, 1, -1) AS sign",
+    kins = series.groupBy("kin", "rest").agg(F.expr("count(*) AS members"))
+    growing, terms = kins.withColumn("chosen", F.array().cast("array<bigint>")), []
+    while not terms or not growing.isEmpty():
+        terms.append(_with_one_more_year(growing))
+        growing = terms[-1].where("NOT settled AND size(rest) > 0")
+    counts = (
+        reduce(DataFrame.union, terms)
+        .groupBy("kin")
+        .agg(F.expr("sum(if(size(chosen) % 2 = 1, reach, -reach)) - 1 AS linked_series"))
     )
-    holders = subsets.groupBy("subset").agg(F.expr("sum(members) AS holders"))
-    return salted_join(subsets, holders, ["subset"]).selectExpr("kin", "sign * holders AS reach")
+    return salted_join(series.drop("rest"), counts, ["kin"])
 
 
-def _reach_through_rare_years(kins: DataFrame) -> DataFrame:
-    """The members of the remaining linked kins: those met only in a year that is rare for one."""
-    described = "struct(kin, members, common)"
-    mine = kins.selectExpr(f"{described} AS mine", "explode(rare) AS year")
-    theirs = kins.selectExpr(f"{described} AS theirs", "explode(years) AS year")
-    both_ways = "mine.kin, theirs.kin, theirs.members, theirs.kin, mine.kin, mine.members"
-    return (
-        salted_join(theirs, mine, ["year"])
-        .where("NOT arrays_overlap(mine.common, theirs.common)")
-        .selectExpr(f"stack(2, {both_ways}) AS (kin, other, reach)")
-        .distinct()
-        .drop("other")
+def _with_one_more_year(sets: DataFrame) -> DataFrame:
+    """Extend each kin's ``chosen`` years by each of the ``rest``, and count the holders as ``reach``.
+
+    Where the holders have few different rests, the terms of all larger sets are folded in at once:
+    they cancel every holder who shares a later year. Such a set is ``settled``.
+    """
+    sets = materialize(
+        sets.selectExpr("*", "posexplode(rest) AS (place, year_id)").selectExpr(
+            "kin",
+            "members",
+            "array_append(chosen, year_id) AS chosen",
+            "slice(rest, place + 2, size(rest)) AS rest",
+        )
+    )
+    variants = sets.groupBy("chosen", "rest").agg(F.expr("sum(members) AS members"))
+    totals = variants.groupBy("chosen").agg(
+        F.expr("sum(members) AS holders"), F.expr(f"count(*) <= {FEW_VARIANTS} AS settled")
+    )
+    variants = materialize(salted_join(variants, totals, ["chosen"]))
+    apart = "aggregate(others, 0L, (sum, v) -> sum + if(arrays_overlap(rest, v.rest), 0, v.members))"
+    settled = (
+        variants.where("settled")
+        .groupBy("chosen", "settled")
+        .agg(F.expr("collect_list(struct(rest, members)) AS others"))
+        .selectExpr("*", "explode(others.rest) AS rest")
+        .selectExpr("chosen", "rest", "settled", f"{apart} AS reach")
     )
+    crowded = variants.where("NOT settled").select("chosen", "rest", "settled", "holders")
+    return materialize(salted_join(sets, settled.union(crowded), ["chosen", "rest"]))

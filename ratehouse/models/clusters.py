@@ -14,24 +14,28 @@ from pyspark.sql import functions as F
 from ratehouse.models.vectors import as_matrix, stable_sample, sum_over_batches
 from ratehouse.scratch import checkpoint
 
-SEED_SAMPLE = 2_000
 SEED_ATTEMPTS = 5
 SEED_ITERATIONS = 20
-MOST_ITERATIONS = 200
 # The fit is done when no more than this share of the series has a nearer centre than its own.
 SETTLED_SHARE = 0.005
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 8) -> DataFrame:
-    """Per series, its cluster, named after its least member, and its distance from the centre."""
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 8, *, seed_sample: int = 2_000, most_iterations: int = 200
+) -> DataFrame:
+    """Per series, its cluster, named after its least member, and its distance from the centre.
+
+    The first centres are fitted to ``seed_sample`` profiles. If the clusters have not settled after
+    ``most_iterations`` over all series, a ``RuntimeError`` is raised.
+    """
     profiles = checkpoint(profiles)
-    sample = as_matrix(stable_sample(profiles, "profile", max(SEED_SAMPLE, clusters)))
+    sample = as_matrix(stable_sample(profiles, "profile", max(seed_sample, clusters)))
     if not len(sample):
         return profiles.selectExpr("series_name", "series_name AS cluster_name", "0D AS distance")
 
     centres = sample if len(sample) <= clusters else _seed(sample, clusters)
     means, sizes, _ = _step(profiles, centres, centres)
-    for _ in range(MOST_ITERATIONS):
+    for _ in range(most_iterations):
         if not sizes.all():
             assigned = _assign(profiles, centres, centres)
             farthest = assigned.orderBy(F.desc("distance"), "series_name").first()
@@ -43,7 +47,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 8) -> DataFrame:
             break
         centres, means, sizes = means, next_means, next_sizes
     else:
-        raise RuntimeError(f"The clusters did not settle in {MOST_ITERATIONS} iterations.")
+        raise RuntimeError(f"The clusters did not settle in {most_iterations} iterations.")
 
     assigned = checkpoint(_assign(profiles, centres, means).drop("profile"))
     names = assigned.groupBy("cluster").agg(F.min("series_name").alias("cluster_name"))

@@ -1,11 +1,12 @@
 """The series that move most like each series, without comparing all with all.
 
-Profiles are filed in about the square root of their number of cells, and each one searches only its
-nearest cells. How many is measured, not guessed: the true neighbours of a sample are found first,
-and the search is made wide enough to reach the wanted share of them.
+A pass gives every profile a code, with one bit for its side of each of some random hyperplanes, and
+sorts the profiles by it, which brings correlated ones together. Each is compared only with those
+near it in that order, so a pass costs a series the same at any table size. How many passes are
+needed is measured, not guessed: they go on until a sample's true neighbours are nearly all found.
 """
 
-import math
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,39 +14,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.models.vectors import as_matrix, stable_sample
+from ratehouse.models.vectors import as_matrix
 from ratehouse.operators.skew import salted_join
 from ratehouse.scratch import checkpoint
 
-# These bound what is shipped to every task: the cells' centres and the trial profiles.
-MOST_CELLS = 4_096
-TRIAL_PROFILES = 1_000
-SAMPLE_PER_CELL = 8
-# A cell of any size is searched in tiles of about this many profiles by as many seekers.
-TILE_ROWS = 2_000
+log = logging.getLogger(__name__)
+
+PASSES_AT_ONCE = 4
+CODE_BITS = 62
+# A profile meets those of its own tile in the sorted order, and of the tiles before and after it.
+TILE_ROWS = 1_000
+_MATCHES = "shape string, neighbour_name string, correlation double"
 
 
 def similar_series(
-    profiles: DataFrame, neighbours: int = 5, least_correlation: float = 0.6, recall: float = 0.98
+    profiles: DataFrame,
+    neighbours: int = 5,
+    least_correlation: float = 0.6,
+    *,
+    recall: float = 0.98,
+    trial_profiles: int = 1_000,
+    most_passes: int = 128,
 ) -> DataFrame:
-    """Per series, up to ``neighbours`` others with their exact correlation, strongest first."""
+    """Per series, up to ``neighbours`` others with their exact correlation, strongest first.
+
+    The search ends when it has the share ``recall`` of the true neighbours of ``trial_profiles``
+    series. If ``most_passes`` do not get that far, a warning says what was reached.
+    """
     # Equal profiles search once, and only as many of them can be found as anyone could list.
     wanted = neighbours + 1
     shaped = checkpoint(profiles.selectExpr("*", "sha2(string(profile), 256) AS shape"))
     copy = F.row_number().over(Window.partitionBy("shape").orderBy("series_name"))
     members = checkpoint(shaped.withColumn("copy", copy).where(F.col("copy") <= wanted))
+    truth = checkpoint(_true_neighbours(members, trial_profiles, wanted, least_correlation))
+
+    best = truth.limit(0)
+    for seed in range(0, most_passes, PASSES_AT_ONCE):
+        matches = best.union(_search(members, seed, wanted, least_correlation))
+        distinct = matches.repartition("shape").dropDuplicates(["shape", "neighbour_name"])
+        best = checkpoint(_strongest(distinct, "shape", wanted).drop("place"))
+        hits = truth.drop("correlation").join(best, ["shape", "neighbour_name"], "left")
+        reached = hits.selectExpr("coalesce(try_divide(count(correlation), count(*)), 1)").first()[0]
+        if reached >= recall:
+            break
+    else:
+        log.warning("The search reached a recall of %.2f in %d passes.", reached, most_passes)
 
-    cells = min(math.ceil(math.sqrt(members.count())), MOST_CELLS)
-    if not cells:
-        return shaped.selectExpr("series_name", "shape neighbour_name", "0 place", "0D correlation")
-    sample = as_matrix(stable_sample(members, "profile", cells * SAMPLE_PER_CELL + TRIAL_PROFILES))
-    centres = _cell_centres(sample[: cells * SAMPLE_PER_CELL], cells)
-    width = _search_width(
-        members, sample[-TRIAL_PROFILES:], centres, wanted, least_correlation, recall
-    )
-
-    matches = _search(_with_nearest_cells(members, centres, width), wanted, least_correlation)
-    best = _strongest(matches, "shape", wanted).drop("place")
     found = salted_join(shaped.select("series_name", "shape"), best, ["shape"])
     others = found.where("series_name != neighbour_name")
     return _strongest(others, "series_name", neighbours).select(
@@ -59,15 +73,22 @@ def _strongest(matches: DataFrame, seeker: str, places: int) -> DataFrame:
 
 
 def _best_matches(
-    seekers: np.ndarray, points: np.ndarray, wanted: int, least: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seeker, point and correlation for each seeker's ``wanted`` best points and their ties."""
+    seekers: pa.RecordBatch, points: pa.RecordBatch, wanted: int, least: float
+) -> pa.RecordBatch:
+    """Each seeker's ``wanted`` best points and their ties."""
+    sought, offered = as_matrix(seekers["profile"]), as_matrix(points["profile"])
     # Rounding away the noise of the product lets equal correlations tie, to be settled by name.
-    correlations = (seekers @ points.T / points.shape[1]).round(12)
+    correlations = (sought @ offered.T / offered.shape[1]).round(12)
     last = max(len(points) - wanted, 0)
     bar = np.maximum(np.partition(correlations, last, axis=1)[:, [last]], least)
     seeker, point = np.nonzero(correlations >= bar)
-    return seeker, point, correlations[seeker, point]
+    return pa.record_batch(
+        {
+            "shape": seekers["shape"].take(seeker),
+            "neighbour_name": points["series_name"].take(point),
+            "correlation": correlations[seeker, point],
+        }
+    )
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,94 +97,38 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, TILE_ROWS)
 
 
-def _cell_centres(sample: np.ndarray, cells: int, iterations: int = 5) -> np.ndarray:
-    """Unit vectors spread over the sample by spherical k-means."""
-    centres = sample[:cells].copy()
-    blocks = np.array_split(sample, math.ceil(len(sample) / TILE_ROWS))
-    for _ in range(iterations):
-        nearest = np.concatenate([(block @ centres.T).argmax(axis=1) for block in blocks])
-        np.add.at(centres, nearest, sample)
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    return centres
-
-
-def _search_width(
-    members: DataFrame,
-    trials: np.ndarray,
-    centres: np.ndarray,
-    wanted: int,
-    least: float,
-    recall: float,
-) -> int:
-    """How many nearest cells hold the share ``recall`` of the trial profiles' true neighbours."""
-
-    def true_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell_ranks = np.argsort(np.argsort(-trials @ centres.T, axis=1), axis=1) + 1
+def _true_neighbours(members: DataFrame, size: int, wanted: int, least: float) -> DataFrame:
+    """The exact matches of ``size`` profiles among all, besides each profile's match with itself."""
+    sample = members.where("copy = 1").orderBy("shape").limit(size).toArrow()
+    trials = sample.combine_chunks().to_batches(TILE_ROWS)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _tiles(batches):
-            points = as_matrix(tile["profile"])
-            trial, point, correlation = _best_matches(trials, points, wanted, least)
-            width = cell_ranks[trial, (points @ centres.T).argmax(axis=1)[point]]
-            yield pa.record_batch(
-                [trial, tile["series_name"].take(point), correlation, width],
-                names=["trial", "neighbour_name", "correlation", "width"],
-            )
-
-    columns = "trial bigint, neighbour_name string, correlation double, width bigint"
-    found = members.select("series_name", "profile").mapInArrow(true_neighbours, columns)
-    others = _strongest(found, "trial", wanted).where("place > 1")
-    return math.ceil(others.agg(F.percentile("width", recall)).first()[0] or 1)
-
-
-def _with_nearest_cells(members: DataFrame, centres: np.ndarray, width: int) -> DataFrame:
-    @F.arrow_udf("array<int>")
-    def nearest_cells(profile: pa.Array) -> pa.Array:
-        blocks = np.array_split(as_matrix(profile), math.ceil(len(profile) / TILE_ROWS))
-        cells = np.vstack([np.argsort(-block @ centres.T, axis=1)[:, :width] for block in blocks])
-        offsets = np.arange(len(cells) + 1) * width
-        return pa.ListArray.from_arrays(offsets, cells.ravel().astype("int32"))
-
-    return checkpoint(members.withColumn("cells", nearest_cells("profile")))
-
-
-def _search(members: DataFrame, wanted: int, least: float) -> DataFrame:
-    """Each distinct profile's best matches in every tile of the cells that it searches."""
-    filed = members.selectExpr("cells[0] AS cell", "series_name AS name", "profile")
-    seeking = members.where("copy = 1").selectExpr(
-        "explode(cells) AS cell", "shape AS name", "profile AS sought"
-    )
-    # The grid has one row per cell, so no more than MOST_CELLS.
-    grid = F.broadcast(
-        filed.selectExpr("cell", "true AS filed")
-        .union(seeking.selectExpr("cell", "false"))
-        .groupBy("cell")
-        .agg(
-            F.expr(f"1 + count_if(filed) DIV {TILE_ROWS} AS columns"),
-            F.expr(f"1 + count_if(NOT filed) DIV {TILE_ROWS} AS rows"),
-        )
-    )
+            for seekers in trials:
+                yield _best_matches(seekers, tile, wanted, least)
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.join(grid, "cell").selectExpr(
-            *side.columns,
-            f"pmod(xxhash64(name), {own}s) AS {own}",
-            f"explode(sequence(0, {other}s - 1)) AS {other}",
-        )
-
-    def compare(seekers: pa.Table, points: pa.Table) -> pa.Table:
-        seeker = point = np.zeros(0, "int64")
-        correlation = np.zeros(0)
-        if len(seekers) and len(points):
-            matrices = as_matrix(seekers["sought"]), as_matrix(points["profile"])
-            seeker, point, correlation = _best_matches(*matrices, wanted, least)
-        return pa.table(
-            [seekers["name"].take(seeker), points["name"].take(point), correlation],
-            names=["shape", "neighbour_name", "correlation"],
-        )
-
-    tile = ("cell", "row", "column")
-    return (
-        tiled(seeking, "row", "column")
-        .groupBy(*tile)
-        .cogroup(tiled(filed, "column", "row").groupBy(*tile))
-        .applyInArrow(compare, "shape string, neighbour_name string, correlation double")
-    )
+    found = _strongest(members.mapInArrow(compare, _MATCHES), "shape", wanted)
+    return found.where("place > 1").drop("place")
+
+
+def _search(members: DataFrame, seed: int, wanted: int, least: float) -> DataFrame:
+    """The matches of ``PASSES_AT_ONCE`` passes."""
+
+    @F.arrow_udf("array<bigint>")
+    def codes(profile: pa.Array) -> pa.Array:
+        points = as_matrix(profile)
+        planes = np.random.default_rng(seed).normal(size=(PASSES_AT_ONCE, points.shape[1], CODE_BITS))
+        numbers = (points @ planes > 0) @ (1 << np.arange(CODE_BITS))
+        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * PASSES_AT_ONCE, numbers.T.ravel())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = []
+        for tile in _tiles(batches):
+            both = pa.concat_batches([*previous, tile])
+            for number in np.unique(both["pass"]):
+                points = both.filter(both["pass"].to_numpy() == number)
+                yield _best_matches(points, points, wanted, least)
+            previous = [tile]
+
+    coded = members.select("*", F.posexplode_outer(codes("profile")).alias("pass", "code"))
+    return coded.orderBy("pass", "code", "series_name").mapInArrow(compare, _MATCHES)

@@ -7,6 +7,7 @@ computes the expected counts of all pairs, and only those twenty-odd numbers com
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,16 +20,19 @@ from ratehouse.models.vectors import by_length, shaped_like, stable_sample, sum_
 from ratehouse.plans.monthly import by_month
 from ratehouse.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 REGIMES = ("loose", "neutral", "tight")
 # Scores are capped at this many deviations, so that a unit slip cannot claim a regime of its own.
 SCORE_LIMIT = 3.0
-WARM_START_PAIRS = 500
-MOST_ITERATIONS = 100
+# A pair with fewer months is measured against the typical spread of the others, not its own.
+MONTHS_FOR_OWN_SPREAD = 12
 # The fit is done when an iteration gains less log-likelihood per month than this.
 TOLERANCE = 1e-4
 
 _STATES = len(REGIMES)
 _COUNTS_SHAPE = (_STATES + 5, _STATES)
+_LEAST_SPREAD = 1e-9
 
 
 @dataclass(frozen=True)
@@ -39,11 +43,20 @@ class RegimeModel:
     transition: np.ndarray
     levels: np.ndarray
     variance: float
+    typical_spread: float | None = None
 
     @classmethod
-    def initial(cls) -> RegimeModel:
+    def initial(cls, typical_spread: float | None = None) -> RegimeModel:
         sticky = 0.85 * np.eye(_STATES) + 0.15 / _STATES
-        return cls(np.full(_STATES, 1 / _STATES), sticky, np.linspace(-1, 1, _STATES), 0.5)
+        levels = np.linspace(-1, 1, _STATES)
+        return cls(np.full(_STATES, 1 / _STATES), sticky, levels, 0.5, typical_spread)
+
+    def scores(self, factors: np.ndarray) -> np.ndarray:
+        """Each row's distances from its median, in deviations."""
+        is_short = self.typical_spread and factors.shape[1] < MONTHS_FOR_OWN_SPREAD
+        spread = self.typical_spread if is_short else _spreads(factors)
+        distances = factors - np.median(factors, axis=1, keepdims=True)
+        return np.clip(distances / spread, -SCORE_LIMIT, SCORE_LIMIT)
 
     def smooth(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """State probabilities by row and month, expected transitions, and the log-likelihood."""
@@ -68,7 +81,7 @@ class RegimeModel:
         """The expected counts of some pairs, in a form that adds up across pairs."""
         counts = np.zeros(_COUNTS_SHAPE)
         for _, factors in by_length(histories):
-            scores = _scores(factors)
+            scores = self.scores(factors)
             states, moves, likelihood = self.smooth(scores)
             moments = [np.einsum("pms,pm->s", states, scores**power) for power in range(3)]
             counts[:-1] += np.vstack([moves, states[:, 0].sum(axis=0), *moments])
@@ -87,20 +100,24 @@ class RegimeModel:
             (moves + 1) / (moves + 1).sum(axis=1, keepdims=True),
             levels,
             max(variance, 0.05),
+            self.typical_spread,
         )
         return model, likelihood[0] / months
 
 
-def real_regimes(silver: DataFrame, pairs: DataFrame, least_months: int = 12) -> DataFrame:
-    """Per pair and month, the likeliest regime, its probability, and when it began."""
-    histories = checkpoint(real_histories(silver, pairs, least_months))
-    model = fit_regimes(histories)
+def real_regimes(silver: DataFrame, pairs: DataFrame, **fitting: int) -> DataFrame:
+    """For every pair and real month, the likeliest regime, its probability, and when it began.
+
+    ``fitting`` is passed to :func:`fit_regimes`.
+    """
+    histories = checkpoint(real_histories(silver, pairs, least_months=1))
+    model = fit_regimes(histories, **fitting)
 
     @F.arrow_udf("array<struct<regime:string, probability:double>>")
     def likeliest(factors: pa.Array) -> pa.Array:
         chances = np.empty((len(factors.flatten()), _STATES))
         for places, matrix in by_length(factors):
-            chances[places] = model.smooth(_scores(matrix))[0][..., np.argsort(model.levels)]
+            chances[places] = model.smooth(model.scores(matrix))[0][..., np.argsort(model.levels)]
         fields = [pa.array(REGIMES).take(chances.argmax(axis=1)), chances.max(axis=1).clip(max=1)]
         return shaped_like(factors, pa.StructArray.from_arrays(fields, ["regime", "probability"]))
 
@@ -117,9 +134,14 @@ def real_regimes(silver: DataFrame, pairs: DataFrame, least_months: int = 12) ->
     )
 
 
-def fit_regimes(histories: DataFrame) -> RegimeModel:
-    """Fit to a small sample first, which leaves only a few iterations to run over all pairs."""
-    sample = stable_sample(histories, "real_factor", WARM_START_PAIRS)
+def fit_regimes(
+    histories: DataFrame, *, warm_start_pairs: int = 500, most_iterations: int = 100
+) -> RegimeModel:
+    """Fit to ``warm_start_pairs`` first, which leaves only a few iterations to run over all pairs.
+
+    A warning is logged if those have not converged after ``most_iterations``.
+    """
+    sample = stable_sample(histories, "real_factor", warm_start_pairs)
     factors = histories.select("real_factor")
 
     def on_sample(model: RegimeModel) -> np.ndarray:
@@ -128,19 +150,33 @@ def fit_regimes(histories: DataFrame) -> RegimeModel:
     def on_all(model: RegimeModel) -> np.ndarray:
         return sum_over_batches(factors, lambda batch: model.count(batch[0]), _COUNTS_SHAPE)
 
-    model = RegimeModel.initial()
+    model = RegimeModel.initial(_typical_spread(factors))
     for expected_counts in (on_sample, on_all):
-        best = -np.inf
-        for _ in range(MOST_ITERATIONS):
+        best, gain = -np.inf, np.inf
+        for _ in range(most_iterations):
             model, likelihood = model.refit(expected_counts(model))
-            if likelihood - best < TOLERANCE:
+            best, gain = likelihood, likelihood - best
+            if gain < TOLERANCE:
                 break
-            best = likelihood
+    if gain >= TOLERANCE:
+        log.warning("The regime model has not converged after %d iterations.", most_iterations)
     return model
 
 
-def _scores(factors: np.ndarray) -> np.ndarray:
-    """Each row's distances from its median, in deviations estimated from its middle 80%."""
-    low, middle, high = np.percentile(factors, [10, 50, 90], axis=1, keepdims=True)
-    deviation = np.maximum((high - low) / 2.563, 1e-9)
-    return np.clip((factors - middle) / deviation, -SCORE_LIMIT, SCORE_LIMIT)
+def _spreads(factors: np.ndarray) -> np.ndarray:
+    """Each row's standard deviation, estimated from its middle 80%."""
+    low, high = np.percentile(factors, [10, 90], axis=1, keepdims=True)
+    return np.maximum((high - low) / 2.563, _LEAST_SPREAD)
+
+
+def _typical_spread(factors: DataFrame) -> float | None:
+    """The geometric mean spread of the pairs that have enough months and are not constant."""
+
+    def log_sums(batch: pa.RecordBatch) -> np.ndarray:
+        spreads = np.concatenate([_spreads(matrix) for _, matrix in by_length(batch[0])])
+        logs = np.log(spreads[spreads > _LEAST_SPREAD])
+        return np.array([logs.sum(), len(logs)])
+
+    long_enough = factors.where(F.size("real_factor") >= MONTHS_FOR_OWN_SPREAD)
+    total, count = sum_over_batches(long_enough, log_sums, (2,))
+    return float(np.exp(total / count)) if count else None

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from ratehouse.analytics.identity import COMMON_YEARS, mirror_groups
+from ratehouse.analytics import identity
+from ratehouse.analytics.identity import mirror_groups
 from ratehouse.operators.graph import connected_groups, follow_chains
 from tests.support import dataset, months_of, rows_of, silver_rows
 
@@ -41,20 +42,50 @@ def test_groups_are_connected_over_any_number_of_links(spark):
     assert rows_of(found) == sorted((n, min(group)) for n, group in plain_groups(edges).items())
 
 
-@pytest.mark.parametrize("years", [4, 2 * COMMON_YEARS])
-def test_mirrors_and_their_direct_partners(spark, years):
+def random_variants(count, years, choices):
+    """For each series, which of so many versions of each year it holds."""
     rng = random.Random(years)
-    variants = {
-        f"series_{number:02}": {(2000 + year, rng.randrange(20)) for year in range(years)}
-        for number in range(40)
+    return {
+        f"series_{number:02}": {(2000 + year, rng.randrange(choices)) for year in range(years)}
+        for number in range(count)
     }
-    variants["twin"] = variants["series_00"]
-    rows = [
+
+
+def rows_holding(variants):
+    return [
         row
         for name, held in variants.items()
         for year, variant in held
         for row in silver_rows({name: range(variant, variant + 12)}, months_of(year, year))
     ]
+
+
+def test_counting_partners_grows_in_step_with_the_series(spark, monkeypatch):
+    extend, work = identity._with_one_more_year, []
+
+    def counting(sets):
+        extended = extend(sets)
+        work[-1] += extended.count()
+        return extended
+
+    monkeypatch.setattr(identity, "_with_one_more_year", counting)
+    for count in (1_000, 2_000):
+        work.append(0)
+        variants = random_variants(count, years=12, choices=10)
+        found = mirror_groups(dataset(spark, "silver_rates", rows_holding(variants)))
+        assert dict(rows_of(found, "series_name", "linked_series")) == {
+            name: sum(not held.isdisjoint(other) for other in variants.values()) - 1
+            for name, held in variants.items()
+        }
+    assert work[1] < 2.2 * work[0]
+
+
+@pytest.mark.parametrize(("years", "choices", "few"), [(4, 20, 64), (16, 20, 64), (7, 3, 2)])
+def test_mirrors_and_their_direct_partners(spark, monkeypatch, years, choices, few):
+    monkeypatch.setattr(identity, "FEW_VARIANTS", few)
+    variants = random_variants(40, years, choices)
+    variants["twin"] = variants["series_00"]
+    rows = rows_holding(variants)
     rows += silver_rows({"flat": [1] * 60, "flat_too": [1] * 60, "short": range(11)})
     rows += silver_rows({"short_too": range(11)})
 

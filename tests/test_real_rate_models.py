@@ -66,9 +66,18 @@ def test_planted_regimes_are_recovered(spark):
     assert np.mean(labels == np.concatenate(planted)) > 0.95
 
 
+def test_short_pairs_are_labelled_and_an_unfinished_fit_is_reported(spark, caplog):
+    series = {"long": [0, 1, 2] * 20, "one": [5], "calm": [5, 5.001, 5.002], "prices": [0] * 60}
+    silver = dataset(spark, "silver_rates", silver_rows(series))
+    pairs = dataset(spark, "series_pairs", [(n, name, "prices") for n, name in enumerate(series)])
+    regimes = real_regimes(silver, pairs, most_iterations=1).where("pair_id IN (1, 2)")
+    assert rows_of(regimes, "regime") == [("neutral",)] * 4
+    assert "has not converged" in caplog.text
+
+
 def test_every_month_gets_a_regime_and_switches_are_dated(spark, awkward_dir):
     found = rows_of(real_rate_regimes(spark, awkward_dir))
-    histories = plain_histories(awkward_dir, 12)
+    histories = plain_histories(awkward_dir, 1)
     assert [row[:2] for row in found] == [(p, m) for p, months in histories.items() for m in months]
 
     current = {}
