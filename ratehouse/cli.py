@@ -13,9 +13,10 @@ from ratehouse.operators.quality import DataQualityError
 from ratehouse.plans.bronze import load_bronze
 from ratehouse.plans.config import EXPECTED_MONTHS, Config
 from ratehouse.plans.gold import load_gold
+from ratehouse.plans.reconciliation import compare_gold, repair_gold
 from ratehouse.plans.silver import load_silver
 from ratehouse.plans.tables import LAYERS, SILVER
-from ratehouse.plans.upkeep import export_silver
+from ratehouse.plans.upkeep import export_silver, merge_small_folders, unused_folders
 from ratehouse.plans.views import create_pair_view, create_series_views
 from ratehouse.plans.workflow import audit_layers, run_workflow
 from ratehouse.registry import STREAM_JOBS, all_queries
@@ -63,8 +64,17 @@ def _gold(args: Namespace) -> None:
 
 
 def _audit(args: Namespace) -> None:
-    """Report the rows and duplicate keys of the stored layers."""
-    audit_layers(build_session(), _config(args))
+    """Report the rows and duplicate keys of each stored series and pair. Nothing is created."""
+    _emit(audit_layers(build_session(), _config(args)).datasets, args.output)
+
+
+def _reconcile(args: Namespace) -> None:
+    """Find the months of gold that are missing, stale or unsupported by silver."""
+    warehouse = _warehouse(args)
+    gold = warehouse.table(GOLD)
+    basis = warehouse.table(SILVER).read(), _pairs(args), args.expected_months
+    findings = repair_gold(gold, *basis) if args.repair else compare_gold(gold.read(), *basis)
+    _emit(findings.where("status != 'current'").drop("due"), args.output)
 
 
 def _validate(args: Namespace) -> None:
@@ -86,12 +96,18 @@ def _views(args: Namespace) -> None:
     create_pair_view(warehouse, args.pair_id, args.interest, args.inflation)
 
 
-def _unused(args: Namespace) -> None:
-    """List the data folders that the stored layers no longer use."""
+def _compact(args: Namespace) -> None:
+    """Merge the many small folders that frequent loads leave in the stored layers."""
     warehouse = _warehouse(args)
     for spec in LAYERS:
-        for folder in warehouse.table(spec).unused_folders():
-            print(folder)
+        merged = merge_small_folders(warehouse.table(spec), args.least_folders)
+        log.info("%s: %d partitions rewritten", spec.name, len(merged))
+
+
+def _unused(args: Namespace) -> None:
+    """List the data folders that no table of the schema uses any longer."""
+    for folder in unused_folders(_config(args).warehouse(build_session(), create=False)):
+        print(folder)
 
 
 def _stream(args: Namespace) -> None:
@@ -110,9 +126,17 @@ def _list(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a report, model or dry run over a folder of datasets."""
-    result = all_queries()[args.name](build_session(), args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    query, options = all_queries()[args.name], {}
+    if "folder" in inspect.signature(query).parameters:
+        if not args.folder:
+            raise SystemExit(f"{args.name} writes files; say where with --folder.")
+        options["folder"] = args.folder
+    _emit(query(build_session(), args.data_dir, **options), args.output)
+
+
+def _emit(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)
 
@@ -157,14 +181,18 @@ def _parser() -> ArgumentParser:
     command("bronze", _bronze, *load, _folder_options, _series_option)
     command("silver", _silver, *load, _series_option, _silver_options)
     command("gold", _gold, *load, _gold_options)
-    command("audit", _audit, _table_options)
+    command("audit", _audit, _table_options, _output_option)
+    reconcile = command("reconcile", _reconcile, _table_options, _gold_options, _output_option)
+    reconcile.add_argument("--repair", action="store_true", help="upsert what is missing or stale")
     command("validate", _validate, _folder_options, _series_option)
     command("export", _export, _table_options).add_argument("output", help="folder to write to")
     command("views", _views, _table_options, _view_options)
+    compact = command("compact", _compact, _table_options)
+    compact.add_argument("--least-folders", type=int, default=8, help="default: %(default)s")
     command("unused", _unused, _table_options)
     command("stream", _stream, _table_options, _stream_options)
     command("list", _list)
-    command("query", _query, _query_options)
+    command("query", _query, _query_options, _output_option)
     return parser
 
 
@@ -227,4 +255,8 @@ def _stream_options(parser: ArgumentParser) -> None:
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     parser.add_argument("data_dir")
+    parser.add_argument("--folder", help="where a query that writes files is to put them")
+
+
+def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the whole result; default: show 20 rows")

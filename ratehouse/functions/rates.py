@@ -1,6 +1,8 @@
 """Arithmetic on rates in percent. Arguments are column names or SQL expressions."""
 
-from pyspark.sql import Column, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ratehouse.functions.parsing import RATE_TYPE
@@ -43,11 +45,28 @@ def published_real_rate(interest: str, inflation: str) -> Column:
     return F.expr(f"try_cast({rate} AS {RATE_TYPE})")
 
 
-def accumulated_rate(rate: str, window: WindowSpec) -> Column:
-    """Rates compounded over a window, in percent, as a double.
+def rounded_factor(rate: str) -> Column:
+    """A rate's growth factor, rounded to 9 places, in billionths; null unless it is positive."""
+    return F.expr(f"nullif(greatest(bigint(round(1 + {rate} * 0.01, 9) * 1000000000), 0), 0)")
+
+
+def accumulated_rate(factors: Sequence[str]) -> Column:
+    """Up to 12 :func:`rounded_factor` columns compounded, in percent, to within 0.00000001.
 
-    Each factor is rounded to 9 places. Factors that are not positive are skipped, and the result is
-    null if none is left.
+    Null factors are skipped. The result is null if none is left, or if it is too large. Doubles are
+    exact enough up to a thousandfold growth. Beyond that, the factors' digits are multiplied as
+    decimals and their powers of ten are added apart, so that no step loses digits or overflows.
     """
-    factor = F.expr(f"double(round(1 + {rate} * 0.01, 9))")
-    return (F.product(F.when(factor > 0, factor)).over(window) - 1) * 100
+    product = " * ".join(f"coalesce({factor} / 1e9, 1)" for factor in factors)
+    precise = f"""aggregate(
+        array_compact(array({", ".join(factors)})),
+        named_struct('digits', cast(1 AS decimal(38,25)), 'power', 0),
+        (p, f) -> named_struct(
+            'digits', cast(p.digits * cast(concat(f, 'E-', length(f) - 1) AS decimal(19,18))
+                           AS decimal(38,25)),
+            'power', p.power + length(f) - 10),
+        p -> try_cast(concat(p.digits, 'E', p.power) AS decimal(30,20)))"""
+    return F.expr(f"""
+        CASE WHEN coalesce({", ".join(factors)}) IS NULL THEN NULL
+             WHEN {product} < 1000 THEN cast(({product} - 1) * 100 AS {RATE_TYPE})
+             ELSE try_cast(({precise} - 1) * 100 AS {RATE_TYPE}) END""")

@@ -56,16 +56,18 @@ def require_unique_keys(
     Only two hashes of each key are shuffled, at about half the cost. If those never repeat, no key
     does; otherwise the keys themselves are compared.
     """
-    hashes = {
-        name: tables[name].select(F.xxhash64(*key).alias("high"), F.hash(*key).alias("low"))
-        for name, key in keys.items()
-    }
+    hashes = {name: tables[name].select(*key_hashes(key)) for name, key in keys.items()}
     report = audit_tables(hashes, dict.fromkeys(keys, ("high", "low"))).collect()
     if not all(table.passed for table in report):
         report = audit_tables(tables, keys, strict=True).collect()
     return {table.table_name: table for table in report}
 
 
+def key_hashes(key: Sequence[str]) -> tuple[Column, Column]:
+    """``high`` and ``low``: 96 bits of hash, which equal keys share."""
+    return F.xxhash64(*key).alias("high"), F.hash(*key).alias("low")
+
+
 def without_single_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows left after a cheap pass, by hash, has ruled out keys that occur only once.
 

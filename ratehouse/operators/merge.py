@@ -35,8 +35,7 @@ def fold(
     """A merge in which ``combine`` reduces the old and new rows of each key, as by adding them."""
     if not _are_few(source_rows):
         return combine(target.unionByName(source))
-    touched = _join_on_key(target, F.broadcast(source), key, "left_semi")
-    folded = combine(touched.unionByName(source))
+    folded = combine(touched(target, source, key, source_rows).unionByName(source))
     return untouched(target, source, key, source_rows).unionByName(folded)
 
 
@@ -47,16 +46,22 @@ def unseen(
     if not _are_few(source_rows):
         return _join_on_key(source, target.hint("merge"), key, "left_anti")
     # A target holds each key once, so there are no more matches than source rows.
-    matches = _join_on_key(target, F.broadcast(source), key, "left_semi")
+    matches = touched(target, source, key, source_rows)
     return _join_on_key(source, F.broadcast(matches), key, "left_anti")
 
 
+def touched(
+    target: DataFrame, source: DataFrame, key: Sequence[str], source_rows: int | None = None
+) -> DataFrame:
+    """The target's rows whose key the source has."""
+    return _join_on_key(target, _with_strategy(source, source_rows), key, "left_semi")
+
+
 def untouched(
     target: DataFrame, source: DataFrame, key: Sequence[str], source_rows: int | None = None
 ) -> DataFrame:
     """The target's rows whose key the source lacks."""
-    strategy = "broadcast" if _are_few(source_rows) else "merge"
-    return _join_on_key(target, source.hint(strategy), key, "left_anti")
+    return _join_on_key(target, _with_strategy(source, source_rows), key, "left_anti")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -73,6 +78,10 @@ def _are_few(rows: int | None) -> bool:
     return rows is not None and rows <= MOST_BROADCAST_ROWS
 
 
+def _with_strategy(source: DataFrame, rows: int | None) -> DataFrame:
+    return source.hint("broadcast" if _are_few(rows) else "merge")
+
+
 def _join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     if not key:
         raise ValueError("A merge needs at least one key column.")

@@ -17,9 +17,6 @@ ROWS_PER_SALT = 20_000
 PIECES_PER_TASK = 8
 # Hot keys are spotted in a sample that sees about this many of the rows of one salt.
 SAMPLED_PER_SALT = 50
-# Bounds the broadcast list of hot keys. A key outside it has under 1/10,000 of the rows, and is
-# joined like any other.
-MAX_HOT_KEYS = 10_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -34,23 +31,22 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+def find_hot_keys(
+    rows: DataFrame, key: Sequence[str], *, with_nulls: bool = True
+) -> DataFrame | None:
     """The keys with too many rows for one task and the ``_salts`` each needs, or None.
 
-    Their sizes are estimates. They decide only how work is spread, never what it returns.
+    A hot key has more rows than one piece of an even split, so there are fewer such keys than
+    pieces, which bounds the broadcast. Sizes are estimates, and decide only how work is spread.
     """
     fraction = min(1.0, SAMPLED_PER_SALT / ROWS_PER_SALT)
-    most_salts = PIECES_PER_TASK * task_count(rows.sparkSession)
-    hot = checkpoint(
-        rows.select(*key)
-        .sample(fraction, seed=0)
-        .groupBy(*key)
-        .agg(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-        .withColumn("_salts", F.least("_salts", F.lit(most_salts)))
-    )
+    pieces = PIECES_PER_TASK * task_count(rows.sparkSession)
+    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg(F.count("*").alias("_rows"))
+    sizes = sizes if with_nulls else sizes.dropna()
+    total = sizes.agg(F.sum("_rows")).scalar()
+    salts = F.least(F.ceil(F.col("_rows") / (fraction * ROWS_PER_SALT)), F.lit(pieces))
+    is_hot = (salts > 1) & (F.col("_rows") * pieces > total)
+    hot = checkpoint(sizes.where(is_hot).select(*key, salts.alias("_salts")))
     return None if hot.isEmpty() else F.broadcast(hot)
 
 
@@ -89,11 +85,11 @@ def salted_join(
 ) -> DataFrame:
     """Join on a key that may be skewed in ``many`` but is not in ``few``.
 
-    If either side is small enough to be broadcast, this is a plain join.
+    If a side can be broadcast, as ``many`` can only in an inner join, this is a plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}.")
-    if not (is_small(many if counted is None else counted) or is_small(few)):
+    if not (is_small(few) or how == "inner" and is_small(many if counted is None else counted)):
         many, few, key = spread_hot_keys(many, few, key, counted)
     return many.join(few, list(key), how).drop(SALT)
 

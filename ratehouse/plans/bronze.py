@@ -34,7 +34,7 @@ def load_bronze(spark: SparkSession, config: Config, uploads: DataFrame | None =
     refusals = record_refusals(warehouse, BRONZE.name, refused_uploads(checked), config.strict)
     stamp = now()
     change = warehouse.table(BRONZE).stage_insert(bronze_rows(checked, stamp))
-    return Load(change, refusals, stamp).publish()
+    return Load(change, refusals, stamp).expecting_rows(warehouse, config.strict).publish()
 
 
 def bronze_rows(checked: DataFrame, stamp: datetime) -> DataFrame:

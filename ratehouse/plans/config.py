@@ -29,7 +29,8 @@ class Config:
         expected_months: The rows that a pair must have in gold; None accepts any number.
         latest_wins: Where files overlap, take the newest instead of refusing the series.
         since: Write to silver only what bronze has gained from this time on, instead of all of it.
-        strict: Fail before writing if anything is refused, instead of loading the rest.
+        strict: Fail before publishing if anything is refused or there is nothing to load.
+        allow_empty: Let a run go on past a layer that had nothing to load.
     """
 
     catalog: str
@@ -41,6 +42,7 @@ class Config:
     latest_wins: bool = False
     since: datetime | None = None
     strict: bool = False
+    allow_empty: bool = False
 
     def __post_init__(self) -> None:
         check_identifier(self.catalog, "catalog")
@@ -49,8 +51,8 @@ class Config:
             given = getattr(self, name)
             object.__setattr__(self, name, (given,) if isinstance(given, str) else tuple(given))
 
-    def warehouse(self, spark: SparkSession) -> Warehouse:
-        return Warehouse(spark, self.catalog, self.schema, self.location)
+    def warehouse(self, spark: SparkSession, *, create: bool = True) -> Warehouse:
+        return Warehouse(spark, self.catalog, self.schema, self.location, create=create)
 
 
 @contextmanager
@@ -58,6 +60,7 @@ def trial(spark: SparkSession, **settings: object) -> Iterator[Config]:
     """A config for a dry run: a new schema and an empty raw folder in the shared scratch space.
 
     The schema is dropped on leaving. DataFrames read from its tables last as long as the session.
+    By default an empty layer does not stop a dry run, whose empty result says as much.
     """
     folder = new_folder(spark, "trial")
     config = Config(
@@ -65,7 +68,7 @@ def trial(spark: SparkSession, **settings: object) -> Iterator[Config]:
         f"trial_{uuid.uuid4().hex}",
         raw_folders=[f"{folder}/raw"],
         location=f"{folder}/tables",
-        **settings,
+        **{"allow_empty": True, **settings},
     )
     schema = f"`{config.catalog}`.`{config.schema}`"
     spark.sql(f"CREATE SCHEMA {schema} LOCATION {{folder}}", folder=f"{folder}/schema")

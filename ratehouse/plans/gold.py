@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import month_start
 from ratehouse.functions.parsing import RATE_TYPE
-from ratehouse.functions.rates import accumulated_rate, exact_mean, published_real_rate
+from ratehouse.functions.rates import accumulated_rate, exact_mean, published_real_rate, rounded_factor
 from ratehouse.operators import quality
-from ratehouse.operators.ordered import between_dates_of
+from ratehouse.operators.ordered import around_months_of
 from ratehouse.operators.skew import prefilter, salted_join
 from ratehouse.plans.config import Config
 from ratehouse.plans.loads import Load, now, record_refusals
-from ratehouse.plans.monthly import by_month, pair_months, pair_series, series_months
+from ratehouse.plans.monthly import (
+    ON_BOTH_SIDES,
+    by_month,
+    pair_months,
+    pair_series,
+    series_months,
+    side_by_side,
+)
 from ratehouse.plans.tables import GOLD, SILVER
-from ratehouse.scratch import checkpoint
+from ratehouse.scratch import checkpoint, materialize
 from ratehouse.sources.warehouse import StoredTable
 
 WINDOW_ROWS = 12
@@ -25,6 +32,7 @@ INPUTS = ("interest_avg_month_pct", "inflation_month_pct")
 RATES = ("real_interest_month_pct", "real_interest_accumulated_12m_pct")
 COLUMNS = (*GOLD.key, *INPUTS, *RATES)
 PAIR_LABEL = "concat('pair ', pair_id)"
+_IS_DEFINED = "inflation_month_pct != -100"
 
 
 def gold_rules(expected_months: int | None) -> quality.Rules:
@@ -38,15 +46,7 @@ def candidate_months(silver: DataFrame, pairs: DataFrame) -> DataFrame:
     ``row_count`` is the month's number of inflation values and ``undefined_rows`` the number that
     are -100. The inflation is null unless there is exactly one.
     """
-    months = series_months(silver, F.expr("count_if(value_pct = -100) AS undefined"))
-    only_inflation = F.expr("if(inflation_rows = 1, inflation_total, NULL)")
-    return pair_months(pairs, months).select(
-        *GOLD.key,
-        exact_mean("interest_total", "interest_rows").alias("interest_avg_month_pct"),
-        only_inflation.cast(RATE_TYPE).alias("inflation_month_pct"),
-        F.expr("inflation_rows AS row_count"),
-        F.expr("inflation_undefined AS undefined_rows"),
-    )
+    return _as_inputs(pair_months(pairs, _series_months(silver)))
 
 
 def with_real_rates(months: DataFrame, in_order: WindowSpec | None = None) -> DataFrame:
@@ -54,15 +54,17 @@ def with_real_rates(months: DataFrame, in_order: WindowSpec | None = None) -> Da
 
     A rate that overflows is null. If it is the accumulation, ``overflow`` is set.
     """
-    trailing = (in_order or by_month()).rowsBetween(1 - WINDOW_ROWS, Window.currentRow)
+    in_order = in_order or by_month()
+    earlier = {f"_factor{back}": F.lag("_factor", back).over(in_order) for back in range(1, WINDOW_ROWS)}
+    factors = ["_factor", *earlier]
+    rate, accumulated = RATES
     return (
-        months.withColumn("real_interest_month_pct", published_real_rate(*INPUTS))
-        .withColumn("_accumulated", accumulated_rate("real_interest_month_pct", trailing))
-        .selectExpr(
-            "* EXCEPT (_accumulated)",
-            f"try_cast(_accumulated AS {RATE_TYPE}) AS real_interest_accumulated_12m_pct",
-            "_accumulated IS NOT NULL AND real_interest_accumulated_12m_pct IS NULL AS overflow",
-        )
+        months.withColumn(rate, published_real_rate(*INPUTS))
+        .withColumn("_factor", rounded_factor(rate))
+        .withColumns(earlier)
+        .withColumn(accumulated, accumulated_rate(factors))
+        .withColumn("overflow", F.coalesce(*factors).isNotNull() & F.isnull(accumulated))
+        .drop(*factors)
     )
 
 
@@ -82,8 +84,21 @@ def load_gold(
     warehouse = config.warehouse(spark)
     if silver is None:
         silver = warehouse.table(SILVER).read()
-    months = checkpoint(with_real_rates(candidate_months(silver, pairs)))
+    months, failed = checked_months(silver, pairs, config.expected_months)
+    refusals = record_refusals(warehouse, GOLD.name, failed, config.strict)
 
+    accepted = months.join(refusals, "pair_id", "left_anti")
+    stamp = now()
+    rows = accepted.select(*COLUMNS, F.lit(stamp).alias("updated_at"))
+    load = Load(warehouse.table(GOLD).stage_upsert(rows), refusals, stamp)
+    return load.expecting_rows(warehouse, config.strict).publish()
+
+
+def checked_months(
+    silver: DataFrame, pairs: DataFrame, expected_months: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The months of all pairs with their rates, and the pairs that fail :func:`gold_rules`."""
+    months = checkpoint(with_real_rates(candidate_months(silver, pairs)))
     # The checks see a month with several inflation values as that many rows with one key.
     key_counts = months.selectExpr(
         "pair_id",
@@ -92,15 +107,9 @@ def load_gold(
         " AS null_real_interest_month_pct",
         "int(overflow) AS null_real_interest_accumulated_12m_pct",
     )
-    rules = gold_rules(config.expected_months)
+    rules = gold_rules(expected_months)
     report = quality.summarize(key_counts, rules, ["pair_id"], expected=pairs.select("pair_id"))
-    failed = quality.failures(report, rules, F.expr(PAIR_LABEL))
-    refusals = record_refusals(warehouse, GOLD.name, failed, config.strict)
-
-    accepted = months.join(refusals, "pair_id", "left_anti")
-    stamp = now()
-    rows = accepted.select(*COLUMNS, F.lit(stamp).alias("updated_at"))
-    return Load(warehouse.table(GOLD).stage_upsert(rows), refusals, stamp).publish()
+    return months, quality.failures(report, rules, F.expr(PAIR_LABEL))
 
 
 def rebuild_gold(gold: StoredTable, silver: DataFrame, pairs: DataFrame) -> None:
@@ -159,30 +168,41 @@ def _old_and_new_inputs(
     stored: DataFrame, silver: DataFrame, changed: DataFrame, pairs: DataFrame
 ) -> DataFrame:
     """Per month of the pairs that name a changed series, the ``old`` and ``new`` inputs, if any."""
-    touched = checkpoint(
-        changed.groupBy("series_name").agg(
-            month_start(F.min("reference_date")).alias("first_day"),
-            F.last_day(F.max("reference_date")).alias("last_day"),
-        )
-    )
-    uses = salted_join(pair_series(pairs), touched, ["series_name"], "left_semi")
-    affected = checkpoint(pairs.join(uses, "pair_id", "left_semi"))
-    span = between_dates_of(touched, "first_day", "last_day")
+    touched = changed.select("series_name", month_start("reference_date").alias("reference_month"))
+    reached = salted_join(pair_series(pairs), touched.distinct(), ["series_name"])
+    due = materialize(reached.select(*GOLD.key).distinct().join(pair_series(pairs), "pair_id"))
+
+    needed = silver.where(around_months_of(due, "reference_month", "reference_date"))
+    months = _series_months(prefilter(needed, due.select("series_name")))
+    sides = salted_join(due, months, ["series_name", "reference_month"]).drop("series_name")
+    fresh = _as_inputs(side_by_side(sides).where(ON_BOTH_SIDES)).where(_IS_DEFINED)
 
-    in_span = silver.where(f"reference_date {span}")
-    needed = prefilter(in_span, pair_series(affected).select("series_name"))
     inputs = f"struct({', '.join(INPUTS)})"
-    old = stored.join(affected, "pair_id", "left_semi").selectExpr(*GOLD.key, f"{inputs} AS old")
-    fresh = _defined_months(needed, affected).selectExpr(*GOLD.key, f"{inputs} AS fresh")
+    old = stored.join(due, "pair_id", "left_semi").selectExpr(*GOLD.key, f"{inputs} AS old")
     return (
-        old.unionByName(fresh, allowMissingColumns=True)
+        old.unionByName(fresh.selectExpr(*GOLD.key, f"{inputs} AS fresh"), allowMissingColumns=True)
+        .unionByName(due.selectExpr(*GOLD.key, "true AS due"), allowMissingColumns=True)
         .repartition("pair_id")
         .groupBy(*GOLD.key)
-        .agg(F.max("old").alias("old"), F.max("fresh").alias("fresh"))
-        .selectExpr(*GOLD.key, "old", f"if(reference_month {span}, fresh, old) AS new")
+        .agg(*(F.max(name).alias(name) for name in ("old", "fresh", "due")))
+        .selectExpr(*GOLD.key, "old", "if(due, fresh, old) AS new")
+    )
+
+
+def _series_months(silver: DataFrame) -> DataFrame:
+    return series_months(silver, F.expr("count_if(value_pct = -100) AS undefined"))
+
+
+def _as_inputs(paired: DataFrame) -> DataFrame:
+    only_inflation = F.expr("if(inflation_rows = 1, inflation_total, NULL)")
+    return paired.select(
+        *GOLD.key,
+        exact_mean("interest_total", "interest_rows").alias("interest_avg_month_pct"),
+        only_inflation.cast(RATE_TYPE).alias("inflation_month_pct"),
+        F.expr("inflation_rows AS row_count"),
+        F.expr("inflation_undefined AS undefined_rows"),
     )
 
 
 def _defined_months(silver: DataFrame, pairs: DataFrame) -> DataFrame:
-    months = candidate_months(silver, pairs)
-    return months.where("inflation_month_pct != -100").select(*GOLD.key, *INPUTS)
+    return candidate_months(silver, pairs).where(_IS_DEFINED).select(*GOLD.key, *INPUTS)

@@ -2,11 +2,11 @@
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratehouse.operators import quality
@@ -23,16 +23,31 @@ _REFUSAL_COLUMNS = (
 
 @dataclass(frozen=True)
 class Load:
-    """One layer's change, the datasets left out of it, and the time stamped on its rows."""
+    """One layer's change, the datasets left out of it, and the time stamped on its rows.
+
+    ``emptiness`` is the error to raise for a source that had no row to offer.
+    """
 
     change: StagedChange
     refusals: DataFrame
     stamp: datetime
+    emptiness: quality.DataQualityError | None = None
 
     @property
     def table(self) -> StoredTable:
         return self.change.table
 
+    def expecting_rows(self, warehouse: Warehouse, strict: bool) -> Self:
+        """Log a refusal of the whole source if it offered no row; raise as well if ``strict``."""
+        if self.change.offered:
+            return self
+        layer = self.table.spec.name
+        failure = Row(dataset=f"source of {layer}", rule="empty", columns=None)
+        fields = (F.lit(value).cast("string").alias(name) for name, value in failure.asDict().items())
+        failed = warehouse.spark.range(0, 1, 1, 1).select(*fields, F.lit(0).alias("row_count"))
+        report = record_refusals(warehouse, layer, failed, strict)
+        return replace(self, emptiness=quality.DataQualityError([failure], 1, report))
+
     def publish(self) -> Self:
         """Make the load visible to readers."""
         self.change.publish()
@@ -76,3 +91,12 @@ def record_refusals(warehouse: Warehouse, layer: str, failed: DataFrame, strict:
     elif refused := refusals.count():
         log.warning("%s refused %d datasets; see %s", layer, refused, table)
     return refusals
+
+
+def past_refusals(warehouse: Warehouse, layer: str) -> DataFrame | None:
+    """What earlier loads of a layer refused, or None if no load has run."""
+    folder = warehouse.root / REFUSALS_TABLE
+    if not folder.exists():
+        return None
+    reader = warehouse.spark.read.schema(_REFUSAL_COLUMNS).option("recursiveFileLookup", True)
+    return reader.parquet(folder.as_pattern()).where(F.col("layer") == layer)

@@ -6,6 +6,7 @@ without touching any table of yours. With ``strict``, the first step that refuse
 ``DataQualityError``.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import reduce
@@ -16,15 +17,16 @@ from pyspark.sql import functions as F
 from ratehouse.functions.dates import utc_midnight
 from ratehouse.functions.parsing import parse_date
 from ratehouse.operators import merge
-from ratehouse.plans import gold, upkeep
+from ratehouse.plans import gold, reconciliation, upkeep
 from ratehouse.plans.bronze import load_bronze, merge_record_batch
 from ratehouse.plans.config import EXPECTED_MONTHS, Config, trial
+from ratehouse.plans.loads import Load
 from ratehouse.plans.records import as_bronze, latest_records, valid_records
 from ratehouse.plans.silver import load_silver, split_by_validity, stage_silver, upsert_latest
 from ratehouse.plans.tables import GOLD, OBSERVATION_KEY, RECORD_KEY, SILVER
 from ratehouse.plans.uploads import IS_MAIN_FILE, first_uploads, last_uploads
-from ratehouse.plans.workflow import Run, run_workflow
-from ratehouse.scratch import checkpoint, new_folder
+from ratehouse.plans.workflow import Run, attempt_workflow, run_workflow
+from ratehouse.scratch import checkpoint, materialize, new_folder
 from ratehouse.sources.datasets import read_dataset, read_datasets
 from ratehouse.sources.raw_folders import land_uploads, read_raw_folders
 
@@ -85,10 +87,9 @@ def silver_load(spark: SparkSession, data_dir: str, *, strict: bool = False) ->
     records, stored = read_datasets(spark, data_dir, "raw_observations", "silver_rates")
     with trial(spark, strict=strict) as config:
         _store_silver(spark, config, stored)
-        bronze = checkpoint(as_bronze(records))
-        load = load_silver(spark, config, bronze, expected=records.select("series_name").distinct())
-    loaded = F.col("updated_at") == F.lit(load.stamp)
-    return load.table.read().withColumn("loaded", loaded).drop("updated_at")
+        # Only a series with incomplete records can be in the log and yet have no bronze rows.
+        doubtful = records.where("data IS NULL OR valor IS NULL").select("series_name")
+        return _with_loaded_flag(load_silver(spark, config, as_bronze(records), expected=doubtful))
 
 
 def silver_incremental_load(
@@ -96,12 +97,14 @@ def silver_incremental_load(
 ) -> DataFrame:
     """Spare a routine silver load the rewriting of all history.
 
-    Returns the rows written: those that reached bronze from ``since`` on. Their series are checked
-    whole, because a new record may clash with an old one.
+    Only the records that reached bronze from ``since`` on are upserted into stored silver. A series
+    is refused if one of them fails typing or repeats a date. Returns the whole table; ``loaded``
+    marks the rows written.
     """
-    bronze = checkpoint(as_bronze(read_dataset(spark, data_dir, "raw_observations")))
+    records, stored = read_datasets(spark, data_dir, "raw_observations", "silver_rates")
     with trial(spark, since=since) as config:
-        return load_silver(spark, config, bronze).table.read().drop("updated_at")
+        _store_silver(spark, config, stored)
+        return _with_loaded_flag(load_silver(spark, config, materialize(as_bronze(records))))
 
 
 def silver_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +167,19 @@ def gold_incremental_refresh(
         return gold.refresh_gold(table, revised, late, pairs, withdraw=False)
 
 
+def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find and repair the months in which stored gold no longer follows from silver.
+
+    Gold is stored from the main files and held against the typed table. One row per pair and month
+    of either, with its ``status`` before the repair.
+    """
+    silver, pairs = read_datasets(spark, data_dir, "silver_rates", "series_pairs")
+    with trial(spark) as config:
+        table = _run_main_files(spark, data_dir, config).loads["gold"].table
+        findings = reconciliation.repair_gold(table, silver, pairs, config.expected_months)
+    return findings.drop("due")
+
+
 def workflow_full_run(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Take the current main files through bronze, silver, gold and the audit.
 
@@ -197,8 +213,8 @@ def workflow_rerun_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
         load.change.counts().select(
             F.lit(number).alias("run_number"),
             F.lit(name).alias("table_name"),
-            F.lit(run.audit[name].row_count).cast("long").alias("row_count"),
-            F.lit(run.audit[name].duplicate_key_count).cast("long").alias("duplicate_key_count"),
+            F.lit(run.audit.totals[name].row_count).cast("long").alias("row_count"),
+            F.lit(run.audit.totals[name].duplicate_key_count).cast("long").alias("duplicate_key_count"),
             "inserted_rows",
             "matched_rows",
         )
@@ -208,6 +224,28 @@ def workflow_rerun_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, evidence)
 
 
+def workflow_run_log(
+    spark: SparkSession,
+    data_dir: str,
+    earlier_runs: Sequence[date] = (date(2023, 1, 1), date(2025, 1, 1)),
+) -> DataFrame:
+    """Show what each task does as files arrive, and that an empty load stops the tasks after it.
+
+    The workflow runs over the main files as of each of ``earlier_runs``, then over the current ones.
+    One row per run and task, with its status and the rows offered and stored.
+    """
+    uploads, pairs = read_datasets(spark, data_dir, "raw_files", "series_pairs")
+    uploads = uploads.where(IS_MAIN_FILE)
+    arrivals = [uploads.where(F.col("uploaded_at") < utc_midnight(day)) for day in earlier_runs]
+    logs = []
+    with trial(spark, allow_empty=False) as config:
+        for number, arrived in enumerate([*arrivals, uploads], start=1):
+            land_uploads(last_uploads(arrived), config.raw_folders[0])
+            tasks = attempt_workflow(spark, config, pairs).tasks
+            logs.append(tasks.select(F.lit(number).alias("run_number"), "*"))
+    return reduce(DataFrame.union, logs)
+
+
 def workflow_restart(
     spark: SparkSession, data_dir: str, first_run: date = date(2025, 1, 1)
 ) -> DataFrame:
@@ -327,6 +365,11 @@ def export_series_files(spark: SparkSession, data_dir: str, folder: str | None =
     return upkeep.export_silver(silver, folder or new_folder(spark, "export"))
 
 
+def _with_loaded_flag(load: Load) -> DataFrame:
+    loaded = F.col("updated_at") == F.lit(load.stamp)
+    return load.table.read().withColumn("loaded", loaded).drop("updated_at")
+
+
 def _store_silver(spark: SparkSession, config: Config, rows: DataFrame) -> None:
     config.warehouse(spark).table(SILVER).stage_replace(rows).publish()
 

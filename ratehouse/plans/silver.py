@@ -7,7 +7,7 @@ from ratehouse.operators import quality
 from ratehouse.operators.merge import last_per_key
 from ratehouse.operators.skew import salted_join
 from ratehouse.plans.config import Config
-from ratehouse.plans.loads import Load, now, record_refusals
+from ratehouse.plans.loads import Load, now, past_refusals, record_refusals
 from ratehouse.plans.records import faulty_records, latest_records, valid_records, with_types
 from ratehouse.plans.tables import BRONZE, OBSERVATION_KEY, QUARANTINE, SILVER, TYPED_RECORDS
 from ratehouse.plans.uploads import FILE_KEY, UPLOAD_ORDER
@@ -28,6 +28,9 @@ def load_silver(
     A series is refused whole, and keeps its stored rows, if a record fails typing or a date comes
     twice. So is a series that is ``expected``, or named in the config, but has no records. With
     ``config.latest_wins`` the checks apply to each file, and the newest good file decides a date.
+
+    With ``config.since``, only the new records and any older ones of the same dates are typed and
+    checked. Bronze never loses a row, so what an earlier load refused for a fault stays refused.
     """
     return stage_silver(spark, config, bronze, expected).publish()
 
@@ -40,31 +43,40 @@ def stage_silver(
 ) -> Load:
     """All of :func:`load_silver` short of publishing."""
     warehouse = config.warehouse(spark)
-    if bronze is None:
-        bronze = warehouse.table(BRONZE).read()
+    stored = warehouse.table(BRONZE) if bronze is None else None
+    records = bronze = stored.read() if stored else bronze
+    is_new = F.col("ingested_at") >= config.since if config.since else F.lit(True)
+    if config.since:
+        new = bronze.where(is_new)
+        same_months = stored.read(stored.partitions_of(new)) if stored else bronze
+        # A valid date has one spelling, so old records of the same date are found by their text.
+        dates = new.select("series_name", "data").distinct()
+        rivals = salted_join(same_months.where(~is_new), dates, dates.columns, "left_semi")
+        records = new.unionByName(rivals)
     if config.series:
-        bronze = bronze.where(F.col("series_name").isin(*config.series))
+        records = records.where(F.col("series_name").isin(*config.series))
         expected = spark.createDataFrame([(name,) for name in config.series], "series_name string")
-    absent = None if expected is None else expected.subtract(_series_in(bronze))
-
-    is_new = F.lit(True)
-    if config.since:
-        # A series with new records is still checked whole, since they may clash with its old ones.
-        is_new = F.col("ingested_at") >= config.since
-        changed = materialize(_series_in(bronze.where(is_new)))
-        bronze = salted_join(bronze, changed, ["series_name"], "left_semi")
+    if expected is not None and (config.since or config.latest_wins):
+        expected = expected.subtract(bronze.select("series_name").distinct())
 
+    typed = materialize(with_types(records).drop("data", "valor"))
     unit = FILE_KEY if config.latest_wins else ("series_name",)
-    report = quality.check(with_types(bronze), SILVER_RULES, unit, expected=absent)
-    failed = quality.failures(report, SILVER_RULES, F.concat_ws(" ", *unit))
+    dataset = F.concat_ws(" ", *unit)
+    report = quality.check(typed, SILVER_RULES, unit, expected=expected)
+    if config.since:
+        report = _with_standing_verdicts(warehouse, report.withColumn("dataset", dataset))
+    failed = quality.failures(report, SILVER_RULES, dataset)
     refusals = record_refusals(warehouse, SILVER.name, failed, config.strict)
 
-    accepted = with_types(salted_join(bronze, refusals.select(*unit), unit, "left_anti"))
+    accepted = salted_join(typed, refusals.select(*unit), unit, "left_anti")
     if config.latest_wins:
-        accepted = _from_newest_files(accepted)
+        accepted = last_per_key(accepted, OBSERVATION_KEY, [*UPLOAD_ORDER, "source_file"])
     stamp = now()
     rows = accepted.where(is_new).withColumn("updated_at", F.lit(stamp))
-    return Load(warehouse.table(SILVER).stage_upsert(rows), refusals, stamp)
+    load = Load(warehouse.table(SILVER).stage_upsert(rows), refusals, stamp)
+    if config.since and not bronze.isEmpty():
+        return load
+    return load.expecting_rows(warehouse, config.strict)
 
 
 def quarantine_records(warehouse: Warehouse, records: DataFrame) -> StoredTable:
@@ -90,10 +102,10 @@ def upsert_latest(warehouse: Warehouse, records: DataFrame) -> StoredTable:
     return silver
 
 
-def _series_in(bronze: DataFrame) -> DataFrame:
-    return bronze.select("series_name").distinct()
-
-
-def _from_newest_files(typed: DataFrame) -> DataFrame:
-    file_order = [*UPLOAD_ORDER, "source_file"]
-    return last_per_key(typed.drop("data", "valor"), OBSERVATION_KEY, file_order)
+def _with_standing_verdicts(warehouse: Warehouse, report: DataFrame) -> DataFrame:
+    past = past_refusals(warehouse, SILVER.name)
+    if past is None:
+        return report
+    standing = past.where("rule != 'empty'").groupBy("dataset").agg(F.max("rule").alias("standing"))
+    verdict = F.expr("if(verdict = 'ok', coalesce(standing, verdict), verdict)")
+    return report.join(standing, "dataset", "left").withColumn("verdict", verdict).drop("standing")

@@ -1,4 +1,4 @@
-"""The stored tables. Each layer is one table for all series, partitioned by observation year.
+"""The stored tables. Each layer is one table for all series, partitioned by observation month.
 
 New and revised observations are mostly recent, so a routine load touches one or two partitions.
 """
@@ -6,36 +6,43 @@ New and revised observations are mostly recent, so a routine load touches one or
 from ratehouse.sources.datasets import SCHEMAS
 from ratehouse.sources.warehouse import TableSpec
 
+SERIES_BUCKETS = 32
 
-def year_partition(year: str) -> str:
-    """Partition by a year, with implausible years and unreadable ones gathered in partition 0."""
-    return f"if({year} BETWEEN 1970 AND 2099, {year}, 0)"
+
+def month_partition(day: str) -> str:
+    """Partition by a date's month as ``yyyyMM``, with implausible ones gathered in partition 0."""
+    return _if_plausible(f"year({day}) * 100 + month({day})")
+
+
+def _if_plausible(month: str) -> str:
+    return f"if({month} BETWEEN 197001 AND 209912, {month}, 0)"
 
 
 RECORD_KEY = ("series_name", "data", "source_file")
 OBSERVATION_KEY = ("series_name", "reference_date")
-BY_RAW_YEAR = year_partition("try_cast(substr(data, -4) AS int)")
-BY_YEAR = year_partition("year(reference_date)")
+BY_RAW_MONTH = _if_plausible("try_cast(concat(substr(data, 7), substr(data, 4, 2)) AS int)")
+BY_MONTH = month_partition("reference_date")
+BY_SERIES = f"pmod(xxhash64(series_name), {SERIES_BUCKETS})"
 
 BRONZE = TableSpec(
     "bronze",
     f"{SCHEMAS['raw_observations']}, upload_id bigint, uploaded_at timestamp",
     RECORD_KEY,
-    BY_RAW_YEAR,
+    BY_RAW_MONTH,
 )
-SILVER = TableSpec("silver", SCHEMAS["silver_rates"], OBSERVATION_KEY, BY_YEAR)
+SILVER = TableSpec("silver", SCHEMAS["silver_rates"], OBSERVATION_KEY, BY_MONTH)
 GOLD = TableSpec(
     "gold",
     "pair_id bigint, reference_month date, interest_avg_month_pct decimal(18,8), "
     "inflation_month_pct decimal(18,8), real_interest_month_pct decimal(18,8), "
     "real_interest_accumulated_12m_pct decimal(18,8), updated_at timestamp",
     ("pair_id", "reference_month"),
-    year_partition("year(reference_month)"),
+    month_partition("reference_month"),
 )
 LAYERS = (BRONZE, SILVER, GOLD)
 
 BATCHED_BRONZE = TableSpec(
-    "bronze_batches", f"{SCHEMAS['raw_observations']}, batch int", RECORD_KEY, BY_RAW_YEAR
+    "bronze_batches", f"{SCHEMAS['raw_observations']}, batch int", RECORD_KEY, BY_RAW_MONTH
 )
 TYPED_RECORDS = TableSpec(
     "typed_records",

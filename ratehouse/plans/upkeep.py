@@ -1,4 +1,7 @@
-"""Upkeep of the layers: spotting ignored revisions, compacting the record log, exporting silver."""
+"""Upkeep of the layers: spotting ignored revisions, compacting, and exporting silver."""
+
+from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +13,12 @@ from ratehouse.plans.tables import ARCHIVED_RECORDS, COMPACTED_RECORDS, OBSERVAT
 from ratehouse.plans.uploads import FILE_KEY, check_uploads, sound_records
 from ratehouse.scratch import checkpoint, materialize
 from ratehouse.sources.named_files import write_files
-from ratehouse.sources.raw_folders import land_uploads
-from ratehouse.sources.warehouse import Warehouse
+from ratehouse.sources.raw_folders import write_listed_files
+from ratehouse.sources.warehouse import DATA, POINTER, Snapshot, StoredTable, Warehouse, partition_of
 
-# Spark hides files whose names start with a dot or an underscore, and cannot open one with a colon.
-_MAKES_A_FILE_NAME = (
-    r"(series_name RLIKE r'\A(?![._])[^/:\p{Cntrl}]+\z' AND octet_length(series_name) <= 240)"
-)
+RENAMED = "backfill_renamed"
+# A file name has at most 255 bytes, five of which go to the extension.
+_MAKES_A_FILE_NAME = r"(series_name NOT RLIKE r'[/\x00]' AND octet_length(series_name) <= 250)"
 
 
 def with_ignored_revisions(bronze: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -69,19 +71,39 @@ def compact_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return plan
 
 
+def merge_small_folders(table: StoredTable, least_folders: int = 2) -> list[int]:
+    """Rewrite as one folder each partition that inserts have left in so many, and return those."""
+    folders = Counter(map(partition_of, table.snapshot().folders))
+    crowded = sorted(partition for partition, count in folders.items() if count >= least_folders)
+    if crowded:
+        table.stage_replace(table.read(crowded), crowded).publish()
+    return crowded
+
+
+def unused_folders(warehouse: Warehouse) -> Iterator[str]:
+    """Folders of earlier or abandoned changes in any table, for a retention policy to remove."""
+    for name in warehouse.root.names():
+        used = set(Snapshot.at(warehouse.root / f"{name}/{POINTER}").folders)
+        data = warehouse.root / f"{name}/{DATA}"
+        for write in data.names():
+            folders = (f"{write}/{p}" for p in (data / write).names() if p.startswith("part="))
+            yield from (f"{data}/{folder}" for folder in folders if folder not in used)
+
+
 def yearly_payloads(silver: DataFrame) -> DataFrame:
     """Each series' year as the text of a source file, with its path in a backfill folder."""
     record = f"""named_struct(
         'data', date_format(r.reference_date, '{DATE_FORMAT}'),
         'valor', format_number(r.value_pct, '0.00000000'))"""
+    named = "concat('backfill_', reference_year, '_', reference_year, '/', series_name, '.json')"
+    hashed = f"concat('{RENAMED}/', reference_year, '_', sha2(series_name, 256), '.json')"
     return (
         silver.groupBy("series_name", F.expr("year(reference_date) AS reference_year"))
         .agg(F.expr("sort_array(collect_list(struct(reference_date, value_pct))) AS rows"))
         .selectExpr(
             "series_name",
             "reference_year",
-            "concat('backfill_', reference_year, '_', reference_year, '/', series_name, '.json')"
-            " AS export_file",
+            f"if({_MAKES_A_FILE_NAME}, {named}, {hashed}) AS export_file",
             "size(rows) AS record_count",
             f"to_json(transform(rows, r -> {record})) AS payload",
         )
@@ -91,17 +113,19 @@ def yearly_payloads(silver: DataFrame) -> DataFrame:
 def export_silver(silver: DataFrame, folder: str) -> DataFrame:
     """Write :func:`yearly_payloads` under ``folder``, to be loaded from ``<folder>/backfill_*``.
 
-    A series whose name will not do as a file name goes to ``backfill_renamed``, with a manifest.
+    A series whose name cannot be a file name goes to ``backfill_renamed`` under a hash, and the
+    manifest there gives its name and year.
     """
     files = checkpoint(yearly_payloads(silver))
     write_files(files.where(_MAKES_A_FILE_NAME), folder, "export_file", "payload")
     others = files.where(f"NOT {_MAKES_A_FILE_NAME}").selectExpr(
-        "bigint(NULL) AS upload_id",
+        "substring_index(export_file, '/', -1) AS file_name",
         "series_name",
+        "reference_year",
         "export_file AS source_file",
         "current_timestamp() AS uploaded_at",
         "payload",
     )
     if not others.isEmpty():
-        land_uploads(others, f"{folder}/backfill_renamed")
+        write_listed_files(others, f"{folder}/{RENAMED}")
     return files

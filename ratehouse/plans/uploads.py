@@ -1,11 +1,13 @@
 """Uploaded series files: choosing among them, checking them and taking their records out."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions import payloads
 from ratehouse.operators.columns import with_columns_once
-from ratehouse.operators.merge import first_per_key, last_per_key
+from ratehouse.scratch import materialize
 
 FILE_KEY = ("series_name", "source_file")
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
@@ -14,12 +16,12 @@ IS_MAIN_FILE = "source_file = concat('/raw/', series_name, '.json')"
 
 def first_uploads(uploads: DataFrame) -> DataFrame:
     """What each path held at first."""
-    return first_per_key(uploads, FILE_KEY, UPLOAD_ORDER)
+    return _one_per_path(uploads, F.min)
 
 
 def last_uploads(uploads: DataFrame) -> DataFrame:
     """What each path holds now."""
-    return last_per_key(uploads, FILE_KEY, UPLOAD_ORDER)
+    return _one_per_path(uploads, F.max)
 
 
 def with_records(uploads: DataFrame) -> DataFrame:
@@ -58,3 +60,10 @@ def refused_uploads(checked: DataFrame) -> DataFrame:
 def sound_records(checked: DataFrame) -> DataFrame:
     """The records of sound uploads, one row each, with their file and upload."""
     return checked.where("rule IS NULL").select(*FILE_KEY, *UPLOAD_ORDER, F.inline("records"))
+
+
+def _one_per_path(uploads: DataFrame, extreme: Callable[[Column], Column]) -> DataFrame:
+    """Choose by time and id alone. Payloads stay in place if the other ids can be broadcast."""
+    chosen = uploads.groupBy(*FILE_KEY).agg(extreme(F.struct(*UPLOAD_ORDER)).alias("upload"))
+    others = uploads.select("upload_id").join(chosen.select("upload.*"), "upload_id", "left_anti")
+    return uploads.join(materialize(others), "upload_id", "left_anti")

@@ -5,52 +5,151 @@ restarted by running it again, and a backfill is a run over other raw folders.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from ratehouse.operators.audit import require_unique_keys
+from ratehouse.operators.audit import audit_table, combine_audits, key_hashes
+from ratehouse.operators.quality import DataQualityError
 from ratehouse.plans.bronze import load_bronze
 from ratehouse.plans.config import Config
 from ratehouse.plans.gold import load_gold
 from ratehouse.plans.loads import Load
 from ratehouse.plans.silver import load_silver
 from ratehouse.plans.tables import BRONZE, GOLD, LAYERS, SILVER
+from ratehouse.scratch import checkpoint
+from ratehouse.sources.warehouse import Snapshot, StoredTable, TableSpec
 
 log = logging.getLogger(__name__)
 
+AUDIT = "audit"
+DATASETS_LOGGED = 50
+
 
 @dataclass(frozen=True)
+class Audit:
+    """``row_count`` and ``duplicate_key_count`` of each layer, and of each series or pair in it."""
+
+    totals: dict[str, Row]
+    datasets: DataFrame
+
+
+@dataclass
 class Run:
-    """The loads of one run and the audit taken after them, both by table name."""
+    """What one run did. Loads are by table name, and ``statuses`` by task."""
 
-    loads: dict[str, Load]
-    audit: dict[str, Row]
+    statuses: dict[str, str]
+    loads: dict[str, Load] = field(default_factory=dict)
+    audit: Audit | None = None
+    failure: Exception | None = None
+    stored: dict[str, tuple[StoredTable, Snapshot]] = field(default_factory=dict)
 
-    def read(self, table: str) -> DataFrame:
-        """The table's published rows."""
-        return self.loads[table].table.read()
+    def read(self, layer: str) -> DataFrame:
+        """A layer's rows as the run left them."""
+        table, state = self.stored[layer]
+        return table.read_folders(state.folders)
+
+    @property
+    def tasks(self) -> DataFrame:
+        """Each ``task`` with its ``status``, and a load's ``offered_rows`` and ``stored_rows``."""
+        stored_rows = {layer: self.read(layer) for layer in self.stored}
+        once = stored_rows[BRONZE.name].sparkSession.range(0, 1, 1, 1)
+        tallies = []
+        for task, status in self.statuses.items():
+            labels = F.lit(task).alias("task"), F.lit(status).alias("status")
+            none_offered = 0 if task in self.stored and status != "skipped" else None
+            parts = [(once, none_offered, 0 if task in self.stored else None)]
+            if task in self.stored:
+                parts.append((stored_rows[task], None, 1))
+            if load := self.loads.get(task):
+                parts.append((load.table.read_folders(load.change.offered), 1, None))
+            tallies += [
+                rows.select(*labels, F.lit(offered).alias("offered"), F.lit(stored).alias("stored"))
+                for rows, offered, stored in parts
+            ]
+        sums = (F.sum(name).alias(f"{name}_rows") for name in ("offered", "stored"))
+        return reduce(DataFrame.union, tallies).groupBy("task", "status").agg(*sums)
 
 
 def run_workflow(spark: SparkSession, config: Config, pairs: DataFrame | None = None) -> Run:
-    """Load the raw folders through all layers. Without ``pairs``, gold is left as it is."""
-    loads = {BRONZE.name: load_bronze(spark, config), SILVER.name: load_silver(spark, config)}
+    """Load the raw folders through all layers. Without ``pairs``, gold is left as it is.
+
+    A task that fails raises its error, and those after it do not start. A load with no row to offer
+    fails, unless ``config.allow_empty`` is set.
+    """
+    run = attempt_workflow(spark, config, pairs)
+    if run.failure:
+        raise run.failure
+    return run
+
+
+def attempt_workflow(spark: SparkSession, config: Config, pairs: DataFrame | None = None) -> Run:
+    """Like :func:`run_workflow`, but bad or absent data ends up in ``failure`` instead of raising."""
+    loaders = {BRONZE: load_bronze, SILVER: load_silver}
     if pairs is not None:
-        loads[GOLD.name] = load_gold(spark, config, pairs)
-    return Run(loads, audit_layers(spark, config))
+        loaders[GOLD] = partial(load_gold, pairs=pairs)
+    run = Run(dict.fromkeys([*(spec.name for spec in loaders), AUDIT], "skipped"))
+    try:
+        for spec, loader in loaders.items():
+            run.statuses[spec.name] = "failed"
+            run.loads[spec.name] = load = loader(spark, config)
+            if load.emptiness and not config.allow_empty:
+                raise load.emptiness
+            run.statuses[spec.name] = "succeeded"
+        run.statuses[AUDIT] = "failed"
+        run.audit = audit_layers(spark, config, list(loaders))
+        run.statuses[AUDIT] = "succeeded"
+    except (DataQualityError, FileNotFoundError) as failure:
+        run.failure = failure
+
+    warehouse = config.warehouse(spark, create=False)
+    tables = (StoredTable(warehouse, spec) for spec in loaders)
+    run.stored = {table.spec.name: (table, table.snapshot()) for table in tables}
+    level = logging.ERROR if run.failure else logging.INFO
+    if log.isEnabledFor(level):
+        outcomes = {row.task: row for row in run.tasks.collect()}
+        for task in run.statuses:
+            log.log(level, "Task %s %s; rows offered: %s, stored: %s", *outcomes[task])
+    return run
 
 
-def audit_layers(spark: SparkSession, config: Config) -> dict[str, Row]:
-    """Log and return ``row_count`` and ``duplicate_key_count`` of the three stored layers.
+def audit_layers(spark: SparkSession, config: Config, layers: Sequence[TableSpec] = LAYERS) -> Audit:
+    """Count and log the rows and duplicate keys of every stored series and pair. Creates nothing.
 
-    Duplicates raise a ``DataQualityError``, which carries the report on all three.
+    A missing table raises ``FileNotFoundError``. Duplicates raise a ``DataQualityError``, which
+    carries the report on all layers.
     """
-    warehouse = config.warehouse(spark)
-    report = require_unique_keys(
-        {spec.name: warehouse.table(spec).read() for spec in LAYERS},
-        {spec.name: spec.key for spec in LAYERS},
-    )
-    for name, found in report.items():
-        counts = found.row_count, found.duplicate_key_count
-        log.info("%s holds %d rows and %d duplicate keys", name, *counts)
-    return report
+    warehouse = config.warehouse(spark, create=False)
+    tables = [StoredTable(warehouse, spec) for spec in layers]
+    if missing := [table.name for table in tables if not table.exists()]:
+        raise FileNotFoundError(f"Nothing was ever loaded into {', '.join(missing)}")
+
+    # If the cheaper hashes of the keys never repeat, no key does.
+    audit = _summed(checkpoint(combine_audits([_audit(table, hashed=True) for table in tables])))
+    if any(total.duplicate_key_count for total in audit.totals.values()):
+        audit = _summed(combine_audits([_audit(t, hashed=False) for t in tables], strict=True))
+    for spec in layers:
+        nothing = Row(layer=spec.name, row_count=0, duplicate_key_count=0)
+        log.info("%s holds %d rows and %d duplicate keys", *audit.totals.setdefault(spec.name, nothing))
+    if log.isEnabledFor(logging.INFO):
+        for dataset in audit.datasets.orderBy("table_name").take(DATASETS_LOGGED):
+            log.info("%s holds %d rows and %d duplicate keys", *dataset[:3])
+    return audit
+
+
+def _audit(table: StoredTable, *, hashed: bool) -> DataFrame:
+    """One row for each value of the key's first column, which is the series or the pair."""
+    rows, key = table.read(), table.spec.key
+    owner = key[0]
+    if hashed:
+        rows, key = rows.select(owner, *key_hashes(key)), ("high", "low")
+    return audit_table(rows, key, F.concat_ws(" ", F.lit(table.spec.name), owner), [owner])
+
+
+def _summed(datasets: DataFrame) -> Audit:
+    sums = (F.sum(name).alias(name) for name in ("row_count", "duplicate_key_count"))
+    totals = datasets.groupBy(F.substring_index("table_name", " ", 1).alias("layer")).agg(*sums)
+    return Audit({total.layer: total for total in totals.collect()}, datasets)

@@ -18,15 +18,17 @@ from ratehouse.scratch import checkpoint
 
 
 def validate_files(uploads: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Per upload, the first fault in its shape, or ``ok``. ``strict`` raises if any has one.
+    """Per upload, the first fault in its shape, or ``ok``.
 
     The verdicts are ``missing_file``, ``empty_file``, ``invalid_json``, ``not_a_list``,
     ``empty_list``, and for the element at ``bad_index``, ``item_not_object`` or ``missing_field``.
+    ``strict`` raises if any upload has a fault, or if there is no upload.
     """
     shaped = with_columns_once(uploads, shape=payloads.shape(F.col("payload")))
     report = shaped.select("upload_id", "source_file", "shape.*")
     if strict:
         report = checkpoint(report)
+        quality.require(report, quality.Rules(), "raw files")
         failed = report.where("verdict != 'ok'").selectExpr(
             "source_file AS dataset", "verdict AS rule", "missing_fields AS columns"
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.functions.calendar import BusinessCalendar
 from ratehouse.operators.audit import audit_tables
-from ratehouse.operators.quality import Rules
+from ratehouse.operators.quality import FAILURES_NAMED, Rules
 from ratehouse.plans.config import EXPECTED_MONTHS
 from ratehouse.reports import completeness, files, gates, keys, lineage, revisions, values
 from ratehouse.scratch import new_folder
@@ -47,17 +47,20 @@ def validate_raw_files(spark: SparkSession, data_dir: str, *, strict: bool = Fal
     return files.validate_files(read_dataset(spark, data_dir, "raw_files"), strict=strict)
 
 
-def raw_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_file_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Look into the files without any check, to see what a load would be offered.
 
     One row per object in each upload, with its position and field texts. The uploads that are no
-    JSON list are written to a listing, whose place is logged.
+    JSON list are counted in the log, which names the first, and all are listed in ``folder``.
     """
-    folder = new_folder(spark, "scan")
-    land_uploads(read_dataset(spark, data_dir, "raw_files"), f"{folder}/raw", keep_versions=True)
-    records, unreadable = files.scan_files(read_raw_folders(spark, [f"{folder}/raw"]))
-    unreadable.write.parquet(f"{folder}/unreadable")
-    log.info("The uploads that could not be read are listed in %s/unreadable", folder)
+    raw = new_folder(spark, "scan")
+    land_uploads(read_dataset(spark, data_dir, "raw_files"), raw, keep_versions=True)
+    records, unreadable = files.scan_files(read_raw_folders(spark, [raw]))
+    listing = f"{folder or raw}/unreadable"
+    unreadable.write.parquet(listing)
+    if count := unreadable.count():
+        first = [row.upload_id for row in unreadable.orderBy("upload_id").take(FAILURES_NAMED)]
+        log.warning("%d uploads could not be read, first %s; see %s", count, first, listing)
     return records
 
 

@@ -8,7 +8,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Raw series files hold a few kilobytes each; the default cost of 4 MB gives a task only 32.
+    # A table has a folder for each month. Listing so few takes less time than a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A month of a small table holds little; the default cost of 4 MB gives a task only 32 files.
     "spark.sql.files.openCostInBytes": "256k",
     # Rates compress so well that the default of 1 MB leaves a small load's last stage to one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

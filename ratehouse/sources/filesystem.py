@@ -82,12 +82,21 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make a new file that appears whole or not at all."""
-        draft = Location(self._spark, f"{self._path.getParent().toString()}/_{uuid.uuid4().hex}")
-        stream = self._fs.create(draft._path, False)
+    def replace_text(self, text: str) -> None:
+        """Write a file so that readers find either its old text or all of the new one."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        is_local = self._path.toUri().getScheme() == "file"
+        # Locally a checksum lies in a second file, which could not change in the same step.
+        storage = self._fs.getRawFileSystem() if is_local else self._fs
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.tmp")
+        stream = storage.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        if is_local and storage.rename(draft, self._path):
+            return
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._path.toUri(), storage.getConf())
+        context.rename(draft, self._path, options)

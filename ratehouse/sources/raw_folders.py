@@ -1,83 +1,79 @@
 """Folders of raw JSON series files.
 
-A plain folder holds one ``<series_name>.json`` per series. A folder filled by
-:func:`land_uploads` has a manifest instead, which gives each file's series, original path and
-upload; series and paths may then be any text, whether or not it is a legal file name.
+A folder holds one ``<series_name>.json`` per series. It may also have a manifest, which gives files
+their series, original path and upload; those may then be any text, legal as a file name or not.
+
+Tasks list and read the files themselves. Spark's file sources would list them on the driver, pass
+over empty files and names that start with a dot or an underscore, and fail on a colon.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators.merge import last_per_key
-from ratehouse.operators.skew import task_count
+from ratehouse.scratch import checkpoint
 from ratehouse.sources.filesystem import Location
 from ratehouse.sources.named_files import writing_files
 
-_MANIFEST = "manifest"
-_MANIFEST_SCHEMA = (
-    "file_name string, upload_id bigint, series_name string, source_file string, "
-    "uploaded_at timestamp, present boolean, landed_at timestamp"
-)
+MANIFEST = "uploads.manifest"
+BYTES_PER_TASK, BYTES_PER_BATCH = 128 << 20, 16 << 20
+# Opening a file is reckoned to take as long as reading so many bytes.
+OPENING_BYTES = 64 << 10
+
+_UPLOAD = "upload_id bigint, series_name string, source_file string, uploaded_at timestamp"
+_ENTRY = f"file_name string, {_UPLOAD}, size bigint, landed_at timestamp"
 
 
 def land_uploads(uploads: DataFrame, folder: str, *, keep_versions: bool = False) -> None:
-    """Write uploads into a raw folder, one JSON file each.
+    """Write uploads into a raw folder, one JSON file each, spread over 256 sub-folders.
 
     A file overwrites the one landed earlier for the same series and path, so there must be one
     upload per path, unless ``keep_versions`` gives every upload a file of its own.
     """
     identity = ["series_name", "source_file", *(["upload_id"] if keep_versions else [])]
-    named = uploads.selectExpr(
-        f"concat(sha2(to_json(struct({', '.join(identity)})), 256), '.json') AS file_name",
-        "upload_id",
-        "series_name",
-        "source_file",
-        "uploaded_at",
-        "payload IS NOT NULL AS present",
-        "current_timestamp() AS landed_at",
-        "payload",
-    )
-    landed = writing_files(named, folder, "file_name", "payload")
-    landed.write.mode("append").parquet(f"{folder.rstrip('/')}/{_MANIFEST}")
+    digest = F.sha2(F.to_json(F.struct(*identity)), 256)
+    name = F.regexp_replace(digest, "^(..)(.*)", "landed/$1/$2.json")
+    write_listed_files(uploads.withColumn("file_name", name), folder)
+
+
+def write_listed_files(files: DataFrame, folder: str) -> None:
+    """Write each ``payload`` to its ``file_name``, and the other columns to the folder's manifest."""
+    size = F.octet_length("payload").cast("long")
+    files = files.withColumns({"size": size, "landed_at": F.current_timestamp()})
+    entries = writing_files(files, folder, "file_name", "payload")
+    entries.write.mode("append").parquet(f"{folder.rstrip('/')}/{MANIFEST}")
 
 
 def read_raw_folders(
     spark: SparkSession, folders: Sequence[str], series: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per JSON file, shaped like the ``raw_files`` dataset.
+    """One row for each ``*.json`` in the folders or their manifests, shaped like ``raw_files``.
 
     ``folders`` may be glob patterns; sub-folders are not entered. Naming ``series`` limits the read
-    to them and makes their files compulsory in every plain folder: one that is absent gives a row
-    with a null payload.
+    to them and makes their files compulsory in every folder without a manifest. A file that is
+    compulsory or listed, but absent, gives a row with a null payload.
 
-    Each file is read whole, on any number of lines, and parsed later. Spark's multi-line JSON
-    source is not used because it takes a lone object for a list and overlooks trailing text.
+    Only names are shuffled. Each file is read whole, on any number of lines, and parsed later.
     """
-    landed, plain = [], []
-    for folder in _matching_folders(spark, folders):
-        (landed if (folder / _MANIFEST).exists() else plain).append(folder)
-    listings = [_manifest_entries(spark, landed)] if landed else []
-    listings += [_folder_entries(spark, plain, series)] if plain else []
-    listing = reduce(DataFrame.unionByName, listings)
+    places = _matching_folders(spark, folders)
+    uris = [place.as_arrow_uri() for place in places]
+    entries = _entries(spark, places, series)
     if series:
-        listing = listing.where(F.col("series_name").isin(*series))
-
-    # Bytes that are not UTF-8 become a replacement character, which no check accepts as JSON.
-    text = r"coalesce(try_validate_utf8(string(content)), '\uFFFD') AS text"
-    contents = _scan(spark, landed + plain).selectExpr("path", "modificationTime", text)
-    # Left to itself, Spark gives a task only a few dozen of these small files.
-    contents = contents.coalesce(task_count(spark))
-    # The listing brings back the zero-byte files, which a scan passes over.
-    return listing.join(contents.hint("merge"), "path", "left").selectExpr(
-        "upload_id",
-        "series_name",
-        "source_file",
-        "coalesce(uploaded_at, modificationTime) AS uploaded_at",
-        "if(present, coalesce(text, ''), NULL) AS payload",
+        entries = entries.where(F.col("series_name").isin(*series))
+    entries = checkpoint(entries)
+    work = entries.agg(F.sum(F.col("size") + OPENING_BYTES)).first()[0] or 0
+    tasks = max(work // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    files = entries.repartition(tasks, "folder", "file_name").mapInArrow(
+        partial(_read_files, uris), f"{_UPLOAD}, content binary"
     )
+    # Bytes that are not UTF-8 become a replacement character, which no check accepts as JSON.
+    text = r"nvl2(content, coalesce(try_validate_utf8(string(content)), '�'), NULL)"
+    return files.selectExpr("* EXCEPT (content)", f"{text} AS payload")
 
 
 def _matching_folders(spark: SparkSession, patterns: Sequence[str]) -> list[Location]:
@@ -92,41 +88,72 @@ def _matching_folders(spark: SparkSession, patterns: Sequence[str]) -> list[Loca
     return list(folders.values())
 
 
-def _scan(spark: SparkSession, folders: Sequence[Location]) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
-    return reader.load([folder.as_pattern() for folder in folders])
-
-
-def _manifest_entries(spark: SparkSession, folders: Sequence[Location]) -> DataFrame:
-    manifests = [(folder / _MANIFEST).as_pattern() for folder in folders]
-    folder = F.regexp_replace(_path_of("_metadata.file_path"), f"{_MANIFEST}/[^/]+$", "")
-    entries = spark.read.schema(_MANIFEST_SCHEMA).parquet(*manifests)
-    entries = entries.withColumn("path", F.concat(folder, "file_name")).drop("file_name")
-    return last_per_key(entries, ["path"], ["landed_at"]).drop("landed_at")
-
-
-def _folder_entries(
-    spark: SparkSession, folders: Sequence[Location], series: Sequence[str]
-) -> DataFrame:
-    # These are only names, which Spark has listed already in order to plan the scan.
-    uris = [(uri,) for uri in _scan(spark, folders).inputFiles()]
-    due = [(f"{folder}/{name}.json", False) for folder in folders for name in series]
-    found = spark.createDataFrame(uris, "uri string").select(_path_of("uri"), F.lit(True))
-    return (
-        spark.createDataFrame(due, "path string, present boolean")
-        .union(found)
-        .groupBy("path")
-        .agg(F.expr("bool_or(present) AS present"))
-        .selectExpr(
-            "*",
-            "bigint(NULL) AS upload_id",
-            "regexp_extract(path, '([^/]*)[.]json$') AS series_name",
-            "regexp_replace(path, '^file:', '') AS source_file",
-            "timestamp(NULL) AS uploaded_at",
+def _entries(spark: SparkSession, places: Sequence[Location], series: Sequence[str]) -> DataFrame:
+    """Each file by ``folder`` number and name. Its ``size`` is null if it is known to be absent."""
+    manifests = {n: p / MANIFEST for n, p in enumerate(places) if (p / MANIFEST).exists()}
+    due = [() if number in manifests else series for number in range(len(places))]
+    paths = F.lit([str(place).removeprefix("file:") for place in places])
+    found = (
+        spark.range(0, len(places), 1, len(places))
+        .mapInArrow(
+            partial(_list_files, [place.as_arrow_uri() for place in places], due),
+            "folder int, file_name string, size bigint, micros bigint",
+        )
+        .select(
+            "folder",
+            "file_name",
+            F.expr("bigint(NULL) AS upload_id"),
+            F.expr("left(file_name, length(file_name) - length('.json')) AS series_name"),
+            F.concat_ws("/", paths[F.col("folder")], "file_name").alias("source_file"),
+            F.timestamp_micros("micros").alias("uploaded_at"),
+            "size",
+            F.expr("timestamp(NULL) AS landed_at"),
         )
     )
-
-
-def _path_of(uri: str) -> Column:
-    """A file's URI, spelt as the scan spells its ``path``."""
-    return F.expr(f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([^/]+:)///', '$1/')")
+    if not manifests:
+        return found
+    listed = (
+        spark.read.schema(_ENTRY).parquet(manifest.as_pattern()).withColumn("folder", F.lit(number))
+        for number, manifest in manifests.items()
+    )
+    entries = reduce(DataFrame.unionByName, listed, found)
+    return last_per_key(entries, ["folder", "file_name"], ["landed_at"])
+
+
+def _list_files(
+    uris: Sequence[str], due: Sequence[Sequence[str]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"folder": "int32", "file_name": "string", "size": "int64", "micros": "int64"})
+    for folder in (number for batch in batches for number in batch["id"].to_pylist()):
+        storage, root = fs.FileSystem.from_uri(uris[folder])
+        files = {f"{name}.json": {} for name in due[folder]}
+        for file in storage.get_file_info(fs.FileSelector(root)):
+            if file.is_file and file.base_name.endswith(".json"):
+                files[file.base_name] = {"size": file.size, "micros": file.mtime_ns // 1000}
+        rows = [{"folder": folder, "file_name": name, **facts} for name, facts in files.items()]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _read_files(uris: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    roots = [fs.FileSystem.from_uri(uri) for uri in uris]
+
+    def content(folder: int, file_name: str, size: int | None) -> bytes | None:
+        if size is None:
+            return None
+        storage, root = roots[folder]
+        try:
+            with storage.open_input_file(f"{root}/{file_name}") as file:
+                return file.read()
+        except FileNotFoundError:
+            return None
+
+    for batch in batches:
+        uploads = batch.select(["upload_id", "series_name", "source_file", "uploaded_at"])
+        contents, held = [], 0
+        for done, entry in enumerate(batch.select(["folder", "file_name", "size"]).to_pylist(), 1):
+            contents.append(content(**entry))
+            held += len(contents[-1] or b"")
+            if held >= BYTES_PER_BATCH or done == len(batch):
+                rows = uploads[done - len(contents) : done]
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0

@@ -2,10 +2,10 @@
 
 Plain Parquet has no ``MERGE``, and overwriting a table in place exposes half-written data. So a
 change writes the partitions it touches to new folders, checks the key on those files, and only then
-notes which folders make up the table and points the table's catalog view at them. Until that moment
-readers see the previous state in full, and a job that dies earlier has changed nothing.
+swaps the table's one pointer file and its catalog view over to them. Until that moment readers see
+the previous state in full, and a job that dies earlier has changed nothing.
 
-A table takes one writer at a time.
+There is no history and no locking: a table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -28,9 +28,7 @@ from ratehouse.sources.filesystem import Location
 
 # What a catalog, schema or table may be called. These names reach SQL text.
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
-
-# Every insert adds a folder to a partition. One that has this many is rewritten as one.
-MOST_FOLDERS = 32
+POINTER, DATA = "current.json", "data"
 
 
 def check_identifier(name: str, role: str) -> str:
@@ -58,13 +56,17 @@ class TableSpec:
 class Snapshot:
     """A published state: its data folders, and the last batch it holds of each stream."""
 
-    number: int = 0
     folders: Sequence[str] = ()
     last_batches: Mapping[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def at(cls, pointer: Location) -> Snapshot:
+        """What a pointer file says; an empty table if there is none."""
+        return cls(**json.loads(pointer.read_text())) if pointer.exists() else cls()
+
     def folders_in(self, partitions: Collection[int] | None) -> list[str]:
         """The folders of some partitions, or of all."""
-        return [f for f in self.folders if partitions is None or _partition_of(f) in partitions]
+        return [f for f in self.folders if partitions is None or partition_of(f) in partitions]
 
 
 @dataclass(frozen=True)
@@ -89,13 +91,12 @@ class StagedChange:
         """The table as this change leaves it."""
         staying = [folder for folder in self.base.folders if folder not in self.replaced]
         return Snapshot(
-            self.base.number + 1,
             [*staying, *self.carried, *self.accepted],
             {**self.base.last_batches, **(last_batches or {})},
         )
 
     def publish(self, last_batches: Mapping[str, int] | None = None) -> None:
-        """Make the change visible. Raises ``FileExistsError`` if another one came first."""
+        """Make the change visible."""
         self.table.switch_to(self.result(last_batches))
 
     def counts(self) -> DataFrame:
@@ -117,17 +118,31 @@ class StagedChange:
 
 
 class Warehouse:
-    """A catalog schema, created if absent. Data lies under ``location``, or else the schema's."""
+    """A catalog schema. Data lies under ``location``, or else the schema's own folder.
+
+    The schema is created if it is absent, unless ``create`` is off.
+    """
 
     def __init__(
-        self, spark: SparkSession, catalog: str, schema: str, location: str | None = None
+        self,
+        spark: SparkSession,
+        catalog: str,
+        schema: str,
+        location: str | None = None,
+        *,
+        create: bool = True,
     ) -> None:
         check_identifier(catalog, "catalog")
         check_identifier(schema, "schema")
         self.spark = spark
         self.name = f"`{catalog}`.`{schema}`"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}")
-        self.root = Location(spark, location or spark.catalog.getDatabase(self.name).locationUri)
+        if create:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}")
+        if not location and spark.catalog.databaseExists(self.name):
+            location = spark.catalog.getDatabase(self.name).locationUri
+        # A session without a metastore forgets its schemas, but their folders stay.
+        default = f"{spark.conf.get('spark.sql.warehouse.dir')}/{schema.lower()}.db"
+        self.root = Location(spark, location or default)
 
     def qualified(self, table: str) -> str:
         """A table's full name, quoted for SQL."""
@@ -149,10 +164,13 @@ class StoredTable:
         self.name = warehouse.qualified(spec.name)
         self._spark = warehouse.spark
         self._schema = StructType.fromDDL(spec.columns)
-        self._data = warehouse.root / f"{spec.name}/data"
-        self._snapshots = warehouse.root / f"{spec.name}/snapshots"
+        self._data = warehouse.root / f"{spec.name}/{DATA}"
+        self._pointer = warehouse.root / f"{spec.name}/{POINTER}"
         self._partition = F.expr(f"coalesce(int({spec.partition}), 0) AS part")
-        self._last_seen = Snapshot()
+
+    def exists(self) -> bool:
+        """Whether anything, be it no rows, was ever published."""
+        return self._pointer.exists()
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The published rows. The result stays the same when the table changes later."""
@@ -177,11 +195,7 @@ class StoredTable:
         if touched and self.spec.key:
             stored, source = self.read_folders(touched), self.read_folders(offered)
             accepted = self._write(merge.unseen(stored, source, self.spec.key, source.count()))
-
-        counts = Counter(map(_partition_of, touched))
-        crowded = [folder for folder in touched if counts[_partition_of(folder)] >= MOST_FOLDERS]
-        carried = self._write(self.read_folders(crowded)) if crowded else []
-        return self._audited(StagedChange(self, base, offered, accepted, crowded, carried))
+        return self._audited(StagedChange(self, base, offered, accepted, replaced=[]))
 
     def stage_upsert(self, source: DataFrame, removed: DataFrame | None = None) -> StagedChange:
         """Insert or replace rows by key, and take out the stored rows with the ``removed`` keys."""
@@ -209,23 +223,18 @@ class StoredTable:
 
     def snapshot(self) -> Snapshot:
         """The state that was published last."""
-        seen = self._last_seen.number
-        if not seen or self._snapshot_file(seen + 1).exists():
-            for name in self._snapshots.names()[-1:]:
-                self._last_seen = Snapshot(**json.loads((self._snapshots / name).read_text()))
-        return self._last_seen
+        return Snapshot.at(self._pointer)
 
     def switch_to(self, snapshot: Snapshot) -> None:
         """Record the table's new state and show it to readers."""
-        self._snapshot_file(snapshot.number).create_text(json.dumps(asdict(snapshot)))
-        self._last_seen = snapshot
+        self._pointer.replace_text(json.dumps(asdict(snapshot)))
         self.refresh_view()
 
     def refresh_view(self) -> None:
         """Point the catalog view at the published folders."""
         writes = defaultdict(list)
         for folder in self.snapshot().folders:
-            writes[folder.partition("/")[0]].append(str(_partition_of(folder)))
+            writes[folder.partition("/")[0]].append(str(partition_of(folder)))
         data = self._data.as_pattern().replace("`", "``")
         selects = (
             f"SELECT * EXCEPT (part) FROM parquet.`{data}/{write}` WHERE part IN ({','.join(used)})"
@@ -236,18 +245,15 @@ class StoredTable:
         verb = "ALTER" if self._spark.catalog.tableExists(self.name) else "CREATE"
         self._spark.sql(f"{verb} VIEW {self.name} AS {query}")
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier or abandoned changes, for a retention policy to remove."""
-        used = set(self.snapshot().folders)
-        written = (folder for write in self._data.names() for folder in self._folders_of(write))
-        return [f"{self._data}/{folder}" for folder in written if folder not in used]
-
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return their folders, one per partition."""
         write = uuid.uuid4().hex
         rows = rows.select(*self._schema.names).to(self._schema).select("*", self._partition)
+        if self.spec.partition != TableSpec.partition:
+            # Otherwise every task would write a file into every partition.
+            rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(f"{self._data}/{write}")
-        return self._folders_of(write)
+        return [f"{write}/{partition}" for partition in (self._data / write).names()]
 
     def _audited(self, change: StagedChange) -> StagedChange:
         """Check the key on the files of every partition that gains rows."""
@@ -256,20 +262,15 @@ class StoredTable:
             require_unique_keys({self.name: renewed}, {self.name: self.spec.key})
         return change
 
-    def _folders_of(self, write: str) -> list[str]:
-        return [f"{write}/{partition}" for partition in (self._data / write).names()]
-
-    def _snapshot_file(self, number: int) -> Location:
-        return self._snapshots / f"{number:010d}.json"
-
     def _empty_query(self) -> str:
         nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._schema)
         return f"SELECT {', '.join(nulls)} WHERE false"
 
 
-def _partition_of(folder: str) -> int:
+def partition_of(folder: str) -> int:
+    """The partition whose rows a data folder holds."""
     return int(folder.rpartition("=")[2])
 
 
 def _partitions(folders: Iterable[str]) -> set[int]:
-    return set(map(_partition_of, folders))
+    return set(map(partition_of, folders))

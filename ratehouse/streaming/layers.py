@@ -10,7 +10,7 @@ from ratehouse.plans.bronze import bronze_rows
 from ratehouse.plans.gold import refresh_gold
 from ratehouse.plans.loads import now
 from ratehouse.plans.records import faulty_records, valid_records
-from ratehouse.plans.tables import BRONZE, GOLD, OBSERVATION_KEY, QUARANTINE, SILVER, year_partition
+from ratehouse.plans.tables import BRONZE, BY_SERIES, GOLD, OBSERVATION_KEY, QUARANTINE, SILVER
 from ratehouse.plans.uploads import FILE_KEY, check_uploads
 from ratehouse.scratch import checkpoint
 from ratehouse.sources.warehouse import TableSpec, Warehouse
@@ -22,16 +22,14 @@ FILE_MANIFEST = TableSpec(
     "series_name string, source_file string, sound_uploads bigint, refused_uploads bigint, "
     "offered_records bigint, stored_records bigint, last_uploaded_at timestamp",
     FILE_KEY,
+    BY_SERIES,
 )
 REFUSED_UPLOADS = TableSpec(
     "refused_uploads",
     "upload_id bigint, series_name string, source_file string, uploaded_at timestamp, rule string",
-    partition=year_partition("year(uploaded_at)"),
 )
 LIVE_SILVER = replace(SILVER, name="silver_live", columns=f"{SILVER.columns}, record_count bigint")
-LIVE_QUARANTINE = replace(
-    QUARANTINE, name="quarantine_live", partition=year_partition("year(ingested_at)")
-)
+LIVE_QUARANTINE = replace(QUARANTINE, name="quarantine_live")
 GOLD_INPUT = replace(SILVER, name="gold_live_input")
 LIVE_GOLD = replace(GOLD, name="gold_live")
 
@@ -64,7 +62,7 @@ class BronzeFiles(StreamJob):
             "0L AS stored_records",
             "uploaded_at AS last_uploaded_at",
         )
-        entries = self._combine(uploads.unionByName(stored, allowMissingColumns=True))
+        entries = uploads.unionByName(stored, allowMissingColumns=True)
         fold_batch(self.manifest, batch, entries, self._combine)
         insert.publish()
 
@@ -118,8 +116,8 @@ class GoldRefresh(StreamJob):
         self.gold = warehouse.table(LIVE_GOLD)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        fold_batch(self.silver, batch, rows, self._combine)
-        refresh_gold(self.gold, self.silver.read(), rows, self.pairs)
+        fold = fold_batch(self.silver, batch, rows, self._combine)
+        refresh_gold(self.gold, self.silver.read(fold.partitions), fold.rows, self.pairs)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import MICROS_PER_DAY, utc_day
+from ratehouse.operators import merge
 from ratehouse.plans.catalog import with_label
 from ratehouse.plans.records import ARRIVAL, IS_VALID, valid_records, with_types
-from ratehouse.plans.tables import BY_YEAR, OBSERVATION_KEY
+from ratehouse.plans.tables import BY_MONTH, BY_SERIES, OBSERVATION_KEY, month_partition
 from ratehouse.sources.warehouse import TableSpec, Warehouse
 from ratehouse.streaming.runner import StreamJob
 from ratehouse.streaming.state import Batch, fold_batch
@@ -18,30 +19,34 @@ DAILY_QUALITY = TableSpec(
     "ingest_date date, market string, row_count bigint, null_rows bigint, malformed_rows bigint, "
     "backdated_rows bigint, alert boolean",
     ("ingest_date", "market"),
+    month_partition("ingest_date"),
 )
 FIRST_AND_LATEST = TableSpec(
     "first_and_latest",
     f"series_name string, reference_date date, earliest {_RECORD}, latest {_RECORD}",
     OBSERVATION_KEY,
-    BY_YEAR,
+    BY_MONTH,
 )
 REVISION_ALERTS = TableSpec(
     "revision_alerts",
     "series_name string, reference_date date, first_value_pct decimal(18,8), "
     "latest_value_pct decimal(18,8), first_ingested_at timestamp, latest_ingested_at timestamp",
     OBSERVATION_KEY,
-    BY_YEAR,
+    BY_MONTH,
 )
 ACTIVE_SPELLS = TableSpec(
     "active_spells",
     "series_name string, first_seen timestamp, last_seen timestamp",
     ("series_name", "first_seen"),
+    BY_SERIES,
 )
 SILENCES = TableSpec(
     "silences",
     "series_name string, silent_from timestamp, resumed_at timestamp",
     ("series_name", "silent_from"),
+    BY_SERIES,
 )
+SILENCE_CLOCK = TableSpec("silence_clock", "newest_micros bigint")
 
 
 class QualityWindows(StreamJob):
@@ -77,8 +82,7 @@ class QualityWindows(StreamJob):
                 F.expr(f"count_if({IS_VALID} AND {is_old}) AS backdated_rows"),
             )
         )
-        per_market = self._combine(with_label(per_series, self.catalog, "market"))
-        fold_batch(self.days, batch, per_market, self._combine)
+        fold_batch(self.days, batch, with_label(per_series, self.catalog, "market"), self._combine)
 
     def _combine(self, counts: DataFrame) -> DataFrame:
         names = ("row_count", "null_rows", "malformed_rows", "backdated_rows")
@@ -104,8 +108,9 @@ class RevisionAlerts(StreamJob):
         records = valid_records(rows).selectExpr(
             *OBSERVATION_KEY, f"{ARRIVAL} AS earliest", f"{ARRIVAL} AS latest"
         )
-        years = fold_batch(self.ends, batch, records, self._combine)
-        observations = self.ends.read(years).selectExpr(
+        fold = fold_batch(self.ends, batch, records, self._combine)
+        changed = fold.rows, OBSERVATION_KEY, fold.size
+        observations = merge.touched(self.ends.read(fold.partitions), *changed).selectExpr(
             *OBSERVATION_KEY,
             "earliest.value_pct AS first_value_pct",
             "latest.value_pct AS latest_value_pct",
@@ -114,7 +119,8 @@ class RevisionAlerts(StreamJob):
         )
         move = F.expr("100 * abs(latest_value_pct - first_value_pct)")
         moved = observations.where(move > F.abs("first_value_pct") * self.percent)
-        self.alerts.stage_replace(moved, years).publish()
+        standing = merge.untouched(self.alerts.read(fold.partitions), *changed)
+        self.alerts.stage_replace(standing.unionByName(moved), fold.partitions).publish()
 
     @staticmethod
     def _combine(ends: DataFrame) -> DataFrame:
@@ -136,6 +142,7 @@ class SilentSeries(StreamJob):
         self.longest_pause = days * MICROS_PER_DAY
         self.spells = warehouse.table(ACTIVE_SPELLS)
         self.silences = warehouse.table(SILENCES)
+        self.clock = warehouse.table(SILENCE_CLOCK)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # No silence fits inside a period of this length, so its first and last time say it all.
@@ -146,17 +153,28 @@ class SilentSeries(StreamJob):
             .agg(F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"))
             .drop("period")
         )
-        fold_batch(self.spells, batch, seen, self._combine, by=["series_name"])
-
-        spells = self.spells.read()
-        newest = F.lit(spells.agg(F.max(F.unix_micros("last_seen"))).first()[0])
-        pauses = spells.select(
+        fold = fold_batch(self.spells, batch, seen, self._combine, by=["series_name"])
+        if not fold.size:
+            return
+
+        buckets = set(fold.partitions)
+        newest = fold.rows.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+        for (before,) in self.clock.read().collect():
+            newest = max(newest, before)
+            # Other series matter only if they have fallen silent since the clock last moved.
+            deadline = F.unix_micros("last_seen") + self.longest_pause
+            overdue = self.spells.read().where((before <= deadline) & (deadline < newest))
+            buckets.update(self.spells.partitions_of(overdue))
+        pauses = self.spells.read(buckets).select(
             "series_name",
             F.col("last_seen").alias("silent_from"),
             F.lead("first_seen").over(self._in_order()).alias("resumed_at"),
         )
         is_long = newest - F.unix_micros("silent_from") > self.longest_pause
-        self.silences.stage_replace(pauses.where(is_long)).publish()
+        self.silences.stage_replace(pauses.where(is_long), buckets).publish()
+        # The clock moves last, so that a repeated batch finds the same series overdue.
+        moment = rows.sparkSession.range(newest, newest + 1, 1, 1).toDF("newest_micros")
+        self.clock.stage_replace(moment).publish()
 
     def _combine(self, spells: DataFrame) -> DataFrame:
         in_order = self._in_order()

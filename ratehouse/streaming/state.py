@@ -22,6 +22,18 @@ class Batch:
     number: int
 
 
+@dataclass(frozen=True)
+class Fold:
+    """A batch reduced to one row per key, and how many of those fall in each partition."""
+
+    rows: DataFrame
+    partitions: dict[int, int]
+
+    @property
+    def size(self) -> int:
+        return sum(self.partitions.values())
+
+
 def append_batch(table: StoredTable, batch: Batch, rows: DataFrame) -> None:
     """Add a batch's rows to a table without a key."""
     _publish_once(table, batch, lambda: table.stage_insert(rows))
@@ -33,17 +45,18 @@ def fold_batch(
     rows: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     by: Sequence[str] = (),
-) -> set[int]:
-    """Merge a batch's rows into a table, and return the partitions that they fall in.
+) -> Fold:
+    """Merge a batch's rows into a table. Other partitions are neither read nor written.
 
-    ``combine`` reduces the stored and new rows that agree in ``by``, by default the table's key.
-    Other partitions are neither read nor written.
+    ``combine`` reduces rows that agree in ``by``, by default the table's key: first those of the
+    batch, and then these with the stored ones.
     """
-    rows = checkpoint(rows)
-    sizes = table.partitions_of(rows)
-    merged = merge.fold(table.read(sizes), rows, by or table.spec.key, combine, sum(sizes.values()))
-    _publish_once(table, batch, lambda: table.stage_replace(merged, sizes))
-    return set(sizes)
+    rows = checkpoint(combine(rows))
+    fold = Fold(rows, table.partitions_of(rows))
+    if stored := table.snapshot().folders_in(fold.partitions):
+        rows = merge.fold(table.read_folders(stored), rows, by or table.spec.key, combine, fold.size)
+    _publish_once(table, batch, lambda: table.stage_replace(rows, fold.partitions))
+    return fold
 
 
 def _publish_once(table: StoredTable, batch: Batch, stage: Callable[[], StagedChange]) -> None:

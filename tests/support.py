@@ -25,7 +25,7 @@ ARROW_TYPES = {
     "decimal(18,2)": pa.decimal128(18, 2),
     "decimal(18,8)": pa.decimal128(18, 8),
 }
-# A product of doubles that is stored as a decimal, so its last place may differ.
+# A long product that is stored as a decimal, so its last place may differ.
 APPROXIMATE_DECIMAL = "real_interest_accumulated_12m_pct"
 
 
@@ -164,5 +164,5 @@ def _agree(column, got, wanted):
     if isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
     if column == APPROXIMATE_DECIMAL:
-        return abs(got - wanted) <= Decimal("1e-8") + abs(wanted) * Decimal("1e-14")
+        return abs(got - wanted) <= Decimal("1e-8")
     return got == wanted

@@ -1,19 +1,20 @@
 """Raw folders, exports and the scratch space. The broken files are made up for the tests."""
 
-from unittest.mock import Mock
+import re
 
 import pytest
 from pyspark.errors import PythonException
 
 from ratehouse import scratch
+from ratehouse.cli import main
 from ratehouse.plans.records import with_types
 from ratehouse.plans.upkeep import export_silver
-from ratehouse.plans.uploads import check_uploads, sound_records
+from ratehouse.plans.uploads import check_uploads, last_uploads, sound_records
 from ratehouse.reports.files import validate_files
 from ratehouse.sources.datasets import read_dataset
 from ratehouse.sources.named_files import write_files
 from ratehouse.sources.raw_folders import land_uploads, read_raw_folders
-from tests.support import dataset, instant, payload, rows_of, silver_rows
+from tests.support import dataset, instant, payload, plan_of, rows_of, silver_rows
 
 GOOD = payload(("01/01/2020", "0,5"), indent=2)
 
@@ -34,6 +35,32 @@ def test_every_file_of_a_plain_folder_gets_a_verdict(spark, tmp_path):
     ]
 
 
+def test_no_file_is_passed_over_for_its_name_or_its_neighbours(spark, tmp_path):
+    names = ["", ".y", "_x", "a:b", "line\nbreak", "ok"]
+    for name in names:
+        (tmp_path / f"{name}.json").write_text(GOOD)
+    (tmp_path / "manifest").mkdir()
+    upload = 1, "uploaded", "/raw/uploaded.json", instant("2025-01-01"), GOOD
+    land_uploads(dataset(spark, "raw_files", [upload]), str(tmp_path))
+
+    files = read_raw_folders(spark, [str(tmp_path)])
+    assert rows_of(files, "series_name", "payload") == [(n, GOOD) for n in [*names, "uploaded"]]
+
+
+def test_payloads_are_not_shuffled(spark, awkward_dir, tmp_path):
+    (tmp_path / "rate.json").write_text(GOOD)
+    plan = plan_of(check_uploads(read_raw_folders(spark, [str(tmp_path)])))
+    assert "content" in plan and "content" not in plan.partition("Exchange")[2]
+    chosen = last_uploads(read_dataset(spark, awkward_dir, "raw_files"))
+    assert not re.search(r"\bExchange ", plan_of(chosen))
+
+
+def test_unreadable_uploads_are_listed_where_the_caller_says(spark, awkward_dir, tmp_path, caplog):
+    assert main(["query", "raw_file_scan", awkward_dir, "--folder", str(tmp_path)]) == 0
+    listed = spark.read.parquet(str(tmp_path / "unreadable")).count()
+    assert f"{listed} uploads could not be read" in caplog.text
+
+
 def test_naming_series_limits_the_read_and_requires_their_files(spark, tmp_path):
     for name in ("wanted", "unwanted"):
         (tmp_path / f"{name}.json").write_text(GOOD)
@@ -65,14 +92,15 @@ def test_landing_again_replaces_a_path(spark, tmp_path):
 
 
 def test_exported_files_load_as_the_same_silver(spark, awkward_dir, tmp_path):
-    names = ["", "../up", "a/b", "line\nbreak", "long" * 100, "[*] 100% +😀"]
+    renamed = ["../up", "a/b", "nul\0", "é" * 126]
+    names = ["", "_x", ".y", "a:b", "line\nbreak", "é" * 125, "[*] 100% +😀", *renamed]
     oddly_named = dataset(spark, "silver_rates", silver_rows(dict.fromkeys(names, [1])))
     silver = read_dataset(spark, awkward_dir, "silver_rates").union(oddly_named)
 
     texts = dict(rows_of(export_silver(silver, str(tmp_path)), "export_file", "payload"))
 
-    for path in ("backfill_2021_2021/overnight.json", f"backfill_2020_2020/{names[-1]}.json"):
-        assert (tmp_path / path).read_text() == texts[path]
+    assert {path: (tmp_path / path).read_text() for path in texts} == texts
+    assert [name for name in names if f"backfill_2020_2020/{name}.json" not in texts] == renamed
     assert not list(tmp_path.rglob("*.tmp"))
     files = read_raw_folders(spark, [f"{tmp_path}/backfill_*"])
     columns = ("series_name", "reference_date", "value_pct")
@@ -93,9 +121,15 @@ def test_intermediate_results_lie_in_the_shared_folder_of_the_session(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match=scratch.SETTING):
-        scratch.shared_folder(cluster)
+def test_without_a_checkpoint_folder_the_warehouse_directory_is_used(spark):
+    if spark.conf.get(scratch.SETTING, None):
+        pytest.skip("the session names a checkpoint folder")
+    assert scratch.shared_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def test_a_passing_folder_is_gone_after_its_block(spark):
+    with scratch.passing_folder(spark, "test") as folder:
+        for text in ("first", "second"):
+            (folder / "note").replace_text(text)
+        assert (folder.names(), (folder / "note").read_text()) == (["note"], "second")
+    assert not folder.exists()

@@ -1,6 +1,8 @@
 """The arithmetic of the published rates, and keeping gold current."""
 
+import math
 import random
+from collections import defaultdict
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -69,6 +71,38 @@ def test_factors_that_are_not_positive_are_skipped(spark, pairs):
     assert [row[-1] for row in rates_of(spark, pairs, rows)] == [None, 10, 10, 21]
 
 
+def test_the_accumulation_is_right_to_its_last_place_up_to_the_overflow(spark):
+    rng = random.Random(7)
+    extremes = [-99.9999999, -99.7, -50, 0.3, 80, 900, 33233.33333333, 9999999999]
+    histories = [[rng.choice(extremes) * rng.uniform(0.999999, 1) for _ in range(14)] for _ in range(200)]
+    histories += [[33233.33333333] * 3, [9999999999] * 6 + [-99.9999999] * 6]
+    series = {f"rate{number}": values for number, values in enumerate(histories)}
+    pairs = dataset(spark, "series_pairs", [(n, name, "zero") for n, name in enumerate(series)])
+    silver = dataset(spark, "silver_rates", silver_rows(series | {"zero": [0] * 14}))
+
+    factors = defaultdict(list)
+    with localcontext(prec=250, rounding=ROUND_HALF_UP):
+        for pair, *_, rate, found in rows_of(gold.monthly_real_interest(silver, pairs)):
+            factors[pair].append(round(1 + rate / 100, 9))
+            exact = (math.prod(factors[pair][-12:]) - 1) * 100
+            assert found is None if exact >= 10**10 else abs(found - exact) <= Decimal("1e-8")
+
+
+def test_a_refresh_needs_no_silver_but_that_of_the_changed_months(spark, pairs):
+    before = silver_rows({"rate": [1] * 60, "prices": [0] * 60, "other": [1] * 60})
+    stored = gold.monthly_real_interest(dataset(spark, "silver_rates", before), pairs)
+    changed = [observation("rate", date(year, 3, 9), "7") for year in (2020, 2024)]
+    # Any month that were recomputed without need would show up with these other values.
+    silver = silver_rows({"rate": [2] * 60, "prices": [0] * 60, "other": [2] * 60}) + changed
+
+    changes = gold.gold_changes(
+        stored, dataset(spark, "silver_rates", silver), dataset(spark, "silver_rates", changed), pairs
+    )
+    assert rows_of(changes, *GOLD.key, "interest_avg_month_pct") == [
+        (1, month, 4.5 if month.month == 3 else 1) for month in MONTHS[2:14] + MONTHS[50:]
+    ]
+
+
 def test_a_refresh_writes_only_what_a_change_reaches(spark, warehouse, pairs):
     before = silver_rows({"rate": range(60), "prices": [0.5] * 59, "other": [1] * 60})
     changed = [

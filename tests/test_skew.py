@@ -59,6 +59,16 @@ def test_only_hot_keys_are_listed(many, few):
     assert find_hot_keys(few, ["key"]) is None
 
 
+def test_evenly_large_keys_are_not_hot(spark):
+    assert find_hot_keys(spark.range(ROWS).selectExpr("id % 100 AS key"), ["key"]) is None
+
+
+def test_a_small_left_side_is_salted_too_since_it_cannot_be_broadcast(spark, many):
+    large = spark.range(0, 100 * ROWS, 2).selectExpr("id AS key", "-id AS label")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        assert largest_task(salted_join(many, large, ["key"], "left")) < ROWS / 5
+
+
 def test_a_large_table_is_not_broadcast_as_a_filter(many, few):
     assert prefilter(many, few.select("key")) is many
 

@@ -20,6 +20,7 @@ from ratehouse.streaming.runner import read_inbox, start
 from ratehouse.streaming.state import Batch
 from tests.awkward_data import awkward_tables
 from tests.support import (
+    MONTHS,
     arrow_table,
     assert_same_table,
     dataset,
@@ -28,6 +29,7 @@ from tests.support import (
     rows_of,
     run_side_by_side,
     run_sql,
+    spelt,
 )
 
 # Each job's result table, and the SQL that states what it must hold.
@@ -129,12 +131,36 @@ def test_a_revised_observation_replaces_its_old_value_in_gold(spark, warehouse):
     assert rows_of(job.gold.read(), "real_interest_month_pct") == [(3,)]
 
 
-def test_rewriting_a_crowded_partition_does_not_recount_its_records(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("ratehouse.sources.warehouse.MOST_FOLDERS", 1)
-    job = BronzeFiles(warehouse)
-    for number, data in enumerate(["01/01/2020", "02/01/2020"]):
-        feed(spark, job, number, (number, "rate", "/raw/rate.json", day(0), payload((data, "1"))))
-    assert rows_of(job.manifest.read(), "stored_records") == [(2,)]
+class TestOneRowBatch:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark):
+        def source_row(source, number, month):
+            name, at = f"rate{number}", instant(month.isoformat())
+            return {
+                "raw_files": (number, name, f"/raw/{name}.json", at, payload((spelt(month), "1"))),
+                "raw_observations": (name, spelt(month), str(month.day), f"/raw/{name}.json", at),
+                "silver_rates": (name, month, Decimal(month.day), f"/raw/{name}.json", at),
+            }[source]
+
+        def run(name):
+            warehouse = Config("spark_catalog", f"test_{uuid.uuid4().hex}").warehouse(spark)
+            job_type = STREAM_JOBS[name]
+            lookups = {"series_pairs": [(1, "rate0", "rate1")], "series_catalog": []}
+            job = job_type(warehouse, *(dataset(spark, t, lookups[t]) for t in job_type.lookups))
+            tables = [table for table in vars(job).values() if isinstance(table, StoredTable)]
+            feed(spark, job, 0, *(source_row(job.source, n, m) for n in range(6) for m in MONTHS[:4]))
+            before = [set(table.snapshot().folders) for table in tables]
+            feed(spark, job, 1, source_row(job.source, 0, MONTHS[3].replace(day=9)))
+            return before, [set(table.snapshot().folders) for table in tables]
+
+        return run_side_by_side(request, run)
+
+    @pytest.mark.parametrize("name", STREAM_JOBS)
+    def test_rewrites_at_most_one_month_or_bucket_of_each_table(self, results, name):
+        before, after = results[name].result()
+        assert max(map(len, before)) >= 4
+        assert max(len(new - old) for old, new in zip(before, after)) == 1
 
 
 def test_the_command_line_resumes_a_stream(spark, config, tmp_path):

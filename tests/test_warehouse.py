@@ -7,6 +7,7 @@ import pytest
 
 from ratehouse.operators.quality import DataQualityError
 from ratehouse.plans.config import Config
+from ratehouse.plans.upkeep import merge_small_folders, unused_folders
 from ratehouse.sources.warehouse import TableSpec
 from tests.support import rows_of
 
@@ -60,9 +61,9 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows):
     assert table.read([2023]).inputFiles() == files
 
 
-def test_the_view_needs_none_of_the_unused_folders(spark, table, rows):
+def test_the_view_needs_none_of_the_unused_folders(spark, warehouse, table, rows):
     table.stage_upsert(rows((2024, "b", 30))).publish()
-    for folder in table.unused_folders():
+    for folder in list(unused_folders(warehouse)):
         shutil.rmtree(folder.removeprefix("file:"))
     assert rows_of(spark.table(table.name)) == [*STORED[:2], (2024, "b", 30)]
 
@@ -72,14 +73,14 @@ def test_an_upsert_can_empty_a_partition(spark, table, rows):
     assert rows_of(spark.table(table.name)) == STORED[1:]
 
 
-def test_readers_see_nothing_of_a_change_until_it_is_published(spark, table, rows):
+def test_readers_see_nothing_of_a_change_until_it_is_published(spark, warehouse, table, rows):
     earlier = table.read()
     change = table.stage_replace(rows((2024, "z", 9)))
     assert rows_of(spark.table(table.name)) == STORED
     change.publish()
     assert rows_of(spark.table(table.name)) == [(2024, "z", 9)]
     assert rows_of(earlier) == STORED
-    assert [folder[-4:] for folder in table.unused_folders()] == ["2023", "2024"]
+    assert [folder[-4:] for folder in unused_folders(warehouse)] == ["2023", "2024"]
 
 
 @pytest.mark.parametrize("stage", ["stage_insert", "stage_upsert", "stage_replace"])
@@ -89,23 +90,19 @@ def test_a_change_that_would_double_a_key_is_stopped(table, rows, stage):
     assert rows_of(table.read()) == STORED
 
 
-def test_the_second_of_two_concurrent_writers_fails(warehouse, table, rows):
-    slower = table.stage_insert(rows((2025, "slow", 1)))
-    warehouse.table(RATES).stage_insert(rows((2025, "fast", 2))).publish()
-    with pytest.raises(FileExistsError):
-        slower.publish()
-    assert rows_of(table.read()) == [*STORED, (2025, "fast", 2)]
+def test_every_handle_of_a_table_sees_the_last_publish(warehouse, table, rows):
+    warehouse.table(RATES).stage_insert(rows((2025, "a", 2))).publish()
+    assert rows_of(table.read()) == [*STORED, (2025, "a", 2)]
 
 
-def test_a_partition_with_many_folders_is_rewritten_as_one(table, rows, monkeypatch):
-    monkeypatch.setattr("ratehouse.sources.warehouse.MOST_FOLDERS", 2)
-    added = [(2024, name, 0) for name in "cde"]
+def test_small_folders_are_merged_only_on_request(table, rows):
+    added = [(2024, name, 0) for name in "cd"]
     for row in added:
-        change = table.stage_insert(rows(row))
-        change.publish()
+        table.stage_insert(rows(row)).publish({"stream": 7})
+    assert len(table.snapshot().folders) == 4
+    assert merge_small_folders(table, least_folders=3) == [2024]
     assert rows_of(table.read()) == STORED + added
-    assert rows_of(change.counts()) == [(1, 0)]
-    assert len(table.snapshot().folders_in([2024])) == 2
+    assert (len(table.snapshot().folders), table.snapshot().last_batches) == (2, {"stream": 7})
 
 
 def test_a_table_outlives_its_catalog_entry(spark, config, rows, tmp_path):

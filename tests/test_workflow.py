@@ -14,7 +14,7 @@ from ratehouse.plans.bronze import load_bronze
 from ratehouse.plans.gold import load_gold
 from ratehouse.plans.silver import load_silver
 from ratehouse.plans.tables import BRONZE, GOLD, SILVER
-from ratehouse.plans.workflow import run_workflow
+from ratehouse.plans.workflow import audit_layers, run_workflow
 from ratehouse.registry import all_queries
 from tests.support import MONTHS, dataset, payload, rows_of, silver_rows, spelt
 
@@ -60,9 +60,13 @@ def test_the_steps_and_the_whole_run_give_the_same_tables(spark, config, raw, ca
     assert rows_of(published()) == months
     assert "`silver`: 0 rows inserted, 180 matched" in caplog.text
     assert "bronze holds 180 rows and 0 duplicate keys" in caplog.text
+    assert "silver prices holds 60 rows and 0 duplicate keys" in caplog.text
+    assert "Task gold succeeded; rows offered: 60, stored: 60" in caplog.text
     assert spark.table(f"{config.schema}.bronze_rate_raw").count() == 120
     assert spark.table(f"{config.schema}.silver_prices").count() == 60
 
+    assert main(["reconcile", *schema, "--repair", "--pair", *pair]) == 0
+    assert main(["compact", *schema]) == 0
     assert main(["unused", *schema]) == 0
     assert "/gold/data/" in capsys.readouterr().out
     assert main(["export", *schema, str(raw / "export")]) == 0
@@ -89,6 +93,39 @@ def test_a_refusal_is_logged_and_stops_nothing_else(spark, config, raw):
     ]
 
 
+def test_an_empty_source_is_refused_and_fails_a_strict_step(spark, config, raw, caplog):
+    schema = ["--schema", config.schema]
+    assert main(["validate", str(raw)]) == 1
+    for step in (["bronze", str(raw)], ["silver"]):
+        assert main([*step, *schema]) == 0
+        assert main([*step, *schema, "--strict"]) == 1
+        assert f"source of {step[0]}: empty" in caplog.text
+    refusals = spark.table(f"{config.schema}.load_refusals")
+    assert rows_of(refusals, "layer", "rule") == 2 * [("bronze", "empty")] + 2 * [("silver", "empty")]
+
+
+def test_an_empty_load_fails_its_run_and_stops_the_later_tasks(config, raw, spark, caplog):
+    assert main(["run", str(raw), "--schema", config.schema, "--pair", "1", "rate", "prices"]) == 1
+    assert "Task bronze failed; rows offered: 0, stored: 0" in caplog.text
+    assert "Task silver skipped" in caplog.text and "source of bronze: empty" in caplog.text
+
+
+def test_an_audit_of_absent_tables_fails_and_creates_nothing(spark, config, caplog):
+    assert main(["audit", "--schema", config.schema]) == 1
+    assert "Nothing was ever loaded" in caplog.text
+    assert not spark.catalog.databaseExists(config.schema)
+    assert not config.warehouse(spark, create=False).root.exists()
+
+
+def test_an_audit_names_the_series_with_duplicate_keys(spark, config, warehouse):
+    silver = warehouse.table(SILVER)
+    silver.stage_replace(dataset(spark, "silver_rates", silver_rows({"a": [1], "b": [1, 2]}))).publish()
+    file = Path(silver.read([202002]).inputFiles()[0].removeprefix("file://"))
+    file.with_name("stray.parquet").write_bytes(file.read_bytes())
+    with pytest.raises(DataQualityError, match="^silver b: duplicate_keys$"):
+        audit_layers(spark, config, [SILVER])
+
+
 def test_strict_bronze_fails_before_writing(config, warehouse, raw, caplog):
     write_series(raw, good={JANUARY: "1"}, bad={JANUARY: None})
     assert main(["bronze", str(raw), "--schema", config.schema, "--strict"]) == 1
@@ -136,10 +173,12 @@ def test_an_overlapping_backfill_is_refused_unless_the_latest_file_may_win(spark
     assert rows_of(silver, "value_pct", "source_file") == [(2, backfill), (3, backfill)]
 
 
-def test_an_incremental_load_writes_only_new_records_but_checks_them_all(spark, config, raw):
+def test_an_incremental_load_writes_only_new_records_and_upholds_refusals(spark, config, raw):
     write_series(raw, grown={JANUARY: "1"}, clashing={JANUARY: "1"}, quiet={JANUARY: "1"})
+    write_series(raw, faulty={JANUARY: "one"})
     run_workflow(spark, config)
     write_series(raw / "later", grown={FEBRUARY: "2"}, clashing={JANUARY: "2"})
+    write_series(raw / "later", faulty={FEBRUARY: "2"})
     bronze = load_bronze(spark, replace(config, raw_folders=str(raw / "later")))
 
     load = load_silver(spark, replace(config, since=bronze.stamp))
@@ -147,7 +186,11 @@ def test_an_incremental_load_writes_only_new_records_but_checks_them_all(spark,
     silver = load.table.read()
     written = silver.where(silver.updated_at == load.stamp)
     assert rows_of(written, "series_name", "reference_date") == [("grown", date(2020, 2, 1))]
-    assert rows_of(load.refusals, "dataset", "rule") == [("clashing", "duplicate_keys")]
+    # The counts show what was typed: a new record, and an old one only if it has the same date.
+    assert rows_of(load.refusals, "dataset", "rule", "row_count") == [
+        ("clashing", "duplicate_keys", 2),
+        ("faulty", "null_values", 1),
+    ]
     assert silver.count() == 4
 
 
