@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm import arrays, chaining
-from ratehouse.llm.frames import KEY_TYPE, keep, keyed_texts, packed_rows, workspace
+from ratehouse.llm.frames import KEY_TYPE, keep, keyed_texts, packed_rows, probably_in, workspace
 from ratehouse.llm.spans import cut_spans
 from ratehouse.llm.words import Words, minimizers, ngram_hashes, split_words
 from ratehouse.operators.skew import find_hot_keys, salted_join

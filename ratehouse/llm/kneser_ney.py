@@ -138,7 +138,7 @@ def train_language_model(
         blocks = reduce(DataFrame.union, map(count_wave, range(waves)))
         lowest = add_up(blocks, [tables["grams1"], tables["contexts1"]], derive)
         facts = replace(facts, summaries=summaries | _summaries(store(lowest)))
-    (location / "model.json").create_text(json.dumps(asdict(facts)))
+    (location / "model.json").replace_text(json.dumps(asdict(facts)))
     return LanguageModel(spark, folder)
 
 
