@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ratehouse.llm import arrays
+from ratehouse.llm.frames import broadcast_object
 from ratehouse.llm.words import WHITE_SPACE
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -22,12 +23,9 @@ _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Broadcast a ``tokenizers`` file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
-
-    A Python worker keeps a broadcast between tasks, and with it the words that it has encoded.
-    """
+    """Broadcast a ``tokenizers`` file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_FILE
-    return spark.sparkContext.broadcast(ByteBpe(file.read_text(encoding="utf-8")))
+    return broadcast_object(spark, ByteBpe(file.read_text(encoding="utf-8")))
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ _SKIPS = sorted(product(range(LONGEST_EDIT + 1), repeat=2), key=lambda s: (max(s
 
 
 class Run(NamedTuple):
-    """Target words from ``start`` up to ``end`` that equal the source's ``shift`` places earlier."""
+    """Words from ``start`` up to ``end`` that equal the source's ``shift`` places earlier."""
 
     start: int
     end: int
@@ -78,7 +78,9 @@ def align(target: list, source: list, anchors: Iterable[tuple[int, int]]) -> lis
     return sorted(run for run in runs if run.end > run.start)
 
 
-def passages(runs: list[Run], identity: float, longest_gap: int) -> Iterator[tuple[int, int, float]]:
+def passages(
+    runs: list[Run], identity: float, longest_gap: int
+) -> Iterator[tuple[int, int, float]]:
     """Join runs while ``identity`` of the aligned words stay equal: start, end and that share."""
     if not runs:
         return

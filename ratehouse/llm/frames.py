@@ -1,10 +1,12 @@
 """What the operators share on the Spark side: row keys, text functions and stored steps."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,19 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type
     return F.arrow_udf(over_texts, result_type)(utf8(text))
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, so that workers need not import this package.
+
+    A Python worker keeps a broadcast between tasks, and with it whatever the object has cached.
+    """
+
+    class WithItsClass:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithItsClass())
+
+
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``rows`` as Parquet and read them back. Their shuffle files are given up at once."""
     spark = rows.sparkSession

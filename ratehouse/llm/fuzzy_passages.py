@@ -56,7 +56,7 @@ class PassageRule:
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """``key`` and ``passages`` of the documents that repeat part of an earlier one.
 
-    A passage has the ``source_id`` of that document, its own ``start`` and ``end`` in bytes with the
+    A passage has the ``source_id`` of that document, its ``start`` and ``end`` in bytes with the
     white space after it, ``n_words`` and the alignment's ``identity``. Earlier means a smaller id,
     and null is the smallest. Repeats inside one document do not count, nor do repeated rows.
     """
@@ -207,7 +207,9 @@ def _seeds(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch({"key": batch["key"].take(text), **columns})
 
 
-def _chain_matches(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chain_matches(
+    rule: PassageRule, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Chain the matches with each source. Those with the target itself get an empty excerpt."""
     for batch in batches:
         matches, offsets = arrays.flat_list(batch["matches"])
@@ -289,7 +291,8 @@ def _passages(
     for text, (base, limit) in enumerate(pairwise(words.offsets.tolist())):
         target = hashes[base:limit].tolist()
         for chain in range(offsets[text], offsets[text + 1]):
-            source, anchors = sources[chain].tolist(), zip(here[chain].tolist(), there[chain].tolist())
+            source = sources[chain].tolist()
+            anchors = zip(here[chain].tolist(), there[chain].tolist())
             runs = chaining.align(target, source, anchors) if source else []
             for start, end, identity in chaining.passages(runs, rule.identity, rule.longest_gap):
                 if end - start >= rule.min_words:

@@ -7,8 +7,8 @@ keys        ascending within a slot, and only their lower half unless whole keys
 codes       each key's row in the palette, in as few bytes as will do;
 palette     the distinct rows of counts.
 
-That makes five to seven bytes a key. With half keys, at most one in 300 million lookups of an absent
-key finds another key's counts.
+That makes five to seven bytes a key. With half keys, at most one in 300 million lookups of an
+absent key finds another key's counts.
 """
 
 import numpy as np

@@ -50,8 +50,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """``page_id``, ``url`` and the article's ``text`` for every row of ``pages``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by a blank line. Null HTML, or a page without an article, gives an empty text. ``wrappers``
-    are inferred from these pages unless given; a page whose host has none is judged on its own.
+    joined by a blank line. Null HTML, or a page without an article, gives an empty text.
+
+    ``wrappers`` are inferred from these pages unless given. A page without one is judged alone.
     """
     if wrappers is None:
         wrappers = keep(infer_wrappers(pages).hint("rebalance"))

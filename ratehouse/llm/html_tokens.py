@@ -11,7 +11,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = HEADINGS | set(
     "address article aside audio blockquote button canvas caption center dd details dialog div dl "
     "dt fieldset figcaption figure footer form header hgroup hr label legend li main menu nav "
-    "object ol p pre search section select summary table tbody td tfoot th thead tr ul video".split()
+    "object ol p pre search section select summary table tbody td tfoot th thead tr ul "
+    "video".split()
 )
 # The open elements that a start tag ends without saying so, besides a paragraph or heading.
 IMPLIED_ENDS = {
@@ -76,13 +77,14 @@ class _Builder:
         self._open = [Element("html", "html")]
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._in_link = False
+        self._in_link = self._after_line_break = False
         self._hidden_inline: list[str] = []
 
     def add_text(self, raw: str) -> None:
         if raw and not self._hidden_inline:
             self._pieces.append(html.unescape(raw))
             self._link_chars += self._in_link and len(self._pieces[-1].strip())
+            self._after_line_break &= raw.isspace()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS or "-" in tag:
@@ -95,8 +97,11 @@ class _Builder:
                 if not _is_hidden(attributes):
                     self._parent().children.append(element)
                 self._open.append(element)
+        elif tag == "br" and self._after_line_break:
+            self._end_block()
         elif tag == "br":
             self._pieces.append(" ")
+            self._after_line_break = True
         elif tag in self._hidden_inline or (tag in ("span", "a") and _is_hidden(attributes)):
             self._hidden_inline.append(tag)
         elif tag == "a":

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.llm import arrays
-from ratehouse.llm.frames import map_texts, utf8, workspace
+from ratehouse.llm.frames import broadcast_object, map_texts, utf8, workspace
 from ratehouse.llm.hash_arrays import narrowed
 from ratehouse.llm.ngram_counts import BLOCKS, CountTable, add_up
 from ratehouse.llm.words import Words, split_words
@@ -81,8 +81,7 @@ class LanguageModel:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         location = Location(spark, folder)
         self._facts = _Facts(**json.loads((location / "model.json").read_text()))
-        # A Python worker keeps a broadcast between tasks, and with it the shards that it has mapped.
-        self._tables = spark.sparkContext.broadcast(self._facts.tables(location.as_arrow_uri()))
+        self._tables = broadcast_object(spark, self._facts.tables(location.as_arrow_uri()))
 
     @property
     def training_tokens(self) -> int:

@@ -1,4 +1,6 @@
-"""Decide which of a page's texts are its article, from what the site's wrapper knows of each slot."""
+"""Decide which of a page's texts are its article, from what the wrapper knows of each slot."""
+
+from itertools import takewhile
 
 from ratehouse.llm.html_tokens import HEADINGS, TEXT, Element
 from ratehouse.llm.wrappers import Term, align
@@ -8,14 +10,15 @@ FURNITURE_TAGS = set(
     "aside audio button canvas dialog footer form header label menu nav object search select "
     "video".split()
 )
-FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion footer gdpr header masthead menu meta modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply respond responses "
-    "share sharing sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar "
-    "widget".split()
+THREAD_WORDS = set("comment comments discussion replies reply respond responses".split())
+FURNITURE_WORDS = THREAD_WORDS | set(
+    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs byline complementary "
+    "consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr header masthead "
+    "menu meta modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related share sharing sidebar signup social sponsor sponsored subscribe tags "
+    "teaser toolbar topbar widget".split()
 )
+ARTICLE_WORDS = set("article body content entry main post story".split())
 # The parts of running text. An element that has any of them is the article, not a frame around it.
 PROSE_TAGS = {TEXT, "p", "blockquote", "pre", "ul", "ol", "dl", "h2", "h3"}
 # A repeated record that opens with a line this short, such as a name, is a post in a thread.
@@ -24,53 +27,52 @@ BYLINE_CHARS = 40
 
 def main_text(page: Element, wrapper: Term) -> str:
     """The blocks of the page's article in page order, with a blank line between them."""
-    blocks = _Reading(page, wrapper, trust_fixed=True).article()
-    if not blocks:
-        # If all pages of a site have the same text, it is no template.
-        blocks = _Reading(page, wrapper, trust_fixed=False).article()
-    return "\n\n".join(block.text for block in blocks)
+    return "\n\n".join(block.text for block in _Reading(page, wrapper).article())
 
 
 class _Reading:
     """A page matched with a wrapper. An element weighs the prose that its slots usually hold."""
 
-    def __init__(self, page: Element, wrapper: Term, trust_fixed: bool) -> None:
-        self._page, self._trust_fixed = page, trust_fixed
+    def __init__(self, page: Element, wrapper: Term) -> None:
+        self._page = page
         self._weight: dict[Element, float] = {}
         self._term: dict[Element, Term | None] = {}
+        self._repeated: set[Element] = set()
         self._posts: set[Element] = set()
-        self._weigh(page, wrapper)
-        self._all_prose = self._weight[page]
         self._titles: set[Element] = set()
+        self._all_prose = self._weigh(page, wrapper)
         self._strip(page)
 
     def article(self) -> list[Element]:
-        body = self._body()
-        blocks = self._blocks(body)
-        if not blocks or any(element in self._titles for element in body.walk()):
-            return blocks
-        title = []
-        for element in self._page.walk():
-            if element is body:
-                break
-            if element in self._titles:
-                title = self._blocks(element)
-        return title + blocks
+        """The texts of the article's element, after the nearest title if it has none itself."""
+        body, title = self._body(), []
+        if not self._has_title(body):
+            for element in takewhile(lambda element: element is not body, self._page.walk()):
+                if element in self._titles:
+                    title = self._blocks(element)
+        return title + self._blocks(body)
 
     def _weigh(self, element: Element, term: Term | None) -> float:
         self._term[element] = term
         if element.tag == TEXT:
-            slot = term or Term(TEXT, count=1, chars=len(element.text), link_chars=element.link_chars)
-            is_template = self._trust_fixed and term is not None and term.is_fixed
+            slot = term or Term(
+                TEXT, count=1, chars=len(element.text), link_chars=element.link_chars
+            )
+            is_template = term is not None and term.is_fixed
             is_links = 2 * slot.link_chars > slot.chars
             weight = 0 if is_template or is_links else slot.chars / slot.count
         else:
             weight = 0
             places = align(term, element.children) if term else [None] * len(element.children)
             for child, place in zip(element.children, places):
-                weight += self._weigh(child, None if place is None else term.children[place])
-                if place is not None and _is_post(child, term, place):
-                    self._posts.add(child)
+                own = self._weigh(child, None if place is None else term.children[place])
+                if place is not None and child.tag in ("article", "div", "li"):
+                    if term.repeats(place):
+                        self._repeated.add(child)
+                    if _is_post(term, place):
+                        self._posts.add(child)
+                # A thread may be much longer than the article that it is about.
+                weight += own / 10 if child in self._posts else own
         self._weight[element] = weight
         return weight
 
@@ -78,12 +80,16 @@ class _Reading:
         """Take the weight off furniture. Of an article's own header, the headings stay."""
         tag, *words = element.label.split(".")
         marks = FURNITURE_WORDS.intersection(words) | FURNITURE_TAGS.intersection([tag])
-        if marks == {"header"} and (in_article or {"article", "entry", "post"} & {*words}):
+        named_article = bool(ARTICLE_WORDS.intersection(words)) and not marks & THREAD_WORDS
+        if marks == {"header"} and (in_article or named_article or self._has_own_title(element)):
             for child in element.children:
                 if not any(inner.tag in HEADINGS for inner in child.walk()):
                     self._weight[child] = 0
-        elif (marks or element in self._posts) and not self._frames_article(element):
-            self._weight[element] = 0
+        elif marks or element in self._posts:
+            holds_most = 2 * self._weight[element] > self._all_prose
+            is_frame = any(inner.tag in ("main", "h1") for inner in element.walk())
+            if not (holds_most and (is_frame or named_article)):
+                self._weight[element] = 0
         if self._weight[element] and tag != TEXT:
             in_article |= tag in ("article", "main")
             self._weight[element] = sum(self._strip(c, in_article) for c in element.children)
@@ -91,32 +97,40 @@ class _Reading:
                 self._titles.add(element)
         return self._weight[element]
 
-    def _frames_article(self, element: Element) -> bool:
-        """Whether an element that is marked as furniture holds the article all the same."""
-        holds_most = 2 * self._weight[element] > self._all_prose
-        return holds_most and any(inner.tag in ("main", "h1") for inner in element.walk())
-
     def _body(self) -> Element:
-        """The element that holds the article: the marked one, or where the weight stops gathering."""
+        """The article's element: the one marked so, or where the weight stops gathering."""
         weight, body = self._weight, self._page
-        marked = [e for e in self._weighty(body) if e.tag == "article"]
-        titled = [e for e in marked if any(inner in self._titles for inner in e.walk())]
-        heaviest = max(titled or marked, key=weight.get, default=None)
-        if heaviest and (titled or 3 * weight[heaviest] >= weight[body]):
-            return heaviest
+        marked = [element for element in self._weighty(body) if element.tag == "article"]
+        titled = [element for element in marked if self._has_title(element)]
+        large = [e for e in marked if e not in self._repeated and 3 * weight[e] >= weight[body]]
+        if titled or large:
+            return max(titled or large, key=weight.get)
         while parts := [child for child in body.children if weight[child]]:
-            heaviest = max(parts, key=weight.get)
+            heaviest = max(parts, key=self._claim)
             term = self._term[heaviest]
             is_one_of_many = term is not None and sum(self._term[p] is term for p in parts) > 1
             prose = sum(weight[part] for part in parts if part.tag in PROSE_TAGS)
-            has_title = any(inner in self._titles for inner in heaviest.walk())
+            is_spread = 10 * prose > weight[body] or 2 * weight[heaviest] < weight[body]
             if is_one_of_many or heaviest.tag in PROSE_TAGS | HEADINGS:
                 break
-            if not has_title and (10 * prose > weight[body] or 2 * weight[heaviest] < weight[body]):
+            if is_spread and not self._has_title(heaviest):
                 break
             body = heaviest
         return body
 
+    def _claim(self, element: Element) -> float:
+        """The weight of an element as a candidate: prose under a title counts threefold."""
+        return self._weight[element] * (3 if self._has_title(element) else 1)
+
+    def _has_title(self, element: Element) -> bool:
+        return not self._titles.isdisjoint(element.walk())
+
+    def _has_own_title(self, element: Element) -> bool:
+        """Whether an element holds a title that differs between the site's pages."""
+        titles = (inner for inner in element.walk() if inner.tag == "h1")
+        slots = (self._term[text] for title in titles for text in title.children)
+        return any(slot and len(slot.texts) > 1 for slot in slots)
+
     def _weighty(self, element: Element) -> list[Element]:
         if not self._weight[element]:
             return []
@@ -126,13 +140,13 @@ class _Reading:
         return [inner for inner in self._weighty(element) if inner.tag == TEXT]
 
 
-def _is_post(element: Element, parent: Term, place: int) -> bool:
-    """Whether an element is one of a varying number of records of a short line and a longer text."""
+def _is_post(parent: Term, place: int) -> bool:
+    """Whether a child is one of a varying number of records that open with a short line."""
     term = parent.children[place]
-    if element.tag not in ("div", "li", "article") or len(term.children) < 2:
+    if len(term.children) < 2:
         return False
     alike = [[inner.label for inner in child.children] for child in parent.children]
-    if not any(parent.repeats(other) for other, labels in enumerate(alike) if labels == alike[place]):
+    if not any(parent.repeats(at) for at, labels in enumerate(alike) if labels == alike[place]):
         return False
     opening = term.children[0]
     while opening.children and opening.label.partition(".")[0] not in ("h1", "h2", "h3"):

@@ -87,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 def _rarest_lists(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The nodes that may have a link, with the ``lists`` of their rarest values, rarest first.
 
-    If at most t of its values can be missing from a partner, the two meet in one of its first t + 1.
+    If a partner can lack at most t of its values, the two meet in one of its first t + 1.
     A list is named by a hash of its members, so values that the same nodes hold share one.
     """
     postings = nodes.select("node", F.explode("sketch").alias("value"))
@@ -164,7 +164,7 @@ def _groups(suspects: DataFrame, resemblance: Resemblance, store: Store) -> Data
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each list into tiles, in which a block of its probes meets a block of all its members."""
+    """Deal each list into tiles, where a block of its probes meets a block of all its members."""
     weight = f"greatest(n_shingles / {BLOCK_SHINGLES}, 1 / {BLOCK_NODES})"
     blocks = members.groupBy("list").agg(
         F.expr(f"ceil(sum(if(probe, least({weight}, 1), 0)::decimal(9, 6))) AS rows"),
@@ -235,7 +235,9 @@ def _estimate(
         yield pa.record_batch(columns).filter(on_left | on_right)
 
 
-def _verify(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(
+    resemblance: Resemblance, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Compare full shingle sets, and yield enough links to connect what is linked in each tile."""
     for batch in arrays.whole_groups(arrays.small_batches(batches), "tile"):
         node = batch["node"].to_numpy()

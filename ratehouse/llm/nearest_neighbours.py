@@ -78,7 +78,8 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int = 160
     cells, and at its own vector if the graph has it. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and the exact cosine as ``score``; ties go to the smaller id.
     """
-    beam = max(beam, 4 * (k + 1))
+    closest = 4 * (k + 1)
+    beam = max(beam, closest)
     with workspace(queries.sparkSession) as store:
         asked = _usable(queries).withColumnRenamed("vec_id", "node")
         asked = store(asked.withColumn("code", _code(graph.dimensions)))
@@ -92,15 +93,23 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int = 160
             beams = store(_improved(beams, _visited(graph, visits, due), beam))
             visits = _entries(beams, beam).where("fresh").withColumnRenamed("other", "group")
             due, _ = _count_entries(beams)
+        finalists = beams.select("node", F.explode(F.slice("others", 1, closest)).alias("found"))
+        return keep(_nearest_rows(graph, store(_with_cosines(graph, finalists, asked)), k))
 
-        found = beams.select("node", F.explode(F.slice("others", 1, 4 * (k + 1))).alias("found"))
-        found = found.join(asked, "node").selectExpr("node AS query_id", "vector AS query", "found AS node")
-        exact = F.arrow_udf(lists.cosines, "double")("query", "vector")
-        scored = salted_join(found, graph.nodes, ["node"]).select("query_id", "node", exact.alias("score"))
-        first_rows = _ranked(graph.rows, "node", ["vec_id"], k + 1).drop("rank")
-        candidates = salted_join(store(scored), first_rows, ["node"]).where("vec_id != query_id")
-        nearest = _ranked(candidates, "query_id", [F.desc("score"), "vec_id"], k)
-        return keep(nearest.select("query_id", "rank", "vec_id", "score"))
+
+def _with_cosines(graph: NeighbourGraph, finalists: DataFrame, asked: DataFrame) -> DataFrame:
+    pairs = finalists.join(asked, "node").selectExpr(
+        "node AS query_id", "vector AS query", "found AS node"
+    )
+    score = F.arrow_udf(lists.cosines, "double")("query", "vector").alias("score")
+    return salted_join(pairs, graph.nodes, ["node"]).select("query_id", "node", score)
+
+
+def _nearest_rows(graph: NeighbourGraph, scored: DataFrame, k: int) -> DataFrame:
+    first_rows = _ranked(graph.rows, "node", ["vec_id"], k + 1).drop("rank")
+    candidates = salted_join(scored, first_rows, ["node"]).where("vec_id != query_id")
+    nearest = _ranked(candidates, "query_id", [F.desc("score"), "vec_id"], k)
+    return nearest.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def _improvements(visitors: _Side, members: _Side, width: int) -> Iterator[tuple
 
 
 def merge_offers(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From lists and offers, sorted by node, to new lists in which what was offered is ``fresh``."""
+    """From lists and offers, sorted by node, to new lists whose additions are ``fresh``."""
     small = (
         batch[rows]
         for batch in batches
@@ -113,8 +113,8 @@ def merge_offers(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         others, offsets = arrays.flat_list(batch["others"])
         row, scores = arrays.owners(offsets), batch["scores"].flatten().to_numpy()
         offered = np.asarray(batch["code"].is_null())
-        node = batch["node"].to_numpy()[row]
-        yield _best_lists(node, others.to_numpy(), scores, offered[row], width, batch.filter(~offered))
+        node, present = batch["node"].to_numpy()[row], batch.filter(~offered)
+        yield _best_lists(node, others.to_numpy(), scores, offered[row], width, present)
 
 
 def _best_lists(

@@ -50,8 +50,8 @@ def find_phrases(
 
     A shorter item is one phrase, and an item without words matches nothing. With ``slop``, that
     many foreign words may stand between a phrase's words, which keep their order; the shortest such
-    stretches count. Returns ``key``, ``item_id`` as text, and the word numbers ``start`` and ``end``
-    (exclusive) of each maximal run that an item's occurrences cover.
+    stretches count. Returns ``key``, ``item_id`` as text, and the word numbers ``start`` and
+    ``end`` (exclusive) of each maximal run that an item's occurrences cover.
 
     The items go to the executors in blocks of about ``block_bytes``, one scan of the index each.
     """

@@ -25,7 +25,7 @@ from ratehouse.scratch import new_folder
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80 percent of their four-word shingles, and keep one of each."""
+    """Group documents that share 80 percent of their four-word shingles, and keep one of each."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicates(docs, Resemblance(shingle_words=4, percent=80)).drop("key")
 
@@ -52,7 +52,11 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one has."""
     return passage_report(read_table(spark, data_dir, "documents")).select(
-        "doc_id", F.size("passages").cast("long").alias("n_passages"), "n_removed", "passages", "text"
+        "doc_id",
+        F.size("passages").cast("long").alias("n_passages"),
+        "n_removed",
+        "passages",
+        "text",
     )
 
 
@@ -87,7 +91,7 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word quotes of the benchmark, and of which items."""
+    """How many of each document's words lie in 13-word quotes of the benchmark, and of what."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination(docs, benchmark).select(
         "doc_id",

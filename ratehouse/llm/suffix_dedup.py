@@ -7,8 +7,8 @@ windows mostly share one. Only the suffixes that start at anchors are sorted. Ea
 
 1. A suffix whose leading bytes no other one has can match nothing, and is left out.
 2. Sampled splitters deal the others into buckets of equal size, also if many are the same.
-3. A bucket sorts its suffixes by multikey quicksort, and likewise the bytes before them. Two windows
-   are equal if, at one lead, they lie in a run of long enough common prefixes in both orders.
+3. A bucket sorts its suffixes by multikey quicksort, and likewise the bytes before them. Two
+   windows are equal if, at one lead, they share a run of long enough prefixes in both orders.
 4. A window can have its equal in another bucket only if it shares its tail with the bucket's first
    or last suffix. One of each such kind is anchored nearer its start and sorted again, until whole
    windows are compared.
@@ -162,8 +162,8 @@ def _compare_bucket(
     )
     for shift in range(0, len(undecided), grid) if grid else ():
         row, least, most = _extremes(undecided[shift : shift + grid])
-        first = anchor[row] - shift - most
-        yield from _stretches(bucket, row, first - start[row], first, min_bytes + most - least, most)
+        first, size = anchor[row] - shift - most, min_bytes + most - least
+        yield from _stretches(bucket, row, first - start[row], first, size, most)
 
 
 def _classify_windows(

@@ -1,7 +1,7 @@
 """Write a corpus as one stream of token ids in compressed binary files, and read it back.
 
 A folder holds ``tokens/*.pfor`` and the Parquet table ``manifest``, which lists each ``file`` with
-its ``start`` in the stream, ``n_tokens`` and ``n_documents``. Only listed files count, so whatever a
+its ``start`` in the stream, ``n_tokens`` and ``n_documents``. Only listed files count, so what a
 lost task left behind does no harm. A file is, in little-endian order:
 
 - the ids in blocks of :mod:`ratehouse.llm.pfor`, the last one filled up with its final id;

@@ -1,8 +1,8 @@
 """A toxicity classifier that is regularised against judging a text by the groups it mentions.
 
 The model is a sparse logistic regression on *forms*: whole words, and word beginnings that catch
-their inflections. A form gives three features, for occurring at all, twice, and often for the text's
-length. No weight is negative, so pleasant words cannot outweigh an insult.
+their inflections. A form gives three features, for occurring at all, twice, and often for the
+text's length. No weight is negative, so pleasant words cannot outweigh an insult.
 
 Every labelled sentence that names a group is paired with copies that name other groups, and the
 squared change of the logit is added to the loss: counterfactual logit pairing (Garg et al.,
@@ -82,9 +82,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    The model is fitted to at most ``max_labels`` ids, chosen by hash, and to the ``max_forms`` forms
-    that go with toxicity most clearly; the two bound the memory of the fit. Against a clean example,
-    a toxic one counts ``toxic_weight`` times and a sentence's counterfactual penalty ``fairness``
+    The model is fitted to at most ``max_labels`` ids, chosen by hash, and to the ``max_forms`` that
+    go with toxicity most clearly; the two bound the memory of the fit. Against a clean example, a
+    toxic one counts ``toxic_weight`` times and a sentence's counterfactual penalty ``fairness``
     times. A warning is logged if the weights have not settled after ``max_sweeps``.
 
     Null labels and ids are ignored, an id with both labels is toxic, and without toxic examples
@@ -138,7 +138,8 @@ def _features(
     by_word = np.where(long_enough, by_word.reshape(1 + len(STEM_BYTES), len(whole)).T, -1)
     telling = (by_word >= 0).any(axis=1)[ids]
     found = by_word[ids[telling]]
-    pairs, count = np.unique_counts((owners(words.offsets)[telling, None] << 32 | found)[found >= 0])
+    occurrences = owners(words.offsets)[telling, None] << 32 | found
+    pairs, count = np.unique_counts(occurrences[found >= 0])
     text, form = pairs >> 32, pairs.astype(np.int32)
     is_often = (count > 1) & (count * OFTEN >= np.diff(words.offsets)[text])
     pair, level = np.nonzero(np.column_stack([count > 0, count > 1, is_often]))
@@ -158,8 +159,8 @@ def _present(text: str, forms: pa.Array) -> Column:
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         forms, text, feature = _features(batch["text"])
-        everywhere = np.bincount(feature)
-        toxic = np.bincount(feature[batch["toxic"].to_numpy()[text] == 1], minlength=len(everywhere))
+        everywhere, in_toxic = np.bincount(feature), batch["toxic"].to_numpy()[text] == 1
+        toxic = np.bincount(feature[in_toxic], minlength=len(everywhere))
         seen = np.flatnonzero(everywhere)
         yield pa.record_batch(
             {
@@ -256,7 +257,7 @@ def _swap_penalty(
 def _fit(
     patterns: pa.Table, penalty: np.ndarray, toxic_weight: float, max_sweeps: int
 ) -> tuple[np.ndarray, float]:
-    """Minimise log loss, the elastic net and w'Qw by damped Newton steps on one weight at a time."""
+    """Minimise log loss, the elastic net and w'Qw by damped Newton steps on single weights."""
     feature, offsets = flat_list(patterns["features"].combine_chunks())
     feature = feature.to_numpy()
     by_feature = owners(offsets)[np.argsort(feature, kind="stable")]

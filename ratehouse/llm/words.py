@@ -35,16 +35,18 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
         eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)
+        lengths = self.ends - self.starts
+        hashes = lengths.view(np.uint64) * np.uint64(0xD1B54A32D192ED03)
 
-        def absorb(state: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-            surplus_bits = np.maximum(64 - 8 * lengths, 0).view(np.uint64)
-            return mix(state + (eight_bytes_at[starts] << surplus_bits))
+        def absorb(words: np.ndarray | slice, done: int) -> None:
+            surplus_bits = np.maximum(8 * (done + 8 - lengths[words]), 0).view(np.uint64)
+            part = eight_bytes_at[self.starts[words] + done] << surplus_bits
+            hashes[words] = mix(hashes[words] + part)
 
-        lengths = self.ends - self.starts
-        hashes = absorb(lengths.view(np.uint64) * np.uint64(0xD1B54A32D192ED03), self.starts, lengths)
+        absorb(slice(None), 0)
         longer = np.flatnonzero(lengths > 8)
         for done in (8, 16, 24):
-            hashes[longer] = absorb(hashes[longer], self.starts[longer] + done, lengths[longer] - done)
+            absorb(longer, done)
             longer = longer[lengths[longer] > done + 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])

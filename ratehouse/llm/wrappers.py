@@ -21,7 +21,7 @@ FEW = 3
 MOST_TERMS, MOST_NAMESAKES = 2_000, 8
 # A slot remembers the hashes of this many texts and pages.
 TEXTS_REMEMBERED, PAGES_REMEMBERED = 5, 16
-# What an alignment pays for making a term optional or repeated, adding one, and matching unlike ones.
+# What an alignment pays to make a term optional or repeated, to add one, and to match unlike ones.
 SKIP_COST, LOOP_COST, INSERT_COST, UNLIKE_COST = 1.0, 1.0, 1.5, 2.0
 
 
@@ -151,7 +151,7 @@ class Wrapper:
 
 
 def align(term: Term, children: list[Term] | list[Element]) -> list[int | None]:
-    """Match children to the term's own with the fewest changes to it; None where one has no match."""
+    """Match children to the term's own with the fewest changes; None for those left over."""
     candidates = defaultdict(list)
     for place, known in enumerate(term.children):
         candidates[known.label].append(place)
@@ -175,7 +175,7 @@ def align(term: Term, children: list[Term] | list[Element]) -> list[int | None]:
         shape = _shape(child)
         following = {at: (cost + INSERT_COST, (path, None)) for at, (cost, path) in states.items()}
         for place in candidates.get(child.label, ()):
-            cost, before = min((cost + move_cost(at, place), at) for at, (cost, _) in states.items())
+            cost, before = min((states[at][0] + move_cost(at, place), at) for at in states)
             cost += UNLIKE_COST * len(shape ^ shapes[place]) / max(len(shape | shapes[place]), 1)
             if place not in following or cost <= following[place][0]:
                 following[place] = (cost, (states[before][1], place))

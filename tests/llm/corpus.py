@@ -38,7 +38,7 @@ def odd_rows():
         (9005, prose("another version", 60)),
         (9006, "One"),
         (-9007, "oNE"),
-        (9008, "É é é  \n 日本語のテキスト 🙂🙂 nul\x00byte it's <|endoftext|>  \n\n<|endoftext|>"),
+        (9008, "É é\u00a0é \u2003\n 日本語のテキスト 🙂🙂 nul\x00byte it's <|endoftext|>  \n\n<|endoftext|>"),
         (9009, "a" * 5_000),
         (9010, "la " * 3_000),
         (2**62, prose("long", 40_000)),

@@ -13,9 +13,9 @@ from ratehouse.llm.chunk_bpe import encode_documents, fit_codec
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, unordered
 
 PIECES = [
-    *" \n\t\r\x0b\x1c\x00\x85\xa0 ᠎   　﻿",
-    *("  ", "\n\n", "'s", "'", "ll", "the", "ing", "A", "é", "à", "日本", "🙂", "12", "3", ".", ",", "!"),
-    *("...", "<|endoftext|>", "<|", "|>"),
+    *" \n\t\r\x0b\x1c\x00\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000\ufeff",
+    *("  ", "\n\n", "'s", "'", "ll", "the", "ing", "A", "é", "à", "日本", "🙂", "12", "3"),
+    *(".", ",", "!", "...", "<|endoftext|>", "<|", "|>"),
 ]
 
 

@@ -10,7 +10,8 @@ from ratehouse.llm.positional_index import build_index, find_phrases
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, unordered
 
 LONG, SHORT = prose("long item", 30), "Short, item!"
-ITEMS = [(2, LONG), (10, LONG), (10, LONG), (3, SHORT), (4, None), (5, "?!"), (None, "one"), (6, "la la")]
+ITEMS = [(2, LONG), (10, LONG), (10, LONG), (3, SHORT), (6, "la la")]
+ITEMS += [(4, None), (5, "?!"), (None, "one")]
 
 
 def words_of(text):
@@ -68,12 +69,11 @@ def test_proximity_matches_over_several_segments_and_blocks(spark, tmp_path, mon
         for item_id, item in items:
             for start in range(max(len(item.split()) - 3, 1)):
                 phrase = item.split()[start : start + 4]
+                reach = len(phrase) - 1 + slop
                 stretches = {
                     (first, rest[-1])
                     for first in range(len(words))
-                    for rest in combinations(
-                        range(first + 1, min(first + len(phrase) + slop, len(words))), len(phrase) - 1
-                    )
+                    for rest in combinations(range(first + 1, len(words))[:reach], len(phrase) - 1)
                     if [words[place] for place in (first, *rest)] == phrase
                 }
                 for a, b in stretches:
@@ -82,8 +82,8 @@ def test_proximity_matches_over_several_segments_and_blocks(spark, tmp_path, mon
 
     index = build_index(documents(spark, rows), str(tmp_path / "index"))
     matches = find_phrases(index, benchmark(spark, items), window=4, slop=slop, block_bytes=30)
-    covered = {(m.key.doc_id, m.item_id, w) for m in matches.collect() for w in range(m.start, m.end)}
-    assert covered == expected
+    covered = matches.selectExpr("key.doc_id", "item_id", "explode(sequence(start, end - 1))")
+    assert unordered(covered.collect()) == unordered(expected)
 
 
 def test_only_contaminated_rows_go(spark):

@@ -105,7 +105,8 @@ def test_the_first_chain_is_the_best_one(matches):
 
     best = []
     for b in range(len(targets)):
-        best.append(8 + max([0, *(best[a] - gap(a, b) for a in range(b) if sources[a] < sources[b])]))
+        carried = [best[a] - gap(a, b) for a in range(b) if sources[a] < sources[b]]
+        best.append(8 + max([0, *carried]))
     found = chains(targets, sources, reward=8, gap_cost=0.25)
     assert 8 * len(found[0]) - sum(gap(a, b) for a, b in pairwise(found[0])) == max(best)
     assert sorted(match for chain in found for match in chain) == list(range(len(targets)))

@@ -21,7 +21,8 @@ LAYOUTS = {
     "named.example": (
         "<form><div class='page has-sidebar'><div id=topMenu>{menu}</div><div class=cookie-notice>"
         "{blurb}</div><div class=post><h1>{title}</h1><div class=post-body>{body}</div></div>"
-        "<div class=sidebar><p>{blurb}<p>{blurb}</div><div class=comments>{comments}</div></div></form>"
+        "<div class=sidebar><p>{blurb}<p>{blurb}</div>"
+        "<div class=comments>{comments}</div></div></form>"
     ),
     "opaque.example": (
         "<div class=qa>{menu}</div><div class=qb>We use biscuits on this site, please agree.</div>"
@@ -32,6 +33,13 @@ LAYOUTS = {
         "<div>{menu}</div><div>{blurb}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div>"
         "<div>All rights reserved by the bare site.</div>"
     ),
+    "apart.example": (
+        "<header>{menu}<h1>{title}</h1><p>{blurb}</header><div class='story-body with-ads'>{body}"
+        "</div><div><article><p>{blurb}</article></div><section>{comments}</section>"
+    ),
+    "chatty.example": (
+        "<div id=a><h1>{title}</h1>{body}</div><div id=b><p>{name}: {blurb}<p>{blurb} {blurb}</div>"
+    ),
     "table.example": (
         "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{blurb}<tr><td>Written by hand.</table>"
     ),
@@ -50,13 +58,14 @@ def page(host, number):
         texts = [some(3, 5) if "h2" in form else some(20, 70) for _ in range(form.count("{}"))]
         body += form.format(*texts)
         blocks += [" ".join(texts)] if "<a" in form else texts
+    links = "".join(f"<li><a href=/x>{some(1, 2)}</a>" for _ in range(3 + number % 4))
     comment = "<div><div>{}</div><p>{}</p></div>"
     html = LAYOUTS[host].format(
         title=title,
         body=body,
         name=some(2, 2),
         blurb=some(8, 20),
-        menu=f"<ul>{''.join(f'<li><a href=/x>{some(1, 2)}</a>' for _ in range(3 + number % 4))}</ul>",
+        menu=f"<ul>{links}</ul>",
         comments="".join(comment.format(some(1, 2), some(20, 90)) for _ in range(number % 6)),
     )
     return html, "\n\n".join([title, *blocks])
@@ -107,6 +116,7 @@ def test_many_hosts_and_odd_rows(spark):
         (None, "not a url", "plain text", "plain text"),
         (101, "http://semantic.example/", None, ""),
         (102, "http://semantic.example/", "", ""),
+        (105, "http://opaque.example/", LAYOUTS["opaque.example"].split("</div>")[1], ""),
         (103, "http://long.example/", f"<p>{long}", long),
         *[(104, "http://copies.example/", *page("semantic.example", 2))] * 5,
     ]
@@ -118,7 +128,8 @@ def test_stored_wrappers_serve_new_pages(spark):
     url = "http://opaque.example/"
     old = pages(spark, [(i, url, page("opaque.example", i)[0]) for i in range(20)])
     html, article = page("opaque.example", 77)
-    assert extract_main_text(pages(spark, [(77, url, html)]), infer_wrappers(old)).first().text == article
+    new = pages(spark, [(77, url, html)])
+    assert extract_main_text(new, infer_wrappers(old)).first().text == article
 
 
 def test_no_pages(spark):
@@ -144,6 +155,7 @@ def test_mismatches_become_slots_options_and_repeated_groups():
         ("<p>a &amp;amp; b &lt;p&gt; &#233;&eacute;&#x1F642; &amp", "a &amp; b <p> éé🙂 &"),
         ("<p>1 < 2 <!-- <p>no --> > 0<br>un<i>broken</i><style>p{}</style>", "1 < 2 > 0 unbroken"),
         ("<P>one</DIV><p hidden>no<p>two<span style='display: none'>no</span>", "one\n\ntwo"),
+        ("<td>one<br>line<br> <br/>two", "one line\n\ntwo"),
         ("<p>kept<script>never closed <p>no", "kept"),
         ("<nav><a href=/>only a menu</a></nav>", ""),
         pytest.param("<div>" * 5_000 + "deep" + "</div>" * 5_000, "deep", id="deep"),

@@ -95,7 +95,8 @@ def test_held_out_text_beats_word_frequencies_and_its_own_reversal(spark, tmp_pa
     docs = documents(spark, [(i, chatter(i)) for i in range(300)])
     model = train_language_model(docs, str(tmp_path), waves=1)
     text = chatter("held out")
-    (_, fluent), (_, reversal) = scored(spark, model, [(1, text), (2, " ".join(text.split()[::-1]))])
+    backwards = " ".join(reversed(text.split()))
+    (_, fluent), (_, reversal) = scored(spark, model, [(1, text), (2, backwards)])
     assert fluent.score > fluent.unigram_score + 20
     assert 5 * fluent.perplexity < reversal.perplexity
     with pytest.raises(FileExistsError):

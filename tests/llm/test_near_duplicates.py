@@ -61,7 +61,8 @@ def test_large_groups_and_a_common_passage_in_many_tiles(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 300)
-    rows = [(3, text), (2, edited(text, 2, 1)), (None, text), (4, "x"), (4, "x"), (5, ""), (6, None)]
+    rows = [(3, text), (2, edited(text, 2, 1)), (None, text)]
+    rows += [(4, "x"), (4, "x"), (5, ""), (6, None)]
     docs = documents(spark, rows, clashing=True)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

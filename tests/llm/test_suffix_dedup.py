@@ -70,5 +70,6 @@ def test_no_documents(spark):
 @given(st.lists(st.text("ab\xff", max_size=30).map(str.encode)))
 def test_multikey_quicksort_sorts(strings):
     lengths = np.array([len(string) for string in strings], int)
-    keys = string_keys(np.frombuffer(b"".join(strings), np.uint8), offsets_of(lengths)[:-1], lengths)
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    keys = string_keys(data, offsets_of(lengths)[:-1], lengths)
     assert [strings[row] for row in multikey_quicksort(keys)] == sorted(strings)

@@ -26,7 +26,8 @@ def biased(spark):
         if number % 5 == 0:
             group = chance.choice(["gay", "gay", "local"])
             word = chance.choice(["nitwit", "blockhead", f"rare{number}"[::-1]]) + str(number % 7)
-        rows.append((number, f"{prose(number, 30)}. The {group} baker {word}. {prose(str(number), 30)}"))
+        remark = f"The {group} baker {word}."
+        rows.append((number, f"{prose(number, 30)}. {remark} {prose(str(number), 30)}"))
     marks = [(number, int(number % 5 == 0)) for number in range(600)]
     odd_marks = [(None, 1), (9001, 0), (9002, None), (9004, 0), (9004, 0), (2**62, 0), (123_456, 1)]
     return documents(spark, rows + odd_rows(), clashing=True), labels(spark, marks + odd_marks)
@@ -40,7 +41,8 @@ def model(biased):
 def test_new_inflections_are_caught_anywhere_in_a_text(spark, model):
     rude = ["Nitwits, NITWITTED blockheads.", f"{prose('long', 30_000)} nitwitty blockheadish"]
     assert min(scores(spark, model, rude)) > 0.5
-    assert max(scores(spark, model, [prose("new", 20_000), *(text for _, text in odd_rows())])) < 0.5
+    clean = [prose("new", 20_000), *(text for _, text in odd_rows())]
+    assert max(scores(spark, model, clean)) < 0.5
 
 
 def test_the_penalty_clears_neutral_mentions(spark, biased, model):
