@@ -85,7 +85,7 @@ def _partner_counts(shared: DataFrame) -> DataFrame:
 
 
 def _with_one_more_year(sets: DataFrame) -> DataFrame:
-    """Extend each kin's ``chosen`` years by each of the ``rest``, and count the holders as ``reach``.
+    """Extend each kin's ``chosen`` years by each of the ``rest``; ``reach`` counts the holders.
 
     Where the holders have few different rests, the terms of all larger sets are folded in at once:
     they cancel every holder who shares a later year. Such a set is ``settled``.
@@ -103,7 +103,7 @@ def _with_one_more_year(sets: DataFrame) -> DataFrame:
         F.expr("sum(members) AS holders"), F.expr(f"count(*) <= {FEW_VARIANTS} AS settled")
     )
     variants = materialize(salted_join(variants, totals, ["chosen"]))
-    apart = "aggregate(others, 0L, (sum, v) -> sum + if(arrays_overlap(rest, v.rest), 0, v.members))"
+    apart = "aggregate(others, 0L, (n, v) -> n + if(arrays_overlap(rest, v.rest), 0, v.members))"
     settled = (
         variants.where("settled")
         .groupBy("chosen", "settled")

@@ -15,7 +15,7 @@ from ratehouse.plans.config import EXPECTED_MONTHS, Config
 from ratehouse.plans.gold import load_gold
 from ratehouse.plans.reconciliation import compare_gold, repair_gold
 from ratehouse.plans.silver import load_silver
-from ratehouse.plans.tables import LAYERS, SILVER
+from ratehouse.plans.tables import GOLD, LAYERS, SILVER
 from ratehouse.plans.upkeep import export_silver, merge_small_folders, unused_folders
 from ratehouse.plans.views import create_pair_view, create_series_views
 from ratehouse.plans.workflow import audit_layers, run_workflow

@@ -54,7 +54,7 @@ def similar_series(
         distinct = matches.repartition("shape").dropDuplicates(["shape", "neighbour_name"])
         best = checkpoint(_strongest(distinct, "shape", wanted).drop("place"))
         hits = truth.drop("correlation").join(best, ["shape", "neighbour_name"], "left")
-        reached = hits.selectExpr("coalesce(try_divide(count(correlation), count(*)), 1)").first()[0]
+        reached = hits.selectExpr("coalesce(avg(int(correlation IS NOT NULL)), 1)").first()[0]
         if reached >= recall:
             break
     else:
@@ -98,7 +98,7 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _true_neighbours(members: DataFrame, size: int, wanted: int, least: float) -> DataFrame:
-    """The exact matches of ``size`` profiles among all, besides each profile's match with itself."""
+    """The exact matches of ``size`` profiles among all, besides each one's match with itself."""
     sample = members.where("copy = 1").orderBy("shape").limit(size).toArrow()
     trials = sample.combine_chunks().to_batches(TILE_ROWS)
 
@@ -117,9 +117,10 @@ def _search(members: DataFrame, seed: int, wanted: int, least: float) -> DataFra
     @F.arrow_udf("array<bigint>")
     def codes(profile: pa.Array) -> pa.Array:
         points = as_matrix(profile)
-        planes = np.random.default_rng(seed).normal(size=(PASSES_AT_ONCE, points.shape[1], CODE_BITS))
-        numbers = (points @ planes > 0) @ (1 << np.arange(CODE_BITS))
-        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * PASSES_AT_ONCE, numbers.T.ravel())
+        size = PASSES_AT_ONCE, points.shape[1], CODE_BITS
+        sides = points @ np.random.default_rng(seed).normal(size=size) > 0
+        numbers = (sides @ (1 << np.arange(CODE_BITS))).T.ravel()
+        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * PASSES_AT_ONCE, numbers)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         previous = []

@@ -41,7 +41,8 @@ def find_hot_keys(
     """
     fraction = min(1.0, SAMPLED_PER_SALT / ROWS_PER_SALT)
     pieces = PIECES_PER_TASK * task_count(rows.sparkSession)
-    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg(F.count("*").alias("_rows"))
+    sample = rows.select(*key).sample(fraction, seed=0)
+    sizes = sample.groupBy(*key).agg(F.count("*").alias("_rows"))
     sizes = sizes if with_nulls else sizes.dropna()
     total = sizes.agg(F.sum("_rows")).scalar()
     salts = F.least(F.ceil(F.col("_rows") / (fraction * ROWS_PER_SALT)), F.lit(pieces))

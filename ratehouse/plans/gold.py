@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import month_start
 from ratehouse.functions.parsing import RATE_TYPE
-from ratehouse.functions.rates import accumulated_rate, exact_mean, published_real_rate, rounded_factor
+from ratehouse.functions.rates import (
+    accumulated_rate,
+    exact_mean,
+    published_real_rate,
+    rounded_factor,
+)
 from ratehouse.operators import quality
 from ratehouse.operators.ordered import around_months_of
 from ratehouse.operators.skew import prefilter, salted_join
@@ -55,7 +60,7 @@ def with_real_rates(months: DataFrame, in_order: WindowSpec | None = None) -> Da
     A rate that overflows is null. If it is the accumulation, ``overflow`` is set.
     """
     in_order = in_order or by_month()
-    earlier = {f"_factor{back}": F.lag("_factor", back).over(in_order) for back in range(1, WINDOW_ROWS)}
+    earlier = {f"_factor{n}": F.lag("_factor", n).over(in_order) for n in range(1, WINDOW_ROWS)}
     factors = ["_factor", *earlier]
     rate, accumulated = RATES
     return (

@@ -42,11 +42,11 @@ class Load:
         if self.change.offered:
             return self
         layer = self.table.spec.name
-        failure = Row(dataset=f"source of {layer}", rule="empty", columns=None)
-        fields = (F.lit(value).cast("string").alias(name) for name, value in failure.asDict().items())
+        failure = {"dataset": f"source of {layer}", "rule": "empty", "columns": None}
+        fields = (F.lit(value).cast("string").alias(name) for name, value in failure.items())
         failed = warehouse.spark.range(0, 1, 1, 1).select(*fields, F.lit(0).alias("row_count"))
         report = record_refusals(warehouse, layer, failed, strict)
-        return replace(self, emptiness=quality.DataQualityError([failure], 1, report))
+        return replace(self, emptiness=quality.DataQualityError([Row(**failure)], 1, report))
 
     def publish(self) -> Self:
         """Make the load visible to readers."""

@@ -209,12 +209,12 @@ def workflow_rerun_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = read_dataset(spark, data_dir, "series_pairs")
     with trial(spark) as config:
         runs = [_run_main_files(spark, data_dir, config), run_workflow(spark, config, pairs)]
+    audited = ("row_count", "duplicate_key_count")
     evidence = (
         load.change.counts().select(
             F.lit(number).alias("run_number"),
             F.lit(name).alias("table_name"),
-            F.lit(run.audit.totals[name].row_count).cast("long").alias("row_count"),
-            F.lit(run.audit.totals[name].duplicate_key_count).cast("long").alias("duplicate_key_count"),
+            *(F.lit(run.audit.totals[name][count]).cast("long").alias(count) for count in audited),
             "inserted_rows",
             "matched_rows",
         )
@@ -231,7 +231,7 @@ def workflow_run_log(
 ) -> DataFrame:
     """Show what each task does as files arrive, and that an empty load stops the tasks after it.
 
-    The workflow runs over the main files as of each of ``earlier_runs``, then over the current ones.
+    The workflow runs over the main files as of each of ``earlier_runs``, then as they are now.
     One row per run and task, with its status and the rows offered and stored.
     """
     uploads, pairs = read_datasets(spark, data_dir, "raw_files", "series_pairs")

@@ -54,7 +54,7 @@ def compare_gold(
 def repair_gold(
     gold: StoredTable, silver: DataFrame, pairs: DataFrame, expected_months: int | None
 ) -> DataFrame:
-    """Upsert the missing and stale months, delete nothing, and return :func:`compare_gold` before."""
+    """Upsert the missing and stale months, delete nothing, and return what was found before."""
     findings = checkpoint(compare_gold(gold.read(), silver, pairs, expected_months))
     wrong = findings.where("status NOT IN ('current', 'unsupported')")
     gold.stage_upsert(wrong.select(*GOLD.key, "due.*", F.lit(now()).alias("updated_at"))).publish()

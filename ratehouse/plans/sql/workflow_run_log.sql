@@ -10,7 +10,8 @@ WITH runs(run_number, cutoff) AS (
     QUALIFY row_number() OVER (PARTITION BY series_name, data ORDER BY run_number) = 1
 ), bronze AS MATERIALIZED (
     -- The table after each run. A row is in silver if its series was wholly valid in any run since.
-    SELECT *, bool_or(is_offered) OVER (PARTITION BY series_name, data ORDER BY run_number) AS is_typed
+    SELECT *,
+           bool_or(is_offered) OVER (PARTITION BY series_name, data ORDER BY run_number) AS is_typed
     FROM (SELECT *, bool_and(is_valid) OVER (PARTITION BY run_number, series_name) AS is_offered
           FROM inserted JOIN runs ON first_run <= run_number)
 ), gold AS MATERIALIZED (
@@ -25,7 +26,8 @@ WITH runs(run_number, cutoff) AS (
 ), counts AS (
     SELECT run_number,
            (SELECT count(*) FROM offered o WHERE o.run_number = r.run_number) AS to_bronze,
-           (SELECT count(*) FROM bronze b WHERE b.run_number = r.run_number AND is_offered) AS typed,
+           (SELECT count(*) FROM bronze b
+            WHERE b.run_number = r.run_number AND is_offered) AS typed,
            (SELECT count(*) FROM gold WHERE offered_in = r.run_number) AS built
     FROM runs r
 ), offers AS (

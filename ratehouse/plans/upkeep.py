@@ -14,7 +14,14 @@ from ratehouse.plans.uploads import FILE_KEY, check_uploads, sound_records
 from ratehouse.scratch import checkpoint, materialize
 from ratehouse.sources.named_files import write_files
 from ratehouse.sources.raw_folders import write_listed_files
-from ratehouse.sources.warehouse import DATA, POINTER, Snapshot, StoredTable, Warehouse, partition_of
+from ratehouse.sources.warehouse import (
+    DATA,
+    POINTER,
+    Snapshot,
+    StoredTable,
+    Warehouse,
+    partition_of,
+)
 
 RENAMED = "backfill_renamed"
 # A file name has at most 255 bytes, five of which go to the extension.

@@ -87,7 +87,7 @@ def run_workflow(spark: SparkSession, config: Config, pairs: DataFrame | None =
 
 
 def attempt_workflow(spark: SparkSession, config: Config, pairs: DataFrame | None = None) -> Run:
-    """Like :func:`run_workflow`, but bad or absent data ends up in ``failure`` instead of raising."""
+    """Like :func:`run_workflow`, but an error about the data is kept in ``failure``."""
     loaders = {BRONZE: load_bronze, SILVER: load_silver}
     if pairs is not None:
         loaders[GOLD] = partial(load_gold, pairs=pairs)
@@ -116,7 +116,9 @@ def attempt_workflow(spark: SparkSession, config: Config, pairs: DataFrame | Non
     return run
 
 
-def audit_layers(spark: SparkSession, config: Config, layers: Sequence[TableSpec] = LAYERS) -> Audit:
+def audit_layers(
+    spark: SparkSession, config: Config, layers: Sequence[TableSpec] = LAYERS
+) -> Audit:
     """Count and log the rows and duplicate keys of every stored series and pair. Creates nothing.
 
     A missing table raises ``FileNotFoundError``. Duplicates raise a ``DataQualityError``, which
@@ -133,7 +135,8 @@ def audit_layers(spark: SparkSession, config: Config, layers: Sequence[TableSpec
         audit = _summed(combine_audits([_audit(t, hashed=False) for t in tables], strict=True))
     for spec in layers:
         nothing = Row(layer=spec.name, row_count=0, duplicate_key_count=0)
-        log.info("%s holds %d rows and %d duplicate keys", *audit.totals.setdefault(spec.name, nothing))
+        total = audit.totals.setdefault(spec.name, nothing)
+        log.info("%s holds %d rows and %d duplicate keys", *total)
     if log.isEnabledFor(logging.INFO):
         for dataset in audit.datasets.orderBy("table_name").take(DATASETS_LOGGED):
             log.info("%s holds %d rows and %d duplicate keys", *dataset[:3])

@@ -42,7 +42,7 @@ def land_uploads(uploads: DataFrame, folder: str, *, keep_versions: bool = False
 
 
 def write_listed_files(files: DataFrame, folder: str) -> None:
-    """Write each ``payload`` to its ``file_name``, and the other columns to the folder's manifest."""
+    """Write each ``payload`` to its ``file_name``, and the other columns to the manifest."""
     size = F.octet_length("payload").cast("long")
     files = files.withColumns({"size": size, "landed_at": F.current_timestamp()})
     entries = writing_files(files, folder, "file_name", "payload")
@@ -72,7 +72,7 @@ def read_raw_folders(
         partial(_read_files, uris), f"{_UPLOAD}, content binary"
     )
     # Bytes that are not UTF-8 become a replacement character, which no check accepts as JSON.
-    text = r"nvl2(content, coalesce(try_validate_utf8(string(content)), '�'), NULL)"
+    text = r"nvl2(content, coalesce(try_validate_utf8(string(content)), '\ufffd'), NULL)"
     return files.selectExpr("* EXCEPT (content)", f"{text} AS payload")
 
 
@@ -123,7 +123,7 @@ def _entries(spark: SparkSession, places: Sequence[Location], series: Sequence[s
 def _list_files(
     uris: Sequence[str], due: Sequence[Sequence[str]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"folder": "int32", "file_name": "string", "size": "int64", "micros": "int64"})
+    types = {"folder": "int32", "file_name": "string", "size": "int64", "micros": "int64"}
     for folder in (number for batch in batches for number in batch["id"].to_pylist()):
         storage, root = fs.FileSystem.from_uri(uris[folder])
         files = {f"{name}.json": {} for name in due[folder]}
@@ -131,7 +131,7 @@ def _list_files(
             if file.is_file and file.base_name.endswith(".json"):
                 files[file.base_name] = {"size": file.size, "micros": file.mtime_ns // 1000}
         rows = [{"folder": folder, "file_name": name, **facts} for name, facts in files.items()]
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
 
 def _read_files(uris: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

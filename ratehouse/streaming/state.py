@@ -54,7 +54,8 @@ def fold_batch(
     rows = checkpoint(combine(rows))
     fold = Fold(rows, table.partitions_of(rows))
     if stored := table.snapshot().folders_in(fold.partitions):
-        rows = merge.fold(table.read_folders(stored), rows, by or table.spec.key, combine, fold.size)
+        key = by or table.spec.key
+        rows = merge.fold(table.read_folders(stored), rows, key, combine, fold.size)
     _publish_once(table, batch, lambda: table.stage_replace(rows, fold.partitions))
     return fold
 

@@ -74,7 +74,8 @@ def test_factors_that_are_not_positive_are_skipped(spark, pairs):
 def test_the_accumulation_is_right_to_its_last_place_up_to_the_overflow(spark):
     rng = random.Random(7)
     extremes = [-99.9999999, -99.7, -50, 0.3, 80, 900, 33233.33333333, 9999999999]
-    histories = [[rng.choice(extremes) * rng.uniform(0.999999, 1) for _ in range(14)] for _ in range(200)]
+    rates = [rng.choice(extremes) * rng.uniform(0.999999, 1) for _ in range(1_000)]
+    histories = [rng.choices(rates, k=14) for _ in range(200)]
     histories += [[33233.33333333] * 3, [9999999999] * 6 + [-99.9999999] * 6]
     series = {f"rate{number}": values for number, values in enumerate(histories)}
     pairs = dataset(spark, "series_pairs", [(n, name, "zero") for n, name in enumerate(series)])
@@ -95,9 +96,8 @@ def test_a_refresh_needs_no_silver_but_that_of_the_changed_months(spark, pairs):
     # Any month that were recomputed without need would show up with these other values.
     silver = silver_rows({"rate": [2] * 60, "prices": [0] * 60, "other": [2] * 60}) + changed
 
-    changes = gold.gold_changes(
-        stored, dataset(spark, "silver_rates", silver), dataset(spark, "silver_rates", changed), pairs
-    )
+    tables = (dataset(spark, "silver_rates", rows) for rows in (silver, changed))
+    changes = gold.gold_changes(stored, *tables, pairs)
     assert rows_of(changes, *GOLD.key, "interest_avg_month_pct") == [
         (1, month, 4.5 if month.month == 3 else 1) for month in MONTHS[2:14] + MONTHS[50:]
     ]

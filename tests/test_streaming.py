@@ -14,7 +14,7 @@ from ratehouse.registry import STREAM_JOBS
 from ratehouse.sources.datasets import read_datasets
 from ratehouse.sources.warehouse import StoredTable
 from ratehouse.sqltext import sql_text
-from ratehouse.streaming.layers import BronzeFiles, GoldRefresh
+from ratehouse.streaming.layers import GoldRefresh
 from ratehouse.streaming.monitors import RevisionAlerts, SilentSeries
 from ratehouse.streaming.runner import read_inbox, start
 from ratehouse.streaming.state import Batch
@@ -149,7 +149,8 @@ class TestOneRowBatch:
             lookups = {"series_pairs": [(1, "rate0", "rate1")], "series_catalog": []}
             job = job_type(warehouse, *(dataset(spark, t, lookups[t]) for t in job_type.lookups))
             tables = [table for table in vars(job).values() if isinstance(table, StoredTable)]
-            feed(spark, job, 0, *(source_row(job.source, n, m) for n in range(6) for m in MONTHS[:4]))
+            history = (source_row(job.source, n, month) for n in range(6) for month in MONTHS[:4])
+            feed(spark, job, 0, *history)
             before = [set(table.snapshot().folders) for table in tables]
             feed(spark, job, 1, source_row(job.source, 0, MONTHS[3].replace(day=9)))
             return before, [set(table.snapshot().folders) for table in tables]

@@ -101,7 +101,8 @@ def test_an_empty_source_is_refused_and_fails_a_strict_step(spark, config, raw,
         assert main([*step, *schema, "--strict"]) == 1
         assert f"source of {step[0]}: empty" in caplog.text
     refusals = spark.table(f"{config.schema}.load_refusals")
-    assert rows_of(refusals, "layer", "rule") == 2 * [("bronze", "empty")] + 2 * [("silver", "empty")]
+    logged = [("bronze", "empty"), ("silver", "empty")]
+    assert rows_of(refusals, "layer", "rule") == sorted(2 * logged)
 
 
 def test_an_empty_load_fails_its_run_and_stops_the_later_tasks(config, raw, spark, caplog):
@@ -119,7 +120,8 @@ def test_an_audit_of_absent_tables_fails_and_creates_nothing(spark, config, capl
 
 def test_an_audit_names_the_series_with_duplicate_keys(spark, config, warehouse):
     silver = warehouse.table(SILVER)
-    silver.stage_replace(dataset(spark, "silver_rates", silver_rows({"a": [1], "b": [1, 2]}))).publish()
+    rows = dataset(spark, "silver_rates", silver_rows({"a": [1], "b": [1, 2]}))
+    silver.stage_replace(rows).publish()
     file = Path(silver.read([202002]).inputFiles()[0].removeprefix("file://"))
     file.with_name("stray.parquet").write_bytes(file.read_bytes())
     with pytest.raises(DataQualityError, match="^silver b: duplicate_keys$"):
