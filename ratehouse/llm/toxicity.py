@@ -22,7 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.llm.arrays import flat_list, list_array, offsets_of, owners, small_batches
+from ratehouse.llm.arrays import (
+    SLICE_BYTES,
+    flat_list,
+    list_array,
+    offsets_of,
+    owners,
+    small_batches,
+)
 from ratehouse.llm.frames import map_texts, utf8, workspace
 from ratehouse.llm.words import NOT_ALPHANUMERIC, split_words
 
@@ -137,10 +144,12 @@ def _features(
     long_enough = pc.binary_length(whole).to_numpy()[:, None] > [0, *STEM_BYTES]
     by_word = np.where(long_enough, by_word.reshape(1 + len(STEM_BYTES), len(whole)).T, -1)
     telling = (by_word >= 0).any(axis=1)[ids]
-    found = by_word[ids[telling]]
-    occurrences = owners(words.offsets)[telling, None] << 32 | found
-    pairs, count = np.unique_counts(occurrences[found >= 0])
-    text, form = pairs >> 32, pairs.astype(np.int32)
+    text, ids = owners(words.offsets)[telling] << 32, ids[telling]
+    # Forms of different lengths never coincide, so each length is counted on its own.
+    counted = [np.unique_counts((text | own[ids])[own[ids] >= 0]) for own in by_word.T]
+    pairs, count = map(np.concatenate, zip(*counted))
+    in_order = np.argsort(pairs, kind="stable")
+    text, form, count = np.int32(pairs >> 32)[in_order], np.int32(pairs)[in_order], count[in_order]
     is_often = (count > 1) & (count * OFTEN >= np.diff(words.offsets)[text])
     pair, level = np.nonzero(np.column_stack([count > 0, count > 1, is_often]))
     return forms, text[pair], LEVELS * form[pair] + level.astype(np.int32)
@@ -157,7 +166,8 @@ def _present(text: str, forms: pa.Array) -> Column:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
+    # Every word gives several forms, so less text than usual is taken at a time.
+    for batch in small_batches(batches, SLICE_BYTES // 4):
         forms, text, feature = _features(batch["text"])
         everywhere, in_toxic = np.bincount(feature), batch["toxic"].to_numpy()[text] == 1
         toxic = np.bincount(feature[in_toxic], minlength=len(everywhere))
