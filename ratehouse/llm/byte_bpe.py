@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from ratehouse.llm.frames import broadcast_object
 from ratehouse.llm.words import WHITE_SPACE
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 800_000, 32
+REMEMBERED_BYTES, REMEMBERED_BATCHES = 32 << 20, 200
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -51,7 +52,7 @@ class ByteBpe:
         if not _splits_at_white_space(json.loads(definition)):
             raise ValueError("Only byte-level BPE without a normaliser or prefix space will do.")
         self._definition = definition
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered: list[tuple[pa.Array, pa.Array]] = []
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -97,16 +98,19 @@ class ByteBpe:
 
     def _word_ids(self, vocabulary: pa.Array) -> pa.Array:
         """Each distinct word's ids as bytes, from memory where possible."""
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._remembered.get, words), object, len(words))
-        new = np.flatnonzero(~encoded.astype(bool))
-        encoded[new] = self._ask_library(vocabulary.take(new)).to_numpy(zero_copy_only=False)
-        if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
-            new = np.arange(len(words))
-        new = new[np.diff(arrays.flat_bytes(vocabulary)[1])[new] <= LONGEST_REMEMBERED]
-        self._remembered.update(zip(words[new], encoded[new]))
-        return pa.array(encoded, pa.binary())
+        words = pa.chunked_array([words for words, _ in self._remembered], pa.binary())
+        ids = pa.chunked_array([ids for _, ids in self._remembered], pa.binary())
+        asked_at = pc.index_in(words, vocabulary)
+        known = asked_at.drop_null().to_numpy()
+        new = np.delete(np.arange(len(vocabulary)), known)
+        new_words = vocabulary.take(new)
+        new_ids = self._ask_library(new_words)
+        self._remembered.append((new_words, new_ids))
+        if words.nbytes + ids.nbytes > REMEMBERED_BYTES or words.num_chunks > REMEMBERED_BATCHES:
+            # Frequent words tend to come first, so a full memory forgets its later half.
+            del self._remembered[len(self._remembered) // 2 :]
+        found = pa.concat_arrays([*ids.filter(asked_at.is_valid()).chunks, new_ids])
+        return found.take(np.argsort(np.append(known, new)))
 
     def _ask_library(self, words: pa.Array) -> pa.Array:
         """Encode words in runs, joined wherever the join is a place that nothing crosses."""

@@ -33,7 +33,7 @@ def test_encoding_word_by_word_changes_nothing(bpe, ids_of, texts):
 
 
 def test_the_word_memory_may_overflow(bpe, ids_of, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", 1_000)
     for text in (prose(seed % 3, 40) for seed in range(8)):
         assert bpe.encode(pa.array([text], pa.binary()))[0].tolist() == ids_of(text)
 
