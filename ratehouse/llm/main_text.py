@@ -86,9 +86,9 @@ class _Reading:
                 if not any(inner.tag in HEADINGS for inner in child.walk()):
                     self._weight[child] = 0
         elif marks or element in self._posts:
-            holds_most = 2 * self._weight[element] > self._all_prose
+            holds_much = 3 * self._weight[element] > self._all_prose
             is_frame = any(inner.tag in ("main", "h1") for inner in element.walk())
-            if not (holds_most and (is_frame or named_article)):
+            if not (holds_much and (is_frame or named_article)):
                 self._weight[element] = 0
         if self._weight[element] and tag != TEXT:
             in_article |= tag in ("article", "main")
