@@ -12,17 +12,19 @@ WITH divided AS (
     SELECT *, list(factor::HUGEINT) FILTER (factor > 0) OVER (
                   PARTITION BY pair_id ORDER BY reference_month ROWS 11 PRECEDING) AS factors
     FROM divided
-), accumulated AS (
+), multiplied AS (
     -- The product is carried as its first 21 digits and a power of ten.
     SELECT *, list_reduce(
                   list_transform(factors, lambda f: {digits: f, power: -9::BIGINT}),
                   lambda p, f: {
                       digits: left((p.digits * f.digits)::VARCHAR, 21)::HUGEINT,
                       power: p.power - 9 + greatest(len((p.digits * f.digits)::VARCHAR) - 21, 0)
-                  }) AS growth,
-           CASE WHEN len(growth.digits::VARCHAR) + growth.power < -15 THEN '0'
-                ELSE growth.digits || 'e' || (growth.power + 2) END AS total
+                  }) AS growth
     FROM windowed
+), accumulated AS (
+    SELECT *, CASE WHEN len(growth.digits::VARCHAR) + growth.power < -15 THEN '0'
+                   ELSE growth.digits || 'e' || (growth.power + 2) END AS total
+    FROM multiplied
 )
 SELECT pair_id, reference_month,
        (mean::DECIMAL(28, 0) * 0.00000001)::DECIMAL(18, 8) AS interest_avg_month_pct,
