@@ -12,9 +12,11 @@ squared change of the logit is added to the loss: counterfactual logit pairing (
 import logging
 import re
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,7 @@ SWAPS_PER_SENTENCE = 3
 EVIDENCE, STRONG_EVIDENCE = 10.83, 23.93
 LASSO, RIDGE = 0.1, 0.3
 SETTLED_STEP = 0.01
+_CELLS = "row long, column long, total long"
 
 
 @dataclass(frozen=True)
@@ -112,7 +115,7 @@ def train_toxicity_model(
         if toxic in (0, total):
             return ToxicityModel({}, float(np.log((toxic + 0.5) / (total - toxic + 1))))
         forms = _telling_forms(examples, total, toxic, max_forms)
-        patterns = examples.groupBy(_present("text", forms).alias("features"), "toxic").count()
+        patterns = examples.groupBy(_present(forms).alias("features"), "toxic").count()
         penalty = fairness * _swap_penalty(examples, forms, identity_terms)
         weights, bias = _fit(patterns.toArrow(), penalty, toxic_weight, max_sweeps)
     by_form = zip(forms.to_pylist(), weights.reshape(-1, LEVELS).tolist())
@@ -155,14 +158,14 @@ def _features(
     return forms, text[pair], LEVELS * form[pair] + level.astype(np.int32)
 
 
-def _present(text: str, forms: pa.Array) -> Column:
+def _present(forms: pa.Array) -> Column:
     """The numbers of the features of ``forms`` that a text has."""
 
     def lists(texts: pa.Array) -> pa.Array:
         _, row, feature = _features(texts, forms)
         return list_array(feature, np.searchsorted(row, np.arange(len(texts) + 1)))
 
-    return map_texts(F.col(text), lists, "array<int>")
+    return map_texts(F.col("text"), lists, "array<int>")
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,58 +212,54 @@ def _telling_forms(examples: DataFrame, total: int, toxic: int, count: int) -> p
     return pa.array([bytes(row.form) for row in best.collect()], pa.binary())
 
 
-def _swap_terms(
-    groups: Sequence[Sequence[str]], pattern: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    others = {term: [t for t in group if t != term] for group in groups for term in group}
-    terms = re.compile(pattern.encode())
+def _counterfactuals(
+    texts: pa.Array, groups: Sequence[Sequence[str]]
+) -> Iterator[tuple[bytes, bytes]]:
+    """Each sentence that names a group, several times, with a copy that names other groups."""
+    lines = [[term.encode() for term in group] for group in groups]
+    others = {term: [other for other in line if other != term] for line in lines for term in line}
+    terms = re.compile(rb"(?<![a-z0-9])(?:%b)(?![a-z0-9])" % b"|".join(map(re.escape, others)))
+    _, mentioning, _ = _features(texts, pa.array([term + b" " for term in others], pa.binary()))
 
-    def swap(sentence: bytes, turn: int) -> bytes:
-        choice = zlib.crc32(sentence) + turn
+    def another(choice: int, term: re.Match) -> bytes:
+        return others[term[0]][choice % len(others[term[0]])]
 
-        def another(match: re.Match) -> bytes:
-            options = others[match[0].lower().decode()]
-            return options[choice % len(options)].encode()
+    for text in texts.take(np.unique(mentioning)).to_pylist():
+        for sentence in filter(terms.search, re.split(rb"[.!?\n]+", text.lower())):
+            for turn in range(SWAPS_PER_SENTENCE):
+                yield sentence, terms.sub(partial(another, zlib.crc32(sentence) + turn), sentence)
 
-        return terms.sub(another, sentence)
 
-    for batch in small_batches(batches):
-        sentences = batch["text"].to_pylist()
-        for turn in range(SWAPS_PER_SENTENCE):
-            swapped = [swap(sentence, turn) for sentence in sentences]
-            yield pa.record_batch({"text": sentences, "swapped": swapped})
+def _penalty_cells(
+    forms: pa.Array, groups: Sequence[Sequence[str]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The sum of dd' over the counterfactuals, where d is the change in a sentence's features."""
+    cells = Counter()
+    for batch in small_batches(batches, SLICE_BYTES // 4):
+        changes = defaultdict(Counter)
+        for sign, sentences in zip((-1, 1), zip(*_counterfactuals(batch["text"], groups))):
+            _, pairs, features = _features(pa.array(sentences), forms)
+            for pair, feature in zip(pairs.tolist(), features.tolist()):
+                changes[pair][feature] += sign
+        for change in changes.values():
+            for row, column in product(filter(change.get, change), repeat=2):
+                cells[row, column] += change[row] * change[column]
+    entries = np.array([(*cell, total) for cell, total in cells.items()], np.int64).reshape(-1, 3)
+    yield pa.record_batch(list(entries.T), ["row", "column", "total"])
 
 
 def _swap_penalty(
     examples: DataFrame, forms: pa.Array, groups: Sequence[Sequence[str]]
 ) -> np.ndarray:
     """The matrix Q for which w'Qw sums each sentence's mean squared change of logit."""
-    penalty = np.zeros((LEVELS * len(forms),) * 2)
-    if not groups:
-        return penalty
-    terms = "|".join(re.escape(term) for group in groups for term in group)
-    pattern = f"(?i)(?<![a-z0-9])(?:{terms})(?![a-z0-9])"
-    whole_terms = pa.array({f"{term} ".encode() for group in groups for term in group})
-    changes = (
-        examples.where(F.size(_present("text", whole_terms)) > 0)
-        .select(F.explode(F.split(F.col("text").cast("string"), r"[.!?\n]+")).alias("text"))
-        .where(F.col("text").rlike(pattern))
-        .select(utf8(F.col("text")).alias("text"))
-        .mapInArrow(partial(_swap_terms, groups, pattern), "text binary, swapped binary")
-        .select(_present("text", forms).alias("old"), _present("swapped", forms).alias("new"))
-        .selectExpr(
-            "concat(transform(array_except(old, new), f -> struct(f AS feature, -1 AS sign)),"
-            " transform(array_except(new, old), f -> struct(f AS feature, 1 AS sign))) AS change"
-        )
-    )
     cells = (
-        changes.select("change", F.explode("change").alias("a"))
-        .select("a", F.explode("change").alias("b"))
-        .groupBy(F.col("a.feature").alias("row"), F.col("b.feature").alias("column"))
-        .agg(F.expr("sum(a.sign * b.sign) AS total"))
-        .toArrow()
+        examples.mapInArrow(partial(_penalty_cells, forms, groups), _CELLS)
+        .groupBy("row", "column")
+        .sum("total")
     )
-    penalty[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["total"].to_numpy()
+    row, column, total = (values.to_numpy() for values in cells.toArrow().columns)
+    penalty = np.zeros((LEVELS * len(forms),) * 2)
+    penalty[row, column] = total
     return penalty / SWAPS_PER_SENTENCE
 
 

@@ -93,7 +93,7 @@ def test_fifty_words_stay_whole_in_one_document_at_most(results, texts):
             assert passage["source_id"] < row["doc_id"] and len(quoted) >= 50
             assert sum(word in source for word in quoted) >= 0.8 * len(quoted)
             text[start:end] = b"\xff" * (end - start)
-        assert row["text"] == text.replace(b"\xff", b"").decode()
+        assert (row["text"] or "") == text.replace(b"\xff", b"").decode()
         for words in (piece.split() for piece in re.split(b"\xff+", bytes(text).lower())):
             for start in range(len(words) - 49):
                 holders[hash(tuple(words[start : start + 50]))].add(row["doc_id"])
