@@ -1,6 +1,6 @@
 """Operators that turn a raw corpus into training data for language models.
 
-Text operators read the columns ``doc_id`` and ``text`` and share these rules:
+Text operators read the columns ``doc_id``, an integer, and ``text``. They share these rules:
 
 - A null text counts as an empty one, and an empty table gives an empty result.
 - Reports have one row for every input row, also where ``doc_id`` is null or repeated. Rows that

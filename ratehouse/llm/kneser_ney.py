@@ -195,6 +195,7 @@ def _derive(
     count, below = counts[0], len(grams) - 1
     summary = [count.sum(), len(count), *(np.count_nonzero(count == c) for c in (1, 2, 3, 4))]
     record = json.dumps({"name": name, **dict(zip(_SUMMARY, map(int, summary)))}).encode()
+    # Summaries only ride along to the end, so any shard number that spreads them will do.
     yield pa.record_batch({"table": ["summary"], "shard": [len(count)], "rows": [record]})
     if below:
         followers = np.stack([narrowed(count), count == 1, count == 2, count >= 3])

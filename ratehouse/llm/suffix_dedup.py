@@ -5,7 +5,8 @@ itself by content alone, so equal windows pick it at the same offset, the *lead*
 windows mostly share one. Only the suffixes that start at anchors are sorted. Each travels as a
 *stretch*: the bytes of all the windows that picked it.
 
-1. A suffix whose leading bytes no other one has can match nothing, and is left out.
+1. A suffix whose leading bytes no other one has can match nothing, and is left out. So are all but
+   the first of a pattern that runs on and on, which is known to be repeated without sorting.
 2. Sampled splitters deal the others into buckets of equal size, also if many are the same.
 3. A bucket sorts its suffixes by multikey quicksort, and likewise the bytes before them. Two
    windows are equal if, at one lead, they share a run of long enough prefixes in both orders.
@@ -29,48 +30,49 @@ from ratehouse.llm.string_sort import common_prefixes, multikey_quicksort, strin
 from ratehouse.llm.words import minimizers, rolling_hashes
 from ratehouse.operators.skew import salted_join
 
-BUCKET_BYTES = 8 << 20
 # After each sort, undecided windows are anchored on this grid of leads; the last sort leaves none.
 GRIDS = (16, 1, None)
-# ``start`` and ``end`` place a stretch in its document. A row without ``text`` is a repeated span.
+# ``start`` and ``end`` place a stretch in its document. A row without ``lead`` is a repeated span.
 STRETCH = f"key {KEY_TYPE}, start long, end long, lead long"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, **sorting: int) -> DataFrame:
     """Remove every byte of every string of ``min_bytes`` that also starts somewhere else.
 
     All occurrences go, in the same document or in others; they may overlap but never span two
     documents. Returns for every row ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed
     ``spans`` and the ``kept`` bytes, which may begin or end inside a character. A repeated row is a
-    second occurrence of its text, and a text under ``min_bytes`` stays whole.
+    second occurrence of its text, and a text under ``min_bytes`` stays whole. ``sorting`` is
+    passed to :func:`repeated_spans`.
     """
     texts = keyed_texts(docs)
     cut = cut_spans(F.col("text"), F.col("spans"))
     return (
-        texts.join(repeated_spans(docs, min_bytes), "key", "left")
+        texts.join(repeated_spans(docs, min_bytes, **sorting), "key", "left")
         .select("key.doc_id", F.length("text").cast("long").alias("n_bytes"), cut.alias("cut"))
         .select("doc_id", "n_bytes", "cut.n_removed", "cut.spans", "cut.kept")
     )
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
-    """``key`` and the ``spans``, which may overlap, of the documents that have repeated windows."""
+def repeated_spans(docs: DataFrame, min_bytes: int, *, bucket_bytes: int = 8 << 20) -> DataFrame:
+    """``key`` and the ``spans``, which may overlap, of the documents that have repeated windows.
+
+    A task sorts about ``bucket_bytes`` of suffixes, and needs some ten times that in memory.
+    """
     with workspace(docs.sparkSession) as store:
-        stretches = _candidate_stretches(keyed_texts(docs), min_bytes, store)
-        found = []
+        steps = [_candidate_stretches(keyed_texts(docs), min_bytes, store)]
         for grid in GRIDS:
-            buckets = stretches.count() * min_bytes // BUCKET_BYTES + 1
+            stretches = steps[-1].where("lead IS NOT NULL")
+            buckets = stretches.count() * min_bytes // bucket_bytes + 1
             tie_break = [F.xxhash64("key", "start", F.spark_partition_id())] if grid else []
             order = [F.expr("substring(text, int(lead) + 1)"), *tie_break]
-            compared = store(
-                stretches.repartitionByRange(buckets, *order).mapInArrow(
-                    partial(_compare_bucket, min_bytes, grid), f"{STRETCH}, text binary"
-                )
+            compared = stretches.repartitionByRange(buckets, *order).mapInArrow(
+                partial(_compare_bucket, min_bytes, grid), f"{STRETCH}, text binary"
             )
-            found.append(compared.where("text IS NULL"))
-            stretches = compared.where("text IS NOT NULL")
+            steps.append(store(compared))
+        found = reduce(DataFrame.union, steps).where("lead IS NULL")
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
-        return keep(reduce(DataFrame.union, found).groupBy("key").agg(spans))
+        return keep(found.groupBy("key").agg(spans))
 
 
 def _candidate_stretches(texts: DataFrame, min_bytes: int, store: Store) -> DataFrame:
@@ -79,7 +81,8 @@ def _candidate_stretches(texts: DataFrame, min_bytes: int, store: Store) -> Data
         anchors = briefly(texts.mapInArrow(partial(_anchors, min_bytes), f"{STRETCH}, seed long"))
         shared = anchors.groupBy("seed").count().where("count > 1").select("seed")
         wanted = store(
-            salted_join(anchors, shared, ["seed"])
+            salted_join(anchors.where("lead IS NOT NULL"), shared, ["seed"])
+            .unionByName(anchors.where("lead IS NULL"))
             .groupBy("key")
             .agg(F.collect_set(F.struct("start", "end", "lead")).alias("wanted"))
         )
@@ -98,22 +101,56 @@ def _anchors(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         text, start, end = (column[end - start >= min_bytes] for column in (text, start, end))
         anchor = picked[start]
         seeds = string_keys(data, anchor, np.full(len(anchor), seed_bytes)).view(np.uint64)
+        seed = arrays.hash_columns(seeds.T).view(np.int64)
+        period = _periods(data, text, seed, anchor, start, end)
+        is_span = (period > 0) & (start - period >= offsets[text])
+        # A run of such stretches is one span, which begins a period earlier.
+        firsts = np.flatnonzero(~(is_span & np.roll(is_span, 1) & (period == np.roll(period, 1))))
+        base = offsets[text[firsts]]
         yield pa.record_batch(
             {
-                "key": batch["key"].take(text),
-                "start": start - offsets[text],
-                "end": end - offsets[text],
-                "lead": anchor - start,
-                "seed": arrays.hash_columns(seeds.T).view(np.int64),
+                "key": batch["key"].take(text[firsts]),
+                "start": (start - period * is_span)[firsts] - base,
+                "end": np.maximum.reduceat(end, firsts) - base,
+                "lead": pa.array((anchor - start)[firsts], mask=is_span[firsts]),
+                "seed": seed[firsts],
             }
         )
 
 
+def _periods(
+    data: np.ndarray,
+    text: np.ndarray,
+    seed: np.ndarray,
+    anchor: np.ndarray,
+    start: np.ndarray,
+    end: np.ndarray,
+) -> np.ndarray:
+    """The distance to the previous anchor for stretches that stand there as well, else 0."""
+    period = np.zeros(len(anchor), np.int64)
+    period[1:] = np.diff(anchor) * (seed[1:] == seed[:-1]) * (text[1:] == text[:-1])
+    period[period > start] = 0
+    for distance in np.unique(period[period > 0]):
+        rows = np.flatnonzero(period == distance)
+        differences = arrays.offsets_of(data[distance:] != data[:-distance])
+        period[rows] *= differences[start[rows] - distance] == differences[end[rows] - distance]
+    return period
+
+
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches, arrays.SLICE_BYTES // 8):
         wanted, offsets = arrays.flat_list(batch["wanted"])
-        start, end, lead = (field.to_numpy() for field in wanted.flatten())
-        yield from _stretches(batch, arrays.owners(offsets), start, start, end - start, lead)
+        rows = np.stack([arrays.owners(offsets), *(f.fill_null(-1) for f in wanted.flatten())])
+        yield _spans(batch, *rows[:3, rows[3] < 0])
+        row, start, end, lead = rows[:, rows[3] >= 0]
+        yield from _stretches(batch, row, start, start, end - start, lead)
+
+
+def _spans(
+    batch: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> pa.RecordBatch:
+    nothing = {"lead": pa.nulls(len(row), pa.int64()), "text": pa.nulls(len(row), pa.binary())}
+    return pa.record_batch({"key": batch["key"].take(row), "start": start, "end": end, **nothing})
 
 
 def _stretches(
@@ -151,15 +188,7 @@ def _compare_bucket(
     repeated, undecided = _classify_windows(bucket["text"], lead, min_bytes)
 
     row, least, most = _extremes(repeated)
-    yield pa.record_batch(
-        {
-            "key": bucket["key"].take(row),
-            "start": anchor[row] - most,
-            "end": anchor[row] - least + min_bytes,
-            "lead": most,
-            "text": pa.nulls(len(row), pa.binary()),
-        }
-    )
+    yield _spans(bucket, row, anchor[row] - most, anchor[row] - least + min_bytes)
     for shift in range(0, len(undecided), grid) if grid else ():
         row, least, most = _extremes(undecided[shift : shift + grid])
         first, size = anchor[row] - shift - most, min_bytes + most - least

@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ratehouse.llm import suffix_dedup
 from ratehouse.llm.arrays import offsets_of
 from ratehouse.llm.string_sort import multikey_quicksort, string_keys
 from ratehouse.llm.suffix_dedup import remove_repeats
@@ -29,8 +28,8 @@ def brute_force(rows, length):
     return unordered(expected)
 
 
-def found(spark, rows, length):
-    result = remove_repeats(documents(spark, rows, clashing=True), length).collect()
+def found(spark, rows, length, **sorting):
+    result = remove_repeats(documents(spark, rows, clashing=True), length, **sorting).collect()
     return unordered((*row[:3], len(row.spans), bytes(row.kept)) for row in result)
 
 
@@ -46,21 +45,28 @@ def test_repeats_around_the_least_length_and_odd_rows(spark):
     assert found(spark, rows, 200) == brute_force(rows, 200)
 
 
-def test_a_common_passage_spread_over_many_buckets(spark, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 40_000)
+def test_a_common_passage_spread_over_many_buckets(spark):
     passage = prose("passage", 70)
     texts = [f"{prose(i, 30)} {passage[i % 7 : 150 + i]} {prose(-i, 30)}" for i in range(1, 300)]
     rows = list(enumerate(texts))
-    assert found(spark, rows, 200) == brute_force(rows, 200)
+    assert found(spark, rows, 200, bucket_bytes=40_000) == brute_force(rows, 200)
 
 
 @pytest.mark.parametrize(("length", "bucket_bytes"), [(2, 3_000), (24, 2_000), (61, 2_000)])
-def test_texts_of_few_pieces_match_across_boundaries(spark, monkeypatch, length, bucket_bytes):
-    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", bucket_bytes)
+def test_texts_of_few_pieces_match_across_boundaries(spark, length, bucket_bytes):
     chance = random.Random(length)
     pieces = ["".join(chance.choices("ab\x00é", k=length // 5 + 1)) for _ in range(4)]
     rows = [(i, "".join(chance.choices(pieces, k=chance.randrange(20)))) for i in range(100)]
-    assert found(spark, rows, length) == brute_force(rows, length)
+    assert found(spark, rows, length, bucket_bytes=bucket_bytes) == brute_force(rows, length)
+
+
+def test_patterns_that_run_on(spark):
+    patterns = [prose(period, 80)[:period] for period in (1, 2, 7, 63, 64, 65, 130, 250)]
+    runs = [(pattern * 900)[:size] for pattern in patterns for size in (199, 205, 330, 900)]
+    alone = [f"{number}-" * (70 + 3 * number) for number in range(20)]
+    rows = [(i, prose(i, i % 3 * 9) + run + prose(-i, i % 2)) for i, run in enumerate(runs + alone)]
+    assert found(spark, rows, 200) == brute_force(rows, 200)
+    assert found(spark, [(1, f"<{'=' * 5_000_000}>")], 200) == [(1, 5_000_002, 5_000_000, 1, b"<>")]
 
 
 def test_no_documents(spark):
