@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import months_from_to
+from ratehouse.functions.dates import month_number, months_from_to
 from ratehouse.functions.rates import IS_USABLE, log_growth
 from ratehouse.operators.ordered import with_total_before
 from ratehouse.operators.skew import salted_join
@@ -65,12 +65,21 @@ def book_values(
         .distinct()
         .withColumn("day", F.explode(months_from_to(first, last)))
     )
-    levels = _with_log_level(valuations, silver).selectExpr(
-        "series_name", "day AS valuation_date", "log AS valuation_log"
+    level = F.expr("struct(day AS valuation_date, log AS valuation_log)")
+    levels = (
+        _with_log_level(valuations, silver)
+        .groupBy("series_name")
+        .agg(F.sort_array(F.collect_list(level)).alias("levels"))
     )
+    # A cohort is laid out only over the valuations on which it is outstanding.
+    before, through = (
+        F.greatest(month_number(day) - month_number(f"DATE '{first}'") + 1, F.lit(0))
+        for day in ("day", "last_seen")
+    )
+    outstanding = F.inline(F.slice("levels", before + 1, through - before))
     return (
         salted_join(_with_log_level(cohorts, silver), levels, ["series_name"], counted=cohorts)
-        .where("day < valuation_date AND valuation_date <= last_seen")
+        .select("pair_id", "holdings", "principal", "log", outstanding)
         .groupBy("pair_id", "valuation_date")
         .agg(
             F.expr("sum(holdings) AS holding_count"),

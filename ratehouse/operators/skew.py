@@ -36,19 +36,22 @@ def find_hot_keys(
 ) -> DataFrame | None:
     """The keys with too many rows for one task and the ``_salts`` each needs, or None.
 
-    A hot key has more rows than one piece of an even split, so there are fewer such keys than
-    pieces, which bounds the broadcast. Sizes are estimates, and decide only how work is spread.
+    A hot key has more rows than one piece of an even split of all large keys. So there are fewer
+    hot keys than pieces, which bounds the broadcast. Sizes are estimates, and decide only how work
+    is spread.
     """
     fraction = min(1.0, SAMPLED_PER_SALT / ROWS_PER_SALT)
     pieces = PIECES_PER_TASK * task_count(rows.sparkSession)
     sample = rows.select(*key).sample(fraction, seed=0)
+    sample = sample if with_nulls else sample.dropna()
     sizes = sample.groupBy(*key).agg(F.count("*").alias("_rows"))
-    sizes = sizes if with_nulls else sizes.dropna()
-    total = sizes.agg(F.sum("_rows")).scalar()
     salts = F.least(F.ceil(F.col("_rows") / (fraction * ROWS_PER_SALT)), F.lit(pieces))
-    is_hot = (salts > 1) & (F.col("_rows") * pieces > total)
-    hot = checkpoint(sizes.where(is_hot).select(*key, salts.alias("_salts")))
-    return None if hot.isEmpty() else F.broadcast(hot)
+    large = checkpoint(sizes.where(salts > 1))
+    total, most = large.agg(F.sum("_rows"), F.max("_rows")).first()
+    if not total or most * pieces <= total:
+        return None
+    hot = large.where(F.col("_rows") * pieces > total)
+    return F.broadcast(hot.select(*key, salts.alias("_salts")))
 
 
 def spread_hot_keys(
