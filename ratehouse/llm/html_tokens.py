@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits are beyond any character already, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -82,8 +84,9 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if raw and not self._hidden_inline:
-            self._pieces.append(html.unescape(raw))
-            self._link_chars += self._in_link and len(self._pieces[-1].strip())
+            text = html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
+            self._pieces.append(text)
+            self._link_chars += self._in_link and len(text.strip())
             self._after_line_break &= raw.isspace()
 
     def start(self, tag: str, attributes: str) -> None:

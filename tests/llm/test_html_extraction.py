@@ -158,6 +158,7 @@ def test_mismatches_become_slots_options_and_repeated_groups():
         ("<td>one<br>line<br> <br/>two", "one line\n\ntwo"),
         ("<p>kept<script>never closed <p>no", "kept"),
         ("<nav><a href=/>only a menu</a></nav>", ""),
+        pytest.param(f"&#{'0' * 9_000}65;&#{'9' * 9_000};", "A\ufffd", id="long numbers"),
         pytest.param("<div>" * 5_000 + "deep" + "</div>" * 5_000, "deep", id="deep"),
     ],
 )
