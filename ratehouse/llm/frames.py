@@ -10,7 +10,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.llm.arrays import text_slices
+from ratehouse.llm.arrays import SLICE_BYTES, text_slices
 from ratehouse.scratch import new_folder, passing_folder
 from ratehouse.sources.filesystem import Location
 
@@ -18,6 +18,9 @@ KEY_TYPE = "struct<doc_id: long, version: int>"
 FILTER_BITS = 1 << 25
 Store = Callable[[DataFrame], DataFrame]
 
+# Just under two slices, since a batch ends only after the row that fills it.
+BATCH_BYTES = 15 * SLICE_BYTES // 8
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may hold megabytes, so row groups are kept small and their size is checked early.
 _PARQUET_OPTIONS = {
@@ -62,6 +65,15 @@ def probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes in an Arrow batch, unless the session has a limit of its own.
+
+    By default a batch of texts takes up to 64 MB, several times over and outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``compute`` makes from a few megabytes of whole texts at a time."""
 
@@ -70,6 +82,7 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type
             for rows in text_slices(texts):
                 yield compute(texts[rows])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(over_texts, result_type)(utf8(text))
 
 
@@ -89,6 +102,7 @@ def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``rows`` as Parquet and read them back. Their shuffle files are given up at once."""
     spark = rows.sparkSession
+    use_small_batches(spark)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
