@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.llm.frames import keep, row_key
+from ratehouse.llm.frames import keep, left_join_few, packed_rows
 from ratehouse.llm.positional_index import build_index, find_phrases, indexed_documents
 from ratehouse.scratch import passing_folder
 
@@ -63,5 +63,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFra
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
     """The rows that are not contaminated, with all their columns."""
-    flagged = keep(contamination(docs, benchmark, **rule).where("contaminated").select("key"))
-    return docs.join(flagged, row_key(docs) == flagged["key"], "left_anti")
+    report = contamination(docs, benchmark, **rule)
+    flagged = keep(report.where("contaminated").select("key", "contaminated"))
+    return left_join_few(packed_rows(docs), flagged).where("contaminated IS NULL").select("row.*")

@@ -52,17 +52,28 @@ def packed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(docs).alias("key"), F.struct(docs["*"]).alias("row"))
 
 
-def probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is wanted and some others, found without shuffling any of them.
+def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be wanted and those whose key is not, without shuffling any.
 
-    This spares a later join work. The filter is a bitmap of ``FILTER_BITS`` whatever the number of
+    This spares a later join work. The test is a bitmap of ``FILTER_BITS`` whatever the number of
     keys, so it is safe to broadcast, and it lets more through as it fills.
     """
     slot = f"pmod(xxhash64(key), {FILTER_BITS})"
     word, bit = F.expr(f"{slot} DIV 64"), F.expr(f"shiftleft(1L, int({slot} % 64))")
     bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return tuple(rows.join(F.broadcast(bitmap), is_set, how) for how in ("left_semi", "left_anti"))
+
+
+def probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is wanted, and a few others."""
+    return split_by_keys(rows, wanted)[0]
+
+
+def left_join_few(rows: DataFrame, few: DataFrame) -> DataFrame:
+    """A left join on ``key`` in which most rows without a match stay where they are."""
+    candidates, others = split_by_keys(rows, few)
+    return candidates.join(few, "key", "left").unionByName(others, allowMissingColumns=True)
 
 
 def use_small_batches(spark: SparkSession) -> None:

@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm import arrays, chaining
-from ratehouse.llm.frames import KEY_TYPE, keep, keyed_texts, packed_rows, probably_in, workspace
+from ratehouse.llm.frames import (
+    KEY_TYPE,
+    keep,
+    keyed_texts,
+    left_join_few,
+    packed_rows,
+    probably_in,
+    workspace,
+)
 from ratehouse.llm.spans import cut_spans
 from ratehouse.llm.words import Words, minimizers, ngram_hashes, split_words
 from ratehouse.operators.skew import find_hot_keys, salted_join
@@ -98,8 +106,7 @@ def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
 
 def _without_passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     return (
-        packed_rows(docs)
-        .join(repeated_passages(docs, rule), "key", "left")
+        left_join_few(packed_rows(docs), repeated_passages(docs, rule))
         .withColumn("cut", cut_spans(F.col("row.text"), F.col("passages")))
         .selectExpr(
             "key",

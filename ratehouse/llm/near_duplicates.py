@@ -23,7 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.llm import arrays
-from ratehouse.llm.frames import Store, keep, keyed_texts, map_texts, packed_rows, workspace
+from ratehouse.llm.frames import (
+    Store,
+    keep,
+    keyed_texts,
+    map_texts,
+    packed_rows,
+    probably_in,
+    split_by_keys,
+    workspace,
+)
 from ratehouse.llm.sketches import SKETCH_TYPE, Resemblance, overlaps, padded, unshared_in_union
 from ratehouse.operators.graph import connected_groups
 from ratehouse.operators.skew import salted_join
@@ -55,7 +64,8 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
             .withColumn("node", F.monotonically_increasing_id())
         )
         listed = store(_rarest_lists(nodes, resemblance))
-        suspects = store(listed.join(texts.dropDuplicates(["key"]), "key").drop("key"))
+        their_texts = probably_in(texts, listed).dropDuplicates(["key"])
+        suspects = store(listed.join(their_texts, "key").drop("key"))
         grouped = store(
             nodes.join(_groups(suspects, resemblance, store), "node", "left").select(
                 "fingerprint", "first", F.coalesce("root", "node").alias("root")
@@ -78,10 +88,12 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """One row of each group, with all its columns; of a repeated row, one copy."""
-    kept = near_duplicates(docs, resemblance).where("kept").select("key").distinct()
+    verdicts = near_duplicates(docs, resemblance).groupBy("key", "kept").count()
+    surplus = keep(verdicts.where("NOT kept OR count > 1"))
+    candidates, others = split_by_keys(packed_rows(docs), surplus)
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = packed_rows(docs).withColumn("copy", copy).where("copy = 1")
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    judged = candidates.withColumn("copy", copy).where("copy = 1").join(surplus, "key", "left")
+    return judged.where("kept IS NOT FALSE").select("row.*").union(others.select("row.*"))
 
 
 def _rarest_lists(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:

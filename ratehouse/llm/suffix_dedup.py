@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm import arrays
-from ratehouse.llm.frames import KEY_TYPE, Store, keep, keyed_texts, workspace
+from ratehouse.llm.frames import (
+    KEY_TYPE,
+    Store,
+    keep,
+    keyed_texts,
+    left_join_few,
+    probably_in,
+    workspace,
+)
 from ratehouse.llm.spans import cut_spans
 from ratehouse.llm.string_sort import common_prefixes, multikey_quicksort, string_keys
 from ratehouse.llm.words import minimizers, rolling_hashes
@@ -45,10 +53,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, **sorting: int) -> Dat
     second occurrence of its text, and a text under ``min_bytes`` stays whole. ``sorting`` is
     passed to :func:`repeated_spans`.
     """
-    texts = keyed_texts(docs)
     cut = cut_spans(F.col("text"), F.col("spans"))
     return (
-        texts.join(repeated_spans(docs, min_bytes, **sorting), "key", "left")
+        left_join_few(keyed_texts(docs), repeated_spans(docs, min_bytes, **sorting))
         .select("key.doc_id", F.length("text").cast("long").alias("n_bytes"), cut.alias("cut"))
         .select("doc_id", "n_bytes", "cut.n_removed", "cut.spans", "cut.kept")
     )
@@ -86,7 +93,8 @@ def _candidate_stretches(texts: DataFrame, min_bytes: int, store: Store) -> Data
             .groupBy("key")
             .agg(F.collect_set(F.struct("start", "end", "lead")).alias("wanted"))
         )
-    return store(texts.join(wanted, "key").mapInArrow(_cut_stretches, f"{STRETCH}, text binary"))
+    texts = probably_in(texts, wanted).join(wanted, "key")
+    return store(texts.mapInArrow(_cut_stretches, f"{STRETCH}, text binary"))
 
 
 def _anchors(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
