@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators.merge import first_per_key
+from ratehouse.operators.skew import salted_join
 from ratehouse.plans.config import Config
 from ratehouse.plans.loads import Load, now, record_refusals
 from ratehouse.plans.records import as_bronze
@@ -17,7 +18,7 @@ from ratehouse.plans.uploads import (
     refused_uploads,
     sound_records,
 )
-from ratehouse.scratch import checkpoint
+from ratehouse.scratch import checkpoint, materialize
 from ratehouse.sources.raw_folders import read_raw_folders
 from ratehouse.sources.warehouse import StoredTable, Warehouse
 
@@ -39,11 +40,16 @@ def load_bronze(spark: SparkSession, config: Config, uploads: DataFrame | None =
 
 def bronze_rows(checked: DataFrame, stamp: datetime) -> DataFrame:
     """One stamped row per bronze key, from the first sound upload that holds it."""
-    rows = sound_records(checked)
     # Keys are unique within a sound file, so only a path that comes twice calls for the shuffle.
     versions = checked.where("rule IS NULL").groupBy(*FILE_KEY).count()
-    if not versions.where("count > 1").isEmpty():
-        rows = first_per_key(rows, RECORD_KEY, UPLOAD_ORDER)
+    repeated = materialize(versions.where("count > 1").select(*FILE_KEY))
+    rows = sound_records(checked)
+    if not repeated.isEmpty():
+        single, several = (
+            sound_records(salted_join(checked, repeated, FILE_KEY, how))
+            for how in ("left_anti", "left_semi")
+        )
+        rows = single.unionByName(first_per_key(several, RECORD_KEY, UPLOAD_ORDER))
     return rows.withColumn("ingested_at", F.lit(stamp))
 
 

@@ -88,7 +88,7 @@ def record_refusals(warehouse: Warehouse, layer: str, failed: DataFrame, strict:
     refusals = spark.read.schema(entries.schema).parquet(part.as_pattern())
     if strict:
         quality.enforce(refusals)
-    elif refused := refusals.count():
+    elif log.isEnabledFor(logging.WARNING) and (refused := refusals.count()):
         log.warning("%s refused %d datasets; see %s", layer, refused, table)
     return refusals
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators.audit import audit_table, combine_audits, key_hashes
@@ -130,9 +130,12 @@ def audit_layers(
         raise FileNotFoundError(f"Nothing was ever loaded into {', '.join(missing)}")
 
     # If the cheaper hashes of the keys never repeat, no key does.
-    audit = _summed(checkpoint(combine_audits([_audit(table, hashed=True) for table in tables])))
+    hashed = (t.read().select(_dataset(t).alias("name"), *key_hashes(t.spec.key)) for t in tables)
+    hashes = reduce(DataFrame.union, hashed)
+    audit = _summed(checkpoint(audit_table(hashes, ("high", "low"), F.col("name"), ["name"])))
     if any(total.duplicate_key_count for total in audit.totals.values()):
-        audit = _summed(combine_audits([_audit(t, hashed=False) for t in tables], strict=True))
+        exact = [audit_table(t.read(), t.spec.key, _dataset(t), t.spec.key[:1]) for t in tables]
+        audit = _summed(combine_audits(exact, strict=True))
     for spec in layers:
         nothing = Row(layer=spec.name, row_count=0, duplicate_key_count=0)
         total = audit.totals.setdefault(spec.name, nothing)
@@ -143,13 +146,9 @@ def audit_layers(
     return audit
 
 
-def _audit(table: StoredTable, *, hashed: bool) -> DataFrame:
-    """One row for each value of the key's first column, which is the series or the pair."""
-    rows, key = table.read(), table.spec.key
-    owner = key[0]
-    if hashed:
-        rows, key = rows.select(owner, *key_hashes(key)), ("high", "low")
-    return audit_table(rows, key, F.concat_ws(" ", F.lit(table.spec.name), owner), [owner])
+def _dataset(table: StoredTable) -> Column:
+    """The table's name and its key's first column, which is the series or the pair."""
+    return F.concat_ws(" ", F.lit(table.spec.name), table.spec.key[0])
 
 
 def _summed(datasets: DataFrame) -> Audit:
