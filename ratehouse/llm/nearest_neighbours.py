@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine: a graph built by NN-descent, and greedy search on it.
 
 NN-descent (Dong, Charikar and Li, 2011) rests on a neighbour's neighbours being likely neighbours.
-Each round joins every node's neighbours and reverse neighbours with their vectors, compares them
-with each other, and merges the improvements into their lists. The first lists come from small
+Each iteration joins every node's neighbours and reverse neighbours with their vectors, compares
+them with each other, and merges the improvements into their lists. The first lists come from small
 groups of nodes that lie on the same side of random hyperplanes.
 
 Tables have ``vec_id`` and ``embedding``. Rows take no part if the id is null, or if the vector is
@@ -10,6 +10,7 @@ null, zero or holds a null or non-finite value. A repeated id counts once, with
 and short vectors are filled up with zeros.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +22,8 @@ from ratehouse.llm import neighbour_lists as lists
 from ratehouse.llm.frames import keep, workspace
 from ratehouse.operators.skew import salted_join
 
+log = logging.getLogger(__name__)
+
 HYPERPLANE_TABLES, GROUP_SIZE = 8, 512
 # The visits of a search step are broadcast if they take less than this, and shuffled otherwise.
 BROADCAST_BYTES = 16 << 20
@@ -41,11 +44,12 @@ class NeighbourGraph:
 
 
 def build_graph(
-    embeddings: DataFrame, *, degree: int = 32, settled: float = 0.1, max_rounds: int = 20
+    embeddings: DataFrame, *, degree: int = 32, settled: float = 0.1, max_iterations: int = 20
 ) -> NeighbourGraph:
     """Link every vector with about its ``degree`` nearest.
 
-    The descent ends once a round replaces less than the share ``settled`` of all links.
+    The descent ends once an iteration replaces less than the share ``settled`` of all links, or
+    with a warning after ``max_iterations``.
     """
     with workspace(embeddings.sparkSession) as store:
         vectors = store(_usable(embeddings))
@@ -61,11 +65,13 @@ def build_graph(
         entrances = keep(grouped.groupBy("group").agg(F.min("node").alias("entrance")))
         groups = _gathered(grouped.selectExpr("*", f"{_NO_FLOOR} AS floor", "true AS fresh"))
         graph = store(_improved(_empty_lists(nodes), groups, degree))
-        for _ in range(max_rounds):
+        for _ in range(max_iterations):
             graph = store(_improved(graph, _neighbourhoods(graph, degree), degree))
             fresh, links = _count_entries(graph)
             if fresh <= settled * links:
                 break
+        else:
+            log.warning("The neighbour graph has not settled after %d iterations.", max_iterations)
         neighbourhoods = keep(_neighbourhoods(graph, degree))
     return NeighbourGraph(rows, nodes, neighbourhoods, cells, entrances, dimensions, bits)
 

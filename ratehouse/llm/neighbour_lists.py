@@ -72,7 +72,7 @@ class _Side(NamedTuple):
 def make_offers(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Offer each of a row's ``visitors`` the ``members`` that would improve its list.
 
-    Without visitors, the members meet each other, unless both were there in the last round.
+    Without visitors, the members meet each other, unless both were there in the last iteration.
     """
     for batch in batches:
         entries, offsets = arrays.flat_list(batch["members"])

@@ -2,7 +2,7 @@
 
 After Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). A wrapper starts as one page, and every
 further page is aligned with it, level by level. Texts that differ become a slot, elements that only
-one side has become optional, and elements that come round again become a repeated group. There are
+one side has become optional, and elements that come again become a repeated group. There are
 no alternatives. Two wrappers are merged in the same way, so that tasks can learn side by side.
 """
 
