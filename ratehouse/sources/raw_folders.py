@@ -3,8 +3,8 @@
 A folder holds one ``<series_name>.json`` per series. It may also have a manifest, which gives files
 their series, original path and upload; those may then be any text, legal as a file name or not.
 
-Tasks list and read the files themselves. Spark's file sources would list them on the driver, pass
-over empty files and names that start with a dot or an underscore, and fail on a colon.
+Tasks list and read the files themselves. Spark's file sources would list them in one process,
+pass over empty files and names that start with a dot or an underscore, and fail on a colon.
 """
 
 from collections.abc import Iterator, Sequence

@@ -10,6 +10,7 @@ import pytest
 
 from ratehouse.functions.rates import published_real_rate
 from ratehouse.plans import gold
+from ratehouse.plans.reconciliation import compare_gold, repair_gold
 from ratehouse.plans.tables import GOLD
 from tests.support import MONTHS, dataset, instant, rows_of, silver_rows
 
@@ -123,3 +124,20 @@ def test_a_refresh_writes_only_what_a_change_reaches(spark, warehouse, pairs):
     assert len(stored - set(rows_of(table.read()))) == len(actions) - 1
     rebuilt = gold.monthly_real_interest(silver, pairs)
     assert rows_of(table.read(), *gold.COLUMNS) == rows_of(rebuilt)
+
+
+def test_a_repair_leaves_only_current_and_unsupported_months(spark, warehouse, pairs):
+    before = silver_rows({"rate": [1] * 20, "prices": [0] * 20, "other": [1]})
+    after = silver_rows({"rate": [2] + [1] * 20, "prices": [0] * 21})
+    table, silver = warehouse.table(GOLD), dataset(spark, "silver_rates", after)
+    gold.rebuild_gold(table, dataset(spark, "silver_rates", before), pairs)
+    stored = set(rows_of(table.read()))
+
+    def tally(findings):
+        return dict(rows_of(findings.groupBy("status").count()))
+
+    wrong = {"stale_month": 1, "stale_window": 11, "missing": 1}
+    basis = silver, pairs, None
+    assert tally(repair_gold(table, *basis)) == wrong | {"current": 8, "unsupported": 1}
+    assert tally(compare_gold(table.read(), *basis)) == {"current": 21, "unsupported": 1}
+    assert len(stored & set(rows_of(table.read()))) == 8 + 1
