@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Array work takes some tens of bytes of memory for every byte of text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def offsets_of(lengths) -> np.ndarray:

@@ -18,8 +18,8 @@ KEY_TYPE = "struct<doc_id: long, version: int>"
 FILTER_BITS = 1 << 25
 Store = Callable[[DataFrame], DataFrame]
 
-# Just under two slices, since a batch ends only after the row that fills it.
-BATCH_BYTES = 15 * SLICE_BYTES // 8
+# Just under four slices, since a batch ends only after the row that fills it.
+BATCH_BYTES = 15 * SLICE_BYTES // 4
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may hold megabytes, so row groups are kept small and their size is checked early.
@@ -85,12 +85,17 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
 
 
-def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column that ``compute`` makes from a few megabytes of whole texts at a time."""
+def map_texts(
+    text: Column,
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
+    """A column that ``compute`` makes from about ``slice_bytes`` of whole texts at a time."""
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_slices(texts):
+            for rows in text_slices(texts, slice_bytes):
                 yield compute(texts[rows])
 
     use_small_batches(SparkSession.active())

@@ -95,7 +95,9 @@ class LanguageModel:
         probability of one further word.
         """
         facts, tables = self._facts, self._tables
-        return map_texts(text, lambda texts: _scores(facts, tables.value, texts), SCORES)
+        # Each slice visits every shard, so larger ones pay.
+        slice_bytes = 2 * arrays.SLICE_BYTES
+        return map_texts(text, lambda t: _scores(facts, tables.value, t), SCORES, slice_bytes)
 
 
 def train_language_model(
@@ -148,7 +150,7 @@ def _numbered(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_words(table: CountTable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches, 2 * arrays.SLICE_BYTES):
+    for batch in arrays.small_batches(batches, 4 * arrays.SLICE_BYTES):
         hashes, numbers = _numbered(split_words(batch["text"]))
         yield table.blocks(hashes, np.bincount(numbers)[None])
 
@@ -177,7 +179,7 @@ def _token_ids(vocabulary: CountTable, hashes: np.ndarray) -> np.ndarray:
 def _count_ngrams(
     vocabulary: CountTable, table: CountTable, wave: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches, 2 * arrays.SLICE_BYTES):
+    for batch in arrays.small_batches(batches, 4 * arrays.SLICE_BYTES):
         words = split_words(batch["text"])
         hashes, numbers = _numbered(words)
         ids, stream = _token_ids(vocabulary, hashes), _token_stream(words, numbers, table.length)

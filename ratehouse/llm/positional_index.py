@@ -23,7 +23,7 @@ from ratehouse.llm.frames import KEY_TYPE, keyed_texts, utf8, write_table
 from ratehouse.llm.words import NOT_ALPHANUMERIC, split_words
 from ratehouse.scratch import new_folder
 
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 # ``positions`` holds each term's word numbers in the segment in turn, as 32-bit integers.
 SEGMENT_SCHEMA = (
     f"documents array<struct<key: {KEY_TYPE}, n_words: long>>, "

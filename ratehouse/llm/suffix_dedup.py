@@ -100,7 +100,7 @@ def _candidate_stretches(texts: DataFrame, min_bytes: int, store: Store) -> Data
 def _anchors(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where each stretch lies, and a hash of its suffix's leading bytes as ``seed``."""
     seed_bytes = 1 << max(min_bytes // 3, 1).bit_length() - 1
-    for batch in arrays.small_batches(batches, arrays.SLICE_BYTES // 8):
+    for batch in arrays.small_batches(batches, arrays.SLICE_BYTES // 4):
         data, offsets = arrays.flat_bytes(batch["text"])
         picked = minimizers(rolling_hashes(data, seed_bytes), min_bytes - seed_bytes + 1)
         cuts = arrays.distinct(np.append(arrays.run_starts(picked), offsets))
@@ -146,7 +146,7 @@ def _periods(
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches, arrays.SLICE_BYTES // 8):
+    for batch in arrays.small_batches(batches, arrays.SLICE_BYTES // 4):
         wanted, offsets = arrays.flat_list(batch["wanted"])
         rows = np.stack([arrays.owners(offsets), *(f.fill_null(-1) for f in wanted.flatten())])
         yield _spans(batch, *rows[:3, rows[3] < 0])

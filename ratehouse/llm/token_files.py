@@ -182,7 +182,7 @@ def _write_partition(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     part = TaskContext.get().partitionId()
-    batches = arrays.small_batches(batches, 2 * arrays.SLICE_BYTES)
+    batches = arrays.small_batches(batches, 4 * arrays.SLICE_BYTES)
     for number, first in zip(count(), batches):
         name = f"tokens/{part:06}-{number:04}-{uuid.uuid4().hex[:8]}.pfor"
         with new_file(f"{uri}/{name}") as stream:

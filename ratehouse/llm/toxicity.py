@@ -170,7 +170,7 @@ def _present(forms: pa.Array) -> Column:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Every word gives several forms, so less text than usual is taken at a time.
-    for batch in small_batches(batches, SLICE_BYTES // 4):
+    for batch in small_batches(batches, SLICE_BYTES // 2):
         forms, text, feature = _features(batch["text"])
         everywhere, in_toxic = np.bincount(feature), batch["toxic"].to_numpy()[text] == 1
         toxic = np.bincount(feature[in_toxic], minlength=len(everywhere))
@@ -235,7 +235,7 @@ def _penalty_cells(
 ) -> Iterator[pa.RecordBatch]:
     """The sum of dd' over the counterfactuals, where d is the change in a sentence's features."""
     cells = Counter()
-    for batch in small_batches(batches, SLICE_BYTES // 4):
+    for batch in small_batches(batches, SLICE_BYTES // 2):
         changes = defaultdict(Counter)
         for sign, sentences in zip((-1, 1), zip(*_counterfactuals(batch["text"], groups))):
             _, pairs, features = _features(pa.array(sentences), forms)
