@@ -46,12 +46,12 @@ def find_hot_keys(
     sample = sample if with_nulls else sample.dropna()
     sizes = sample.groupBy(*key).agg(F.count("*").alias("_rows"))
     salts = F.least(F.ceil(F.col("_rows") / (fraction * ROWS_PER_SALT)), F.lit(pieces))
-    large = checkpoint(sizes.where(salts > 1))
+    large = sizes.where(salts > 1)
     total, most = large.agg(F.sum("_rows"), F.max("_rows")).first()
     if not total or most * pieces <= total:
         return None
     hot = large.where(F.col("_rows") * pieces > total)
-    return F.broadcast(hot.select(*key, salts.alias("_salts")))
+    return F.broadcast(checkpoint(hot.select(*key, salts.alias("_salts"))))
 
 
 def spread_hot_keys(
