@@ -6,7 +6,7 @@ months* are those with interest values and a single inflation value, placeholder
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratehouse.analytics import holdings, identity, real_rates, response, series
+from ratehouse.analytics import holdings, identity, payouts, real_rates, response, series
 from ratehouse.functions.calendar import BusinessCalendar
 from ratehouse.sources.datasets import read_dataset, read_datasets
 
@@ -176,6 +176,16 @@ def account_real_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.real_yields(*read_datasets(spark, data_dir, *_HOLDINGS))
 
 
+def payout_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what late and revised rates did to payouts.
+
+    One row per closed holding: its value on the rates known when its payout day began and on the
+    latest ones, and how many of its dates were still missing then or have been revised since.
+    """
+    tables = read_datasets(spark, data_dir, "holdings", "series_pairs", "raw_observations")
+    return payouts.restate(*tables)
+
+
 def series_splice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a series the history of the discontinued ones that it replaced.
 
