@@ -15,10 +15,11 @@ from ratehouse.plans.config import EXPECTED_MONTHS, Config
 from ratehouse.plans.gold import load_gold
 from ratehouse.plans.reconciliation import compare_gold, repair_gold
 from ratehouse.plans.silver import load_silver
+from ratehouse.plans.stored_audit import report_layers
 from ratehouse.plans.tables import GOLD, LAYERS, SILVER
 from ratehouse.plans.upkeep import export_silver, merge_small_folders, unused_folders
 from ratehouse.plans.views import create_pair_view, create_series_views
-from ratehouse.plans.workflow import audit_layers, run_workflow
+from ratehouse.plans.workflow import run_workflow
 from ratehouse.registry import STREAM_JOBS, all_queries
 from ratehouse.reports.files import validate_files
 from ratehouse.session import build_session
@@ -64,8 +65,11 @@ def _gold(args: Namespace) -> None:
 
 
 def _audit(args: Namespace) -> None:
-    """Report the rows and duplicate keys of each stored series and pair. Nothing is created."""
-    _emit(audit_layers(build_session(), _config(args)).datasets, args.output)
+    """Report the rows and duplicate keys of each series and pair, then fail on any fault."""
+    pairs = _pairs(args) if args.pairs or args.pair else None
+    audit = report_layers(build_session(), _config(args), pairs=pairs)
+    _emit(audit.datasets, args.output)
+    audit.enforce(strict=args.strict)
 
 
 def _reconcile(args: Namespace) -> None:
@@ -181,7 +185,7 @@ def _parser() -> ArgumentParser:
     command("bronze", _bronze, *load, _folder_options, _series_option)
     command("silver", _silver, *load, _series_option, _silver_options)
     command("gold", _gold, *load, _gold_options)
-    command("audit", _audit, _table_options, _output_option)
+    _pair_options(command("audit", _audit, *load, _series_option, _output_option), required=False)
     reconcile = command("reconcile", _reconcile, _table_options, _gold_options, _output_option)
     reconcile.add_argument("--repair", action="store_true", help="upsert what is missing or stale")
     command("validate", _validate, _folder_options, _series_option)
@@ -232,7 +236,11 @@ def _gold_options(parser: ArgumentParser) -> None:
         default=EXPECTED_MONTHS,
         help="the months that a pair must have, or 'any'; default: %(default)s",
     )
-    source = parser.add_mutually_exclusive_group(required=True)
+    _pair_options(parser, required=True)
+
+
+def _pair_options(parser: ArgumentParser, *, required: bool) -> None:
+    source = parser.add_mutually_exclusive_group(required=required)
     source.add_argument("--pairs", help="Parquet file or folder that lists the pairs")
     source.add_argument("--pair", nargs=3, action="append", metavar=("ID", "INTEREST", "INFLATION"))
 

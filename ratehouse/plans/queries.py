@@ -23,6 +23,7 @@ from ratehouse.plans.config import EXPECTED_MONTHS, Config, trial
 from ratehouse.plans.loads import Load
 from ratehouse.plans.records import as_bronze, latest_records, valid_records
 from ratehouse.plans.silver import load_silver, split_by_validity, stage_silver, upsert_latest
+from ratehouse.plans.stored_audit import report_layers
 from ratehouse.plans.tables import GOLD, OBSERVATION_KEY, RECORD_KEY, SILVER
 from ratehouse.plans.uploads import IS_MAIN_FILE, first_uploads, last_uploads
 from ratehouse.plans.workflow import Run, attempt_workflow, run_workflow
@@ -224,6 +225,24 @@ def workflow_rerun_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, evidence)
 
 
+def workflow_stored_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit a finished run from its tables alone, and beside it a schema that was never created.
+
+    One row per ``target`` (``loaded`` or ``absent``), layer and series or pair that should be
+    there, with its stored rows, duplicate keys and ``status``.
+    """
+    uploads, pairs = read_datasets(spark, data_dir, "raw_files", "series_pairs")
+    with trial(spark) as config:
+        _run_main_files(spark, data_dir, config)
+        targets = {"loaded": config, "absent": Config(config.catalog, f"{config.schema}_absent")}
+        audits = {
+            name: report_layers(spark, target, pairs=pairs, series=uploads.where(IS_MAIN_FILE))
+            for name, target in targets.items()
+        }
+    reports = (of.datasets.select(F.lit(name).alias("target"), "*") for name, of in audits.items())
+    return reduce(DataFrame.union, reports)
+
+
 def workflow_run_log(
     spark: SparkSession,
     data_dir: str,

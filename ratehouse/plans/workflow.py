@@ -5,36 +5,25 @@ restarted by running it again, and a backfill is a run over other raw folders.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.operators.audit import audit_table, combine_audits, key_hashes
 from ratehouse.operators.quality import DataQualityError
 from ratehouse.plans.bronze import load_bronze
 from ratehouse.plans.config import Config
 from ratehouse.plans.gold import load_gold
 from ratehouse.plans.loads import Load
 from ratehouse.plans.silver import load_silver
-from ratehouse.plans.tables import BRONZE, GOLD, LAYERS, SILVER
-from ratehouse.scratch import checkpoint
-from ratehouse.sources.warehouse import Snapshot, StoredTable, TableSpec
+from ratehouse.plans.stored_audit import Audit, audit_layers
+from ratehouse.plans.tables import BRONZE, GOLD, SILVER
+from ratehouse.sources.warehouse import Snapshot, StoredTable
 
 log = logging.getLogger(__name__)
 
 AUDIT = "audit"
-DATASETS_LOGGED = 50
-
-
-@dataclass(frozen=True)
-class Audit:
-    """``row_count`` and ``duplicate_key_count`` of each layer, and of each series or pair in it."""
-
-    totals: dict[str, Row]
-    datasets: DataFrame
 
 
 @dataclass
@@ -100,7 +89,7 @@ def attempt_workflow(spark: SparkSession, config: Config, pairs: DataFrame | Non
                 raise load.emptiness
             run.statuses[spec.name] = "succeeded"
         run.statuses[AUDIT] = "failed"
-        run.audit = audit_layers(spark, config, list(loaders))
+        run.audit = audit_layers(spark, config, list(loaders), pairs)
         run.statuses[AUDIT] = "succeeded"
     except (DataQualityError, FileNotFoundError) as failure:
         run.failure = failure
@@ -114,44 +103,3 @@ def attempt_workflow(spark: SparkSession, config: Config, pairs: DataFrame | Non
         for task in run.statuses:
             log.log(level, "Task %s %s; rows offered: %s, stored: %s", *outcomes[task])
     return run
-
-
-def audit_layers(
-    spark: SparkSession, config: Config, layers: Sequence[TableSpec] = LAYERS
-) -> Audit:
-    """Count and log the rows and duplicate keys of every stored series and pair. Creates nothing.
-
-    A missing table raises ``FileNotFoundError``. Duplicates raise a ``DataQualityError``, which
-    carries the report on all layers.
-    """
-    warehouse = config.warehouse(spark, create=False)
-    tables = [StoredTable(warehouse, spec) for spec in layers]
-    if missing := [table.name for table in tables if not table.exists()]:
-        raise FileNotFoundError(f"Nothing was ever loaded into {', '.join(missing)}")
-
-    # If the cheaper hashes of the keys never repeat, no key does.
-    hashed = (t.read().select(_dataset(t).alias("name"), *key_hashes(t.spec.key)) for t in tables)
-    hashes = reduce(DataFrame.union, hashed)
-    audit = _summed(checkpoint(audit_table(hashes, ("high", "low"), F.col("name"), ["name"])))
-    if any(total.duplicate_key_count for total in audit.totals.values()):
-        exact = [audit_table(t.read(), t.spec.key, _dataset(t), t.spec.key[:1]) for t in tables]
-        audit = _summed(combine_audits(exact, strict=True))
-    for spec in layers:
-        nothing = Row(layer=spec.name, row_count=0, duplicate_key_count=0)
-        total = audit.totals.setdefault(spec.name, nothing)
-        log.info("%s holds %d rows and %d duplicate keys", *total)
-    if log.isEnabledFor(logging.INFO):
-        for dataset in audit.datasets.orderBy("table_name").take(DATASETS_LOGGED):
-            log.info("%s holds %d rows and %d duplicate keys", *dataset[:3])
-    return audit
-
-
-def _dataset(table: StoredTable) -> Column:
-    """The table's name and its key's first column, which is the series or the pair."""
-    return F.concat_ws(" ", F.lit(table.spec.name), table.spec.key[0])
-
-
-def _summed(datasets: DataFrame) -> Audit:
-    sums = (F.sum(name).alias(name) for name in ("row_count", "duplicate_key_count"))
-    totals = datasets.groupBy(F.substring_index("table_name", " ", 1).alias("layer")).agg(*sums)
-    return Audit({total.layer: total for total in totals.collect()}, datasets)

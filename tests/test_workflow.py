@@ -13,8 +13,9 @@ from ratehouse.operators.quality import DataQualityError
 from ratehouse.plans.bronze import load_bronze
 from ratehouse.plans.gold import load_gold
 from ratehouse.plans.silver import load_silver
+from ratehouse.plans.stored_audit import audit_layers
 from ratehouse.plans.tables import BRONZE, GOLD, SILVER
-from ratehouse.plans.workflow import audit_layers, run_workflow
+from ratehouse.plans.workflow import run_workflow
 from ratehouse.registry import all_queries
 from tests.support import MONTHS, dataset, payload, rows_of, silver_rows, spelt
 
@@ -127,6 +128,36 @@ def test_an_audit_names_the_series_with_duplicate_keys(spark, config, warehouse)
     with pytest.raises(DataQualityError, match="^silver b: duplicate_keys$"):
         audit_layers(spark, config, [SILVER])
 
+    pairs = dataset(spark, "series_pairs", [(7, "a", "c")])
+    with pytest.raises(DataQualityError, match="bronze.*missing_table.*silver b: dup") as failure:
+        audit_layers(spark, config, pairs=pairs)
+    assert set(map(tuple, failure.value.report.collect())) == {
+        ("bronze", "a", None, None, "missing_table"),
+        ("bronze", "c", None, None, "missing_table"),
+        ("silver", "a", 1, 0, "ok"),
+        ("silver", "b", 3, 1, "duplicate_keys"),
+        ("silver", "c", 0, 0, "empty"),
+        ("gold", "7", None, None, "missing_table"),
+    }
+
+
+def test_only_a_strict_audit_fails_on_an_empty_dataset(spark, config, warehouse):
+    rows = dataset(spark, "silver_rates", silver_rows({"a": [1]}))
+    warehouse.table(SILVER).stage_replace(rows).publish()
+    config = replace(config, series=["a", "b"])
+    assert audit_layers(spark, config, [SILVER]).totals["silver"].row_count == 1
+    with pytest.raises(DataQualityError, match="^silver b: empty$"):
+        audit_layers(spark, replace(config, strict=True), [SILVER])
+
+
+def test_a_failing_audit_still_writes_its_report(spark, config, tmp_path):
+    output = str(tmp_path / "report")
+    assert main(["audit", "--schema", config.schema, "--series", "a", "--output", output]) == 1
+    assert rows_of(spark.read.parquet(output), "layer", "status") == [
+        ("bronze", "missing_table"),
+        ("silver", "missing_table"),
+    ]
+
 
 def test_strict_bronze_fails_before_writing(config, warehouse, raw, caplog):
     write_series(raw, good={JANUARY: "1"}, bad={JANUARY: None})
