@@ -8,6 +8,7 @@ scoring a corpus shuffles nothing. The tables hold counts, and discounts are app
 
 import json
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
@@ -21,6 +22,7 @@ from ratehouse.llm import arrays
 from ratehouse.llm.frames import broadcast_object, map_texts, utf8, workspace
 from ratehouse.llm.hash_arrays import narrowed
 from ratehouse.llm.ngram_counts import BLOCKS, CountTable, add_up
+from ratehouse.llm.task_files import share_folder
 from ratehouse.llm.words import Words, split_words
 from ratehouse.sources.filesystem import Location
 
@@ -37,6 +39,7 @@ _SUMMARY = ("total", "size", "ones", "twos", "threes", "fours")
 class _Facts:
     """All that a model knows besides its tables."""
 
+    model_id: str
     order: int
     waves: int
     documents: int
@@ -54,14 +57,15 @@ class _Facts:
 
     def tables(self, uri: str) -> dict[str, CountTable]:
         """Word counts, n-gram counts, and per context its total and followers by 1, 2, 3+."""
+        new_table = partial(CountTable, uri, self.model_id)
         tables = [
-            CountTable(uri, "words", 1, 1, self.word_shards),
-            CountTable(uri, "grams1", 1, 1, self.word_shards),
-            CountTable(uri, "contexts1", 1, 4, self.word_shards),
+            new_table("words", 1, 1, self.word_shards),
+            new_table("grams1", 1, 1, self.word_shards),
+            new_table("contexts1", 1, 4, self.word_shards),
         ]
         for n in range(2, self.order + 1):
-            tables.append(CountTable(uri, f"grams{n}", n, 1, self.gram_shards, self.waves, -2))
-            tables.append(CountTable(uri, f"contexts{n}", n, 4, self.gram_shards, self.waves, -1))
+            tables.append(new_table(f"grams{n}", n, 1, self.gram_shards, self.waves, -2))
+            tables.append(new_table(f"contexts{n}", n, 4, self.gram_shards, self.waves, -1))
         return {table.name: table for table in tables[:-1]}
 
     def discounts(self, n: int) -> np.ndarray:
@@ -81,7 +85,10 @@ class LanguageModel:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         location = Location(spark, folder)
         self._facts = _Facts(**json.loads((location / "model.json").read_text()))
-        self._tables = broadcast_object(spark, self._facts.tables(location.as_arrow_uri()))
+        tables = self._facts.tables(location.as_arrow_uri())
+        for table in tables.values():
+            share_folder(spark, str(location / table.folder))
+        self._tables = broadcast_object(spark, tables)
 
     @property
     def training_tokens(self) -> int:
@@ -118,12 +125,13 @@ def train_language_model(
     uri = location.as_arrow_uri()
     texts = docs.select(utf8(docs["text"]).alias("text"))
     documents, size = texts.selectExpr("count(*)", "coalesce(sum(length(text)), 0)").first()
-    facts = _Facts(order, waves, documents, size // TEXT_BYTES_PER_WORD_SHARD + 1)
+    facts = _Facts(uuid.uuid4().hex, order, waves, documents, size // TEXT_BYTES_PER_WORD_SHARD + 1)
 
     with workspace(spark) as store:
         words = facts.tables(uri)["words"]
         word_blocks = texts.mapInArrow(partial(_count_words, words), BLOCKS)
         summaries = _summaries(store(add_up(word_blocks, [words], partial(_derive, {}))))
+        share_folder(spark, str(location / words.folder))
         facts = replace(facts, summaries=summaries)
         facts = replace(facts, gram_shards=facts.tokens // (waves * TOKENS_PER_SHARD) + 1)
         tables = facts.tables(uri)

@@ -29,6 +29,7 @@ class CountTable:
     """
 
     uri: str
+    model_id: str
     name: str
     length: int
     width: int
@@ -68,8 +69,13 @@ class CountTable:
             serial[rows] = positions.astype(np.int64) * self.shards_per_wave * self.waves + number
         return serial
 
+    @property
+    def folder(self) -> str:
+        """The name of the shards' folder, which tells it from those of other models."""
+        return f"{self.name}-{self.model_id}"
+
     def shard_uri(self, number: int) -> str:
-        return f"{self.uri}/{self.name}/{number:06}.arrow"
+        return f"{self.uri}/{self.folder}/{number:06}.arrow"
 
     def _find(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         keys = arrays.hash_columns(grams)

@@ -1,14 +1,15 @@
 """Whole files on shared storage, as tasks write and read them."""
 
 import posixpath
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 
 
 @contextmanager
@@ -29,17 +30,25 @@ def open_file(uri: str) -> pa.NativeFile:
     return storage.open_input_file(path)
 
 
-def map_file(uri: str) -> pa.Buffer:
-    """Map a file into memory. One on storage that is not mounted is mapped from a private copy."""
-    storage, path = fs.FileSystem.from_uri(uri)
-    if isinstance(storage, fs.LocalFileSystem):
-        return _mapped(path)
-    with storage.open_input_stream(path) as source, tempfile.NamedTemporaryFile() as copy:
-        shutil.copyfileobj(source, copy)
-        copy.flush()
-        return _mapped(copy.name)
+def share_folder(spark: SparkSession, folder: str) -> None:
+    """Offer a finished folder to :func:`map_file`. No other shared folder may have its name.
+
+    From storage that is not mounted, Spark fetches one copy for all workers of an executor, also
+    for an executor that replaces a lost one.
+    """
+    if not _is_mounted(folder):
+        spark.sparkContext.addFile(quote(folder, safe="/:@"), recursive=True)
 
 
-def _mapped(path: str) -> pa.Buffer:
+def map_file(uri: str) -> pa.Buffer:
+    """Map a file of a shared folder into memory."""
+    if _is_mounted(uri):
+        _, path = fs.FileSystem.from_uri(uri)
+    else:
+        path = SparkFiles.get(posixpath.join(*uri.split("/")[-2:]))
     with pa.memory_map(path) as file:
         return file.read_buffer()
+
+
+def _is_mounted(uri: str) -> bool:
+    return urlsplit(uri).scheme in ("", "file")

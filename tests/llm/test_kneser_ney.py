@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ratehouse.llm import kneser_ney
+from ratehouse.llm import kneser_ney, task_files
 from ratehouse.llm.hash_arrays import Shard, write_shard
 from ratehouse.llm.kneser_ney import LanguageModel, train_language_model
 from tests.llm.corpus import WORDS, documents, odd_rows, words_of
@@ -103,6 +103,15 @@ def test_held_out_text_beats_word_frequencies_and_its_own_reversal(spark, tmp_pa
         train_language_model(docs, str(tmp_path))
 
 
+def test_models_on_storage_that_is_not_mounted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "_is_mounted", lambda uri: False)
+    for name in ("first", "second"):
+        rows = [(i, chatter(f"{name} {i}")) for i in range(20)]
+        model = train_language_model(documents(spark, rows), f"{tmp_path}/{name}/a model", waves=1)
+        ((text, scores),) = scored(spark, model, rows[:1])
+        assert tuple(scores) == pytest.approx(PlainModel([t for _, t in rows], 3).scores(text))
+
+
 def test_a_model_of_no_documents(spark, tmp_path):
     model = train_language_model(documents(spark, []), str(tmp_path), waves=1)
     assert [tuple(s) for _, s in scored(spark, model, [(1, "two words")])] == [(3, 0, 0, 0, 1)]
