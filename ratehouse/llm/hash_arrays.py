@@ -1,6 +1,6 @@
 """Read-only maps from 64-bit hashes to rows of counts, as sorted arrays that workers map to memory.
 
-A map is split into shards by hash, each an Arrow file of four arrays:
+A map is split by hash into shards that a task can sort in memory. A shard is four arrays:
 
 directory   where each slot's keys begin; a key's slot is given by bits of its upper half;
 keys        ascending within a slot, and only their lower half unless whole keys are asked for;
@@ -9,8 +9,14 @@ palette     the distinct rows of counts.
 
 That makes five to seven bytes a key. With half keys, at most one in 300 million lookups of an
 absent key finds another key's counts.
+
+A file holds any number of shards, then a table of where their arrays begin, then their number. All
+its shards are searched in one pass, so a lookup costs no more for there being many.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 
@@ -18,10 +24,74 @@ from ratehouse.llm import arrays
 from ratehouse.llm.task_files import map_file, new_file
 
 KEYS_PER_SLOT = 12
+_ARRAYS = ("directory", "keys", "codes", "palette")
+# An array's start is counted in its own items from the start of the file.
+_LAYOUT = np.dtype(
+    [(name, "<i8") for name in (*_ARRAYS, "slots", "fullest_slot", "key_bytes", "code_bytes")]
+)
+
+
+@contextmanager
+def writing_shards(
+    uri: str, *, whole_keys: bool
+) -> Iterator[Callable[[np.ndarray, np.ndarray], None]]:
+    """A function that stores distinct keys and their rows of counts as the file's next shard."""
+    layouts = []
+
+    def append(values: np.ndarray) -> int:
+        start = stream.tell() // values.itemsize
+        stream.write(values.tobytes() + bytes(-values.nbytes % 8))
+        return start
+
+    def add_shard(keys: np.ndarray, counts: np.ndarray) -> None:
+        directory, stored, codes, _ = parts = _shard_arrays(keys, counts, whole_keys)
+        sizes = len(directory) - 1, np.diff(directory).max(), stored.itemsize, codes.itemsize
+        layouts.append((*map(append, parts), *sizes))
+
+    with new_file(uri) as stream:
+        yield add_shard
+        append(np.array(layouts, _LAYOUT))
+        append(np.array([len(layouts)], "<i8"))
+
+
+class ShardFile:
+    """Mapped shards. All workers of an executor share their pages, which are read as needed."""
+
+    def __init__(self, uri: str, width: int) -> None:
+        data = np.frombuffer(map_file(uri), np.uint8)
+        self._ints, self._longs = data.view("<i4"), data.view("<i8")
+        self._layout = data[-8 - self._longs[-1] * _LAYOUT.itemsize : -8].view(_LAYOUT)
+        self._keys = data.view(f"<u{self._layout['key_bytes'][0]}")
+        self._four_bytes_at = np.ndarray(len(data) - 3, "<u4", data, strides=1)
+        self._columns = np.arange(width)
+        self._search_steps = int(self._layout["fullest_slot"].max()).bit_length()
+
+    def find(self, shards: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are present in their shards, and at which positions there."""
+        slot = self._of(shards, "directory") + _slot(keys, self._of(shards, "slots"))
+        start = self._of(shards, "keys")
+        first, last = start + self._ints.take(slot), start - 1 + self._ints[1:].take(slot)
+        position, wanted = first.copy(), keys.astype(self._keys.dtype)
+        for step in reversed(range(self._search_steps)):
+            probe = np.minimum(position + (1 << step), last)
+            position += (self._keys.take(probe) <= wanted) * (1 << step)
+        position = np.minimum(position, last)
+        found = np.flatnonzero((self._keys.take(position) == wanted) & (first <= last))
+        return found, (position - start).take(found)
 
+    def counts(self, shards: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The row of counts at each position of a shard."""
+        size = self._of(shards, "code_bytes")
+        codes = self._four_bytes_at[(self._of(shards, "codes") + positions) * size]
+        rows = self._of(shards, "palette") + (codes & (1 << 8 * size) - 1) * len(self._columns)
+        return self._longs.take(rows + self._columns[:, None]).T
 
-def write_shard(uri: str, keys: np.ndarray, counts: np.ndarray, *, whole_keys: bool) -> None:
-    """Store distinct ``keys`` with their rows of ``counts``."""
+    def _of(self, shards: np.ndarray, field: str) -> np.ndarray:
+        values = self._layout[field]
+        return values if len(values) == 1 else values.take(shards)
+
+
+def _shard_arrays(keys: np.ndarray, counts: np.ndarray, whole_keys: bool) -> tuple[np.ndarray, ...]:
     slots = 1 << (len(keys) // KEYS_PER_SLOT).bit_length()
     slot = _slot(keys, slots)
     stored = keys if whole_keys else keys.astype(np.uint32)
@@ -30,44 +100,8 @@ def write_shard(uri: str, keys: np.ndarray, counts: np.ndarray, *, whole_keys: b
     codes = kinds.indices.to_numpy()
     palette = np.zeros((len(kinds.dictionary), counts.shape[1]), np.int64)
     palette[codes] = counts
-    columns = {
-        "directory": arrays.offsets_of(np.bincount(slot, minlength=slots)).astype(np.int32),
-        "keys": stored[order],
-        "codes": narrowed(codes[order]),
-        "palette": palette.ravel(),
-    }
-    batch = pa.record_batch(
-        {name: arrays.list_array(a, np.array([0, len(a)])) for name, a in columns.items()}
-    )
-    with new_file(uri) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
-        writer.write(batch)
-
-
-class Shard:
-    """A mapped shard. All workers of a machine share its pages, which are read as needed."""
-
-    def __init__(self, uri: str, width: int) -> None:
-        columns = pa.ipc.open_file(map_file(uri)).get_batch(0).columns
-        self._directory, self._keys, self._codes, palette = (c.values.to_numpy() for c in columns)
-        self._palette = palette.reshape(-1, width)
-        self._search_steps = int(np.diff(self._directory).max()).bit_length()
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys are present, and at which positions."""
-        slot = _slot(keys, len(self._directory) - 1)
-        first, last = self._directory.take(slot), self._directory[1:].take(slot) - 1
-        asked = np.flatnonzero(first <= last)
-        position, last = (bound.take(asked).astype(np.intp) for bound in (first, last))
-        wanted = keys.take(asked).astype(self._keys.dtype)
-        for step in reversed(range(self._search_steps)):
-            probe = np.minimum(position + (1 << step), last)
-            position += (self._keys.take(probe) <= wanted) * (1 << step)
-        position = np.minimum(position, last)
-        found = np.flatnonzero(self._keys.take(position) == wanted)
-        return asked.take(found), position.take(found)
-
-    def counts(self, positions: np.ndarray) -> np.ndarray:
-        return self._palette.take(self._codes.take(positions), axis=0)
+    directory = arrays.offsets_of(np.bincount(slot, minlength=slots)).astype(np.int32)
+    return directory, stored[order], narrowed(codes[order]), palette.ravel()
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
@@ -75,5 +109,5 @@ def narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
-def _slot(keys: np.ndarray, slots: int) -> np.ndarray:
-    return (keys >> 32 & slots - 1).view(np.int64)
+def _slot(keys: np.ndarray, slots: np.ndarray | int) -> np.ndarray:
+    return (keys >> 32).view(np.int64) & slots - 1

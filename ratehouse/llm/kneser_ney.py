@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ratehouse.llm import arrays
 from ratehouse.llm.frames import broadcast_object, map_texts, utf8, workspace
 from ratehouse.llm.hash_arrays import narrowed
-from ratehouse.llm.ngram_counts import BLOCKS, CountTable, add_up
+from ratehouse.llm.ngram_counts import BLOCKS, CountTable, add_up, in_whole_files
 from ratehouse.llm.task_files import share_folder
 from ratehouse.llm.words import Words, split_words
 from ratehouse.sources.filesystem import Location
@@ -102,7 +102,7 @@ class LanguageModel:
         probability of one further word.
         """
         facts, tables = self._facts, self._tables
-        # Each slice visits every shard, so larger ones pay.
+        # Each slice visits every file, so larger ones pay.
         slice_bytes = 2 * arrays.SLICE_BYTES
         return map_texts(text, lambda t: _scores(facts, tables.value, t), SCORES, slice_bytes)
 
@@ -125,7 +125,8 @@ def train_language_model(
     uri = location.as_arrow_uri()
     texts = docs.select(utf8(docs["text"]).alias("text"))
     documents, size = texts.selectExpr("count(*)", "coalesce(sum(length(text)), 0)").first()
-    facts = _Facts(uuid.uuid4().hex, order, waves, documents, size // TEXT_BYTES_PER_WORD_SHARD + 1)
+    word_shards = in_whole_files(size // TEXT_BYTES_PER_WORD_SHARD + 1)
+    facts = _Facts(uuid.uuid4().hex, order, waves, documents, word_shards)
 
     with workspace(spark) as store:
         words = facts.tables(uri)["words"]
@@ -133,7 +134,8 @@ def train_language_model(
         summaries = _summaries(store(add_up(word_blocks, [words], partial(_derive, {}))))
         share_folder(spark, str(location / words.folder))
         facts = replace(facts, summaries=summaries)
-        facts = replace(facts, gram_shards=facts.tokens // (waves * TOKENS_PER_SHARD) + 1)
+        gram_shards = in_whole_files(facts.tokens // (waves * TOKENS_PER_SHARD) + 1)
+        facts = replace(facts, gram_shards=gram_shards)
         tables = facts.tables(uri)
         derive = partial(_derive, tables)
 

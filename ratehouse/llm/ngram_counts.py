@@ -2,10 +2,15 @@
 
 Counts travel in blocks, one for each shard that a task has rows for, already summed within the
 task. A table is sharded by the hash of the whole n-gram, so no word or context makes a shard large.
+A task finishes the shards of a file one after the other.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby, pairwise
+from math import ceil
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm import arrays
-from ratehouse.llm.hash_arrays import Shard, narrowed, write_shard
+from ratehouse.llm.hash_arrays import ShardFile, narrowed, writing_shards
 
 BLOCKS = "table string, shard long, rows binary"
 # Given a table's name and one shard's final n-grams and counts, yields further blocks.
 Derive = Callable[[str, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
+# Every batch of lookups visits every file. So once a wave has this many files, it is they that
+# grow, up to about a gigabyte each.
+FILES_PER_WAVE, MOST_SHARDS_PER_FILE = 64, 256
+
+
+def in_whole_files(shards: int) -> int:
+    """The least number of shards for a wave, from ``shards`` on, that fills all its files alike."""
+    return ceil(shards / _shards_per_file(shards)) * _shards_per_file(shards)
+
+
+def _shards_per_file(shards_per_wave: int) -> int:
+    return min(ceil(shards_per_wave / FILES_PER_WAVE), MOST_SHARDS_PER_FILE)
 
 
 @dataclass(frozen=True)
@@ -36,14 +53,14 @@ class CountTable:
     shards_per_wave: int
     waves: int = 1
     wave_row: int = 0
-    _mapped: dict[int, Shard] = field(default_factory=dict, compare=False, repr=False)
+    _mapped: dict[int, ShardFile] = field(default_factory=dict, compare=False, repr=False)
 
     def blocks(self, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """Partial counts, summed by n-gram and packed by shard."""
         keys, grams, counts = _summed(grams, counts)
         dealt = {
             number: _packed(grams.take(rows, axis=1), counts.take(rows, axis=1))
-            for number, rows in self._by_shard(keys, grams)
+            for number, rows in _grouped(self._shards(keys, grams))
         }
         return pa.record_batch(
             {
@@ -57,16 +74,17 @@ class CountTable:
         """The counts of each n-gram, zero if it was never seen."""
         found, taken = [np.zeros((1, self.width), np.int64)], 1
         places = np.zeros(grams.shape[1], np.int64)
-        for number, rows, positions in self._find(grams):
-            found.append(self._mapped[number].counts(positions))
+        for file, rows, shards, positions in self._find(grams):
+            found.append(self._mapped[file].counts(shards, positions))
             places[rows] = np.arange(taken, taken := taken + len(rows))
         return np.concatenate(found).take(places, axis=0).T
 
     def serial_numbers(self, grams: np.ndarray) -> np.ndarray:
         """A small number that is each n-gram's own, or -1 if it was never seen."""
         serial = np.full(grams.shape[1], -1)
-        for number, rows, positions in self._find(grams):
-            serial[rows] = positions.astype(np.int64) * self.shards_per_wave * self.waves + number
+        for file, rows, shards, positions in self._find(grams):
+            first = positions * self.shards_per_wave * self.waves + file * self.shards_per_file
+            serial[rows] = first + shards
         return serial
 
     @property
@@ -74,24 +92,34 @@ class CountTable:
         """The name of the shards' folder, which tells it from those of other models."""
         return f"{self.name}-{self.model_id}"
 
-    def shard_uri(self, number: int) -> str:
-        return f"{self.uri}/{self.folder}/{number:06}.arrow"
+    @property
+    def shards_per_file(self) -> int:
+        return _shards_per_file(self.shards_per_wave)
 
-    def _find(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        keys = arrays.hash_columns(grams)
-        for number, rows in self._by_shard(keys, grams):
-            if number not in self._mapped:
-                self._mapped[number] = Shard(self.shard_uri(number), self.width)
-            found, positions = self._mapped[number].find(keys[rows])
-            yield number, rows[found], positions
+    def file_uri(self, number: int) -> str:
+        return f"{self.uri}/{self.folder}/{number:06}.bin"
 
-    def _by_shard(self, keys: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def _find(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per file, which of the n-grams it holds, in which of its shards and where in those."""
+        keys = arrays.hash_columns(grams)
+        files, shards = np.divmod(self._shards(keys, grams), np.uint16(self.shards_per_file))
+        for file, rows in _grouped(files):
+            if file not in self._mapped:
+                self._mapped[file] = ShardFile(self.file_uri(file), self.width)
+            within = shards.take(rows)
+            found, positions = self._mapped[file].find(within, keys.take(rows))
+            yield file, rows.take(found), within.take(found), positions
+
+    def _shards(self, keys: np.ndarray, grams: np.ndarray) -> np.ndarray:
         within_wave = (keys * np.uint64(0x9E3779B97F4A7C15) >> 32) * self.shards_per_wave >> 32
         wave = grams[self.wave_row] % self.waves
-        shard = narrowed(wave * np.uint64(self.shards_per_wave) + within_wave)
-        order = np.argsort(shard, kind="stable")
-        starts = arrays.run_starts(shard[order])
-        return zip(shard[order[starts]].tolist(), np.split(order, starts[1:]))
+        return narrowed(wave * np.uint64(self.shards_per_wave) + within_wave)
+
+
+class _Run(NamedTuple):
+    table: str
+    shard: int
+    blocks: pa.RecordBatch
 
 
 def add_up(
@@ -104,24 +132,56 @@ def add_up(
     """
     by_name = {table.name: table for table in tables}
 
-    def finish(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, number = (part.as_py() for part in key)
-        if name not in by_name:
-            yield from batches
-            return
-        table = by_name[name]
-        grams, counts = np.empty((table.length, 0), np.uint8), np.empty((table.width, 0), np.uint8)
-        for batch in batches:
-            parts = [_unpacked(table, rows) for rows in batch["rows"].drop_null().to_pylist()]
-            keys, grams, counts = _summed(*map(np.hstack, zip((grams, counts), *parts)))
-        write_shard(table.shard_uri(number), keys, counts.T, whole_keys=table.length == 1)
-        yield from derive(name, grams, counts)
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, runs in groupby(_runs(batches), attrgetter("table")):
+            if name in by_name:
+                yield from _write_files(by_name[name], runs, derive)
+            else:
+                yield from (run.blocks for run in runs)
 
+    file = F.col("shard")
     for table in tables:
         first = wave * table.shards_per_wave
         every_shard = blocks.sparkSession.range(first, first + table.shards_per_wave, 1, 1)
         blocks = blocks.union(every_shard.select(F.lit(table.name), "id", F.lit(None)))
-    return blocks.groupBy("table", "shard").applyInArrow(finish, BLOCKS)
+        own_file = F.expr(f"shard DIV {table.shards_per_file}")
+        file = F.when(F.col("table") == table.name, own_file).otherwise(file)
+    in_order = blocks.repartition("table", file).sortWithinPartitions("table", "shard")
+    return in_order.mapInArrow(finish, BLOCKS)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
+    """Sorted blocks in pieces that each belong to one shard."""
+    for batch in batches:
+        names, shards = np.asarray(batch["table"]), batch["shard"].to_numpy()
+        for first, stop in pairwise([*arrays.run_starts(names, shards).tolist(), len(batch)]):
+            yield _Run(names[first], int(shards[first]), batch[first:stop])
+
+
+def _write_files(
+    table: CountTable, runs: Iterator[_Run], derive: Derive
+) -> Iterator[pa.RecordBatch]:
+    for file, of_file in groupby(runs, lambda run: run.shard // table.shards_per_file):
+        with writing_shards(table.file_uri(file), whole_keys=table.length == 1) as add_shard:
+            for _, of_shard in groupby(of_file, attrgetter("shard")):
+                keys, grams, counts = _shard_totals(table, of_shard)
+                add_shard(keys, counts.T)
+                yield from derive(table.name, grams, counts)
+
+
+def _shard_totals(table: CountTable, runs: Iterator[_Run]) -> tuple[np.ndarray, ...]:
+    grams, counts = np.empty((table.length, 0), np.uint8), np.empty((table.width, 0), np.uint8)
+    for run in runs:
+        parts = [_unpacked(table, rows) for rows in run.blocks["rows"].drop_null().to_pylist()]
+        keys, grams, counts = _summed(*map(np.hstack, zip((grams, counts), *parts)))
+    return keys, grams, counts
+
+
+def _grouped(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct number with its positions."""
+    order = np.argsort(numbers, kind="stable")
+    starts = arrays.run_starts(numbers[order])
+    return zip(numbers[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

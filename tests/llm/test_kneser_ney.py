@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ratehouse.llm import kneser_ney, task_files
-from ratehouse.llm.hash_arrays import Shard, write_shard
+from ratehouse.llm import kneser_ney, ngram_counts, task_files
+from ratehouse.llm.hash_arrays import ShardFile, writing_shards
 from ratehouse.llm.kneser_ney import LanguageModel, train_language_model
 from tests.llm.corpus import WORDS, documents, odd_rows, words_of
 
@@ -73,8 +73,9 @@ def scored(spark, model, rows):
     return docs.select("text", model.score(docs["text"])).collect()
 
 
-@pytest.mark.parametrize(("order", "waves"), [(2, 1), (3, 3), (5, 2)])
-def test_scores_match_the_definition(spark, tmp_path, monkeypatch, order, waves):
+@pytest.mark.parametrize(("order", "waves", "files"), [(2, 1, 2), (3, 3, 1), (5, 2, 64)])
+def test_scores_match_the_definition(spark, tmp_path, monkeypatch, order, waves, files):
+    monkeypatch.setattr(ngram_counts, "FILES_PER_WAVE", files)
     monkeypatch.setattr(kneser_ney, "TOKENS_PER_SHARD", 10_000)
     monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_WORD_SHARD", 100_000)
     training = [*((i, chatter(i)) for i in range(300)), *odd_rows()]
@@ -118,13 +119,25 @@ def test_a_model_of_no_documents(spark, tmp_path):
 
 
 @pytest.mark.parametrize("whole_keys", [False, True])
-@pytest.mark.parametrize("size", [0, 1, 17, 50_000])
-def test_a_shard_finds_its_keys_and_no_others(tmp_path, size, whole_keys):
+@pytest.mark.parametrize("sizes", [[0], [1], [17], [50_000], [0, 17, 0, 900_000, 1, 5_000, 0]])
+def test_shards_find_their_keys_and_no_others(tmp_path, sizes, whole_keys):
+    size, path = sum(sizes), str(tmp_path / "shards")
     chance = np.random.default_rng(size)
     keys = chance.integers(0, 2**64, size + 1_000, np.uint64)
-    counts = chance.zipf(1.5, (size, 2))
-    write_shard(str(tmp_path / "shard"), keys[:size], counts, whole_keys=whole_keys)
-    shard = Shard(str(tmp_path / "shard"), 2)
-    found, positions = shard.find(keys)
+    counts = chance.zipf(1.3, (size, 2))
+    homes = np.repeat(np.arange(len(sizes)), sizes)
+    with writing_shards(path, whole_keys=whole_keys) as add_shard:
+        for number in range(len(sizes)):
+            add_shard(keys[:size][homes == number], counts[homes == number])
+    file = ShardFile(path, 2)
+    found, positions = file.find(np.append(homes, chance.integers(0, len(sizes), 1_000)), keys)
     assert found.tolist() == list(range(size))
-    assert shard.counts(positions).tolist() == counts.tolist()
+    assert np.array_equal(file.counts(homes, positions), counts)
+
+
+@pytest.mark.parametrize("needed", [1, 64, 65, 2_341, 16_384, 100_001])
+def test_files_grow_before_their_number_does(needed):
+    table = ngram_counts.CountTable("", "", "grams3", 3, 1, ngram_counts.in_whole_files(needed))
+    files, left_over = divmod(table.shards_per_wave, table.shards_per_file)
+    assert table.shards_per_wave >= needed and left_over == 0
+    assert files <= max(64, math.ceil(needed / 256))
