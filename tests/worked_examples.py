@@ -506,6 +506,18 @@ LOADS = {
            2 silver 63 0 0  63
            2 gold   60 0 0  60""",
     ),
+    "workflow_stored_audit": Example(
+        FILES,
+        """loaded bronze a 2  0 ok
+           loaded bronze b 1  0 ok
+           loaded bronze d 0  0 empty
+           loaded silver a 2  0 ok
+           loaded silver b 0  0 empty
+           loaded silver d 0  0 empty
+           loaded gold   1 60 0 ok
+           absent gold   1 -  - missing_table""",
+        "layer = 'gold' OR target = 'loaded' AND dataset IN ('a', 'b', 'd')",
+    ),
     "workflow_run_log": Example(
         FILES,
         """1 bronze failed    0  0
