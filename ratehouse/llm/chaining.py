@@ -1,12 +1,11 @@
 """Collinear chaining of the seed matches between two word sequences, and alignment of a chain."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import product
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-# An alignment resumes after up to LONGEST_EDIT changed words if RESUME_WORDS equal ones follow.
-LONGEST_EDIT, RESUME_WORDS = 8, 3
-_SKIPS = sorted(product(range(LONGEST_EDIT + 1), repeat=2), key=lambda s: (max(s), -min(s)))[1:]
+# An alignment resumes after changed words if so many equal ones follow.
+RESUME_WORDS = 3
 
 
 class Run(NamedTuple):
@@ -57,48 +56,50 @@ def chains(
     return found
 
 
-def align(target: list, source: list, anchors: Iterable[tuple[int, int]]) -> list[Run]:
-    """The runs of equal words through a chain's anchors, extended across short edits."""
-    runs: list[Run] = []
-    reach_by_shift: dict[int, int] = {}
-    reach = 0
-    for position, source_position in anchors:
-        if reach_by_shift.get(position - source_position, 0) > position:
-            continue
-        first = last = _run_through(target, source, position, source_position)
-        walk = [first]
-        while first.start > reach and (first := _resume(target, source, first, -1)):
-            walk.append(first)
-        while last.end > reach and (last := _resume(target, source, last, 1)):
-            walk.append(last)
-        for run in walk:
-            reach_by_shift[run.shift] = max(run.end, reach_by_shift.get(run.shift, 0))
-            reach = max(reach, run.end)
-        runs += walk
-    return sorted(run for run in runs if run.end > run.start)
-
-
-def passages(
-    runs: list[Run], identity: float, longest_gap: int
-) -> Iterator[tuple[int, int, float]]:
-    """Join runs while ``identity`` of the aligned words stay equal: start, end and that share."""
-    if not runs:
+def align(
+    target: list, source: list, position: int, source_position: int, longest_gap: int
+) -> list[Run]:
+    """The runs of equal words through an anchor, extended both ways across edits."""
+    anchor = _run_through(target, source, position, source_position)
+    if anchor.start == anchor.end:
+        return []
+    runs = [anchor]
+    for direction in (-1, 1):
+        run, resumed = anchor, True
+        while resumed:
+            edge = run.end if direction > 0 else run.start
+            here = _beyond(target, edge, direction, longest_gap + RESUME_WORDS)
+            there = _beyond(source, edge - run.shift, direction, longest_gap + RESUME_WORDS)
+            if resumed := _resume(here, there):
+                pairs = [*_equal_words(here[: resumed[0]], there[: resumed[1]], True), resumed]
+            else:
+                pairs = _equal_words(here, there, False)
+            for skip, source_skip in pairs:
+                start = edge + skip if direction > 0 else edge - skip - 1
+                runs.append(Run(start, start + 1, run.shift + direction * (skip - source_skip)))
+            if resumed:
+                run = runs[-1] = _run_through(target, source, start, start - runs[-1].shift)
+    return sorted(runs)
+
+
+def passages(runs: list[Run], identity: float, min_words: int) -> Iterator[tuple[int, int, float]]:
+    """The maximal parts of an alignment with ``identity`` of equal words: start, end and share."""
+    if not runs or runs[-1].end - runs[0].start < min_words:
         return
-    start, end, shift = runs[0]
-    equal, edited = end - start, 0
-    for run in runs[1:]:
-        if run.end <= end:
-            continue
-        skipped = max(run.start - end, 0)
-        gap = max(skipped, abs(skipped - (run.shift - shift)))
-        total = equal + run.end - end - skipped
-        if gap <= longest_gap and total >= identity * (total + edited + gap):
-            end, shift, equal, edited = run.end, run.shift, total, edited + gap
-        else:
-            yield start, end, equal / (equal + edited)
-            start, end, shift = run
-            equal, edited = end - start, 0
-    yield start, end, equal / (equal + edited)
+    equal = [0, *accumulate(run.end - run.start for run in runs)]
+    gaps = (b.start - a.end + max(a.shift - b.shift, 0) for a, b in pairwise(runs))
+    edited = [0, *accumulate(gaps)]
+    # Runs are alike enough if the surplus after the last is at least that before the first.
+    surplus = [(1 - identity) * same - identity * other for same, other in zip(equal[1:], edited)]
+    best_ahead = [*accumulate(reversed(surplus), max)][::-1]
+    stop = 0
+    for first, run in enumerate(runs):
+        needed, reached = (1 - identity) * equal[first] - identity * edited[first] - 1e-9, stop
+        while stop < len(runs) and best_ahead[stop] >= needed:
+            stop += 1
+        if stop > reached and runs[stop - 1].end - run.start >= min_words:
+            same = equal[stop] - equal[first]
+            yield run.start, runs[stop - 1].end, same / (same + edited[stop - 1] - edited[first])
 
 
 def _run_through(target: list, source: list, position: int, source_position: int) -> Run:
@@ -112,17 +113,39 @@ def _run_through(target: list, source: list, position: int, source_position: int
     return Run(start, end, shift)
 
 
-def _resume(target: list, source: list, run: Run, direction: int) -> Run | None:
-    """The run that the fewest edits lead to, after ``run`` or before it."""
-    edge = run.end if direction > 0 else run.start - RESUME_WORDS
-    last, source_last = len(target) - RESUME_WORDS, len(source) - RESUME_WORDS
-    for skip, source_skip in _SKIPS:
-        here, there = edge + direction * skip, edge - run.shift + direction * source_skip
-        if (
-            0 <= here <= last
-            and 0 <= there <= source_last
-            and target[here] == source[there]
-            and target[here : here + RESUME_WORDS] == source[there : there + RESUME_WORDS]
-        ):
-            return _run_through(target, source, here, there)
-    return None
+def _beyond(words: list, edge: int, direction: int, count: int) -> list:
+    return words[edge : edge + count] if direction > 0 else words[max(edge - count, 0) : edge][::-1]
+
+
+def _resume(here: list, there: list) -> tuple[int, int] | None:
+    """The fewest words to skip on each side to reach ``RESUME_WORDS`` equal ones."""
+    ours, theirs = ([*zip(*[side[n:] for n in range(RESUME_WORDS)])] for side in (here, there))
+    skips = [(ours.index(gram), theirs.index(gram)) for gram in set(ours).intersection(theirs)]
+    return min(skips, key=lambda skip: (max(skip), -min(skip), skip), default=None)
+
+
+def _equal_words(here: list, there: list, to_the_end: bool) -> list[tuple[int, int]]:
+    """The pairs of equal words in the best alignment of two short lists from their beginnings.
+
+    Unless it must go on ``to_the_end``, it stops where equal words no longer balance the edits.
+    """
+    shared = set(here).intersection(there)
+    if not shared:
+        return []
+    theirs = [(j, word) for j, word in enumerate(there) if word in shared]
+    pairs = [(i, j) for i, w in enumerate(here) if w in shared for j, word in theirs if word == w]
+    # Inside an alignment an edit lowers the identity far more than an equal word raises it.
+    reward, ends = (0.25, [(len(here), len(there))]) if to_the_end else (1, [])
+    paths = [(0, -1, -1, None)]
+    for i, j in pairs + ends:
+        score, before = max(
+            (earlier - max(i - a, j - b) + 1, number)
+            for number, (earlier, a, b, _) in enumerate(paths)
+            if a < i and b < j
+        )
+        paths.append((score + reward, i, j, before))
+    found, (_, i, j, before) = [], paths[-1] if to_the_end else max(paths)
+    while before is not None:
+        found.append((i, j))
+        _, i, j, before = paths[before]
+    return found[::-1]

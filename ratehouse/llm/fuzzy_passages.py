@@ -2,27 +2,28 @@
 
 This is the seed, chain and align scheme of read mappers, on words:
 
-1. Seeds are word k-mers, thinned out by content so that equal passages keep the same ones.
+1. Seeds start at every word, and are so short that a passage must share one with its source.
 2. Every occurrence of a seed is joined with its first occurrence in the corpus, the one that stays.
    A passage that a million documents share gives a million matches, not their square.
 3. The matches between two documents are chained, and each chain is aligned with the excerpt of the
    earlier document that it spans.
 4. A passage can slip through if each of its seeds first occurs in some other, shorter quote. So the
-   stretches that are still there although none of their seeds is new go through steps 2 and 3 once
-   more, now with every full-length n-gram as a seed.
+   stretches that such quotes add up to go through steps 2 and 3 again, without the quotes.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.llm import arrays, chaining
+from ratehouse.llm import arrays, chaining, seed_matches
 from ratehouse.llm.frames import (
     KEY_TYPE,
     keep,
@@ -32,16 +33,25 @@ from ratehouse.llm.frames import (
     probably_in,
     workspace,
 )
+from ratehouse.llm.seed_matches import PACKED, key_array, key_columns
 from ratehouse.llm.spans import cut_spans
-from ratehouse.llm.words import Words, minimizers, ngram_hashes, split_words
-from ratehouse.operators.skew import find_hot_keys, salted_join
+from ratehouse.llm.words import split_words
+from ratehouse.operators.skew import find_hot_keys, salted_join, task_count
 
-# ``lo`` and ``hi`` are the bytes around a seed that a passage of the least length can reach.
-_SEED = "seed: long, position: int, lo: int, hi: int"
+# The bytes of a source that are fetched at first on each side of a chain.
+MARGIN_BYTES = 512
+# A task matches the seeds of about so many bytes of text, in several buckets.
+TASK_BYTES, BUCKETS_PER_TASK = 8 << 20, 4
 _PASSAGE = "source_id: long, start: long, end: long, n_words: long, identity: double"
+# ``positions`` count the target's words; ``lo``, ``hi`` and ``starts`` count the source's bytes.
 _CHAIN = (
     f"target {KEY_TYPE}, key {KEY_TYPE}, lo int, hi int, "
-    "positions array<int>, excerpt_positions array<int>"
+    "positions array<int>, starts array<int>, more boolean"
+)
+_ALIGNED = (
+    f"key {KEY_TYPE}, passages array<struct<{_PASSAGE}, first: long>>, "
+    f"cut_short array<struct<key: {KEY_TYPE}, positions: array<int>, starts: array<int>>>, "
+    "stretches array<struct<first: long, stop: long, sought: boolean>>"
 )
 
 
@@ -52,14 +62,20 @@ class PassageRule:
     min_words: int = 50
     identity: float = 0.8  # the least share of equal words in the alignment
     longest_gap: int = 20  # the most words that one change inside a passage may span
-    seed_words: int = 8
-    seed_spacing: int = 20  # one of any so many consecutive k-mers is a seed
     gap_cost: float = 0.05  # for each word between chained seeds, against 1 for each seed word
 
     def __post_init__(self) -> None:
-        if self.seed_words + self.seed_spacing - 1 > self.min_words:
+        if self.seed_words < 2:
             raise ValueError("A passage of min_words must be sure to hold a seed.")
 
+    @property
+    def seed_words(self) -> int:
+        """Every passage has so many equal words somewhere with at most one edit among them."""
+        # Every second edit divides the equal words, and the largest part is at least their mean.
+        lengths = range(self.min_words, 4 * self.min_words)
+        edits = (int((1 - self.identity) * length + 1e-9) for length in lengths)
+        return min((math.ceil((n - e) / (e // 2 + 1)) for n, e in zip(lengths, edits)), default=0)
+
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """``key`` and ``passages`` of the documents that repeat part of an earlier one.
@@ -71,17 +87,20 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     spark = docs.sparkSession
     texts = keyed_texts(docs)
     with workspace(spark) as store:
-        with workspace(spark) as briefly:
-            seeds = texts.mapInArrow(partial(_seeds, rule), f"struct<key: {KEY_TYPE}, {_SEED}>")
-            chains = store(_chains(briefly(seeds), rule))
-        aligned = store(_aligned(chains, texts, rule))
-        chains = store(_chains(aligned.select("key", F.inline("unexplained")), rule))
-        if not (chains := chains.where("target != key")).isEmpty():
-            aligned = aligned.union(_aligned(chains, texts, rule))
+        found, searched, partners = [], texts, 1
+        while True:
+            chains = store(_chains(searched, partners, rule))
+            found.append(aligned := store(_aligned(chains, texts, rule)))
+            if len(found) > 1 or chains.where("more").isEmpty():
+                break
+            left = aligned.where("size(stretches) > 0").select("key", "stretches")
+            searched = store(probably_in(texts, left).dropDuplicates(["key"]).join(left, "key"))
+        aligned = reduce(DataFrame.union, found)
         return keep(
             aligned.select("key", F.explode("passages").alias("passage"))
             .groupBy("key")
             .agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+            .withColumn("passages", _distinct_passages())
         )
 
 
@@ -118,27 +137,46 @@ def _without_passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _chains(seeds: DataFrame, rule: PassageRule) -> DataFrame:
-    """The chains from each ``target`` to the documents (``key``) that first have its seeds."""
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.count("*").alias("copies"), F.expr("min(struct(key, position, lo, hi)) AS first"))
-        .where("copies > 1")
+def _distinct_passages() -> Column:
+    """The ``passages``, sorted by source, that are not another one over again or a part of it.
+
+    Among many copies of a passage, some share a word or two next to it by chance. That is still the
+    passage of the first source, and those words stay.
+    """
+    again = (
+        f"NOT q.source_id <=> p.source_id AND q.first - p.first < {chaining.RESUME_WORDS} "
+        f"AND p.first + p.n_words - q.first - q.n_words < {chaining.RESUME_WORDS}"
     )
-    match = "struct(first.key, position, first.position AS source_position, first.lo, first.hi)"
+    add = f"(kept, p) -> if(exists(kept, q -> {again}), kept, array_append(kept, p))"
+    within = "q.start <= p.start AND q.end >= p.end AND (q.n_words > p.n_words OR q > p)"
+    outermost = f"kept -> filter(kept, p -> NOT exists(kept, q -> {within}))"
+    none = "slice(array(get(passages, 0)), 1, 0)"
+    kept = F.expr(f"aggregate(passages, {none}, {add}, {outermost})")
+    return F.transform(kept, lambda passage: passage.dropFields("first"))
+
+
+def _chains(texts: DataFrame, partners: int, rule: PassageRule) -> DataFrame:
+    """The chains from each ``target`` to the documents (``key``) that first have its seeds."""
+    spark = texts.sparkSession
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = max(math.ceil(size / TASK_BYTES), spark.sparkContext.defaultParallelism)
+    buckets = BUCKETS_PER_TASK * max(tasks, task_count(spark))
+    match = partial(seed_matches.matches, rule.seed_words, partners, buckets * partners)
     return (
-        salted_join(seeds.select("seed", "key", "position"), firsts.drop("copies"), ["seed"])
-        .where("key != first.key OR position != first.position")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.expr(match))).alias("matches"))
+        texts.mapInArrow(partial(seed_matches.cores, rule.seed_words, buckets), PACKED)
+        .repartition(tasks, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(match, PACKED)
+        .repartition(tasks, "bucket")
+        .sortWithinPartitions("bucket")
         .mapInArrow(partial(_chain_matches, rule), _CHAIN)
     )
 
 
 def _aligned(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     excerpt = F.expr("substring(text, lo + 1, hi - lo)").alias("excerpt")
-    source_id = F.col("key.doc_id").alias("source_id")
-    chain = F.struct(source_id, excerpt, "positions", "excerpt_positions")
+    goes_on = F.expr("hi < length(text)").alias("goes_on")
+    chain = F.struct("key", "positions", "starts", "lo", goes_on, excerpt)
     involved = chains.select(F.explode(F.array("key", "target")).alias("key"))
     texts = probably_in(texts, involved).dropDuplicates(["key"])
     by_target = (
@@ -147,9 +185,7 @@ def _aligned(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFram
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("chain")).alias("chains"))
     )
-    lists = f"passages array<struct<{_PASSAGE}>>, unexplained array<struct<{_SEED}>>"
-    align = partial(_align_chains, rule)
-    return texts.join(by_target, "key").mapInArrow(align, f"key {KEY_TYPE}, {lists}")
+    return texts.join(by_target, "key").mapInArrow(partial(_align_chains, rule), _ALIGNED)
 
 
 def _with_source_text(chains: DataFrame, texts: DataFrame) -> DataFrame:
@@ -162,173 +198,177 @@ def _with_source_text(chains: DataFrame, texts: DataFrame) -> DataFrame:
     return ordinary.unionByName(salted_join(*much_quoted, ["key"]))
 
 
-def _picked_seeds(words: Words, kmers: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """For each word, the seed picked among the k-mers from there on; -1 too near the text's end."""
-    picked = np.full(len(words), -1)
-    choice = minimizers(kmers, rule.seed_spacing)
-    picked[: len(choice)] = choice
-    picked[_words_left(words) < rule.seed_words + rule.seed_spacing - 1] = -1
-    return picked
-
-
-def _words_left(words: Words) -> np.ndarray:
-    return np.repeat(words.offsets[1:], np.diff(words.offsets)) - np.arange(len(words))
-
-
-def _thinned(words: Words, places: np.ndarray, kmers: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Of equal seeds close together, as in a word said over and over, only the first."""
-    text = np.searchsorted(words.offsets, places, "right") - 1
-    area = text << 32 | (places - words.offsets[text]) // rule.seed_spacing
-    kinds = arrays.hash_columns([kmers[places], area.view(np.uint64)])
-    return places[np.sort(np.unique(kinds, return_index=True)[1])]
-
-
-def _seed_places(
-    words: Words, picked: np.ndarray, kmers: np.ndarray, rule: PassageRule
-) -> np.ndarray:
-    places = picked[arrays.run_starts(picked)]
-    return _thinned(words, places[places >= 0], kmers, rule)
-
-
-def _seed_rows(
-    words: Words, places: np.ndarray, kmers: np.ndarray, rule: PassageRule
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The text of each seed, and its columns."""
-    text = np.searchsorted(words.offsets, places, "right") - 1
-    first = np.maximum(places - rule.min_words, words.offsets[text])
-    stop = np.minimum(places + rule.seed_words + rule.min_words, words.offsets[text + 1])
-    return text, {
-        "seed": kmers[places].view(np.int64),
-        "position": np.int32(places - words.offsets[text]),
-        "lo": np.int32(words.starts[first] - words.text_starts[text]),
-        "hi": np.int32(words.ends[stop - 1] - words.text_starts[text]),
-    }
-
-
-def _seeds(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches):
-        words = split_words(batch["text"])
-        kmers = ngram_hashes(words.hashes(), rule.seed_words)
-        places = _seed_places(words, _picked_seeds(words, kmers, rule), kmers, rule)
-        text, columns = _seed_rows(words, places, kmers, rule)
-        yield pa.record_batch({"key": batch["key"].take(text), **columns})
-
-
 def _chain_matches(
     rule: PassageRule, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Chain the matches with each source. Those with the target itself get an empty excerpt."""
-    for batch in batches:
-        matches, offsets = arrays.flat_list(batch["matches"])
-        source, *numbers = matches.flatten()
-        position, source_position, lo, hi = (column.to_numpy() for column in numbers)
-        row = arrays.owners(offsets)
-        source_key, target_key = _key_columns(source), _key_columns(batch["key"])
-        is_own = (source_key == target_key[:, row]).all(axis=0)
+    reward = rule.seed_words
+    for matches in seed_matches.unpacked(batches, seed_matches.MATCH):
+        keys = key_columns(matches["key"]) + key_columns(matches["source"]["key"])
+        shift = matches["position"] - matches["source"]["position"]
+        order = np.lexsort([matches["position"], shift, *keys])
+        matches, shift = matches.take(order), shift[order]
+        target, position, source = matches["key"], matches["position"], matches["source"]
+        pair_starts = arrays.run_starts(*(column[order] for column in keys))
+        pair = arrays.owners(np.append(pair_starts, len(order)))
+        is_own = target == source["key"]
+        # Matches at consecutive words lie on one run, which its ends and a few others stand for.
+        opens = np.zeros(len(order), bool)
+        opens[arrays.run_starts(pair, shift, position - np.arange(len(order)))] = True
+        kept = np.flatnonzero(is_own | opens | np.roll(opens, -1) | (position % (4 * reward) == 0))
+        kept = kept[np.lexsort([source["position"][kept], position[kept], pair[kept]])]
+        here, there = position[kept].tolist(), source["position"][kept].tolist()
         members, lengths = [], []
-        for first, stop in pairwise([*arrays.run_starts(row, *source_key).tolist(), len(row)]):
-            here, there = position[first:stop].tolist(), source_position[first:stop].tolist()
-            if is_own[first]:
+        for first, stop in pairwise([*arrays.run_starts(pair[kept]).tolist(), len(kept)]):
+            if stop - first == 1 or is_own[kept[first]]:
                 found = [range(stop - first)]
             else:
-                found = chaining.chains(here, there, rule.seed_words, rule.gap_cost)
+                found = chaining.chains(here[first:stop], there[first:stop], reward, rule.gap_cost)
             for chain in found:
                 members += [first + match for match in chain]
                 lengths.append(len(chain))
-        members, bounds = np.array(members), arrays.offsets_of(lengths)
+        members, bounds = kept[members], arrays.offsets_of(lengths)
         first, last = members[bounds[:-1]], members[bounds[1:] - 1]
-        skipped = np.repeat(np.maximum(source_position[first] - rule.min_words, 0), lengths)
+        lo = np.maximum(source["start"][first] - MARGIN_BYTES, 0)
         yield pa.record_batch(
             {
-                "target": batch["key"].take(row[first]),
-                "key": source.take(first),
-                "lo": lo[first],
-                "hi": np.where(is_own[first], lo[first], hi[last]),
+                "target": key_array(target[first]),
+                "key": key_array(source["key"][first]),
+                "lo": lo,
+                "hi": np.where(is_own[first], lo, source["start"][last] + MARGIN_BYTES),
                 "positions": arrays.list_array(position[members], bounds),
-                "excerpt_positions": arrays.list_array(source_position[members] - skipped, bounds),
+                "starts": arrays.list_array(source["start"][members], bounds),
+                "more": np.logical_or.reduceat(matches["more"], pair_starts)[pair[first]],
             }
         )
 
 
-def _key_columns(keys: pa.Array) -> np.ndarray:
-    doc_id, version = keys.flatten()
-    return np.stack([doc_id.is_null(), doc_id.fill_null(0), version])
-
-
 def _align_chains(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches):
+    core = seed_matches.core_words(rule.seed_words)
+    for batch in _with_few_excerpts(batches):
         words = split_words(batch["text"])
         hashes = words.hashes()
         chains, chain_offsets = arrays.flat_list(batch["chains"])
-        text_of_chain = arrays.owners(chain_offsets)
-        chain, first, stop, identity = _passages(words, hashes, chains, chain_offsets, rule)
-        text = text_of_chain[chain]
+        excerpts = _Excerpts(chains)
+        found, cut_short, stretches = zip(
+            *(
+                _align_text(hashes[base:limit].tolist(), excerpts, range(*own), core, rule)
+                for (base, limit), own in zip(pairwise(words.offsets), pairwise(chain_offsets))
+            )
+        )
+        (*numbers, identity), offsets = _columns(found, 4, float)
+        text = arrays.owners(offsets)
+        chain, first, stop = np.int64(numbers)
+        first, stop = first + words.offsets[text], stop + words.offsets[text]
         text_ends = arrays.flat_bytes(batch["text"])[1][1:]
         end = np.minimum(np.append(words.starts, text_ends[-1])[stop], text_ends[text])
         passages = arrays.struct_array(
-            source_id=chains.field("source_id").take(chain),
+            source_id=chains.field("key").field("doc_id").take(chain),
             start=words.starts[first] - words.text_starts[text],
             end=end - words.text_starts[text],
             n_words=stop - first,
             identity=identity,
+            first=first - words.offsets[text],
         )
-        positions, bounds = arrays.flat_list(chains.field("positions"))
-        matched = positions.to_numpy() + words.offsets[text_of_chain[arrays.owners(bounds)]]
-        seed_text, seeds = _unexplained(words, hashes, matched, first, stop, rule)
-        texts = np.arange(len(batch) + 1)
+        (chain,), short_offsets = _columns(cut_short, 1, int)
+        short = {name: chains.field(name).take(chain) for name in ("key", "positions", "starts")}
+        (first, stop, sought), bounds = _columns(stretches, 3, int)
+        stretches = arrays.struct_array(first=first, stop=stop, sought=sought > 0)
         yield pa.record_batch(
             {
                 "key": batch["key"],
-                "passages": arrays.list_array(passages, np.searchsorted(text, texts)),
-                "unexplained": arrays.list_array(
-                    arrays.struct_array(**seeds), np.searchsorted(seed_text, texts)
-                ),
+                "passages": arrays.list_array(passages, offsets),
+                "cut_short": arrays.list_array(arrays.struct_array(**short), short_offsets),
+                "stretches": arrays.list_array(stretches, bounds),
             }
         )
 
 
-def _passages(
-    words: Words, hashes: np.ndarray, chains: pa.Array, offsets: np.ndarray, rule: PassageRule
-) -> tuple[np.ndarray, ...]:
-    """Chain, first word, word after the last, and identity of the passages not within another."""
-    excerpts = split_words(chains.field("excerpt"))
-    sources = np.split(excerpts.hashes(), excerpts.offsets[1:-1])
-    here, there = (np.asarray(chains.field(name)) for name in ("positions", "excerpt_positions"))
-    found = []
-    for text, (base, limit) in enumerate(pairwise(words.offsets.tolist())):
-        target = hashes[base:limit].tolist()
-        for chain in range(offsets[text], offsets[text + 1]):
-            source = sources[chain].tolist()
-            anchors = zip(here[chain].tolist(), there[chain].tolist())
-            runs = chaining.align(target, source, anchors) if source else []
-            for start, end, identity in chaining.passages(runs, rule.identity, rule.longest_gap):
-                if end - start >= rule.min_words:
-                    found.append((chain, base + start, base + end, identity))
-    found = np.array(sorted(found, key=lambda passage: (passage[1], -passage[2]))).reshape(-1, 4)
-    *numbers, identity = found[arrays.run_starts(np.maximum.accumulate(found[:, 2]))].T
-    return *np.int64(numbers), identity
-
-
-def _unexplained(
-    words: Words,
-    hashes: np.ndarray,
-    matched: np.ndarray,
-    first: np.ndarray,
-    stop: np.ndarray,
-    rule: PassageRule,
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """As seeds, the n-grams of ``min_words`` that touch no passage and hold no first occurrence."""
-    kmers = ngram_hashes(hashes, rule.seed_words)
-    picked = _picked_seeds(words, kmers, rule)
-    is_new, removed = np.zeros((2, len(hashes) + 1), bool)
-    is_new[_seed_places(words, picked, kmers, rule)] = True
-    is_new[matched] = False
-    removed[arrays.ranges(first, stop - first)] = True
-    new_before, removed_before = arrays.offsets_of(is_new[picked]), arrays.offsets_of(removed)
-    choices = rule.min_words - rule.seed_words - rule.seed_spacing + 2
-    places = np.flatnonzero(_words_left(words) >= rule.min_words)
-    places = places[new_before[places + choices] == new_before[places]]
-    places = places[removed_before[places + rule.min_words] == removed_before[places]]
-    ngrams = np.zeros(len(hashes), np.uint64)
-    ngrams[places] = arrays.hash_columns(hashes[places + n] for n in range(rule.min_words))
-    return _seed_rows(words, _thinned(words, places, ngrams, rule), ngrams, rule)
+def _with_few_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts and excerpts together fill about one slice."""
+    for batch in batches:
+        chains, offsets = arrays.flat_list(batch["chains"])
+        excerpts = arrays.flat_bytes(chains.field("excerpt"))[1][offsets]
+        sizes = np.diff(excerpts + arrays.flat_bytes(batch["text"])[1])
+        for rows in arrays.bounded_slices(sizes, arrays.SLICE_BYTES):
+            yield batch[rows]
+
+
+def _columns(lists: tuple[list, ...], width: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of the rows of all lists, and the offsets of the lists in them."""
+    rows = np.array([row for rows in lists for row in rows], kind).reshape(-1, width)
+    return rows.T.copy(), arrays.offsets_of([len(rows) for rows in lists])
+
+
+class _Excerpts:
+    """For each chain, its excerpt's words and its anchors as positions in target and excerpt."""
+
+    def __init__(self, chains: pa.Array) -> None:
+        words = split_words(chains.field("excerpt"))
+        starts, bounds = arrays.flat_list(chains.field("starts"))
+        chain, lo = arrays.owners(bounds), chains.field("lo").to_numpy()
+        places = np.searchsorted(words.starts, starts.to_numpy() + (words.text_starts - lo)[chain])
+        positions = chains.field("positions").flatten().to_numpy()
+        self._anchors = np.column_stack([positions, places - words.offsets[chain]])
+        self._hashes, self._offsets, self._bounds = words.hashes(), words.offsets, bounds
+        self.keys = list(zip(*(part.to_pylist() for part in chains.field("key").flatten())))
+        self.open_ends = list(zip((lo > 0).tolist(), chains.field("goes_on").to_pylist()))
+
+    def words(self, chain: int) -> list[int]:
+        return self._hashes[self._offsets[chain] : self._offsets[chain + 1]].tolist()
+
+    def anchors(self, chain: int) -> list[list[int]]:
+        return sorted(self._anchors[self._bounds[chain] : self._bounds[chain + 1]].tolist())
+
+
+def _align_text(
+    target: list[int], excerpts: _Excerpts, chains: range, core: int, rule: PassageRule
+) -> tuple[list, list, list]:
+    """A text's passages, the chains that need more of their source, and the stretches in doubt."""
+    found, cut_short, known, repeated = [], set(), set(), set()
+    by_source = defaultdict(list)
+    # An excerpt may end inside a word, so its outermost words count as missing.
+    sight = rule.longest_gap + chaining.RESUME_WORDS + 1
+    for chain in chains:
+        source, anchors = excerpts.words(chain), excerpts.anchors(chain)
+        if not source:
+            repeated.update((position, position + core) for position, _ in anchors)
+            continue
+        taken, reach = by_source[excerpts.keys[chain]], {}
+        more_before, more_after = excerpts.open_ends[chain]
+        for here, there in anchors:
+            is_taken = any(first <= here <= stop - core for first, stop in reversed(taken))
+            if is_taken or reach.get(here - there, 0) > here or there >= len(source):
+                continue
+            if not (runs := chaining.align(target, source, here, there, rule.longest_gap)):
+                continue
+            reach.update((run.shift, run.end) for run in runs)
+            known.update(run[:2] for run in runs)
+            for first, stop, identity in chaining.passages(runs, rule.identity, rule.min_words):
+                found.append((chain, first, stop, identity))
+                taken.append((first, stop))
+            lowest, highest = runs[0].start - runs[0].shift, runs[-1].end - runs[-1].shift
+            if more_before and lowest < sight or more_after and highest > len(source) - sight:
+                cut_short.add(chain)
+        if more_after and max(there for _, there in anchors) + core >= len(source):
+            cut_short.add(chain)
+    # What a text only quotes from itself can hide a source, but cannot make it a copy.
+    stretches = [(*span, True) for span in _unexplained(len(target), known, found, rule)]
+    if repeated:
+        spans = _unexplained(len(target), known | repeated, found, rule)
+        stretches += [(*span, False) for span in spans]
+    return found, sorted(cut_short), stretches
+
+
+def _unexplained(length: int, known: set, found: list, rule: PassageRule) -> list[tuple[int, int]]:
+    """The stretches still there that would be passages if one source had all their known words."""
+    if sum(stop - first for first, stop in known) < int(rule.identity * rule.min_words):
+        return []
+    is_left = np.zeros(length, bool)
+    for first, stop in known:
+        is_left[first:stop] = True
+    for _, first, stop, _ in found:
+        is_left[first:stop] = False
+    edges = np.flatnonzero(np.diff(is_left, prepend=False, append=False)).reshape(-1, 2)
+    runs = [chaining.Run(first, stop, 0) for first, stop in edges.tolist()]
+    return [stretch[:2] for stretch in chaining.passages(runs, rule.identity, rule.min_words)]

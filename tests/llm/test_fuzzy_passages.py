@@ -1,4 +1,5 @@
-from itertools import pairwise
+import random
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given
@@ -92,6 +93,28 @@ def test_documents_keep_their_columns_and_emptied_ones_go(spark):
     ]
 
 
+def changed(text, places):
+    # These corrupted words are made up for the tests.
+    return " ".join(f"{w}x{i}" if i in places else w for i, w in enumerate(text.split()))
+
+
+def texts_left(spark, rows):
+    return {row.doc_id: row.text for row in passage_report(documents(spark, rows)).collect()}
+
+
+def test_short_copies_with_up_to_a_fifth_of_their_words_changed_are_cut(spark):
+    cases = [(50, range(4, 50, 5)[:9]), (50, range(3, 43, 4)), (60, range(45, 55))]
+    for length, percent, trial in product((50, 60, 100), (10, 15, 20), range(20)):
+        places = random.Random(trial).sample(range(3, length - 3), length * percent // 100)
+        cases.append((length, places))
+    rows, expected = [], {}
+    for number, (length, places) in enumerate(cases):
+        passage, copy = prose(f"short {number}", length), 1000 + number
+        rows += [(number, passage), (copy, around(changed(passage, places), copy))]
+        expected |= {number: passage, copy: without_passage(copy)}
+    assert texts_left(spark, rows) == expected
+
+
 def test_no_documents(spark):
     assert passage_report(documents(spark, [])).count() == 0
 
