@@ -9,6 +9,7 @@ This is the seed, chain and align scheme of read mappers, on words:
    earlier document that it spans.
 4. A passage can slip through if each of its seeds first occurs in some other, shorter quote. So the
    stretches that such quotes add up to go through steps 2 and 3 again, without the quotes.
+   This is repeated, with more partners for each seed, until no seed has one left to meet.
 """
 
 import math
@@ -40,6 +41,8 @@ from ratehouse.operators.skew import find_hot_keys, salted_join, task_count
 
 # The bytes of a source that are fetched at first on each side of a chain.
 MARGIN_BYTES = 512
+# Each pass lets a seed meet so many times more of its earlier occurrences.
+PARTNER_GROWTH = 16
 # A task matches the seeds of about so many bytes of text, in several buckets.
 TASK_BYTES, BUCKETS_PER_TASK = 8 << 20, 4
 _PASSAGE = "source_id: long, start: long, end: long, n_words: long, identity: double"
@@ -91,10 +94,11 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
         while True:
             chains = store(_chains(searched, partners, rule))
             found.append(aligned := store(_aligned(chains, texts, rule)))
-            if len(found) > 1 or chains.where("more").isEmpty():
+            if chains.where("more").isEmpty():
                 break
             left = aligned.where("size(stretches) > 0").select("key", "stretches")
             searched = store(probably_in(texts, left).dropDuplicates(["key"]).join(left, "key"))
+            partners *= PARTNER_GROWTH
         aligned = reduce(DataFrame.union, found)
         return keep(
             aligned.select("key", F.explode("passages").alias("passage"))

@@ -115,6 +115,15 @@ def test_short_copies_with_up_to_a_fifth_of_their_words_changed_are_cut(spark):
     assert texts_left(spark, rows) == expected
 
 
+def test_an_edited_copy_is_found_behind_many_quotes_and_decoys(spark):
+    quotes = [part(SHADOWED, 10 * (i % 4), 10 * (i % 4) + 40) for i in range(160)]
+    lines = [prose(f"line {i}", 15) for i in range(160)]
+    # A quote and a known line are as long as a passage, so these are not left out as too short.
+    earlier = list(enumerate([*quotes, *lines, *map(" ".join, zip(quotes, lines))]))
+    rows = [*earlier, (500, around(SHADOWED, 500)), (501, around(changed(SHADOWED, [35]), 501))]
+    assert texts_left(spark, rows) == dict(rows) | {501: without_passage(501)}
+
+
 def test_no_documents(spark):
     assert passage_report(documents(spark, [])).count() == 0
 
