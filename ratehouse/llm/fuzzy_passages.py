@@ -7,6 +7,7 @@ This is the seed, chain and align scheme of read mappers, on words:
    A passage that a million documents share gives a million matches, not their square.
 3. The matches between two documents are chained, and each chain is aligned with the excerpt of the
    earlier document that it spans.
+   An alignment that nears the edge of its excerpt is made again with the whole document.
 4. A passage can slip through if each of its seeds first occurs in some other, shorter quote. So the
    stretches that such quotes add up to go through steps 2 and 3 again, without the quotes.
    This is repeated, with more partners for each seed, until no seed has one left to meet.
@@ -100,6 +101,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
             searched = store(probably_in(texts, left).dropDuplicates(["key"]).join(left, "key"))
             partners *= PARTNER_GROWTH
         aligned = reduce(DataFrame.union, found)
+        if not (cut_short := aligned.where("size(cut_short) > 0")).isEmpty():
+            aligned = aligned.union(_aligned(store(_with_whole_sources(cut_short)), texts, rule))
         return keep(
             aligned.select("key", F.explode("passages").alias("passage"))
             .groupBy("key")
@@ -177,6 +180,17 @@ def _chains(texts: DataFrame, partners: int, rule: PassageRule) -> DataFrame:
     )
 
 
+def _with_whole_sources(aligned: DataFrame) -> DataFrame:
+    """One chain for all that were cut short between two documents, spanning the whole source."""
+    return (
+        aligned.select(F.col("key").alias("target"), F.inline("cut_short"))
+        .groupBy("target", "key")
+        .agg(F.flatten(F.collect_list(F.arrays_zip("positions", "starts"))).alias("anchors"))
+        .select("target", "key", "anchors.positions", "anchors.starts")
+        .withColumns({"lo": F.lit(0), "hi": F.lit(2**31 - 1)})
+    )
+
+
 def _aligned(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     excerpt = F.expr("substring(text, lo + 1, hi - lo)").alias("excerpt")
     goes_on = F.expr("hi < length(text)").alias("goes_on")

@@ -124,6 +124,21 @@ def test_an_edited_copy_is_found_behind_many_quotes_and_decoys(spark):
     assert texts_left(spark, rows) == dict(rows) | {501: without_passage(501)}
 
 
+def test_a_passage_is_followed_far_beyond_its_own_seeds(spark):
+    # Every seed of the passage's ends first occurs in a quote, and each word is long.
+    passage = " ".join(word * 8 for word in prose("far", 160).split())
+    quotes = [part(passage, 0, 45), part(passage, 115, 160)]
+    copy = changed(passage, [10, 30, 130, 150])
+    rows = list(enumerate([*quotes, around(passage, 2), around(copy, 3)]))
+    assert texts_left(spark, rows) == dict(rows) | {3: without_passage(3)}
+
+
+def test_densely_edited_ends_are_cut_with_the_rest(spark):
+    passage = prose("ends", 400)
+    copy = changed(passage, [*range(5, 160, 6), *range(240, 396, 6)])
+    assert texts_left(spark, [(1, passage), (2, around(copy, 2))])[2] == without_passage(2)
+
+
 def test_no_documents(spark):
     assert passage_report(documents(spark, [])).count() == 0
 
