@@ -1,9 +1,11 @@
 """Decide which of a page's texts are its article, from what the wrapper knows of each slot."""
 
+import math
+from functools import cached_property
 from itertools import takewhile
 
 from ratehouse.llm.html_tokens import HEADINGS, TEXT, Element
-from ratehouse.llm.wrappers import Term, align
+from ratehouse.llm.wrappers import Term, Wrapper, align
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = set(
@@ -36,10 +38,11 @@ class _Reading:
     def __init__(self, page: Element, wrapper: Term) -> None:
         self._page = page
         self._weight: dict[Element, float] = {}
-        self._term: dict[Element, Term | None] = {}
+        self._term: dict[Element, Term] = {}
         self._repeated: set[Element] = set()
         self._posts: set[Element] = set()
         self._titles: set[Element] = set()
+        self._unknown = 0  # the elements so far that the wrapper has no term for
         self._all_prose = self._weigh(page, wrapper)
         self._strip(page)
 
@@ -52,24 +55,44 @@ class _Reading:
                     title = self._blocks(element)
         return title + self._blocks(body)
 
-    def _weigh(self, element: Element, term: Term | None) -> float:
+    @cached_property
+    def _own_places(self) -> dict[Element, tuple[Term, int]]:
+        """Each element's parent term and place in an unbounded wrapper of this page alone."""
+        wrapper = Wrapper(most_terms=math.inf)
+        wrapper.absorb_page(self._page)
+        places, waiting = {}, [(self._page, wrapper.root)]
+        while waiting:
+            element, term = waiting.pop()
+            for child, place in zip(element.children, align(term, element.children)):
+                parent = term
+                if place is None:
+                    apart = Wrapper(most_terms=math.inf)
+                    apart.absorb_page(Element(element.tag, element.label, [child]))
+                    parent, place = apart.root, 0
+                places[child] = parent, place
+                waiting.append((child, parent.children[place]))
+        return places
+
+    def _weigh(self, element: Element, term: Term) -> float:
         self._term[element] = term
         if element.tag == TEXT:
-            slot = term or Term(
-                TEXT, count=1, chars=len(element.text), link_chars=element.link_chars
-            )
-            is_template = term is not None and term.is_fixed
-            is_links = 2 * slot.link_chars > slot.chars
-            weight = 0 if is_template or is_links else slot.chars / slot.count
+            is_links = 2 * term.link_chars > term.chars
+            weight = 0 if term.is_fixed or is_links else term.chars / term.count
         else:
             weight = 0
-            places = align(term, element.children) if term else [None] * len(element.children)
-            for child, place in zip(element.children, places):
-                own = self._weigh(child, None if place is None else term.children[place])
-                if place is not None and child.tag in ("article", "div", "li"):
-                    if term.repeats(place):
+            for child, place in zip(element.children, align(term, element.children)):
+                self._unknown += place is None
+                unknown = self._unknown
+                parent, place = self._own_places[child] if place is None else (term, place)
+                own = self._weigh(child, parent.children[place])
+                if child.tag in ("article", "div", "li"):
+                    views = [(parent, place)]
+                    # A term that lacks some of its content cannot tell a post by itself.
+                    if self._unknown > unknown:
+                        views.append(self._own_places[child])
+                    if any(outer.repeats(at) for outer, at in views):
                         self._repeated.add(child)
-                    if _is_post(term, place):
+                    if any(_is_post(outer, at) for outer, at in views):
                         self._posts.add(child)
                 # A thread may be much longer than the article that it is about.
                 weight += own / 10 if child in self._posts else own
@@ -108,7 +131,7 @@ class _Reading:
         while parts := [child for child in body.children if weight[child]]:
             heaviest = max(parts, key=self._claim)
             term = self._term[heaviest]
-            is_one_of_many = term is not None and sum(self._term[p] is term for p in parts) > 1
+            is_one_of_many = sum(self._term[p] is term for p in parts) > 1
             prose = sum(weight[part] for part in parts if part.tag in PROSE_TAGS)
             is_spread = 10 * prose > weight[body] or 2 * weight[heaviest] < weight[body]
             if is_one_of_many or heaviest.tag in PROSE_TAGS | HEADINGS:
@@ -129,7 +152,7 @@ class _Reading:
         """Whether an element holds a title that differs between the site's pages."""
         titles = (inner for inner in element.walk() if inner.tag == "h1")
         slots = (self._term[text] for title in titles for text in title.children)
-        return any(slot and len(slot.texts) > 1 for slot in slots)
+        return any(len(slot.texts) > 1 for slot in slots)
 
     def _weighty(self, element: Element) -> list[Element]:
         if not self._weight[element]:

@@ -17,7 +17,7 @@ from ratehouse.llm.html_tokens import HEADINGS, TEXT, Element
 # Elements that a page has any number of. Others are taken to repeat once there are more than FEW.
 RUNNING_TAGS = {TEXT, "p", "li", "tr", "dt", "dd", "blockquote", "pre", "section"} | HEADINGS
 FEW = 3
-# A wrapper stops growing here; what it lacks is then judged by the page alone.
+# A host's wrapper stops growing here; what it lacks is judged by a wrapper of the page alone.
 MOST_TERMS, MOST_NAMESAKES = 2_000, 8
 # A slot remembers the hashes of this many texts and pages.
 TEXTS_REMEMBERED, PAGES_REMEMBERED = 5, 16
@@ -63,9 +63,10 @@ class Term:
 class Wrapper:
     """The expression that all absorbed pages fit."""
 
-    def __init__(self, root: Term | None = None) -> None:
+    def __init__(self, root: Term | None = None, most_terms: float = MOST_TERMS) -> None:
         self.root = root or Term("html")
         self.size = self.root.size()
+        self._most_terms = most_terms
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> "Wrapper":
@@ -137,7 +138,7 @@ class Wrapper:
                 partner = by_kind[kind]
             elif len(namesakes[child.label]) >= MOST_NAMESAKES:
                 partner = namesakes[child.label][-1]
-            elif self.size >= MOST_TERMS:
+            elif self.size >= self._most_terms:
                 partner = None
             else:
                 self.size += 1

@@ -8,7 +8,7 @@ import pytest
 from ratehouse.llm.html_extraction import extract_main_text, infer_wrappers
 from ratehouse.llm.html_tokens import read_page
 from ratehouse.llm.main_text import main_text
-from ratehouse.llm.wrappers import MOST_TERMS, Wrapper
+from ratehouse.llm.wrappers import MOST_TERMS, Term, Wrapper
 from tests.llm.corpus import prose, unordered
 
 LAYOUTS = {
@@ -171,3 +171,15 @@ def test_a_full_wrapper_loses_no_text():
     source = "<article>" + "".join(f"<p class='{name}'>{name}</p>" for name in names)
     assert learnt(source).size == MOST_TERMS
     assert alone(source) == "\n\n".join(names)
+
+
+@pytest.mark.parametrize("room", range(14))
+def test_comments_go_however_little_room_the_wrapper_has(room):
+    title, body = prose("title", 5), prose("body", 80)
+    comments = (f"<div><div>{prose(i, 2)}</div><p>{prose(str(i), 30)}</div>" for i in range(5))
+    source = f"<article class='post some-slug'><h1>{title}</h1><p>{body}</p>{''.join(comments)}"
+    names = ["".join(letters) for letters in product("qxzjk", repeat=5)]
+    others = [Term(f"article.{name}", optional=True) for name in names[: MOST_TERMS - 1 - room]]
+    wrapper = Wrapper(Term("html", others, count=len(others)))
+    wrapper.absorb_page(read_page(source))
+    assert main_text(read_page(source), wrapper.root) == alone(source) == f"{title}\n\n{body}"
