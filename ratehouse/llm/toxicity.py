@@ -60,6 +60,8 @@ EVIDENCE, STRONG_EVIDENCE = 10.83, 23.93
 LASSO, RIDGE = 0.1, 0.3
 SETTLED_STEP = 0.01
 _CELLS = "row long, column long, total long"
+# A matrix as the columns and values of the cells of each row that are not zero.
+_SparseRows = list[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     max_labels: int = 100_000,
-    max_forms: int = 512,
+    max_forms: int | None = None,
     toxic_weight: float = 4.0,
     fairness: float = 1.0,
     max_sweeps: int = 500,
@@ -92,8 +94,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    The model is fitted to at most ``max_labels`` ids, chosen by hash, and to the ``max_forms`` that
-    go with toxicity most clearly; the two bound the memory of the fit. Against a clean example, a
+    The model is fitted to at most ``max_labels`` ids, chosen by hash, and to all forms that
+    clearly go with toxicity. To bound the memory of the fit further, give ``max_forms``: only so
+    many of the clearest are then used, with a warning if any are cut. Against a clean example, a
     toxic one counts ``toxic_weight`` times and a sentence's counterfactual penalty ``fairness``
     times. A warning is logged if the weights have not settled after ``max_sweeps``.
 
@@ -116,7 +119,8 @@ def train_toxicity_model(
             return ToxicityModel({}, float(np.log((toxic + 0.5) / (total - toxic + 1))))
         forms = _telling_forms(examples, total, toxic, max_forms)
         patterns = examples.groupBy(_present(forms).alias("features"), "toxic").count()
-        penalty = fairness * _swap_penalty(examples, forms, identity_terms)
+        swaps = _swap_penalty(examples, forms, identity_terms)
+        penalty = [(columns, fairness * values) for columns, values in swaps]
         weights, bias = _fit(patterns.toArrow(), penalty, toxic_weight, max_sweeps)
     by_form = zip(forms.to_pylist(), weights.reshape(-1, LEVELS).tolist())
     return ToxicityModel({form: levels for form, levels in by_form if any(levels)}, bias)
@@ -185,7 +189,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _telling_forms(examples: DataFrame, total: int, toxic: int, count: int) -> pa.Array:
+def _telling_forms(examples: DataFrame, total: int, toxic: int, count: int | None) -> pa.Array:
     """The forms with a feature most over-represented in toxic texts, by likelihood ratio."""
 
     def log_likelihood(ones: Column, zeros: Column) -> Column:
@@ -199,17 +203,18 @@ def _telling_forms(examples: DataFrame, total: int, toxic: int, count: int) -> p
         - log_likelihood(F.lit(toxic), F.lit(total - toxic))
     )
     needed = F.when(ones >= 4 * zeros, EVIDENCE).otherwise(STRONG_EVIDENCE)
-    best = (
+    passing = (
         examples.mapInArrow(_count_features, "form binary, level long, toxic long, clean long")
         .groupBy("form", "level")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((ones * total > (ones + zeros) * toxic) & (evidence >= needed))
         .groupBy("form")
         .agg(F.max(evidence).alias("evidence"))
-        .orderBy(F.desc("evidence"), "form")
-        .limit(count)
     )
-    return pa.array([bytes(row.form) for row in best.collect()], pa.binary())
+    best = sorted(passing.collect(), key=lambda row: (-row.evidence, row.form))
+    if count is not None and len(best) > count:
+        log.warning("Only %d of the %d forms that go with toxicity are used.", count, len(best))
+    return pa.array([bytes(row.form) for row in best[:count]], pa.binary())
 
 
 def _counterfactuals(
@@ -250,7 +255,7 @@ def _penalty_cells(
 
 def _swap_penalty(
     examples: DataFrame, forms: pa.Array, groups: Sequence[Sequence[str]]
-) -> np.ndarray:
+) -> _SparseRows:
     """The matrix Q for which w'Qw sums each sentence's mean squared change of logit."""
     cells = (
         examples.mapInArrow(partial(_penalty_cells, forms, groups), _CELLS)
@@ -258,13 +263,13 @@ def _swap_penalty(
         .sum("total")
     )
     row, column, total = (values.to_numpy() for values in cells.toArrow().columns)
-    penalty = np.zeros((LEVELS * len(forms),) * 2)
-    penalty[row, column] = total
-    return penalty / SWAPS_PER_SENTENCE
+    order = np.lexsort([column, row])
+    by_row = np.split(order, offsets_of(np.bincount(row, minlength=LEVELS * len(forms)))[1:])
+    return [(column[own], total[own] / SWAPS_PER_SENTENCE) for own in by_row[:-1]]
 
 
 def _fit(
-    patterns: pa.Table, penalty: np.ndarray, toxic_weight: float, max_sweeps: int
+    patterns: pa.Table, penalty: _SparseRows, toxic_weight: float, max_sweeps: int
 ) -> tuple[np.ndarray, float]:
     """Minimise log loss, the elastic net and w'Qw by damped Newton steps on single weights."""
     feature, offsets = flat_list(patterns["features"].combine_chunks())
@@ -274,6 +279,7 @@ def _fit(
     label = patterns["toxic"].to_numpy()
     count = patterns["count"].to_numpy() * np.where(label, toxic_weight, 1)
     weights, bias, logits = np.zeros(len(penalty)), 0.0, np.zeros(len(label))
+    diagonal = [values[columns == row].sum() for row, (columns, values) in enumerate(penalty)]
 
     def slope_and_curvature(rows) -> tuple[float, float]:
         chance = _sigmoid(logits[rows] + bias)
@@ -285,8 +291,9 @@ def _fit(
         bias -= min(max(slope / curvature, -1), 1)
         for index, rows in enumerate(holders[:-1]):
             slope, curvature = slope_and_curvature(rows)
-            slope += LASSO + RIDGE * weights[index] + 2 * penalty[index] @ weights
-            step = -slope / (curvature + 2 * penalty[index, index])
+            columns, values = penalty[index]
+            slope += LASSO + RIDGE * weights[index] + 2 * values @ weights[columns]
+            step = -slope / (curvature + 2 * diagonal[index])
             step = min(max(step, -1, -weights[index]), 1)
             weights[index] += step
             logits[rows] += step

@@ -65,6 +65,17 @@ def test_a_bounded_sample_is_enough(spark, biased):
     assert scores(spark, model, ["nitwit3 blockhead4"])[0] > 0.5
 
 
+def test_a_wide_vocabulary_is_learnt_whole_unless_bounded(spark, caplog):
+    insults = [f"{number:03}nitwit" for number in range(150)]
+    texts = [*insults * 5, *(prose(number, 5) for number in range(6_000))]
+    docs = documents(spark, list(enumerate(texts)))
+    marks = labels(spark, [(number, int(text in insults)) for number, text in enumerate(texts)])
+    assert min(scores(spark, train_toxicity_model(docs, marks), insults)) > 0.5
+    assert "forms that go with toxicity" not in caplog.text
+    train_toxicity_model(docs, marks, max_forms=20)
+    assert "Only 20 of the 1050 forms" in caplog.text
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0), (2, 0)], [(1, 0), (2, 0), (3, 1)]])
 def test_too_few_labels_give_one_score_for_all(spark, marks):
     docs = documents(spark, [(1, "one"), (2, None), (3, "three")] if marks else [])
