@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ratehouse.llm import frames, fuzzy_passages
 from ratehouse.llm.chaining import chains
 from ratehouse.llm.fuzzy_passages import drop_repeated_passages, passage_report
 from tests.llm.corpus import CLASHING, documents, edited, odd_rows, prose, unordered
@@ -139,6 +140,20 @@ def test_densely_edited_ends_are_cut_with_the_rest(spark):
     assert texts_left(spark, [(1, passage), (2, around(copy, 2))])[2] == without_passage(2)
 
 
+def test_a_large_corpus_is_worked_in_waves_with_the_same_result(spark, monkeypatch):
+    docs, stored, write_table = documents(spark, ROWS[:9]), [], frames.write_table
+    at_once = sorted(passage_report(docs).collect())
+
+    def write_and_note(rows, path):
+        stored.append(rows.columns[-1])
+        return write_table(rows, path)
+
+    monkeypatch.setattr(frames, "write_table", write_and_note)
+    monkeypatch.setattr(fuzzy_passages, "WAVE_BYTES", 1)
+    assert sorted(passage_report(docs).collect()) == at_once
+    assert stored.count("records") >= 3 and stored.count("stretches") > stored.count("more")
+
+
 def test_no_documents(spark):
     assert passage_report(documents(spark, [])).count() == 0
 
