@@ -154,6 +154,22 @@ def test_a_large_corpus_is_worked_in_waves_with_the_same_result(spark, monkeypat
     assert stored.count("records") >= 3 and stored.count("stretches") > stored.count("more")
 
 
+def test_short_runs_of_a_common_word_do_not_all_meet_each_other(spark, monkeypatch):
+    # This junk is made up for the test: each text is a run of a common word and one of its own.
+    junk = [f"{'the ' * 30}{f'word{i} ' * 30}" for i in range(60)]
+    quotes = [f"word{i} " * 30 for i in range(60)]
+    rows, met, write_table = list(enumerate([*quotes, *junk, junk[40]])), set(), frames.write_table
+
+    def write_and_note(rows, path):
+        if "more" in (stored := write_table(rows, path)).columns:
+            met.update(stored.select("target.doc_id", "key.doc_id").collect())
+        return stored
+
+    monkeypatch.setattr(frames, "write_table", write_and_note)
+    assert texts_left(spark, rows) == dict(rows) | {120: ""}
+    assert len(met) < 4 * len(rows)
+
+
 def test_no_documents(spark):
     assert passage_report(documents(spark, [])).count() == 0
 
