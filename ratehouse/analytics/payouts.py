@@ -4,21 +4,27 @@ The history of each observation becomes a few changes, each with the day on whic
 holding is then the sum of the changes dated from its start on that took effect before its payout.
 """
 
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import utc_day
 from ratehouse.functions.rates import IS_USABLE, growth
-from ratehouse.operators.ordered import with_total_before
-from ratehouse.operators.skew import salted_join
+from ratehouse.operators.skew import find_hot_keys, salted_join, spread_hot_keys
 from ratehouse.plans.records import ARRIVAL, valid_records
 from ratehouse.plans.tables import OBSERVATION_KEY
 from ratehouse.scratch import materialize
 
-# Changes are summed in aligned blocks of so many dates. About a dozen blocks cover a holding.
-BLOCK_DAYS = (1, 8, 64, 512, 32_768)
-_BLOCK = ("series_name", "block_days", "block")
+_SERIES = ["series_name"]
 _AMOUNTS = ("paid_log", "due_log", "late", "revised")
+_HOLDING = ("holding_id", "account_id", "principal")
+_TOTALS = (
+    "holding_id long, account_id long, principal double, "
+    "paid_log double, due_log double, late double, revised double"
+)
 
 
 def restate(holdings: DataFrame, pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -27,32 +33,36 @@ def restate(holdings: DataFrame, pairs: DataFrame, records: DataFrame) -> DataFr
     ``late_dates`` had no value yet, and ``revised_dates`` had one that has changed since. Holdings
     without a known pair, a principal or at least one day held are left out.
     """
-    holding = ("holding_id", "account_id", "principal")
     closed = holdings.where("principal IS NOT NULL AND start_date < end_date")
     earning = pairs.selectExpr("pair_id", "interest_series AS series_name")
-    probes = _covering_blocks(materialize(salted_join(closed, earning, ["pair_id"])))
-    probes = probes.selectExpr(*holding, *_BLOCK, "end_date AS day")
-    sums = [F.sum(name).alias(name) for name in _AMOUNTS]
-    changes = (
-        _changes(records)
-        .withColumn("block_days", F.explode(F.lit(list(BLOCK_DAYS))))
-        .withColumn("block", F.expr("floor(unix_date(reference_date) / block_days)"))
-        .groupBy(*_BLOCK, "day")
-        .agg(*sums)
-    )
-    return (
-        with_total_before(probes, changes, _BLOCK, "day", *_AMOUNTS)
-        .groupBy(*holding)
-        .agg(*sums)
-        .selectExpr(
-            "holding_id",
-            "account_id",
-            "principal * exp(if(late + revised = 0, due_log, paid_log)) AS paid_value",
-            "principal * exp(due_log) AS due_value",
-            "int(late) AS late_dates",
-            "int(revised) AS revised_dates",
+    held = materialize(
+        salted_join(closed, earning, ["pair_id"]).selectExpr(
+            "series_name",
+            "bigint(holding_id) AS holding_id",
+            "bigint(account_id) AS account_id",
+            "double(principal) AS principal",
+            "unix_date(start_date) AS start",
+            "unix_date(end_date) AS end",
         )
     )
+    totals = []
+    found = (find_hot_keys(rows, _SERIES, with_nulls=False) for rows in (held, records))
+    if busy := [keys for keys in found if keys is not None]:
+        # A busy series has its records reduced before they meet, and its holdings dealt out.
+        hot = F.broadcast(reduce(DataFrame.union, busy))
+        many, history = (rows.join(hot, _SERIES, "left_semi") for rows in (held, records))
+        totals.append(_totals(*spread_hot_keys(many, _changes(history), _SERIES)))
+        held, records = (rows.join(hot, _SERIES, "left_anti") for rows in (held, records))
+    # The records of all other series are shuffled once for all steps.
+    totals.append(_totals(held, _changes(records.repartition(*_SERIES)), _SERIES))
+    return reduce(DataFrame.union, totals).selectExpr(
+        "holding_id",
+        "account_id",
+        "principal * exp(if(late + revised = 0, due_log, paid_log)) AS paid_value",
+        "principal * exp(due_log) AS due_value",
+        "int(late) AS late_dates",
+        "int(revised) AS revised_dates",
+    )
 
 
 def _changes(records: DataFrame) -> DataFrame:
@@ -80,20 +90,31 @@ def _changes(records: DataFrame) -> DataFrame:
     return values.withColumns(logs).selectExpr(*OBSERVATION_KEY, both).where("happens")
 
 
-def _covering_blocks(holdings: DataFrame) -> DataFrame:
-    """A row for each of the ever larger blocks that cover a holding from its ``start_date`` on.
+def _totals(held: DataFrame, changes: DataFrame, group: list[str]) -> DataFrame:
+    days = "unix_date(reference_date) AS dated", "unix_date(day) AS day"
+    changes = changes.selectExpr(*group, *days, *_AMOUNTS)
+    return held.groupBy(*group).cogroup(changes.groupBy(*group)).applyInArrow(_add_up, _TOTALS)
 
-    The last may reach past ``end_date``, since no change takes effect before its own date.
+
+def _add_up(held: pa.Table, changes: pa.Table) -> pa.Table:
+    """Per holding, the sums of the changes dated from its start on and in effect before its end.
+
+    Counted from the latest, a holding's dates are one aligned block for each bit of their number.
+    Within a block, changes are in order of effect, so running totals give the sums.
     """
-    runs = []
-    for days, larger in zip(BLOCK_DAYS, (*BLOCK_DAYS[1:], None)):
-        end = "unix_date(end_date)"
-        if larger:
-            end = f"least({end}, ceil(unix_date(start_date) / {larger}) * {larger})"
-        runs.append(f"{days}, ceil(unix_date(start_date) / {days}), ceil({end} / {days}) - 1")
-    stacked = f"stack({len(runs)}, {', '.join(runs)}) AS (block_days, first_block, last_block)"
-    return (
-        holdings.selectExpr("*", stacked)
-        .where("first_block <= last_block")
-        .withColumn("block", F.explode(F.sequence("first_block", "last_block")))
-    )
+    totals = np.zeros((len(held), len(_AMOUNTS)))
+    if len(held) and (size := len(changes)):
+        changes = changes.sort_by("day")
+        amounts = np.column_stack([changes[name].to_numpy() for name in _AMOUNTS])
+        dates, place = np.unique(-changes["dated"].to_numpy(), return_inverse=True)
+        covered = np.searchsorted(dates, -held["start"].to_numpy(), "right")
+        in_effect = np.searchsorted(changes["day"].to_numpy(), held["end"].to_numpy())
+        running = np.zeros((size + 1, len(_AMOUNTS)))
+        for bit in range(len(dates).bit_length()):
+            order = np.sort((place >> bit) * size + np.arange(size))
+            np.cumsum(amounts.take(order % size, axis=0), axis=0, out=running[1:])
+            takers = np.flatnonzero(covered >> bit & 1)
+            block = ((covered[takers] >> bit) - 1) * size
+            first, stop = np.searchsorted(order, [block, block + in_effect[takers]])
+            totals[takers] += running[stop] - running[first]
+    return pa.table({name: held[name] for name in _HOLDING} | dict(zip(_AMOUNTS, totals.T)))

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from ratehouse.analytics.payouts import restate
-from tests.support import dataset, instant, spelt
+from tests.support import dataset, instant, plan_of, spelt
 
 
 def restated(spark, periods, records):
@@ -50,3 +50,13 @@ def test_blocks_cover_each_date_of_a_holding_once(spark):
     found = restated(spark, periods, [(day, "100", "1800-01-01T00:00:00") for day in days])
     values = [100 * 2 ** sum(start <= day < end for day in days) for start, end in periods]
     assert found == [(value, value, 0, 0) for value in values]
+
+
+def test_records_and_holdings_are_each_shuffled_once(spark):
+    noon = instant("2020-01-03T12:00:00")
+    result = restate(
+        dataset(spark, "holdings", [(1, 7, 1, january(1), january(9), Decimal(100))]),
+        dataset(spark, "series_pairs", [(1, "rate", "prices")]),
+        dataset(spark, "raw_observations", [("rate", "02/01/2020", "1", "/f", noon)]),
+    )
+    assert plan_of(result).count("Exchange ") == 2
