@@ -13,6 +13,8 @@ Rates are in percent, times in UTC, and names are compared exactly.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratehouse.sources.task_sizes import fit_tasks_to
+
 SCHEMAS = {
     "raw_files": (
         "upload_id bigint, series_name string, source_file string, uploaded_at timestamp, "
@@ -38,8 +40,13 @@ SCHEMAS = {
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema, which saves an inference job."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema, which saves an inference job.
+
+    A large dataset makes the session's tasks smaller, as :func:`fit_tasks_to` describes.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    fit_tasks_to(rows)
+    return rows
 
 
 def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
