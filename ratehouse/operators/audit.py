@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratehouse.operators import quality
+from ratehouse.operators.day_blocks import DAYS, with_blocks
 from ratehouse.operators.skew import salted_join
 from ratehouse.scratch import checkpoint, materialize
 
+HASHED_KEY = quality.Rules(key=("high", "low"))
+
 
 def audit_tables(
     tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], *, strict: bool = False
@@ -28,7 +31,11 @@ def audit_table(
     """
     if not key:
         raise ValueError("An audit needs at least one key column.")
-    return quality.check(rows, quality.Rules(key=key), by).select(
+    return _as_audit(quality.check(rows, quality.Rules(key=key), by), name)
+
+
+def _as_audit(report: DataFrame, name: Column) -> DataFrame:
+    return report.select(
         name.alias("table_name"),
         "row_count",
         "duplicate_key_count",
@@ -53,19 +60,28 @@ def require_unique_keys(
 ) -> dict[str, Row]:
     """A strict :func:`audit_tables` for tables that are expected to pass; its row for each table.
 
-    Only two hashes of each key are shuffled, at about half the cost. If those never repeat, no key
-    does; otherwise the keys themselves are compared.
+    If :func:`count_hashed_keys` finds no repeat, there is none; otherwise the keys themselves are
+    compared.
     """
-    hashes = {name: tables[name].select(*key_hashes(key)) for name, key in keys.items()}
-    report = audit_tables(hashes, dict.fromkeys(keys, ("high", "low"))).collect()
+    audits = [
+        _as_audit(quality.summarize(count_hashed_keys(tables[name], key), HASHED_KEY), F.lit(name))
+        for name, key in keys.items()
+    ]
+    report = combine_audits(audits).collect()
     if not all(table.passed for table in report):
         report = audit_tables(tables, keys, strict=True).collect()
     return {table.table_name: table for table in report}
 
 
-def key_hashes(key: Sequence[str]) -> tuple[Column, Column]:
-    """``high`` and ``low``: 96 bits of hash, which equal keys share."""
-    return F.xxhash64(*key).alias("high"), F.hash(*key).alias("low")
+def count_hashed_keys(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``row_count`` and the distinct ``_keys`` per block of days, known by 96 bits of hash.
+
+    Blocks that share a hash can feign a repeated key, but not hide one.
+    """
+    rows, block = with_blocks(rows, key)
+    return rows.groupBy(*by, F.xxhash64(*block).alias("high"), F.hash(*block).alias("low")).agg(
+        F.count("*").alias("row_count"), F.bit_count(F.bit_or(DAYS)).alias("_keys")
+    )
 
 
 def without_single_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -4,7 +4,8 @@ Keys are matched null-safely, so a merge can be repeated even where a key column
 
 A caller who has counted the source can pass ``source_rows``. The keys of a small source are then
 broadcast, and the target is not shuffled. In every other case the join is a sort-merge: rate tables
-compress so well that their size on disk would tempt Spark to broadcast millions of rows.
+compress so well that their size on disk would tempt Spark to broadcast millions of rows. The side
+that only supplies keys is first reduced to a bitmap for each block of days.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.operators.day_blocks import BLOCK, DAYS, key_bitmaps, per_key, with_blocks, with_tile
+
 MOST_BROADCAST_ROWS = 100_000
 
 
@@ -44,24 +47,24 @@ def unseen(
 ) -> DataFrame:
     """The source's rows whose key the target lacks."""
     if not _are_few(source_rows):
-        return _join_on_key(source, target.hint("merge"), key, "left_anti")
+        return _join_on_key(source, target, key, "left_anti", None)
     # A target holds each key once, so there are no more matches than source rows.
     matches = touched(target, source, key, source_rows)
-    return _join_on_key(source, F.broadcast(matches), key, "left_anti")
+    return _join_on_key(source, matches, key, "left_anti", source_rows)
 
 
 def touched(
     target: DataFrame, source: DataFrame, key: Sequence[str], source_rows: int | None = None
 ) -> DataFrame:
     """The target's rows whose key the source has."""
-    return _join_on_key(target, _with_strategy(source, source_rows), key, "left_semi")
+    return _join_on_key(target, source, key, "left_semi", source_rows)
 
 
 def untouched(
     target: DataFrame, source: DataFrame, key: Sequence[str], source_rows: int | None = None
 ) -> DataFrame:
     """The target's rows whose key the source lacks."""
-    return _join_on_key(target, _with_strategy(source, source_rows), key, "left_anti")
+    return _join_on_key(target, source, key, "left_anti", source_rows)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -78,21 +81,25 @@ def _are_few(rows: int | None) -> bool:
     return rows is not None and rows <= MOST_BROADCAST_ROWS
 
 
-def _with_strategy(source: DataFrame, rows: int | None) -> DataFrame:
-    return source.hint("broadcast" if _are_few(rows) else "merge")
-
-
-def _join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _join_on_key(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, other_rows: int | None
+) -> DataFrame:
     if not key:
         raise ValueError("A merge needs at least one key column.")
-    same_key = " AND ".join(f"mine.`{name}` <=> theirs.`{name}`" for name in key)
-    return rows.alias("mine").join(other.alias("theirs"), F.expr(same_key), how)
+    same_key = []
+    if not _are_few(other_rows) and rows.select(*key).dtypes == other.select(*key).dtypes:
+        other = key_bitmaps(other, key)
+        rows, key = with_blocks(rows, key)
+        same_key.append(f"(mine.{DAYS} & theirs.{DAYS}) != 0")
+    same_key += [f"mine.`{name}` <=> theirs.`{name}`" for name in key]
+    other = other.hint("broadcast" if _are_few(other_rows) else "merge").alias("theirs")
+    return rows.alias("mine").join(other, F.expr(" AND ".join(same_key)), how).drop(BLOCK, DAYS)
 
 
 def _pick(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:
-    # An aggregate shrinks a hot key to one row in every task, before the shuffle.
-    rest = [name for name in rows.columns if name not in (*key, *order)]
-    picked = rows.groupBy(*key).agg(extreme(F.struct(*order, *rest)).alias("_row"))
-    return picked.select(*(name if name in key else f"_row.{name}" for name in rows.columns))
+    group = with_tile(rows, key)
+    rest = [name for name in rows.columns if name not in (*group, *order)]
+    picked = per_key(rows, key, extreme(F.struct(*order, *rest)).alias("_row"))
+    return picked.select(*(name if name in group else f"_row.{name}" for name in rows.columns))

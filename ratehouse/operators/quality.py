@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ratehouse.operators.day_blocks import per_key
+
 FAILURES_NAMED = 20
 
 
@@ -50,8 +52,9 @@ def count_keys(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFra
     nulls = (F.expr(f"count_if(`{name}` IS NULL) AS `null_{name}`") for name in rules.required)
     groups = list(dict.fromkeys((*by, *rules.key)))
     # A key column may itself be called row_count.
-    grouped = rows.groupBy(*(F.col(n).alias("_key") if n == "row_count" else n for n in groups))
-    return grouped.agg(F.expr("count(*) AS row_count"), *nulls)
+    if "row_count" in groups:
+        rows, groups[groups.index("row_count")] = rows.withColumn("_key", rows["row_count"]), "_key"
+    return per_key(rows, groups, F.expr("count(*) AS row_count"), *nulls)
 
 
 def summarize(
@@ -66,14 +69,15 @@ def summarize(
 
     ``verdict`` is the first that applies of ``empty``, ``wrong_row_count``, ``null_values``,
     ``duplicate_keys`` and ``ok``. Datasets listed in ``expected`` are reported even without rows.
-    ``extra`` aggregates are computed on the way.
+    ``extra`` aggregates are computed on the way. A row with a ``_keys`` stands for so many keys.
     """
     if expected is not None:
         key_counts = key_counts.unionByName(expected, allowMissingColumns=True)
     nulls = [f"`null_{name}`" for name in rules.required]
+    keys = "_keys" if "_keys" in key_counts.columns else 1
     report = key_counts.groupBy(*by).agg(
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", *nulls)),
-        F.expr(f"count_if({bool(rules.key)} AND row_count > 1) AS duplicate_key_count"),
+        F.expr(f"count_if({bool(rules.key)} AND row_count > {keys}) AS duplicate_key_count"),
         *extra,
     )
     expected_rows = "row_count" if rules.expected_rows is None else int(rules.expected_rows)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.operators.day_blocks import in_tiles
 from ratehouse.operators.merge import first_per_key
 from ratehouse.operators.skew import salted_join
 from ratehouse.plans.config import Config
@@ -56,5 +57,6 @@ def bronze_rows(checked: DataFrame, stamp: datetime) -> DataFrame:
 def merge_record_batch(warehouse: Warehouse, records: DataFrame, batch: int) -> StoredTable:
     """Insert the unseen keys of records that were read elsewhere, marked with their batch."""
     table = warehouse.table(BATCHED_BRONZE)
-    table.stage_insert(as_bronze(records).withColumn("batch", F.lit(batch))).publish()
+    rows = as_bronze(in_tiles(records, RECORD_KEY))
+    table.stage_insert(rows.withColumn("batch", F.lit(batch))).publish()
     return table

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators import quality
-from ratehouse.operators.audit import key_hashes
+from ratehouse.operators.audit import HASHED_KEY, count_hashed_keys
 from ratehouse.plans.config import Config
 from ratehouse.plans.tables import LAYERS
 from ratehouse.scratch import checkpoint
@@ -23,7 +23,6 @@ log = logging.getLogger(__name__)
 DATASETS_LOGGED = 50
 _DATASET = ("layer", "dataset")
 _COUNTS = ("row_count", "duplicate_key_count")
-_HASHED_KEY = quality.Rules(key=("high", "low"))
 
 
 @dataclass(frozen=True)
@@ -84,7 +83,7 @@ def report_layers(
     def audit_of(key_counts: DataFrame) -> Audit:
         absent = F.col("layer").isin(list(missing))
         datasets = checkpoint(
-            quality.summarize(key_counts, _HASHED_KEY, _DATASET, expected=expected).select(
+            quality.summarize(key_counts, HASHED_KEY, _DATASET, expected=expected).select(
                 *_DATASET,
                 *(F.when(~absent, F.col(name)).alias(name) for name in _COUNTS),
                 F.when(absent, "missing_table").otherwise(F.col("verdict")).alias("status"),
@@ -93,8 +92,8 @@ def report_layers(
         return Audit(_totals(datasets, layers), datasets, list(missing.values()))
 
     # If the cheaper hashes of the keys never repeat, no key does.
-    hashed = (_labelled(t).select(*_DATASET, *key_hashes(t.spec.key)) for t in tables)
-    audit = audit_of(quality.count_keys(reduce(DataFrame.union, hashed), _HASHED_KEY, _DATASET))
+    hashed = (count_hashed_keys(_labelled(t), t.spec.key, _DATASET) for t in tables)
+    audit = audit_of(reduce(DataFrame.union, hashed))
     if any(total.duplicate_key_count for total in audit.totals.values()):
         audit = audit_of(reduce(DataFrame.union, map(_exact_key_counts, tables)))
     _log(audit)

@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later joins know the true size."""
     spark = rows.sparkSession
     path = f"{new_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

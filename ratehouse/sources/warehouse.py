@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from ratehouse.operators import merge
 from ratehouse.operators.audit import require_unique_keys
+from ratehouse.operators.day_blocks import TILE
 from ratehouse.sources.filesystem import Location
 
 # What a catalog, schema or table may be called. These names reach SQL text.
@@ -164,6 +165,7 @@ class StoredTable:
         self.name = warehouse.qualified(spec.name)
         self._spark = warehouse.spark
         self._schema = StructType.fromDDL(spec.columns)
+        self.columns = self._schema.names
         self._data = warehouse.root / f"{spec.name}/{DATA}"
         self._pointer = warehouse.root / f"{spec.name}/{POINTER}"
         self._partition = F.expr(f"coalesce(int({spec.partition}), 0) AS part")
@@ -247,12 +249,13 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return their folders, one per partition."""
-        write = uuid.uuid4().hex
+        write, is_by_month = uuid.uuid4().hex, TILE in rows.columns
         rows = rows.select(*self._schema.names).to(self._schema).select("*", self._partition)
         if self.spec.partition != TableSpec.partition:
             # Otherwise every task would write a file into every partition.
-            rows = rows.hint("rebalance", "part")
-        rows.write.partitionBy("part").parquet(f"{self._data}/{write}")
+            rows = rows if is_by_month else rows.hint("rebalance", "part")
+            rows = rows.sortWithinPartitions("part", *self.spec.key)
+        rows.write.partitionBy("part").parquet(f"{self._data}/{write}", compression="zstd")
         return [f"{write}/{partition}" for partition in (self._data / write).names()]
 
     def _audited(self, change: StagedChange) -> StagedChange:
