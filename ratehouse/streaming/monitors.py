@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import MICROS_PER_DAY, utc_day
 from ratehouse.operators import merge
+from ratehouse.operators.day_blocks import per_key
 from ratehouse.plans.catalog import with_label
 from ratehouse.plans.records import ARRIVAL, IS_VALID, valid_records, with_types
 from ratehouse.plans.tables import BY_MONTH, BY_SERIES, OBSERVATION_KEY, month_partition
@@ -105,8 +106,9 @@ class RevisionAlerts(StreamJob):
         self.alerts = warehouse.table(REVISION_ALERTS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        # A single record is its own latest, and need not travel twice.
         records = valid_records(rows).selectExpr(
-            *OBSERVATION_KEY, f"{ARRIVAL} AS earliest", f"{ARRIVAL} AS latest"
+            *OBSERVATION_KEY, f"{ARRIVAL} AS earliest", f"cast(NULL AS {_RECORD}) AS latest"
         )
         fold = fold_batch(self.ends, batch, records, self._combine)
         changed = fold.rows, OBSERVATION_KEY, fold.size
@@ -124,9 +126,8 @@ class RevisionAlerts(StreamJob):
 
     @staticmethod
     def _combine(ends: DataFrame) -> DataFrame:
-        return ends.groupBy(*OBSERVATION_KEY).agg(
-            F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
-        )
+        latest = F.max(F.coalesce("latest", "earliest")).alias("latest")
+        return per_key(ends, OBSERVATION_KEY, F.min("earliest").alias("earliest"), latest)
 
 
 class SilentSeries(StreamJob):

@@ -65,7 +65,7 @@ def replay(job: StreamJob, rows: DataFrame, instalments: int = 3) -> None:
     folder = Location(spark, new_folder(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
     dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(*rows.columns), instalments))
-    dealt.write.partitionBy("instalment").parquet(str(waiting))
+    dealt.write.partitionBy("instalment").parquet(str(waiting), compression="zstd")
 
     inbox.make_folder()
     stream = read_inbox(spark, str(inbox), job.source)

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ratehouse.operators import merge
-from ratehouse.scratch import checkpoint
+from ratehouse.operators.day_blocks import in_tiles
+from ratehouse.scratch import materialize
 from ratehouse.sources.warehouse import StagedChange, StoredTable
 
 
@@ -24,7 +25,7 @@ class Batch:
 
 @dataclass(frozen=True)
 class Fold:
-    """A batch reduced to one row per key, and how many of those fall in each partition."""
+    """A batch in the columns of its table, and how many of its rows fall in each partition."""
 
     rows: DataFrame
     partitions: dict[int, int]
@@ -48,14 +49,21 @@ def fold_batch(
 ) -> Fold:
     """Merge a batch's rows into a table. Other partitions are neither read nor written.
 
-    ``combine`` reduces rows that agree in ``by``, by default the table's key: first those of the
-    batch, and then these with the stored ones.
+    ``combine`` reduces rows that agree in ``by``, by default the table's key. A batch that has the
+    table's columns is reduced together with the stored rows; any other is first reduced alone.
     """
-    rows = checkpoint(combine(rows))
+    is_reduced = set(rows.columns) != set(table.columns)
+    rows = materialize(combine(rows) if is_reduced else rows)
     fold = Fold(rows, table.partitions_of(rows))
+    key = by or table.spec.key
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return combine(in_tiles(rows, key) if fold.size > merge.MOST_BROADCAST_ROWS else rows)
+
     if stored := table.snapshot().folders_in(fold.partitions):
-        key = by or table.spec.key
-        rows = merge.fold(table.read_folders(stored), rows, key, combine, fold.size)
+        rows = merge.fold(table.read_folders(stored), rows, key, reduced, fold.size)
+    elif not is_reduced:
+        rows = reduced(rows)
     _publish_once(table, batch, lambda: table.stage_replace(rows, fold.partitions))
     return fold
 

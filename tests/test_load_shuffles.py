@@ -34,3 +34,7 @@ def shuffles(plans, step):
 
 def test_a_record_batch_is_reduced_and_stored_in_one_shuffle(plans_of):
     assert shuffles(plans_of("bronze_insert_only_merge"), "min(struct(") == {1}
+
+
+def test_first_and_latest_records_are_folded_in_one_shuffle(plans_of):
+    assert shuffles(plans_of("stream_revision_alerts"), "min(earliest") == {1}
