@@ -19,7 +19,7 @@ from ratehouse.plans.uploads import (
     refused_uploads,
     sound_records,
 )
-from ratehouse.scratch import checkpoint, materialize
+from ratehouse.scratch import materialize
 from ratehouse.sources.raw_folders import read_raw_folders
 from ratehouse.sources.warehouse import StoredTable, Warehouse
 
@@ -32,7 +32,7 @@ def load_bronze(spark: SparkSession, config: Config, uploads: DataFrame | None =
     warehouse = config.warehouse(spark)
     if uploads is None:
         uploads = read_raw_folders(spark, config.raw_folders, config.series)
-    checked = checkpoint(check_uploads(uploads))
+    checked = materialize(check_uploads(uploads))
     refusals = record_refusals(warehouse, BRONZE.name, refused_uploads(checked), config.strict)
     stamp = now()
     change = warehouse.table(BRONZE).stage_insert(bronze_rows(checked, stamp))

@@ -192,11 +192,14 @@ class StoredTable:
     def stage_insert(self, source: DataFrame) -> StagedChange:
         """Add the rows whose key is not stored, or all rows if the table has no key."""
         base = self.snapshot()
-        accepted = offered = self._write(source)
-        touched = base.folders_in(_partitions(offered))
-        if touched and self.spec.key:
-            stored, source = self.read_folders(touched), self.read_folders(offered)
-            accepted = self._write(merge.unseen(stored, source, self.spec.key, source.count()))
+        if base.folders and self.spec.key:
+            # These files are only compared and counted, so their rows need no shuffle.
+            offered = self._write(source, by_partition=False)
+            sizes = self.partitions_of(source := self.read_folders(offered))
+            stored = self.read_folders(base.folders_in(sizes))
+            accepted = self._write(merge.unseen(stored, source, self.spec.key, sum(sizes.values())))
+        else:
+            accepted = offered = self._write(source)
         return self._audited(StagedChange(self, base, offered, accepted, replaced=[]))
 
     def stage_upsert(self, source: DataFrame, removed: DataFrame | None = None) -> StagedChange:
@@ -247,11 +250,12 @@ class StoredTable:
         verb = "ALTER" if self._spark.catalog.tableExists(self.name) else "CREATE"
         self._spark.sql(f"{verb} VIEW {self.name} AS {query}")
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, *, by_partition: bool = True) -> list[str]:
         """Write rows where no reader looks yet, and return their folders, one per partition."""
         write, is_by_month = uuid.uuid4().hex, TILE in rows.columns
-        rows = rows.select(*self._schema.names).to(self._schema).select("*", self._partition)
-        if self.spec.partition != TableSpec.partition:
+        part = self._partition if by_partition else F.lit(0).alias("part")
+        rows = rows.select(*self.columns).to(self._schema).select("*", part)
+        if by_partition and self.spec.partition != TableSpec.partition:
             # Otherwise every task would write a file into every partition.
             rows = rows if is_by_month else rows.hint("rebalance", "part")
             rows = rows.sortWithinPartitions("part", *self.spec.key)

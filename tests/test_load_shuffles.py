@@ -38,3 +38,10 @@ def test_a_record_batch_is_reduced_and_stored_in_one_shuffle(plans_of):
 
 def test_first_and_latest_records_are_folded_in_one_shuffle(plans_of):
     assert shuffles(plans_of("stream_revision_alerts"), "min(earliest") == {1}
+
+
+def test_only_a_first_load_shuffles_file_records_before_comparing_them(plans_of):
+    *writes, _ = plans_of("backfill_in_place")
+    first, second = (plan for plan in writes if "inline(records" in plan)
+    assert "Exchange " in first and "Exchange " not in second
+    assert "ExistingRDD" not in first + second
