@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators import quality
-from ratehouse.operators.merge import last_per_key
+from ratehouse.operators.merge import last_per_key, touched
 from ratehouse.operators.skew import salted_join
 from ratehouse.plans.config import Config
 from ratehouse.plans.loads import Load, now, past_refusals, record_refusals
@@ -50,8 +50,8 @@ def stage_silver(
         new = bronze.where(is_new)
         same_months = stored.read(stored.partitions_of(new)) if stored else bronze
         # A valid date has one spelling, so old records of the same date are found by their text.
-        dates = new.select("series_name", "data").distinct()
-        rivals = salted_join(same_months.where(~is_new), dates, dates.columns, "left_semi")
+        dates = new.select("series_name", "data").dropna()
+        rivals = touched(same_months.where(~is_new), dates, dates.columns, dates.count())
         records = new.unionByName(rivals)
     if config.series:
         records = records.where(F.col("series_name").isin(*config.series))

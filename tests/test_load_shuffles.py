@@ -45,3 +45,7 @@ def test_only_a_first_load_shuffles_file_records_before_comparing_them(plans_of)
     first, second = (plan for plan in writes if "inline(records" in plan)
     assert "Exchange " in first and "Exchange " not in second
     assert "ExistingRDD" not in first + second
+
+
+def test_older_records_of_new_dates_are_found_by_bitmap(plans_of):
+    assert any("LeftSemi, NOT ((_days" in plan for plan in plans_of("silver_incremental_load"))
