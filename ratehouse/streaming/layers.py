@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.operators.day_blocks import per_key
 from ratehouse.operators.merge import last_per_key
 from ratehouse.plans.bronze import bronze_rows
 from ratehouse.plans.gold import refresh_gold
@@ -93,11 +94,10 @@ class SilverUpsert(StreamJob):
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*OBSERVATION_KEY)
-            .agg(F.max(F.struct(*_NEWEST)).alias("newest"), F.sum("record_count").alias("records"))
-            .selectExpr(*OBSERVATION_KEY, "newest.*", "records AS record_count")
-        )
+        newest = F.max(F.struct(*_NEWEST)).alias("newest")
+        records = F.sum("record_count").alias("record_count")
+        reduced = per_key(rows, OBSERVATION_KEY, newest, records)
+        return reduced.selectExpr("* EXCEPT (newest)", "newest.*")
 
 
 class GoldRefresh(StreamJob):

@@ -49,3 +49,7 @@ def test_only_a_first_load_shuffles_file_records_before_comparing_them(plans_of)
 
 def test_older_records_of_new_dates_are_found_by_bitmap(plans_of):
     assert any("LeftSemi, NOT ((_days" in plan for plan in plans_of("silver_incremental_load"))
+
+
+def test_newest_records_are_folded_in_one_shuffle(plans_of):
+    assert shuffles(plans_of("stream_silver_upsert"), "sum(record_count") == {1}
