@@ -6,9 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ratehouse.operators import quality
-from ratehouse.operators.day_blocks import DAYS, with_blocks
-from ratehouse.operators.skew import salted_join
+from ratehouse.operators import merge, quality
+from ratehouse.operators.day_blocks import DAYS, per_key, with_blocks
 from ratehouse.scratch import checkpoint, materialize
 
 HASHED_KEY = quality.Rules(key=("high", "low"))
@@ -85,10 +84,7 @@ def count_hashed_keys(rows: DataFrame, key: Sequence[str], by: Sequence[str] = (
 
 
 def without_single_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows left after a cheap pass, by hash, has ruled out keys that occur only once.
-
-    Every row of a repeated key stays. So may, rarely, one whose key only shares a hash.
-    """
-    hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-    return salted_join(hashed, repeated, ["_hash"], "left_semi").drop("_hash")
+    """The rows left after a pass over the keys alone has ruled out those that occur only once."""
+    counts = per_key(rows, key, F.count("*").alias("_rows"))
+    repeated = materialize(counts.where("_rows > 1").select(*key))
+    return merge.touched(rows, repeated, key, repeated.count())

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import month_start, utc_day
 from ratehouse.operators.audit import audit_table, combine_audits, without_single_keys
+from ratehouse.operators.day_blocks import TILE, in_tiles, with_tile
 from ratehouse.plans.tables import OBSERVATION_KEY, RECORD_KEY
+from ratehouse.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -27,20 +29,27 @@ def repeated_keys(records: DataFrame) -> DataFrame:
     That is ``conflict`` for two values in one delivery, ``replaced`` for a value that changed
     between deliveries, ``redelivered`` for the same value delivered again, else ``repeated``.
     """
+    rows = in_tiles(materialize(without_single_keys(records, RECORD_KEY)), RECORD_KEY)
+    key = with_tile(rows, RECORD_KEY)
+    # Counting the first of each kind needs no copy of the rows, as two distinct counts would.
+    firsts = {
+        f"new_{name}": F.row_number().over(Window.partitionBy(*key, name).orderBy(other)) == 1
+        for name, other in (("valor", "ingested_at"), ("ingested_at", "valor"))
+    }
     return (
-        without_single_keys(records, RECORD_KEY)
-        .groupBy(*RECORD_KEY, "ingested_at", "valor")
+        rows.groupBy(*key, "ingested_at", "valor")
         .agg(F.expr("count(*) AS copies"))
-        .groupBy(*RECORD_KEY)
+        .withColumns(firsts)
+        .groupBy(*key)
         .agg(
             F.expr("sum(copies) AS row_count"),
-            F.expr("count(DISTINCT ingested_at) AS delivery_count"),
-            F.expr("count(DISTINCT valor) + max(int(valor IS NULL)) AS value_count"),
+            F.expr("count_if(new_ingested_at) AS delivery_count"),
+            F.expr("count_if(new_valor) AS value_count"),
             F.expr("min(ingested_at) AS first_ingested_at"),
             F.expr("max(ingested_at) AS last_ingested_at"),
             F.expr("count(*) AS variants"),
         )
-        .where("row_count > 1")
+        .drop(TILE)
         .selectExpr(
             "* EXCEPT (variants)",
             """CASE WHEN variants > delivery_count THEN 'conflict'

@@ -53,3 +53,8 @@ def test_older_records_of_new_dates_are_found_by_bitmap(plans_of):
 
 def test_newest_records_are_folded_in_one_shuffle(plans_of):
     assert shuffles(plans_of("stream_silver_upsert"), "sum(record_count") == {1}
+
+
+def test_repeated_keys_are_described_in_one_shuffle_without_copies(plans_of):
+    *_, result = plans_of("duplicate_key_details")
+    assert result.count("Exchange ") == 1 and "Expand" not in result
