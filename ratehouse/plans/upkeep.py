@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.parsing import DATE_FORMAT
+from ratehouse.operators.day_blocks import per_key
 from ratehouse.operators.skew import salted_join
 from ratehouse.plans.records import IS_VALID, with_types
 from ratehouse.plans.tables import ARCHIVED_RECORDS, COMPACTED_RECORDS, OBSERVATION_KEY, RECORD_KEY
@@ -51,10 +52,9 @@ def compaction_plan(records: DataFrame) -> DataFrame:
         F.expr("max(ingested_at) AS last_ingested_at"),
         F.expr(f"bool_and({IS_VALID}) AS all_valid"),
     )
+    newest = F.expr("max(struct(ingested_at, source_file)).source_file AS source_file")
     suppliers = (
-        typed.where(IS_VALID)
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.expr("max(struct(ingested_at, source_file)).source_file AS source_file"))
+        per_key(typed.where(IS_VALID), OBSERVATION_KEY, newest)
         .groupBy(*FILE_KEY)
         .agg(F.expr("count(*) AS dates"))
     )

@@ -58,3 +58,7 @@ def test_newest_records_are_folded_in_one_shuffle(plans_of):
 def test_repeated_keys_are_described_in_one_shuffle_without_copies(plans_of):
     *_, result = plans_of("duplicate_key_details")
     assert result.count("Exchange ") == 1 and "Expand" not in result
+
+
+def test_the_suppliers_of_current_values_are_found_in_tiles(plans_of):
+    assert any("hashpartitioning(_tile" in plan for plan in plans_of("bronze_compaction"))
