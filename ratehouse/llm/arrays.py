@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 # Array work takes some tens of bytes of memory for every byte of text.
 SLICE_BYTES = 1 << 20
+# So many 64-bit values and their temporaries stay in a processor's cache from step to step.
+CACHED_VALUES = 1 << 14
 
 
 def offsets_of(lengths) -> np.ndarray:
@@ -63,12 +65,32 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of equally long columns of unsigned integers."""
-    hashes = np.uint64(0x9E3779B97F4A7C15)
-    for column in columns:
-        hashes = mix(hashes + column)
+    columns = list(columns)
+    hashes = np.full(np.shape(columns[0]), 0x9E3779B97F4A7C15, np.uint64)
+    for start in range(0, len(hashes), CACHED_VALUES):
+        rows = slice(start, start + CACHED_VALUES)
+        for column in columns:
+            hashes[rows] = mix(hashes[rows] + column[rows])
     return hashes
 
 
+def hash_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of 64-bit hashes, and the hashes in it.
+
+    Sorting values is much faster than sorting positions, so the positions ride in the low bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= low
+    ordered = hashes.take(order := order.view(np.int64))
+    if (ordered[1:] < ordered[:-1]).any():
+        again = np.argsort(ordered, kind="stable")
+        return order.take(again), ordered.take(again)
+    return order, ordered
+
+
 def bounded_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut rows into consecutive slices within ``budget``; a larger row gets a slice of its own."""
     offsets = offsets_of(sizes)

@@ -95,13 +95,16 @@ def _shard_arrays(keys: np.ndarray, counts: np.ndarray, whole_keys: bool) -> tup
     slots = 1 << (len(keys) // KEYS_PER_SLOT).bit_length()
     slot = _slot(keys, slots)
     stored = keys if whole_keys else keys.astype(np.uint32)
-    order = np.lexsort((stored, slot)) if whole_keys else np.argsort(slot << 32 | stored)
+    if whole_keys:
+        order = np.lexsort((stored, slot))
+    else:
+        spare_bits = 33 - slots.bit_length()
+        order, _ = arrays.hash_order((slot << 32 | stored).view(np.uint64) << spare_bits)
     kinds = pa.array(arrays.hash_columns(narrowed(counts.T))).dictionary_encode()
     codes = kinds.indices.to_numpy()
-    palette = np.zeros((len(kinds.dictionary), counts.shape[1]), np.int64)
-    palette[codes] = counts
+    palette = counts[arrays.run_starts(np.maximum.accumulate(codes))].astype(np.int64)
     directory = arrays.offsets_of(np.bincount(slot, minlength=slots)).astype(np.int32)
-    return directory, stored[order], narrowed(codes[order]), palette.ravel()
+    return directory, stored.take(order), narrowed(codes).take(order), palette.ravel()
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:

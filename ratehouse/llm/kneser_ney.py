@@ -231,19 +231,20 @@ def _scores(facts: _Facts, tables: dict[str, CountTable], texts: pa.Array) -> pa
     hashes, numbers = _numbered(words)
     stream = _token_stream(words, numbers, facts.order)
     ids, grams = _token_ids(tables["words"], hashes), _ngrams(stream, stream != START, facts.order)
+    numbered = ids.take(grams)
 
-    def look_up(kind: str, part: np.ndarray) -> np.ndarray:
-        table = tables[f"{kind}{len(part)}"]
-        if len(part) == 1:
-            return table.look_up(ids[None]).take(part[0], axis=1)
-        return table.look_up(ids.take(part))
+    def look_up(kind: str, part: slice) -> np.ndarray:
+        table = tables[f"{kind}{len(grams[part])}"]
+        if table.length == 1:
+            return table.look_up(ids[None]).take(grams[part][0], axis=1)
+        return table.look_up(numbered[part])
 
     total, size, ones, twos = (facts.summaries["grams1"][name] for name in _SUMMARY[:4])
     no_context = np.array([[total], [ones], [twos], [size - ones - twos]])
     probability = 1 / (facts.distinct_tokens + 1)
     for n in range(1, facts.order + 1):
-        discounts, (count,) = facts.discounts(n), look_up("grams", grams[-n:])
-        total, *followers = look_up("contexts", grams[-n:-1]) if n > 1 else no_context
+        discounts, (count,) = facts.discounts(n), look_up("grams", slice(-n, None))
+        total, *followers = look_up("contexts", slice(-n, -1)) if n > 1 else no_context
         set_aside = sum(discount * many for discount, many in zip(discounts[1:], followers))
         mass = count - discounts[np.minimum(count, 3)] + set_aside * probability
         probability = np.where(total > 0, mass / np.maximum(total, 1), probability)

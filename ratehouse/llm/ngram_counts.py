@@ -102,7 +102,9 @@ class CountTable:
     def _find(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Per file, which of the n-grams it holds, in which of its shards and where in those."""
         keys = arrays.hash_columns(grams)
-        files, shards = np.divmod(self._shards(keys, grams), np.uint16(self.shards_per_file))
+        shards, per_file = self._shards(keys, grams), np.uint16(self.shards_per_file)
+        files = shards // per_file
+        shards = shards - files * per_file
         for file, rows in _grouped(files):
             if file not in self._mapped:
                 self._mapped[file] = ShardFile(self.file_uri(file), self.width)
@@ -111,9 +113,15 @@ class CountTable:
             yield file, rows.take(found), within.take(found), positions
 
     def _shards(self, keys: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        within_wave = (keys * np.uint64(0x9E3779B97F4A7C15) >> 32) * self.shards_per_wave >> 32
-        wave = grams[self.wave_row] % self.waves
-        return narrowed(wave * np.uint64(self.shards_per_wave) + within_wave)
+        shards = np.empty(len(keys), np.min_scalar_type(self.shards_per_wave * self.waves - 1))
+        for start in range(0, len(keys), arrays.CACHED_VALUES):
+            rows = slice(start, start + arrays.CACHED_VALUES)
+            within = (keys[rows] * np.uint64(0x9E3779B97F4A7C15) >> 32) * self.shards_per_wave >> 32
+            # NumPy divides by a constant several times faster than it takes a remainder.
+            word = grams[self.wave_row, rows]
+            wave = word - word // self.waves * self.waves
+            shards[rows] = wave * np.uint64(self.shards_per_wave) + within
+        return shards
 
 
 class _Run(NamedTuple):
@@ -180,18 +188,17 @@ def _shard_totals(table: CountTable, runs: Iterator[_Run]) -> tuple[np.ndarray,
 def _grouped(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct number with its positions."""
     order = np.argsort(numbers, kind="stable")
-    starts = arrays.run_starts(numbers[order])
+    starts = arrays.run_starts(numbers.take(order))
     return zip(numbers[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams' hashes, the n-grams themselves and the sums of their counts."""
-    keys = arrays.hash_columns(grams)
-    order = np.argsort(keys)
-    starts = arrays.run_starts(keys.take(order))
+    order, keys = arrays.hash_order(arrays.hash_columns(grams))
+    starts = arrays.run_starts(keys)
     bounds, firsts = np.append(starts, len(keys)), order.take(starts)
     sums = [narrowed(np.diff(arrays.offsets_of(row.take(order)).take(bounds))) for row in counts]
-    return keys.take(firsts), grams.take(firsts, axis=1), np.stack(sums)
+    return keys.take(starts), grams.take(firsts, axis=1), np.stack(sums)
 
 
 def _packed(grams: np.ndarray, counts: np.ndarray) -> bytes:

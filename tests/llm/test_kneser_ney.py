@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ratehouse.llm import kneser_ney, ngram_counts, task_files
+from ratehouse.llm import arrays, kneser_ney, ngram_counts, task_files
 from ratehouse.llm.hash_arrays import ShardFile, writing_shards
 from ratehouse.llm.kneser_ney import LanguageModel, train_language_model
 from tests.llm.corpus import WORDS, documents, odd_rows, words_of
@@ -141,3 +141,12 @@ def test_files_grow_before_their_number_does(needed):
     files, left_over = divmod(table.shards_per_wave, table.shards_per_file)
     assert table.shards_per_wave >= needed and left_over == 0
     assert files <= max(64, math.ceil(needed / 256))
+
+
+@pytest.mark.parametrize("bits", [3, 20, 64])
+@pytest.mark.parametrize("size", [0, 1, 40_000])
+def test_hashes_are_ordered_exactly_even_if_only_their_low_bits_differ(bits, size):
+    hashes = np.random.default_rng(0).integers(0, 1 << bits, size, np.uint64)
+    order, ordered = arrays.hash_order(hashes)
+    assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
+    assert ordered.tolist() == sorted(hashes.tolist())
