@@ -170,6 +170,21 @@ def test_short_runs_of_a_common_word_do_not_all_meet_each_other(spark, monkeypat
     assert len(met) < 4 * len(rows)
 
 
+def test_no_part_of_a_source_is_fetched_twice_for_one_text(spark, monkeypatch):
+    lines = [prose(f"line {i}", 12) for i in range(30)]
+    rows = [(1, " ".join(lines)), (2, " ".join(reversed(lines)))]
+    fetched, write_table = [], frames.write_table
+
+    def write_and_note(rows, path):
+        if "more" in (stored := write_table(rows, path)).columns:
+            fetched.append(sum(row.hi - row.lo for row in stored.collect()))
+        return stored
+
+    monkeypatch.setattr(frames, "write_table", write_and_note)
+    assert texts_left(spark, rows) == dict(rows)
+    assert 0 < max(fetched) <= len(rows[0][1].encode()) + fuzzy_passages.MARGIN_BYTES
+
+
 def test_no_documents(spark):
     assert passage_report(documents(spark, [])).count() == 0
 
