@@ -10,6 +10,7 @@ from ratehouse.llm import frames, fuzzy_passages
 from ratehouse.llm.chaining import chains
 from ratehouse.llm.fuzzy_passages import drop_repeated_passages, passage_report
 from tests.llm.corpus import CLASHING, documents, edited, odd_rows, prose, unordered
+from tests.support import session_settings
 
 PASSAGE = prose("passage", 120)
 
@@ -185,6 +186,22 @@ def test_no_part_of_a_source_is_fetched_twice_for_one_text(spark, monkeypatch):
     assert 0 < max(fetched) <= len(rows[0][1].encode()) + fuzzy_passages.MARGIN_BYTES
 
 
+def test_packed_matches_do_not_multiply_with_the_shuffle_partitions(spark, monkeypatch):
+    packed, write_table = {8: 0, 64: 0}, frames.write_table
+
+    def write_and_count(rows, path):
+        if "records" in (stored := write_table(rows, path)).columns:
+            packed[partitions] += stored.count()
+        return stored
+
+    monkeypatch.setattr(frames, "write_table", write_and_count)
+    monkeypatch.setattr(fuzzy_passages, "WAVE_BYTES", 1)
+    for partitions in packed:
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            assert texts_left(spark, ROWS[:2])[2] == without_passage(2)
+    assert 0 < packed[64] == packed[8] <= 3 * spark.sparkContext.defaultParallelism
+
+
 def test_no_documents(spark):
     assert passage_report(documents(spark, [])).count() == 0
 
