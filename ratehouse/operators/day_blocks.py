@@ -6,7 +6,7 @@ compress well, and the keys of a whole block fit one row, with a bit for each da
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.operators.skew import is_small
@@ -44,6 +44,35 @@ def key_bitmaps(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return keys.groupBy(*block).agg(F.bit_or(DAYS).alias(DAYS))
 
 
+def unmatched_blocks(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The :func:`key_bitmaps` of the keys that ``rows`` has and ``other`` lacks."""
+    (mine, block), (theirs, _) = with_blocks(rows, key), with_blocks(other, key)
+    mine = mine.select(*block, DAYS, F.expr("0L AS _taken"))
+    both = mine.union(theirs.select(*block, F.expr("0L"), DAYS))
+    left = F.expr(f"bit_or({DAYS}) & ~bit_or(_taken) AS {DAYS}")
+    return both.groupBy(*block).agg(left).where(f"{DAYS} != 0")
+
+
+def marked_rows(
+    rows: DataFrame, bitmaps: DataFrame, key: Sequence[str], within: str, most_rows: int
+) -> DataFrame:
+    """The rows whose key has its bit set in ``bitmaps``, in tiles.
+
+    A tile stays ``within`` one value of that key column, which has up to ``most_rows`` rows. The
+    bitmaps travel with the rows, since a join would scatter each month over all tasks.
+    """
+    rows, block = with_blocks(rows, key)
+    both = rows.unionByName(bitmaps.withColumnRenamed(DAYS, "_marks"), allowMissingColumns=True)
+    piece = F.pmod(F.xxhash64(*block), most_rows // ROWS_PER_TILE + 1)
+    return (
+        both.withColumn(TILE, F.hash(within, piece))
+        .repartition(TILE)
+        .withColumn("_marks", F.bit_or("_marks").over(Window.partitionBy(*block, TILE)))
+        .where(f"({DAYS} & _marks) != 0")
+        .drop(BLOCK, DAYS, "_marks")
+    )
+
+
 def in_tiles(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows shuffled by a new column ``TILE``, which joins some blocks of the same month.
 

@@ -24,7 +24,8 @@ from pyspark.sql.types import StructType
 
 from ratehouse.operators import merge
 from ratehouse.operators.audit import require_unique_keys
-from ratehouse.operators.day_blocks import TILE
+from ratehouse.operators.day_blocks import TILE, marked_rows, unmatched_blocks
+from ratehouse.scratch import materialize
 from ratehouse.sources.filesystem import Location
 
 # What a catalog, schema or table may be called. These names reach SQL text.
@@ -197,7 +198,10 @@ class StoredTable:
             offered = self._write(source, by_partition=False)
             sizes = self.partitions_of(source := self.read_folders(offered))
             stored = self.read_folders(base.folders_in(sizes))
-            accepted = self._write(merge.unseen(stored, source, self.spec.key, sum(sizes.values())))
+            if (size := sum(sizes.values())) > merge.MOST_BROADCAST_ROWS:
+                accepted = self._write_unmatched(source, stored, sizes)
+            else:
+                accepted = self._write(merge.unseen(stored, source, self.spec.key, size))
         else:
             accepted = offered = self._write(source)
         return self._audited(StagedChange(self, base, offered, accepted, replaced=[]))
@@ -262,6 +266,22 @@ class StoredTable:
         rows.write.partitionBy("part").parquet(f"{self._data}/{write}", compression="zstd")
         return [f"{write}/{partition}" for partition in (self._data / write).names()]
 
+    def _write_unmatched(
+        self, rows: DataFrame, other: DataFrame, sizes: Mapping[int, int] | None = None
+    ) -> list[str]:
+        """Write the rows whose key ``other`` lacks. ``sizes`` are their :meth:`partitions_of`.
+
+        Keys are compared first, so rows are shuffled once, and only in partitions that have a gain.
+        """
+        key = ["part", *self.spec.key]
+        rows, other = (side.select("*", self._partition) for side in (rows, other))
+        unmatched = materialize(unmatched_blocks(rows, other, key))
+        if not (due := [row.part for row in unmatched.select("part").distinct().collect()]):
+            return []
+        rows = rows.where(F.col("part").isin(due))
+        most_rows = max((sizes or self.partitions_of(rows)).values())
+        return self._write(marked_rows(rows, unmatched, key, "part", most_rows))
+
     def _audited(self, change: StagedChange) -> StagedChange:
         """Check the key on the files of every partition that gains rows."""
         if self.spec.key and change.accepted:

@@ -62,3 +62,9 @@ def test_repeated_keys_are_described_in_one_shuffle_without_copies(plans_of):
 
 def test_the_suppliers_of_current_values_are_found_in_tiles(plans_of):
     assert any("hashpartitioning(_tile" in plan for plan in plans_of("bronze_compaction"))
+
+
+def test_a_restart_moves_no_record_that_bronze_has_already(plans_of):
+    plans = plans_of("workflow_restart")
+    inserts = [plan for plan in plans if "valor" in plan and "_days" in plan]
+    assert [plan.count("Exchange ") for plan in inserts] == [1]
