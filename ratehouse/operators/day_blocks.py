@@ -25,7 +25,7 @@ def with_blocks(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[st
 
     Keys are equal exactly if their blocks and bits are. A key without a date is a block of its own.
     """
-    if (day := _date_column(rows, key)) is None:
+    if (day := date_column(rows, key)) is None:
         return rows.withColumn(DAYS, F.expr("1L")), list(key)
     if (day, "date") in rows.dtypes:
         block, bit = f"trunc(`{day}`, 'month')", f"coalesce(day(`{day}`), 0)"
@@ -80,7 +80,7 @@ def in_tiles(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     stay as they are. So do rows with a block too large for one task, since a plain aggregate
     shrinks a hot key before its shuffle.
     """
-    if TILE in rows.columns or _date_column(rows, key) is None or is_small(rows):
+    if TILE in rows.columns or date_column(rows, key) is None or is_small(rows):
         return rows
     fraction = min(1.0, _SAMPLED_PER_BLOCK / MOST_ROWS_PER_BLOCK)
     sample, block = with_blocks(rows.select(*key).sample(fraction, seed=0), key)
@@ -106,6 +106,7 @@ def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFra
     return result if tiled is rows else result.drop(TILE)
 
 
-def _date_column(rows: DataFrame, key: Sequence[str]) -> str | None:
+def date_column(rows: DataFrame, key: Sequence[str]) -> str | None:
+    """The column of the key by which it is taken in blocks, if it has one."""
     dates = (c for c, kind in rows.dtypes if kind == "date" or (c, kind) == (DATE_TEXT, "string"))
     return min(set(dates).intersection(key), default=None)

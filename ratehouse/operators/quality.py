@@ -1,4 +1,4 @@
-"""Data quality rules, checked for any number of datasets in one pass.
+"""Data quality rules, checked for any number of datasets at once.
 
 A dataset is a group of rows, such as one delivery, series or pair, or else a whole table. Checks
 produce a report; :func:`enforce` turns its failures into an error.
@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ratehouse.operators.day_blocks import per_key
+from ratehouse.operators.day_blocks import DAYS, date_column, per_key, with_blocks
+from ratehouse.operators.skew import is_small, prefilter_by_hash
+from ratehouse.scratch import materialize
 
 FAILURES_NAMED = 20
 
@@ -43,18 +45,28 @@ class Rules:
 def check(
     rows: DataFrame, rules: Rules, by: Sequence[str] = (), *, expected: DataFrame | None = None
 ) -> DataFrame:
-    """One row per dataset, that is per group of ``by``, as :func:`summarize` describes."""
-    return summarize(count_keys(rows, rules, by), rules, by, expected=expected)
+    """One row per dataset, that is per group of ``by``, as :func:`summarize` describes.
+
+    Many rows with a date in their key are first counted by month. That settles every dataset
+    without a repeated key, and only the others are counted key by key.
+    """
+    if not by or date_column(rows, rules.key) is None or is_small(rows):
+        return summarize(count_keys(rows, rules, by), rules, by, expected=expected)
+    report = materialize(summarize(_count_blocks(rows, rules, by), rules, by, expected=expected))
+    has_repeats = F.col("duplicate_key_count") > 0
+    if (doubtful := report.where(has_repeats).select(*by)).isEmpty():
+        return report
+    recounted = summarize(count_keys(prefilter_by_hash(rows, doubtful), rules, by), rules, by)
+    return report.where(~has_repeats).unionByName(recounted.where(has_repeats))
 
 
 def count_keys(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` and ``null_<column>`` per dataset and key. Nulls in a key equal each other."""
-    nulls = (F.expr(f"count_if(`{name}` IS NULL) AS `null_{name}`") for name in rules.required)
     groups = list(dict.fromkeys((*by, *rules.key)))
     # A key column may itself be called row_count.
     if "row_count" in groups:
         rows, groups[groups.index("row_count")] = rows.withColumn("_key", rows["row_count"]), "_key"
-    return per_key(rows, groups, F.expr("count(*) AS row_count"), *nulls)
+    return per_key(rows, groups, *_counts(rules))
 
 
 def summarize(
@@ -117,3 +129,15 @@ def require(rows: DataFrame, rules: Rules, dataset: str) -> int:
         report = rows.sparkSession.createDataFrame([found], report.schema)
         enforce(failures(report, rules, F.lit(dataset)))
     return found.row_count
+
+
+def _counts(rules: Rules) -> list[Column]:
+    nulls = (F.expr(f"count_if(`{name}` IS NULL) AS `null_{name}`") for name in rules.required)
+    return [F.expr("count(*) AS row_count"), *nulls]
+
+
+def _count_blocks(rows: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
+    """Like :func:`count_keys`, but per block of days, with its number of distinct ``_keys``."""
+    rows, block = with_blocks(rows, rules.key)
+    rest = (F.col(name).alias(f"_key{n}") for n, name in enumerate(block) if name not in by)
+    return rows.groupBy(*by, *rest).agg(*_counts(rules), F.bit_count(F.bit_or(DAYS)).alias("_keys"))

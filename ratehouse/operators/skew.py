@@ -17,6 +17,7 @@ ROWS_PER_SALT = 20_000
 PIECES_PER_TASK = 8
 # Hot keys are spotted in a sample that sees about this many of the rows of one salt.
 SAMPLED_PER_SALT = 50
+FILTER_BITS = 1 << 24
 
 
 def task_count(spark: SparkSession) -> int:
@@ -110,3 +111,15 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     if not is_small(wanted):
         return rows
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
+def prefilter_by_hash(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with a match in ``wanted``, where null equals null, and a few others.
+
+    No row is shuffled. The test is a bitmap of ``FILTER_BITS`` that lets more through as it fills.
+    """
+    slot = F.pmod(F.xxhash64(*wanted.columns), FILTER_BITS).cast("int")
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.expr("1L"), slot % 64)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

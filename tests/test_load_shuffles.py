@@ -68,3 +68,9 @@ def test_a_restart_moves_no_record_that_bronze_has_already(plans_of):
     plans = plans_of("workflow_restart")
     inserts = [plan for plan in plans if "valor" in plan and "_days" in plan]
     assert [plan.count("Exchange ") for plan in inserts] == [1]
+
+
+def test_only_series_with_a_repeated_date_are_counted_date_by_date(plans_of):
+    checks = [plan for plan in plans_of("backfill_from_folders") if "isnull(value_pct" in plan]
+    by_date = [plan for plan in checks if "bit_or(_days" not in plan]
+    assert len(checks) == 3 and len(by_date) == 1 and "LeftSemi" in by_date[0]
