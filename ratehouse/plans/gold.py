@@ -103,7 +103,7 @@ def checked_months(
     silver: DataFrame, pairs: DataFrame, expected_months: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """The months of all pairs with their rates, and the pairs that fail :func:`gold_rules`."""
-    months = checkpoint(with_real_rates(candidate_months(silver, pairs)))
+    months = materialize(with_real_rates(candidate_months(silver, pairs)))
     # The checks see a month with several inflation values as that many rows with one key.
     key_counts = months.selectExpr(
         "pair_id",

@@ -218,7 +218,11 @@ class StoredTable:
             sizes = self.partitions_of(keys)
             touched = base.folders_in(sizes)
             stored = self.read_folders(touched)
-            carried = self._write(merge.untouched(stored, keys, key, sum(sizes.values())))
+            size = sum(sizes.values())
+            if size > merge.MOST_BROADCAST_ROWS and keys.dtypes == stored.select(*key).dtypes:
+                carried = self._write_unmatched(stored, keys)
+            else:
+                carried = self._write(merge.untouched(stored, keys, key, size))
         return self._audited(StagedChange(self, base, offered, offered, touched, carried))
 
     def stage_replace(

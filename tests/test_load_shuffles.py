@@ -74,3 +74,9 @@ def test_only_series_with_a_repeated_date_are_counted_date_by_date(plans_of):
     checks = [plan for plan in plans_of("backfill_from_folders") if "isnull(value_pct" in plan]
     by_date = [plan for plan in checks if "bit_or(_days" not in plan]
     assert len(checks) == 3 and len(by_date) == 1 and "LeftSemi" in by_date[0]
+
+
+def test_a_rerun_compares_keys_without_moving_stored_values(plans_of):
+    plans = plans_of("workflow_rerun_evidence")
+    merges = [plan for plan in plans if "_days" in plan and "isnull(value_pct" not in plan]
+    assert len(merges) == 3 and not any("_pct" in plan or "valor" in plan for plan in merges)
