@@ -66,6 +66,9 @@ def count_keys(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFra
     # A key column may itself be called row_count.
     if "row_count" in groups:
         rows, groups[groups.index("row_count")] = rows.withColumn("_key", rows["row_count"]), "_key"
+    # Only whether a value is there has to be shuffled, and that compresses far better.
+    values = (name for name in rules.required if name.lower() not in map(str.lower, groups))
+    rows = rows.withColumns({name: F.expr(f"nvl2(`{name}`, true, NULL)") for name in values})
     return per_key(rows, groups, *_counts(rules))
 
 

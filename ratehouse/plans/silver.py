@@ -59,7 +59,9 @@ def stage_silver(
     if expected is not None and (config.since or config.latest_wins):
         expected = expected.subtract(bronze.select("series_name").distinct())
 
-    typed = materialize(with_types(records).drop("data", "valor"))
+    lineage = ["source_file", *(["ingested_at"] if config.since else [])]
+    order = UPLOAD_ORDER if config.latest_wins else ()
+    typed = materialize(with_types(records).select(*OBSERVATION_KEY, "value_pct", *lineage, *order))
     unit = FILE_KEY if config.latest_wins else ("series_name",)
     dataset = F.concat_ws(" ", *unit)
     report = quality.check(typed, SILVER_RULES, unit, expected=expected)

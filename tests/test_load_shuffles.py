@@ -80,3 +80,10 @@ def test_a_rerun_compares_keys_without_moving_stored_values(plans_of):
     plans = plans_of("workflow_rerun_evidence")
     merges = [plan for plan in plans if "_days" in plan and "isnull(value_pct" not in plan]
     assert len(merges) == 3 and not any("_pct" in plan or "valor" in plan for plan in merges)
+
+
+def test_a_silver_load_checks_keys_without_values_and_keeps_rows_in_one_shuffle(plans_of):
+    plans = plans_of("silver_load")
+    (by_date,) = (plan for plan in plans if "isnull(value_pct" in plan and "_tile" in plan)
+    assert "isnotnull(value_pct" in by_date.partition("hashpartitioning(_tile")[2]
+    assert shuffles([plan for plan in plans if "updated_at" in plan], "_days") == {1}
