@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators import quality
+from ratehouse.operators.day_blocks import in_tiles
 from ratehouse.operators.merge import last_per_key, touched
 from ratehouse.operators.skew import salted_join
 from ratehouse.plans.config import Config
 from ratehouse.plans.loads import Load, now, past_refusals, record_refusals
-from ratehouse.plans.records import faulty_records, latest_records, valid_records, with_types
+from ratehouse.plans.records import ARRIVAL_ORDER, faulty_records, valid_records, with_types
 from ratehouse.plans.tables import BRONZE, OBSERVATION_KEY, QUARANTINE, SILVER, TYPED_RECORDS
 from ratehouse.plans.uploads import FILE_KEY, UPLOAD_ORDER
 from ratehouse.scratch import materialize
@@ -99,8 +100,9 @@ def upsert_latest(warehouse: Warehouse, records: DataFrame) -> StoredTable:
     """Upsert each date's last valid record into silver, and quarantine the invalid records."""
     quarantine_records(warehouse, records)
     silver = warehouse.table(SILVER)
-    latest = latest_records(records).withColumnRenamed("ingested_at", "updated_at")
-    silver.stage_upsert(latest).publish()
+    valid = in_tiles(valid_records(records), OBSERVATION_KEY)
+    latest = last_per_key(valid, OBSERVATION_KEY, ARRIVAL_ORDER)
+    silver.stage_upsert(latest.withColumnRenamed("ingested_at", "updated_at")).publish()
     return silver
 
 

@@ -87,3 +87,7 @@ def test_a_silver_load_checks_keys_without_values_and_keeps_rows_in_one_shuffle(
     (by_date,) = (plan for plan in plans if "isnull(value_pct" in plan and "_tile" in plan)
     assert "isnotnull(value_pct" in by_date.partition("hashpartitioning(_tile")[2]
     assert shuffles([plan for plan in plans if "updated_at" in plan], "_days") == {1}
+
+
+def test_latest_records_are_chosen_and_stored_in_one_shuffle(plans_of):
+    assert shuffles(plans_of("silver_latest_upsert"), "max(struct(ingested_at") == {1}
