@@ -73,6 +73,7 @@ def stage_silver(
 
     accepted = salted_join(typed, refusals.select(*unit), unit, "left_anti")
     if config.latest_wins:
+        accepted = in_tiles(accepted, OBSERVATION_KEY)
         accepted = last_per_key(accepted, OBSERVATION_KEY, [*UPLOAD_ORDER, "source_file"])
     stamp = now()
     rows = accepted.where(is_new).withColumn("updated_at", F.lit(stamp))

@@ -91,3 +91,9 @@ def test_a_silver_load_checks_keys_without_values_and_keeps_rows_in_one_shuffle(
 
 def test_latest_records_are_chosen_and_stored_in_one_shuffle(plans_of):
     assert shuffles(plans_of("silver_latest_upsert"), "max(struct(ingested_at") == {1}
+
+
+def test_the_newest_files_values_are_chosen_and_stored_in_one_shuffle(plans_of):
+    of_values = [plan for plan in plans_of("backfill_latest_wins") if "value_pct" in plan]
+    (newest,) = (plan for plan in of_values if "max(struct(uploaded_at" in plan)
+    assert newest.partition("Exchange ")[2].startswith("hashpartitioning(_tile")
