@@ -64,11 +64,14 @@ def replay(job: StreamJob, rows: DataFrame, instalments: int = 3) -> None:
     spark = rows.sparkSession
     folder = Location(spark, new_folder(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
-    dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(*rows.columns), instalments))
-    dealt.write.partitionBy("instalment").parquet(str(waiting), compression="zstd")
+    dealt_to = F.pmod(F.xxhash64(*rows.columns), instalments)
 
     inbox.make_folder()
     stream = read_inbox(spark, str(inbox), job.source)
-    for number, name in enumerate(waiting.names()):
-        (waiting / name).move_to(inbox / str(number))
+    for number in range(instalments):
+        # One partitioned write would have each task sort all that it reads.
+        if (instalment := rows.where(dealt_to == number)).isEmpty():
+            continue
+        instalment.write.parquet(str(waiting), compression="zstd")
+        waiting.move_to(inbox / str(number))
         start(job, stream, f"{folder}/progress").awaitTermination()

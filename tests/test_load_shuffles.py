@@ -97,3 +97,15 @@ def test_the_newest_files_values_are_chosen_and_stored_in_one_shuffle(plans_of):
     of_values = [plan for plan in plans_of("backfill_latest_wins") if "value_pct" in plan]
     (newest,) = (plan for plan in of_values if "max(struct(uploaded_at" in plan)
     assert newest.partition("Exchange ")[2].startswith("hashpartitioning(_tile")
+
+
+def test_a_table_is_dealt_into_instalments_without_a_sorted_write(plans_of, monkeypatch):
+    sorted_by, partition_by = set(), DataFrameWriter.partitionBy
+
+    def note_and_partition(writer, *columns):
+        sorted_by.update(columns)
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", note_and_partition)
+    plans_of("stream_quality_windows")
+    assert sorted_by == {"part"}
