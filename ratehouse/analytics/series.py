@@ -75,13 +75,16 @@ def trailing_growth(
 
 def chained_index(silver: DataFrame) -> DataFrame:
     """Per usable row, the index level that started at 100 and the growth in its year to date."""
-    in_year = Window.partitionBy("series_name", F.year("reference_date")).orderBy("reference_date")
+    # With the year in its order, the whole history shares one sort with the years.
+    in_history = Window.partitionBy("series_name").orderBy("year", "reference_date")
+    in_year = Window.partitionBy("series_name", "year").orderBy("reference_date")
     return (
         silver.where(IS_USABLE)
         .select(*OBSERVATION_KEY, growth("value_pct").alias("growth"))
-        .withColumn("index_level", 100 * F.product("growth").over(by_date()))
+        .withColumn("year", F.year("reference_date"))
+        .withColumn("index_level", 100 * F.product("growth").over(in_history))
         .withColumn("ytd_factor", F.product("growth").over(in_year))
-        .drop("growth")
+        .drop("growth", "year")
     )
 
 

@@ -109,3 +109,8 @@ def test_a_table_is_dealt_into_instalments_without_a_sorted_write(plans_of, monk
     monkeypatch.setattr(DataFrameWriter, "partitionBy", note_and_partition)
     plans_of("stream_quality_windows")
     assert sorted_by == {"part"}
+
+
+def test_index_levels_and_yearly_factors_share_one_sort(plans_of):
+    (plan,) = plans_of("cumulative_index")
+    assert plan.count("Sort [") == 1
