@@ -29,7 +29,7 @@ from ratehouse.plans.monthly import (
     side_by_side,
 )
 from ratehouse.plans.tables import GOLD, SILVER
-from ratehouse.scratch import checkpoint, materialize
+from ratehouse.scratch import materialize
 from ratehouse.sources.warehouse import StoredTable
 
 WINDOW_ROWS = 12
@@ -136,7 +136,7 @@ def refresh_gold(
     Without ``withdraw``, a month that has lost its real rate keeps its stored row. A pair that is
     new gets its past months only from :func:`rebuild_gold`.
     """
-    changes = checkpoint(gold_changes(gold.read(), silver, changed, pairs))
+    changes = materialize(gold_changes(gold.read(), silver, changed, pairs))
     written = changes.where("action != 'delete'")
     removed = changes.where("action = 'delete'") if withdraw else None
     gold.stage_upsert(written.withColumn("updated_at", F.lit(now())), removed).publish()
@@ -179,26 +179,23 @@ def _old_and_new_inputs(
 
     needed = silver.where(around_months_of(due, "reference_month", "reference_date"))
     months = _series_months(prefilter(needed, due.select("series_name")))
-    sides = salted_join(due, months, ["series_name", "reference_month"]).drop("series_name")
-    fresh = _as_inputs(side_by_side(sides).where(ON_BOTH_SIDES)).where(_IS_DEFINED)
+    sides = salted_join(due, months, ["series_name", "reference_month"], "left").drop("series_name")
 
     inputs = f"struct({', '.join(INPUTS)})"
-    old = stored.join(due, "pair_id", "left_semi").selectExpr(*GOLD.key, f"{inputs} AS old")
-    return (
-        old.unionByName(fresh.selectExpr(*GOLD.key, f"{inputs} AS fresh"), allowMissingColumns=True)
-        .unionByName(due.selectExpr(*GOLD.key, "true AS due"), allowMissingColumns=True)
-        .repartition("pair_id")
-        .groupBy(*GOLD.key)
-        .agg(*(F.max(name).alias(name) for name in ("old", "fresh", "due")))
-        .selectExpr(*GOLD.key, "old", "if(due, fresh, old) AS new")
-    )
+    due_pairs = due.select("pair_id").distinct()
+    old = stored.join(due_pairs, "pair_id", "left_semi").selectExpr(*GOLD.key, f"{inputs} AS old")
+    rows = sides.unionByName(old, allowMissingColumns=True)
+    paired = side_by_side(rows, old=F.max("old"), due=F.count("side") > 0)
+    fresh = f"if({ON_BOTH_SIDES} AND {_IS_DEFINED}, {inputs}, NULL)"
+    months = _as_inputs(paired, "old", "due", "interest_rows", "inflation_rows")
+    return months.selectExpr(*GOLD.key, "old", f"if(due, {fresh}, old) AS new")
 
 
 def _series_months(silver: DataFrame) -> DataFrame:
     return series_months(silver, F.expr("count_if(value_pct = -100) AS undefined"))
 
 
-def _as_inputs(paired: DataFrame) -> DataFrame:
+def _as_inputs(paired: DataFrame, *kept: str) -> DataFrame:
     only_inflation = F.expr("if(inflation_rows = 1, inflation_total, NULL)")
     return paired.select(
         *GOLD.key,
@@ -206,6 +203,7 @@ def _as_inputs(paired: DataFrame) -> DataFrame:
         only_inflation.cast(RATE_TYPE).alias("inflation_month_pct"),
         F.expr("inflation_rows AS row_count"),
         F.expr("inflation_undefined AS undefined_rows"),
+        *kept,
     )
 
 

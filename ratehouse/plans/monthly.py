@@ -44,18 +44,20 @@ def pair_rows(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return salted_join(pair_series(pairs), rows, ["series_name"]).drop("series_name")
 
 
-def side_by_side(rows: DataFrame) -> DataFrame:
+def side_by_side(rows: DataFrame, **shared: Column) -> DataFrame:
     """Monthly :func:`pair_rows` as one row per pair and month, with ``<side>_<measure>`` columns.
 
     The result is partitioned by pair, so windows and aggregates over a pair need no more shuffles.
+    ``shared`` are aggregates over the whole month; a column of the same name is no measure.
     """
-    measures = rows.drop("pair_id", "side", "reference_month").columns
+    measures = rows.drop("pair_id", "side", "reference_month", *shared).columns
     of_each_side = (
         F.expr(f"any_value({name}) FILTER (WHERE side = '{side}') AS {side}_{name}")
         for side in SIDES
         for name in measures
     )
-    return rows.repartition("pair_id").groupBy("pair_id", "reference_month").agg(*of_each_side)
+    months = rows.repartition("pair_id").groupBy("pair_id", "reference_month")
+    return months.agg(*of_each_side, *(value.alias(name) for name, value in shared.items()))
 
 
 def pair_months(pairs: DataFrame, months: DataFrame) -> DataFrame:

@@ -114,3 +114,8 @@ def test_a_table_is_dealt_into_instalments_without_a_sorted_write(plans_of, monk
 def test_index_levels_and_yearly_factors_share_one_sort(plans_of):
     (plan,) = plans_of("cumulative_index")
     assert plan.count("Sort [") == 1
+
+
+def test_stored_and_fresh_months_meet_in_one_shuffle_by_pair(plans_of):
+    refreshes = [plan for plan in plans_of("stream_gold_refresh") if "last_change" in plan]
+    assert [plan.count("REPARTITION_BY_COL") for plan in refreshes] == [1, 1, 1]
