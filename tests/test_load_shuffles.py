@@ -119,3 +119,9 @@ def test_index_levels_and_yearly_factors_share_one_sort(plans_of):
 def test_stored_and_fresh_months_meet_in_one_shuffle_by_pair(plans_of):
     refreshes = [plan for plan in plans_of("stream_gold_refresh") if "last_change" in plan]
     assert [plan.count("REPARTITION_BY_COL") for plan in refreshes] == [1, 1, 1]
+
+
+def test_only_deliveries_with_a_repeated_key_are_counted_key_by_key(plans_of):
+    by_month, result = plans_of("bronze_gate_report")
+    assert "bit_or(_days" in by_month
+    assert "LeftSemi" in result.partition("hashpartitioning(_tile")[2]
