@@ -10,7 +10,7 @@ from ratehouse.llm import frames, fuzzy_passages
 from ratehouse.llm.chaining import chains
 from ratehouse.llm.fuzzy_passages import drop_repeated_passages, passage_report
 from tests.llm.corpus import CLASHING, documents, edited, odd_rows, prose, unordered
-from tests.support import session_settings
+from tests.support import plan_of, session_settings
 
 PASSAGE = prose("passage", 120)
 
@@ -202,6 +202,21 @@ def test_packed_matches_do_not_multiply_with_the_shuffle_partitions(spark, monke
     assert 0 < packed[64] == packed[8] <= 3 * spark.sparkContext.defaultParallelism
 
 
+def test_a_text_that_repeats_itself_is_shuffled_once_and_with_few_anchors(spark, monkeypatch):
+    rows, anchors, plans, write_table = [(1, f"{INNER} " * 10)], [], [], frames.write_table
+
+    def write_and_note(rows, path):
+        plans.append(plan_of(rows))
+        if "more" in (stored := write_table(rows, path)).columns:
+            anchors.extend(len(c.positions) for row in stored.collect() for c in row.chains)
+        return stored
+
+    monkeypatch.setattr(frames, "write_table", write_and_note)
+    assert texts_left(spark, rows) == dict(rows)
+    assert 0 < max(anchors) < len(rows[0][1].split()) / 4
+    assert not any("hashpartitioning(cast(key" in plan for plan in plans)
+
+
 def test_no_documents(spark):
     assert passage_report(documents(spark, [])).count() == 0
 
