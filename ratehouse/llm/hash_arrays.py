@@ -62,7 +62,6 @@ class ShardFile:
         self._ints, self._longs = data.view("<i4"), data.view("<i8")
         self._layout = data[-8 - self._longs[-1] * _LAYOUT.itemsize : -8].view(_LAYOUT)
         self._keys = data.view(f"<u{self._layout['key_bytes'][0]}")
-        self._four_bytes_at = np.ndarray(len(data) - 3, "<u4", data, strides=1)
         self._columns = np.arange(width)
         self._search_steps = int(self._layout["fullest_slot"].max()).bit_length()
 
@@ -82,7 +81,8 @@ class ShardFile:
     def counts(self, shards: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The row of counts at each position of a shard."""
         size = self._of(shards, "code_bytes")
-        codes = self._four_bytes_at[(self._of(shards, "codes") + positions) * size]
+        first_byte = (self._of(shards, "codes") + positions) * size
+        codes = self._ints.take(first_byte >> 2) >> ((first_byte & 3) << 3)
         rows = self._of(shards, "palette") + (codes & (1 << 8 * size) - 1) * len(self._columns)
         return self._longs.take(rows + self._columns[:, None]).T
 

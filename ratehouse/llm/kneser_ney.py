@@ -155,8 +155,8 @@ def train_language_model(
 
 def _numbered(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words' hashes as n-grams of one, and each word's position among them."""
-    hashes = pa.array(words.hashes()).dictionary_encode()
-    return hashes.dictionary.to_numpy()[None], hashes.indices.to_numpy()
+    places, numbers = arrays.numbered(hashes := words.hashes())
+    return hashes.take(places)[None], numbers
 
 
 def _count_words(table: CountTable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,38 +226,45 @@ def _summaries(blocks: DataFrame) -> dict[str, dict[str, int]]:
     return {name: dict(zip(_SUMMARY, values)) for name, *values in sums.collect()}
 
 
-def _scores(facts: _Facts, tables: dict[str, CountTable], texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    hashes, numbers = _numbered(words)
-    stream = _token_stream(words, numbers, facts.order)
-    ids, grams = _token_ids(tables["words"], hashes), _ngrams(stream, stream != START, facts.order)
-    numbered = ids.take(grams)
-
-    def look_up(kind: str, part: slice) -> np.ndarray:
-        table = tables[f"{kind}{len(grams[part])}"]
-        if table.length == 1:
-            return table.look_up(ids[None]).take(grams[part][0], axis=1)
-        return table.look_up(numbered[part])
-
+def _log_probabilities(
+    facts: _Facts, tables: dict[str, CountTable], ids: np.ndarray, stream: np.ndarray
+) -> np.ndarray:
+    """Of each token after those before it. Each distinct n-gram is looked up and smoothed once."""
     total, size, ones, twos = (facts.summaries["grams1"][name] for name in _SUMMARY[:4])
-    no_context = np.array([[total], [ones], [twos], [size - ones - twos]])
+    contexts = np.array([[total], [ones], [twos], [size - ones - twos]])
+    # ``numbers`` says which of ``grams`` ends at each token, and ``prefix`` each one's context.
+    grams, numbers, prefix = ids[None], stream.astype(np.int64), np.zeros(len(ids), np.int64)
     probability = 1 / (facts.distinct_tokens + 1)
     for n in range(1, facts.order + 1):
-        discounts, (count,) = facts.discounts(n), look_up("grams", slice(-n, None))
-        total, *followers = look_up("contexts", slice(-n, -1)) if n > 1 else no_context
+        if n > 1:
+            contexts, before = tables[f"contexts{n - 1}"].look_up(grams), np.roll(numbers, 1)
+            places, longer = arrays.numbered(before << 32 | stream)
+            prefix, probability = before.take(places), probability.take(numbers.take(places))
+            grams = np.vstack([grams.take(prefix, axis=1), ids.take(stream.take(places))])
+            numbers = longer
+        discounts, (count,) = facts.discounts(n), tables[f"grams{n}"].look_up(grams)
+        total, *followers = contexts
         set_aside = sum(discount * many for discount, many in zip(discounts[1:], followers))
-        mass = count - discounts[np.minimum(count, 3)] + set_aside * probability
+        total, set_aside = total.take(prefix), set_aside.take(prefix)
+        mass = count - discounts.take(count, mode="clip") + set_aside * probability
         probability = np.where(total > 0, mass / np.maximum(total, 1), probability)
+    return np.log10(probability).take(numbers[stream != START])
 
+
+def _scores(facts: _Facts, tables: dict[str, CountTable], texts: pa.Array) -> pa.Array:
+    words = split_words(texts)
+    hashes, numbers = _numbered(words)
+    ids, stream = _token_ids(tables["words"], hashes), _token_stream(words, numbers, facts.order)
+    tokens = stream[stream != START]
     frequency = np.append([0, facts.documents], tables["words"].look_up(hashes))
     unigram = np.log10(frequency + 1) - math.log10(facts.tokens + facts.distinct_tokens + 1)
     n_tokens = np.diff(words.offsets) + 1
     firsts = arrays.offsets_of(n_tokens)[:-1]
-    score = np.add.reduceat(np.log10(probability), firsts)
+    score = np.add.reduceat(_log_probabilities(facts, tables, ids, stream), firsts)
     return arrays.struct_array(
         n_tokens=n_tokens,
-        n_known=np.add.reduceat((frequency > 0)[grams[-1]], firsts, dtype=np.int64),
-        unigram_score=np.add.reduceat(unigram[grams[-1]], firsts),
+        n_known=np.add.reduceat((frequency > 0).take(tokens), firsts, dtype=np.int64),
+        unigram_score=np.add.reduceat(unigram.take(tokens), firsts),
         score=score,
         perplexity=10 ** (-score / n_tokens),
     )

@@ -26,6 +26,8 @@ Derive = Callable[[str, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
 # Every batch of lookups visits every file. So once a wave has this many files, it is they that
 # grow, up to about a gigabyte each.
 FILES_PER_WAVE, MOST_SHARDS_PER_FILE = 64, 256
+# A shard's blocks are summed whenever so many n-grams wait, which for most shards is once.
+MOST_WAITING = 1 << 20
 
 
 def in_whole_files(shards: int) -> int:
@@ -178,11 +180,15 @@ def _write_files(
 
 
 def _shard_totals(table: CountTable, runs: Iterator[_Run]) -> tuple[np.ndarray, ...]:
-    grams, counts = np.empty((table.length, 0), np.uint8), np.empty((table.width, 0), np.uint8)
+    parts = [(np.empty((table.length, 0), np.uint8), np.empty((table.width, 0), np.uint8))]
+    waiting = 0
     for run in runs:
-        parts = [_unpacked(table, rows) for rows in run.blocks["rows"].drop_null().to_pylist()]
-        keys, grams, counts = _summed(*map(np.hstack, zip((grams, counts), *parts)))
-    return keys, grams, counts
+        for rows in run.blocks["rows"].drop_null().to_pylist():
+            if waiting >= MOST_WAITING:
+                parts, waiting = [_summed(*map(np.hstack, zip(*parts)))[1:]], 0
+            parts.append(_unpacked(table, rows))
+            waiting += parts[-1][0].shape[1]
+    return _summed(*map(np.hstack, zip(*parts)))
 
 
 def _grouped(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -194,11 +200,11 @@ def _grouped(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams' hashes, the n-grams themselves and the sums of their counts."""
-    order, keys = arrays.hash_order(arrays.hash_columns(grams))
-    starts = arrays.run_starts(keys)
-    bounds, firsts = np.append(starts, len(keys)), order.take(starts)
-    sums = [narrowed(np.diff(arrays.offsets_of(row.take(order)).take(bounds))) for row in counts]
-    return keys.take(starts), grams.take(firsts, axis=1), np.stack(sums)
+    firsts, numbers = arrays.numbered(keys := arrays.hash_columns(grams))
+    sums = np.zeros((len(counts), len(firsts)), np.int64)
+    for total, row in zip(sums, counts):
+        np.add.at(total, numbers, row.astype(np.int64))
+    return keys.take(firsts), grams.take(firsts, axis=1), narrowed(sums)
 
 
 def _packed(grams: np.ndarray, counts: np.ndarray) -> bytes:

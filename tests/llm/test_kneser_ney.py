@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratehouse.llm import arrays, kneser_ney, ngram_counts, task_files
@@ -113,6 +114,36 @@ def test_models_on_storage_that_is_not_mounted(spark, tmp_path, monkeypatch):
         assert tuple(scores) == pytest.approx(PlainModel([t for _, t in rows], 3).scores(text))
 
 
+def test_a_repeated_ngram_is_looked_up_once(spark, tmp_path, monkeypatch):
+    text, asked, look_up = "one two three " * 500, [], ngram_counts.CountTable.look_up
+    facts = train_language_model(documents(spark, [(1, text)]), str(tmp_path), waves=1)._facts
+
+    def look_up_and_count(table, grams):
+        asked.append(grams.shape[1])
+        return look_up(table, grams)
+
+    monkeypatch.setattr(ngram_counts.CountTable, "look_up", look_up_and_count)
+    (scores,) = kneser_ney._scores(facts, facts.tables(str(tmp_path)), pa.array([text])).to_pylist()
+    assert tuple(scores.values()) == pytest.approx(PlainModel([text], 3).scores(text), rel=1e-9)
+    assert max(asked) < 10
+
+
+@pytest.mark.parametrize(("most_waiting", "sums"), [(1_000, 1), (400, 3)])
+def test_a_shard_is_summed_only_when_enough_ngrams_wait(monkeypatch, most_waiting, sums):
+    table, sizes, summed = ngram_counts.CountTable("", "", "t", 1, 1, 1), [], ngram_counts._summed
+    block = table.blocks(np.arange(100, dtype=np.uint8)[None], np.full((1, 100), 200, np.uint8))
+
+    def sum_and_count(grams, counts):
+        sizes.append(grams.shape[1])
+        return summed(grams, counts)
+
+    monkeypatch.setattr(ngram_counts, "_summed", sum_and_count)
+    monkeypatch.setattr(ngram_counts, "MOST_WAITING", most_waiting)
+    _, _, counts = ngram_counts._shard_totals(table, ngram_counts._runs([block] * 10))
+    assert counts.tolist() == [[2_000] * 100]
+    assert len(sizes) == sums and max(sizes) <= most_waiting + 100
+
+
 def test_a_model_of_no_documents(spark, tmp_path):
     model = train_language_model(documents(spark, []), str(tmp_path), waves=1)
     assert [tuple(s) for _, s in scored(spark, model, [(1, "two words")])] == [(3, 0, 0, 0, 1)]
