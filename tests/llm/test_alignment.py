@@ -1,8 +1,12 @@
+import random
+
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ratehouse.llm import chaining, seed_matches
+from ratehouse.llm import arrays, chaining, seed_matches
+from ratehouse.llm.short_alignments import Parts, align_anchors
 
 FEW_WORDS = st.lists(st.integers(1, 2), max_size=12)
 RUNS = st.lists(st.tuples(st.integers(1, 6), st.integers(1, 9)), min_size=1, max_size=5)
@@ -32,6 +36,34 @@ def test_runs_of_one_word_align_in_bulk_as_they_do_one_by_one(ours, theirs):
             assert chaining.align(*texts, here, there, longest_gap=2) == [run]
 
 
+@pytest.mark.parametrize("longest_gap", [0, 2, 20, 45])
+def test_short_alignments_are_the_same_in_bulk_as_one_by_one(longest_gap):
+    chance, cases = random.Random(longest_gap), []
+    for _ in range(1_500):
+        words, likeness = range(2, chance.choice([5, 12, 200])), chance.random()
+        source = chance.choices(words, k=chance.randint(1, 70))
+        source = [word for word in source for _ in range(chance.choice([1, 1, 1, 1, 6]))]
+        edits = ([word] if chance.random() < likeness**0.3 else None for word in source)
+        target = [w for kept in edits for w in kept or chance.choices(words, k=chance.randrange(3))]
+        here = chance.randrange(len(target := target or source))
+        there = min(range(len(source)), key=lambda i: (source[i] != target[here], abs(i - here)))
+        cases.append((target, source, here, there))
+    *texts, here, there = zip(*cases)
+    ours, theirs = (
+        Parts(np.uint64(np.concatenate(side)), offsets[:-1], offsets[1:])
+        for side in texts
+        for offsets in [arrays.offsets_of([*map(len, side)])]
+    )
+    anchors = np.stack([np.arange(len(cases)), ours.first + here, theirs.first + there])
+    short = align_anchors(ours, theirs, anchors, longest_gap)
+    assert 0.5 < (short.of_anchor >= 0).mean() < 1
+    for case, number, base, source_base in zip(cases, short.of_anchor, ours.first, theirs.first):
+        if number >= 0:
+            runs = short.runs[:, short.offsets[number] : short.offsets[number + 1]].T
+            runs = runs - [base, base, base - source_base]
+            assert [*map(tuple, runs.tolist())] == chaining.align(*case, longest_gap)
+
+
 def test_first_partners_are_the_same_without_sorting_the_seeds():
     chance, records = np.random.default_rng(0), np.zeros(5_000, seed_matches.CORE)
     records["core"], records["sought"] = chance.integers(0, 40, 5_000), seed_matches.EVERYWHERE

@@ -1,12 +1,13 @@
 import random
 from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ratehouse.llm import frames, fuzzy_passages
+from ratehouse.llm import chaining, frames, fuzzy_passages
 from ratehouse.llm.chaining import chains
 from ratehouse.llm.fuzzy_passages import drop_repeated_passages, passage_report
 from tests.llm.corpus import CLASHING, documents, edited, odd_rows, prose, unordered
@@ -217,6 +218,27 @@ def test_a_text_that_repeats_itself_is_shuffled_once_and_with_few_anchors(spark,
     assert not any("hashpartitioning(cast(key" in plan for plan in plans)
 
 
+def test_only_long_alignments_are_made_one_by_one(monkeypatch):
+    def row(doc_id, shared):
+        source = around(shared, -doc_id).encode()
+        start = len(prose(f"before {-doc_id}", 40).encode()) + 1
+        chain = {"lo": 0, "hi": len(source), "positions": [40], "starts": [start]}
+        excerpt = {"lo": 0, "source_bytes": len(source), "chains": [chain], "excerpt": source}
+        return {
+            "key": {"doc_id": doc_id, "version": 0},
+            "text": around(shared, doc_id).encode(),
+            "excerpts": [{"key": {"doc_id": -doc_id, "version": 0}, **excerpt}],
+        }
+
+    calls, align = [], chaining.align
+    monkeypatch.setattr(chaining, "align", lambda *anchor: calls.append(anchor) or align(*anchor))
+    rows = [row(1, PASSAGE), *(row(i, prose(f"quote {i}", 20)) for i in range(2, 100))]
+    batches = [pa.RecordBatch.from_pylist(rows)]
+    (aligned,) = fuzzy_passages._align_chains(fuzzy_passages.PassageRule(), False, batches)
+    assert aligned["passages"].flatten().field("n_words").to_pylist() == [120]
+    assert len(calls) == 1
+
+
 def test_no_documents(spark):
     assert passage_report(documents(spark, [])).count() == 0
 
