backfill_in_place: keep unchanged rows out of the shuffles

Symptom: Reloading 0.03 GB of files wrote and read 784 MB of shuffle.
Evidence: The second bronze insert shuffled 112 MB to add 0.39 M of 4.45 M offered records, and the report of ignored revisions shuffled 285 MB, mostly for files that were never replaced.
Fix: Filter before shuffling, with a bitmap of fixed size: a merge that mostly matches moves only the series-months that gain a row, and the report compares only replaced files and joins only added or revised rows to silver.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 6161 -> 5186 s, shuffle 10.37 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.39 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 271 -> 134 MB; at 6 GB of input CPU 33900 -> 24351 s, shuffle 71.13 -> 48.41 GB, spill 0.00 -> 0.00 GB, read 21.02 -> 20.90 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 474 -> 235 MB; with hot keys, at 1 GB of input CPU 5488 -> 5027 s, shuffle 8.97 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.03 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 304 -> 134 MB.

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.operators.skew import is_small
+from ratehouse.operators.skew import is_small, prefilter_by_hash
 
 BLOCK, DAYS, TILE = "_block", "_days", "_tile"
 # The column in which the source spells a date, day first.
@@ -53,6 +53,12 @@ def unmatched_blocks(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> D
     return both.groupBy(*block).agg(left).where(f"{DAYS} != 0")
 
 
+def prefilter_by_block(rows: DataFrame, bitmaps: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of the blocks in ``bitmaps`` and of a few others, found without a shuffle."""
+    rows, block = with_blocks(rows, key)
+    return prefilter_by_hash(rows, bitmaps.select(*block)).drop(BLOCK, DAYS)
+
+
 def marked_rows(
     rows: DataFrame, bitmaps: DataFrame, key: Sequence[str], within: str, most_rows: int
 ) -> DataFrame:

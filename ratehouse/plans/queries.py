@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ratehouse.functions.dates import utc_midnight
 from ratehouse.functions.parsing import parse_date
 from ratehouse.operators import merge
+from ratehouse.operators.skew import prefilter_by_hash
 from ratehouse.plans import gold, reconciliation, upkeep
 from ratehouse.plans.bronze import load_bronze, merge_record_batch
 from ratehouse.plans.config import EXPECTED_MONTHS, Config, trial
@@ -342,14 +343,21 @@ def backfill_in_place(spark: SparkSession, data_dir: str, *, strict: bool = Fals
 
     in_first_run = F.col("ingested_at") == F.lit(first.loads["bronze"].stamp)
     current_files = read_raw_folders(spark, config.raw_folders)
-    origins = upkeep.with_ignored_revisions(second.read("bronze"), current_files).select(
+    # A file that was never replaced gave both runs the same text, so it adds and revises nothing.
+    replaced = uploads.groupBy("series_name").count().where("count > 1").select("series_name")
+    bronze = prefilter_by_hash(second.read("bronze"), replaced)
+    replacements = prefilter_by_hash(current_files, replaced)
+    origins = upkeep.with_ignored_revisions(bronze, replacements).select(
         "series_name",
         parse_date("data").alias("reference_date"),
         F.when(in_first_run, 1).otherwise(2).alias("added_in_run"),
         "ignored_valor",
     )
+    changes = origins.where("added_in_run = 2 OR ignored_valor IS NOT NULL")
     silver = second.read("silver").select(*OBSERVATION_KEY, "value_pct")
-    return silver.join(origins.hint("merge"), list(OBSERVATION_KEY))
+    return silver.join(changes.hint("merge"), list(OBSERVATION_KEY), "left").fillna(
+        1, ["added_in_run"]
+    )
 
 
 def backfill_latest_wins(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:

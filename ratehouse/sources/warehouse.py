@@ -24,7 +24,13 @@ from pyspark.sql.types import StructType
 
 from ratehouse.operators import merge
 from ratehouse.operators.audit import require_unique_keys
-from ratehouse.operators.day_blocks import TILE, marked_rows, unmatched_blocks
+from ratehouse.operators.day_blocks import (
+    DAYS,
+    TILE,
+    marked_rows,
+    prefilter_by_block,
+    unmatched_blocks,
+)
 from ratehouse.scratch import materialize
 from ratehouse.sources.filesystem import Location
 
@@ -276,15 +282,18 @@ class StoredTable:
         """Write the rows whose key ``other`` lacks. ``sizes`` are their :meth:`partitions_of`.
 
         Keys are compared first, so rows are shuffled once, and only in partitions that have a gain.
+        If most rows there are matched, the blocks without a gain are left out of the shuffle too.
         """
         key = ["part", *self.spec.key]
         rows, other = (side.select("*", self._partition) for side in (rows, other))
         unmatched = materialize(unmatched_blocks(rows, other, key))
-        if not (due := [row.part for row in unmatched.select("part").distinct().collect()]):
+        if not (gains := dict(unmatched.groupBy("part").agg(F.sum(F.bit_count(DAYS))).collect())):
             return []
-        rows = rows.where(F.col("part").isin(due))
-        most_rows = max((sizes or self.partitions_of(rows)).values())
-        return self._write(marked_rows(rows, unmatched, key, "part", most_rows))
+        rows = rows.where(F.col("part").isin(*gains))
+        sizes = sizes or self.partitions_of(rows)
+        if 2 * sum(gains.values()) < sum(sizes[part] for part in gains):
+            rows = prefilter_by_block(rows, unmatched, key)
+        return self._write(marked_rows(rows, unmatched, key, "part", max(sizes.values())))
 
     def _audited(self, change: StagedChange) -> StagedChange:
         """Check the key on the files of every partition that gains rows."""
