@@ -290,7 +290,8 @@ def workflow_restart(
 
         restarted = run_workflow(spark, config)
 
-    bronze = restarted.read("bronze").groupBy("series_name").agg(F.expr("count(*) AS bronze_rows"))
+    audited = restarted.audit.datasets.where("layer = 'bronze'")
+    bronze = audited.selectExpr("dataset AS series_name", "row_count AS bronze_rows")
     silver = (
         restarted.read("silver")
         .groupBy("series_name")

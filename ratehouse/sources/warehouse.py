@@ -18,7 +18,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,7 @@ from ratehouse.sources.filesystem import Location
 # What a catalog, schema or table may be called. These names reach SQL text.
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 POINTER, DATA = "current.json", "data"
+MOST_TALLIED_PARTITIONS = 10_000
 
 
 def check_identifier(name: str, role: str) -> str:
@@ -192,8 +193,22 @@ class StoredTable:
             return self._spark.read.schema(self._schema).parquet(*paths)
         return self._spark.sql(self._empty_query())
 
-    def partitions_of(self, rows: DataFrame) -> dict[int, int]:
-        """The partitions that the rows belong in, each with its number of rows."""
+    def tallied(self, rows: DataFrame, tally: Observation) -> DataFrame:
+        """The same rows. Writing them leaves in ``tally`` what :meth:`partitions_of` needs."""
+        most = MOST_TALLIED_PARTITIONS
+        # The sketch is exact while it has room for all partitions, and their set tells if it had.
+        sizes = F.expr(f"approx_top_k(part, {most}, {most}) AS sizes")
+        partitions = F.collect_set("part").alias("partitions")
+        return rows.select("*", self._partition).observe(tally, sizes, partitions).drop("part")
+
+    def partitions_of(self, rows: DataFrame, tally: Observation | None = None) -> dict[int, int]:
+        """The partitions that the rows belong in, each with its number of rows.
+
+        Rows that were :meth:`tallied` as they were written are not read again.
+        """
+        if tally and (seen := tally.get)["partitions"]:
+            if (sizes := dict(seen["sizes"])).keys() == set(seen["partitions"]):
+                return sizes
         return dict(rows.select(self._partition).groupBy("part").count().collect())
 
     def stage_insert(self, source: DataFrame) -> StagedChange:
@@ -201,8 +216,8 @@ class StoredTable:
         base = self.snapshot()
         if base.folders and self.spec.key:
             # These files are only compared and counted, so their rows need no shuffle.
-            offered = self._write(source, by_partition=False)
-            sizes = self.partitions_of(source := self.read_folders(offered))
+            offered = self._write(source, tally := Observation(), by_partition=False)
+            sizes = self.partitions_of(source := self.read_folders(offered), tally)
             stored = self.read_folders(base.folders_in(sizes))
             if (size := sum(sizes.values())) > merge.MOST_BROADCAST_ROWS:
                 accepted = self._write_unmatched(source, stored, sizes)
@@ -215,13 +230,15 @@ class StoredTable:
     def stage_upsert(self, source: DataFrame, removed: DataFrame | None = None) -> StagedChange:
         """Insert or replace rows by key, and take out the stored rows with the ``removed`` keys."""
         base, key = self.snapshot(), self.spec.key
-        offered = self._write(source)
+        tally = Observation() if base.folders and removed is None else None
+        offered = self._write(source, tally)
         touched = carried = []
         if base.folders:
             keys = self.read_folders(offered).select(*key)
             if removed is not None:
                 keys = keys.union(removed.select(*key))
-            sizes = self.partitions_of(keys)
+            # Where a shuffle turns out empty, Spark drops it from the plan and the tally with it.
+            sizes = self.partitions_of(keys, tally if offered else None)
             touched = base.folders_in(sizes)
             stored = self.read_folders(touched)
             size = sum(sizes.values())
@@ -264,11 +281,14 @@ class StoredTable:
         verb = "ALTER" if self._spark.catalog.tableExists(self.name) else "CREATE"
         self._spark.sql(f"{verb} VIEW {self.name} AS {query}")
 
-    def _write(self, rows: DataFrame, *, by_partition: bool = True) -> list[str]:
+    def _write(
+        self, rows: DataFrame, tally: Observation | None = None, *, by_partition: bool = True
+    ) -> list[str]:
         """Write rows where no reader looks yet, and return their folders, one per partition."""
         write, is_by_month = uuid.uuid4().hex, TILE in rows.columns
         part = self._partition if by_partition else F.lit(0).alias("part")
-        rows = rows.select(*self.columns).to(self._schema).select("*", part)
+        rows = rows.select(*self.columns).to(self._schema)
+        rows = (self.tallied(rows, tally) if tally else rows).select("*", part)
         if by_partition and self.spec.partition != TableSpec.partition:
             # Otherwise every task would write a file into every partition.
             rows = rows if is_by_month else rows.hint("rebalance", "part")

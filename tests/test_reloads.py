@@ -1,15 +1,18 @@
-"""A reload moves only the rows that it may change."""
+"""A reload moves only the rows that it may change, and reads none again just to count it."""
 
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from ratehouse.plans import upkeep
-from ratehouse.plans.queries import backfill_in_place
+from ratehouse.plans.queries import backfill_in_place, workflow_restart
 from ratehouse.plans.tables import BY_RAW_MONTH
 from ratehouse.sources import warehouse as tables
 from tests.support import instant, large_table_paths, payload, rows_of, write_datasets
 
 FIRST, SECOND = "01/01/2020", "02/01/2020"
+RATES = tables.TableSpec("rates", "year int, name string", ("year", "name"), "year")
 
 
 def upload(number, series, year, *records):
@@ -44,6 +47,13 @@ def note_calls(monkeypatch, module, name):
     return calls
 
 
+@pytest.fixture
+def counting_scans(spark, monkeypatch):
+    """Gives the frames that were collected so far to count rows by partition."""
+    collected = note_calls(monkeypatch, type(spark.range(0)), "collect")
+    return lambda: [frame for (frame,) in collected if frame.columns == ["part", "count"]]
+
+
 def test_only_replaced_files_are_searched_for_revisions(spark, tmp_path, monkeypatch):
     searches = note_calls(monkeypatch, upkeep, "with_ignored_revisions")
     result = backfill_in_place(spark, write_datasets(tmp_path, {"raw_files": UPLOADS}))
@@ -73,3 +83,34 @@ def test_an_insert_shuffles_only_the_blocks_that_gain_a_row(spark, warehouse, mo
     assert Counter(table.read().collect()) == Counter(stored + new)
     ((shuffled, *_),) = merges
     assert set(shuffled.select(*spec.key).collect()) == {(None, FIRST), *new}
+
+
+@pytest.mark.parametrize("stage", ["stage_insert", "stage_upsert"])
+@pytest.mark.parametrize(("room", "scans"), [(10, 0), (2, 1)])
+def test_a_merge_scans_for_its_partitions_only_if_they_overfill_the_tally(
+    spark, warehouse, counting_scans, monkeypatch, stage, room, scans
+):
+    monkeypatch.setattr(tables, "MOST_TALLIED_PARTITIONS", room)
+    stored = [(2022, "a"), (2023, "a"), (2024, None), (None, "a")]
+    offered = [(2023, "a"), (2024, None), (2024, "b"), (None, "a")]
+    table = warehouse.table(RATES)
+    for rows in (stored, offered):
+        getattr(table, stage)(spark.createDataFrame(rows, RATES.columns)).publish()
+    assert len(counting_scans()) == scans
+    getattr(table, stage)(spark.createDataFrame([], RATES.columns)).publish()
+    assert Counter(table.read().collect()) == Counter({*stored, *offered})
+
+
+def test_a_restart_takes_its_bronze_counts_from_the_audit(spark, tmp_path):
+    invalid = upload(12, "invalid", 2025, (FIRST, "n/a"))
+    result = workflow_restart(spark, write_datasets(tmp_path, {"raw_files": [*UPLOADS, invalid]}))
+    assert rows_of(result) == [
+        ("copied", 1, 1, 1, 4),
+        ("invalid", 1, 0, 0, None),
+        ("mended", 1, 0, 1, 6),
+        ("once", 1, 1, 1, 1),
+        ("refused", 1, 1, 1, 9),
+        ("revised", 2, 1, 2, 3),
+        ("spoilt", 2, 1, 1, 7),
+    ]
+    assert not any("/bronze/" in file for file in result.inputFiles())
