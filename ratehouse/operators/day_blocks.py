@@ -79,25 +79,24 @@ def marked_rows(
     )
 
 
-def in_tiles(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def in_tiles(rows: DataFrame, key: Sequence[str], most: tuple[int, int] | None = None) -> DataFrame:
     """The rows shuffled by a new column ``TILE``, which joins some blocks of the same month.
 
     They need no further shuffle to be grouped by key and tile, or to be stored by month. Few rows
     stay as they are. So do rows with a block too large for one task, since a plain aggregate
     shrinks a hot key before its shuffle.
+
+    A caller who has counted the rows can pass the ``most`` that a block and a month may hold. They
+    are then sampled only if that leaves room for too large a block.
     """
     if TILE in rows.columns or date_column(rows, key) is None or is_small(rows):
         return rows
-    fraction = min(1.0, _SAMPLED_PER_BLOCK / MOST_ROWS_PER_BLOCK)
-    sample, block = with_blocks(rows.select(*key).sample(fraction, seed=0), key)
-    sizes = sample.groupBy(*block).agg((F.count("*") / fraction).alias("_rows"))
-    months = sizes.groupBy(BLOCK).agg(F.max("_rows").alias("block"), F.sum("_rows").alias("month"))
-    in_block, in_month = (most or 0 for most in months.agg(F.max("block"), F.max("month")).first())
+    in_block, in_month = most if most and most[0] <= MOST_ROWS_PER_BLOCK else _fullest(rows, key)
     if in_block > MOST_ROWS_PER_BLOCK:
         return rows
+    rows, block = with_blocks(rows, key)
     piece = F.pmod(F.xxhash64(*block), int(in_month // ROWS_PER_TILE) + 1)
-    tiled = with_blocks(rows, key)[0].withColumn(TILE, F.hash(BLOCK, piece))
-    return tiled.drop(BLOCK, DAYS).repartition(TILE)
+    return rows.withColumn(TILE, F.hash(BLOCK, piece)).drop(BLOCK, DAYS).repartition(TILE)
 
 
 def with_tile(rows: DataFrame, key: Sequence[str]) -> list[str]:
@@ -116,3 +115,12 @@ def date_column(rows: DataFrame, key: Sequence[str]) -> str | None:
     """The column of the key by which it is taken in blocks, if it has one."""
     dates = (c for c, kind in rows.dtypes if kind == "date" or (c, kind) == (DATE_TEXT, "string"))
     return min(set(dates).intersection(key), default=None)
+
+
+def _fullest(rows: DataFrame, key: Sequence[str]) -> list[float]:
+    """The rows in the largest block and in the largest month, as a sample shows them."""
+    fraction = min(1.0, _SAMPLED_PER_BLOCK / MOST_ROWS_PER_BLOCK)
+    sample, block = with_blocks(rows.select(*key).sample(fraction, seed=0), key)
+    sizes = sample.groupBy(*block).agg((F.count("*") / fraction).alias("_rows"))
+    months = sizes.groupBy(BLOCK).agg(F.max("_rows").alias("block"), F.sum("_rows").alias("month"))
+    return [most or 0 for most in months.agg(F.max("block"), F.max("month")).first()]

@@ -18,7 +18,12 @@ IS_VALID = "(reference_date IS NOT NULL AND value_pct IS NOT NULL)"
 
 
 def with_types(records: DataFrame) -> DataFrame:
-    """Add ``reference_date`` and ``value_pct``, each null where its text is not well formed."""
+    """Add ``reference_date`` and ``value_pct``, each null where its text is not well formed.
+
+    Records that have both columns are not parsed again.
+    """
+    if {"reference_date", "value_pct"} <= set(records.columns):
+        return records
     return with_columns_once(
         records, reference_date=parse_date("data"), value_pct=parse_rate("valor")
     )

@@ -37,6 +37,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The visible entries of this folder, sorted; none if it does not exist."""
         entries = self._fs.listStatus(self._path) if self.exists() else []

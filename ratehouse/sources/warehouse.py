@@ -193,13 +193,17 @@ class StoredTable:
             return self._spark.read.schema(self._schema).parquet(*paths)
         return self._spark.sql(self._empty_query())
 
-    def tallied(self, rows: DataFrame, tally: Observation) -> DataFrame:
-        """The same rows. Writing them leaves in ``tally`` what :meth:`partitions_of` needs."""
+    def tallied(self, rows: DataFrame, tally: Observation, where: str = "true") -> DataFrame:
+        """The same rows. Writing them leaves in ``tally`` what :meth:`partitions_of` needs.
+
+        Only the rows ``where`` a condition holds are counted.
+        """
         most = MOST_TALLIED_PARTITIONS
         # The sketch is exact while it has room for all partitions, and their set tells if it had.
         sizes = F.expr(f"approx_top_k(part, {most}, {most}) AS sizes")
         partitions = F.collect_set("part").alias("partitions")
-        return rows.select("*", self._partition).observe(tally, sizes, partitions).drop("part")
+        part = F.when(F.expr(where), self._partition).alias("part")
+        return rows.select("*", part).observe(tally, sizes, partitions).drop("part")
 
     def partitions_of(self, rows: DataFrame, tally: Observation | None = None) -> dict[int, int]:
         """The partitions that the rows belong in, each with its number of rows.
@@ -207,10 +211,16 @@ class StoredTable:
         Rows that were :meth:`tallied` as they were written are not read again.
         """
         if tally and (seen := tally.get)["partitions"]:
-            if (sizes := dict(seen["sizes"])).keys() == set(seen["partitions"]):
+            sizes = {part: size for part, size in seen["sizes"] if part is not None}
+            if sizes.keys() == set(seen["partitions"]):
                 return sizes
         return dict(rows.select(self._partition).groupBy("part").count().collect())
 
+    def rows_in_largest(self, folders: Sequence[str]) -> int:
+        """The number of rows in the folder with the most bytes. The others are not read."""
+        largest = max(folders, key=lambda folder: (self._data / folder).size(), default=None)
+        return self.read_folders([largest]).count() if largest else 0
+
     def stage_insert(self, source: DataFrame) -> StagedChange:
         """Add the rows whose key is not stored, or all rows if the table has no key."""
         base = self.snapshot()

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratehouse.operators.day_blocks import per_key
@@ -10,10 +10,10 @@ from ratehouse.operators.merge import last_per_key
 from ratehouse.plans.bronze import bronze_rows
 from ratehouse.plans.gold import refresh_gold
 from ratehouse.plans.loads import now
-from ratehouse.plans.records import faulty_records, valid_records
+from ratehouse.plans.records import IS_VALID, faulty_records, valid_records, with_types
 from ratehouse.plans.tables import BRONZE, BY_SERIES, GOLD, OBSERVATION_KEY, QUARANTINE, SILVER
 from ratehouse.plans.uploads import FILE_KEY, check_uploads
-from ratehouse.scratch import checkpoint
+from ratehouse.scratch import checkpoint, materialize
 from ratehouse.sources.warehouse import TableSpec, Warehouse
 from ratehouse.streaming.runner import StreamJob
 from ratehouse.streaming.state import Batch, append_batch, fold_batch
@@ -86,11 +86,15 @@ class SilverUpsert(StreamJob):
         self.quarantine = warehouse.table(LIVE_QUARANTINE)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        append_batch(self.quarantine, batch, faulty_records(rows))
-        valid = valid_records(rows).selectExpr(
+        # One pass types the batch for both tables. Only the quarantine needs the delivered text.
+        texts = {name: F.expr(f"if({IS_VALID}, NULL, {name})") for name in ("data", "valor")}
+        typed, tally = with_types(rows).withColumns(texts), Observation()
+        typed = materialize(self.silver.tallied(typed, tally, where=IS_VALID))
+        append_batch(self.quarantine, batch, faulty_records(typed))
+        valid = valid_records(typed).selectExpr(
             "* EXCEPT (ingested_at)", "ingested_at AS updated_at", "1L AS record_count"
         )
-        fold_batch(self.silver, batch, valid, self._combine)
+        fold_batch(self.silver, batch, valid, self._combine, tally=tally)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ batch that it now holds, so the repeat is recognised and skipped.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from ratehouse.operators import merge
 from ratehouse.operators.day_blocks import in_tiles
@@ -46,21 +46,31 @@ def fold_batch(
     rows: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     by: Sequence[str] = (),
+    tally: Observation | None = None,
 ) -> Fold:
     """Merge a batch's rows into a table. Other partitions are neither read nor written.
 
     ``combine`` reduces rows that agree in ``by``, by default the table's key. A batch that has the
     table's columns is reduced together with the stored rows; any other is first reduced alone.
+
+    The batch is written out once, unless the caller has done so and passes that write's ``tally``.
     """
     is_reduced = set(rows.columns) != set(table.columns)
-    rows = materialize(combine(rows) if is_reduced else rows)
-    fold = Fold(rows, table.partitions_of(rows))
+    if is_reduced or tally is None:
+        tally = Observation()
+        rows = materialize(table.tallied(combine(rows) if is_reduced else rows, tally))
+    fold = Fold(rows, table.partitions_of(rows, tally))
+    stored = table.snapshot().folders_in(fold.partitions)
     key = by or table.spec.key
 
     def reduced(rows: DataFrame) -> DataFrame:
-        return combine(in_tiles(rows, key) if fold.size > merge.MOST_BROADCAST_ROWS else rows)
+        if fold.size <= merge.MOST_BROADCAST_ROWS:
+            return combine(rows)
+        # A month lies in one folder. Stored keys are unique, so only the batch can swell a block.
+        new = max(fold.partitions.values())
+        return combine(in_tiles(rows, key, most=(new, new + table.rows_in_largest(stored))))
 
-    if stored := table.snapshot().folders_in(fold.partitions):
+    if stored:
         rows = merge.fold(table.read_folders(stored), rows, key, reduced, fold.size)
     elif not is_reduced:
         rows = reduced(rows)

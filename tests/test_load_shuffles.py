@@ -55,6 +55,10 @@ def test_newest_records_are_folded_in_one_shuffle(plans_of):
     assert shuffles(plans_of("stream_silver_upsert"), "sum(record_count") == {1}
 
 
+def test_each_of_three_batches_is_parsed_once_for_silver_and_the_quarantine(plans_of):
+    assert sum("try_cast(replace(valor" in plan for plan in plans_of("stream_silver_upsert")) == 3
+
+
 def test_repeated_keys_are_described_in_one_shuffle_without_copies(plans_of):
     *_, result = plans_of("duplicate_key_details")
     assert result.count("Exchange ") == 1 and "Expand" not in result

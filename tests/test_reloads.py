@@ -1,15 +1,28 @@
 """A reload moves only the rows that it may change, and reads none again just to count it."""
 
+import re
 from collections import Counter
 from datetime import date
 
 import pytest
 
+from ratehouse.operators import day_blocks
 from ratehouse.plans import upkeep
 from ratehouse.plans.queries import backfill_in_place, workflow_restart
 from ratehouse.plans.tables import BY_RAW_MONTH
+from ratehouse.registry import STREAM_JOBS
 from ratehouse.sources import warehouse as tables
-from tests.support import instant, large_table_paths, payload, rows_of, write_datasets
+from ratehouse.streaming.layers import SilverUpsert
+from ratehouse.streaming.state import Batch
+from tests.support import (
+    dataset,
+    instant,
+    large_table_paths,
+    payload,
+    plan_of,
+    rows_of,
+    write_datasets,
+)
 
 FIRST, SECOND = "01/01/2020", "02/01/2020"
 RATES = tables.TableSpec("rates", "year int, name string", ("year", "name"), "year")
@@ -39,9 +52,9 @@ UPLOADS = [
 def note_calls(monkeypatch, module, name):
     calls, function = [], getattr(module, name)
 
-    def note_and_call(*arguments):
+    def note_and_call(*arguments, **options):
         calls.append(arguments)
-        return function(*arguments)
+        return function(*arguments, **options)
 
     monkeypatch.setattr(module, name, note_and_call)
     return calls
@@ -114,3 +127,54 @@ def test_a_restart_takes_its_bronze_counts_from_the_audit(spark, tmp_path):
         ("spoilt", 2, 1, 1, 7),
     ]
     assert not any("/bronze/" in file for file in result.inputFiles())
+
+
+@pytest.mark.parametrize(("most_rows", "is_sampled"), [(1000, False), (2, True)])
+def test_a_batch_is_sampled_only_if_it_may_hold_too_large_a_block(
+    spark, warehouse, counting_scans, monkeypatch, most_rows, is_sampled
+):
+    def record(series, day, value, year):
+        return series, day, value, "/raw/rates.json", instant(f"{year}-06-01")
+
+    # The faulty records are made up for the test.
+    batches = [
+        [*[record("a", FIRST, "2", 2025)] * 3, record(None, FIRST, "3", 2024)],
+        [record("a", None, "1", 2024), record("a", SECOND, "n/a", 2024)],
+        [record("a", FIRST, "1", 2024), record(None, FIRST, "4", 2025)],
+    ]
+    monkeypatch.setattr(day_blocks, "MOST_ROWS_PER_BLOCK", most_rows)
+    samples = note_calls(monkeypatch, type(spark.range(0)), "sample")
+    job = SilverUpsert(warehouse)
+    with large_table_paths(spark):
+        for number, rows in enumerate(batches):
+            job.apply(dataset(spark, job.source, rows), Batch("test", number))
+    assert any(not rows.isEmpty() for rows, _ in samples) == is_sampled
+    assert all(scan.isEmpty() for scan in counting_scans())
+    newest = rows_of(job.silver.read(), "series_name", "value_pct", "record_count")
+    assert newest == [("a", 2, 4), (None, 4, 2)]
+    faults = rows_of(job.quarantine.read(), "data", "valor", "date_fault", "value_fault")
+    assert faults == [(SECOND, "n/a", None, "malformed"), (None, "1", "missing", None)]
+
+
+def test_a_fold_sizes_its_tiles_by_stored_and_new_rows(spark, warehouse, monkeypatch):
+    def records(names, day):
+        rows = [(name, day, "1", "/raw/rates.json", instant("2025-06-01")) for name in names]
+        return dataset(spark, "raw_observations", rows)
+
+    job = SilverUpsert(warehouse)
+    history = records(map(str, range(200)), FIRST).union(records("a", "01/02/2020"))
+    job.apply(history, Batch("test", 0))
+    monkeypatch.setattr(day_blocks, "ROWS_PER_TILE", 29)
+    writes = note_calls(monkeypatch, job.silver, "stage_replace")
+    with large_table_paths(spark):
+        job.apply(records("abc", SECOND).union(records("b", "01/02/2020")), Batch("test", 1))
+    ((folded, _),) = writes
+    assert re.search(r"pmod\(xxhash64\(.*, 42\), 8\)", plan_of(folded))
+
+
+@pytest.mark.parametrize("job_type", STREAM_JOBS.values())
+def test_an_empty_batch_stores_nothing(spark, warehouse, job_type):
+    job = job_type(warehouse, *(dataset(spark, name, []) for name in job_type.lookups))
+    job.apply(dataset(spark, job.source, []), Batch("test", 0))
+    stored = [table for table in vars(job).values() if isinstance(table, tables.StoredTable)]
+    assert not any(table.snapshot().folders for table in stored)
